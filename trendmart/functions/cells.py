@@ -40,7 +40,7 @@ _BIGINT_LIMIT = 2.0**63
 
 def null_if_missing(cell: Column, tokens: Sequence[str] = MISSING_TOKENS) -> Column:
     """Null for a cell that is exactly one of ``tokens``, otherwise the cell."""
-    return F.when(~F.array_contains(F.lit(list(tokens)).cast("array<string>"), cell), cell)
+    return F.when(~cell.isin(list(tokens)), cell)
 
 
 def to_integer(cell: Column) -> Column:

@@ -2,8 +2,8 @@
 
 Spark's CSV source applies one encoding and one column order to all files of a read, and passes over a
 quote that never closes. List files differ in all of these, so they are read as bytes and taken apart here.
-Every repetition in the patterns is possessive: matching takes linear time and constant stack however
-long a cell or a file is.
+No repetition in the patterns backtracks: matching takes linear time and constant stack however long a cell
+or a file is.
 """
 
 from __future__ import annotations
@@ -11,13 +11,13 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_BYTE_ORDER_MARK = "\ufeff"
+_BYTE_ORDER_MARK = "﻿"
 
-_QUOTED = r'"(?:[^"]++|"")*+"'
-_PLAIN = r"(?:[^,\r\n]++|\r(?!\n))*+"
-_CELL = rf'(?:{_QUOTED}|(?!")){_PLAIN}'
-_LINE_END = r"(?:\r?\n|\z)"
-_RECORD = rf"(?!{_LINE_END}){_CELL}(?:,{_CELL})*+"
+# A doubled quote ends one quoted stretch and starts the next. A carriage return on its own is ordinary text.
+_QUOTED = r'(?:"(?>[^"]*)")*+(?!")'
+_PLAIN = r"(?>[^,\r\n]*)(?:\r(?!\n)(?>[^,\r\n]*))*+"
+_CELL = _QUOTED + _PLAIN
+_EMPTY_LINES = r"(?:\r?\n)*+"
 
 
 def is_utf8(content: Column) -> Column:
@@ -37,12 +37,28 @@ def decode(content: Column, fallback_encoding: str) -> Column:
 
 def first_record(text: Column) -> Column:
     """The text of the first record; empty if there is none."""
-    return F.regexp_extract(text, rf"\A(?:\r?\n)*+({_RECORD})", 1)
+    return F.regexp_extract(text, rf"\A{_EMPTY_LINES}({_CELL}(?:,{_CELL})*+)", 1)
 
 
-def split_records(text: Column) -> Column:
-    """The text of every record, header included. Empty lines are no records."""
-    return F.regexp_extract_all(text, F.lit(_RECORD), 0)
+def scan_records(text: Column, max_cells: Column | None = None) -> Column:
+    """Split and check a file in one pass. :func:`is_complete` and :func:`records_of` read the outcome.
+
+    The scan gives the text of each record, header included, and then empty text for the end of the file. It
+    breaks off at a quote that never closes, or at a record with more than ``max_cells`` cells.
+    """
+    commas = F.lit("") if max_cells is None else F.greatest(max_cells - 1, F.lit(0)).cast("string")
+    pattern = F.format_string(rf"\G{_EMPTY_LINES}(\z|{_CELL}(?:,{_CELL}){{0,%s}}+(?=\r?\n|\z))", commas)
+    return F.regexp_extract_all(text, pattern, 1)
+
+
+def is_complete(scan: Column) -> Column:
+    """Whether a scan got to the end of its file."""
+    return F.try_element_at(scan, F.lit(-1)).eqNullSafe("")
+
+
+def records_of(scan: Column) -> Column:
+    """The records that a scan found, header included. Empty lines are no records."""
+    return F.array_remove(scan, "")
 
 
 def split_cells(record: Column) -> Column:
@@ -54,10 +70,3 @@ def unquote(cell: Column) -> Column:
     """A cell's value: without its enclosing quotes, and with doubled quotes inside them made single."""
     inside = F.regexp_replace(F.substr(cell, F.lit(2)), '"("?)', "$1")
     return F.when(cell.startswith('"'), inside).otherwise(cell)
-
-
-def is_well_formed(text: Column, max_cells: Column | None = None) -> Column:
-    """Whether every quoted cell closes and, if ``max_cells`` is given, no record has more cells."""
-    commas = F.lit("") if max_cells is None else F.greatest(max_cells - 1, F.lit(0)).cast("string")
-    pattern = F.concat(F.lit(rf"\A(?:{_CELL}(?:,{_CELL}){{0,"), commas, F.lit(rf"}}+{_LINE_END})*+\z"))
-    return F.regexp_like(text, pattern)

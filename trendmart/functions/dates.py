@@ -5,7 +5,11 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_PACKED_DAY = r"\A\d\d\.\d\d\.\d\d\z"
+# Only days that exist match. A cast would reject the others too, but at the price of an exception for each.
+_DAY_AND_MONTH = r"(?:0[1-9]|1\d|2[0-8])\.(?:0[1-9]|1[0-2])|(?:29|30)\.(?:0[13-9]|1[0-2])|31\.(?:0[13578]|1[02])"
+_LEAP_YEAR = r"[02468][048]|[13579][26]"
+_PACKED_DAY = rf"\A(?:\d\d\.(?:{_DAY_AND_MONTH})|(?:{_LEAP_YEAR})\.29\.02)\z"
+
 _ISO_INSTANT = r"\A(?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(?:\.\d+)?Z\z"
 
 
@@ -15,9 +19,8 @@ def parse_day(packed: Column) -> Column:
     Years run from 2000 to 2099, so there are at most 36,525 different days. Code that gathers a set of
     days in one place relies on that bound.
     """
-    year, day, month = (F.substring(packed, start, 2) for start in (1, 4, 7))
-    iso = F.concat_ws("-", F.concat(F.lit("20"), year), month, day)
-    return F.when(packed.rlike(_PACKED_DAY), iso.try_cast("date"))
+    year, day, month = (F.substring(packed, start, 2).try_cast("int") for start in (1, 4, 7))
+    return F.when(packed.rlike(_PACKED_DAY), F.make_date(2000 + year, month, day))
 
 
 def parse_instant(text: Column) -> Column:

@@ -4,53 +4,34 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 
 @dataclass(frozen=True)
 class Rule:
-    """``columns`` of ``rows`` are unique or, if a ``parent`` is given, occur in its columns of those names.
-
-    Rows with a null in any of the columns are not checked.
-    """
+    """``columns`` of ``rows`` are unique or, if a ``parent`` is given, occur in its columns of those names."""
 
     name: str
     rows: DataFrame
     columns: Sequence[str]
     parent: DataFrame | None = None
 
-
-def check_keys(rules: Sequence[Rule]) -> DataFrame:
-    """Per ``rule`` and ``key`` value, the number of ``violations``: rows beyond the first, or orphans.
-
-    Children and parents are counted in one aggregation instead of being joined. All rules share a single
-    shuffle, and a key with very many children is summed before it.
-    """
-    sides = [_keys(rule, rule.rows, checked=1) for rule in rules]
-    sides += [_keys(rule, rule.parent, checked=0) for rule in rules if rule.parent is not None]
-    per_key = (
-        reduce(DataFrame.union, sides)
-        .groupBy("rule", "key")
-        .agg(F.sum("checked").alias("checked"), (F.min("checked") == 0).alias("has_parent"))
-    )
-    is_uniqueness = F.col("rule").isin([rule.name for rule in rules if rule.parent is None])
-    checked = F.col("checked")
-    violations = F.when(is_uniqueness, checked - 1).when(F.col("has_parent"), 0).otherwise(checked)
-    return per_key.select("rule", "key", violations.alias("violations"))
-
-
-def count_checked(rules: Sequence[Rule]) -> DataFrame:
-    """Per ``rule``, the number of rows that are ``checked``; 0 if there are none."""
-    rows = reduce(DataFrame.union, (_keys(rule, rule.rows, checked=1) for rule in rules))
-    counts = rows.agg(*(F.count_if(F.col("rule") == rule.name).alias(rule.name) for rule in rules))
-    return counts.unpivot([], None, "rule", "checked")
-
-
-def _keys(rule: Rule, rows: DataFrame, checked: int) -> DataFrame:
-    key = F.concat_ws("|", *(F.col(name).cast("string") for name in rule.columns))
-    return rows.dropna(subset=list(rule.columns)).select(
-        F.lit(rule.name).alias("rule"), key.alias("key"), F.lit(checked).alias("checked")
-    )
+    def checked_rows(self) -> DataFrame:
+        """The rows that the rule applies to: those without a null in its columns."""
+        return self.rows.dropna(subset=list(self.columns))
+
+    def violating_keys(self) -> DataFrame:
+        """The ``rule``, each offending ``key`` as text, and its ``violations``: rows beyond the first, or orphans.
+
+        Rows are counted per key before anything else, so a key with very many rows is shuffled as a count.
+        """
+        counts = self.checked_rows().groupBy(*self.columns).count()
+        if self.parent is None:
+            offending, violations = counts.where("count > 1"), "count - 1"
+        else:
+            offending, violations = counts.join(self.parent, list(self.columns), "left_anti"), "count"
+        key = ", ".join(f"string({name})" for name in self.columns)
+        return offending.selectExpr(
+            f"'{self.name}' AS rule", f"concat_ws('|', {key}) AS key", f"{violations} AS violations"
+        )

@@ -1,4 +1,8 @@
-"""Keyed writes to Parquet tables: insert-if-absent and upsert. Both may be repeated without effect."""
+"""Keyed writes to Parquet tables: insert-if-absent and upsert. Both may be repeated without effect.
+
+The rows given to them must have distinct, non-null natural keys. A ``scope`` names the partitions that those
+rows fall into, so that the table's other partitions are not read.
+"""
 
 from __future__ import annotations
 
@@ -6,29 +10,27 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trendmart.operators.numbering import number_rows
-from trendmart.runtime import pin_and_measure
+from trendmart.runtime import pin_and_measure, run_together
 from trendmart.sources.table import Scope, Table
 
 
-def absent_rows(table: Table, candidates: DataFrame, scope: Scope | None = None) -> DataFrame:
-    """The candidates whose natural key the table lacks, with new surrogate keys if the table has them.
+def insert_absent(table: Table, candidates: DataFrame, scope: Scope | None = None) -> int:
+    """Append the candidates whose natural key the table lacks, and return their number.
 
-    Candidates must have distinct, non-null natural keys. New surrogate keys continue from the greatest
-    stored one in the order of the natural key, so the same input always gets the same keys. ``scope``
-    names the partitions that the candidates fall into; the others are not read.
+    Stored rows never change, and a table that gets no rows gets no file either.
     """
-    spec = table.spec
-    absent = candidates.join(table.read(scope).select(*spec.key), list(spec.key), "left_anti")
-    if spec.surrogate is None:
-        return absent
-    last_key = table.read().select(F.greatest(F.max(spec.surrogate), F.lit(0))).scalar()
-    numbered = number_rows(absent, spec.key, spec.surrogate)
-    return numbered.withColumn(spec.surrogate, F.col(spec.surrogate) + last_key)
+    if table.spec.partitions and not table.spec.surrogate:
+        return table.append(absent_rows(table, candidates, scope))
+    return insert_returning(table, candidates, scope)[1]
 
 
-def insert_absent(table: Table, candidates: DataFrame, scope: Scope | None = None) -> int:
-    """Append the :func:`absent_rows` and return their number. Stored rows never change."""
-    return table.append(absent_rows(table, candidates, scope))
+def insert_returning(table: Table, candidates: DataFrame, scope: Scope | None = None) -> tuple[DataFrame, int]:
+    """Like :func:`insert_absent`, but also return the inserted rows with any further columns they came with."""
+    rows, count = new_rows(table, candidates, scope)
+    if count:
+        # Numbered rows come in ranges of their surrogate key, which is what such a table is partitioned by.
+        table.append(rows, clustered=table.spec.surrogate is not None)
+    return rows, count
 
 
 def upsert(table: Table, rows: DataFrame) -> int:
@@ -44,3 +46,26 @@ def upsert(table: Table, rows: DataFrame) -> int:
         untouched = table.read(measured).join(rows.select(*spec.key), list(spec.key), "left_anti")
         table.replace_partitions(untouched.unionByName(rows))
     return count
+
+
+def absent_rows(table: Table, candidates: DataFrame, scope: Scope | None = None) -> DataFrame:
+    """The candidates whose natural key the table lacks."""
+    return candidates.join(table.read(scope), list(table.spec.key), "left_anti")
+
+
+def new_rows(table: Table, candidates: DataFrame, scope: Scope | None = None) -> tuple[DataFrame, int]:
+    """The :func:`absent_rows`, pinned and with surrogate keys if the table has them, and their count.
+
+    New surrogate keys continue from the greatest stored one in the order of the natural key, so the same
+    input always gets the same keys.
+    """
+    absent, surrogate = absent_rows(table, candidates, scope), table.spec.surrogate
+    if surrogate is None:
+        rows, seen = pin_and_measure(absent, rows=F.count("*"))
+        return rows, seen["rows"]
+    (rows, count), (last_key,) = run_together(
+        table.spark,
+        lambda: number_rows(absent, table.spec.key, surrogate),
+        lambda: table.read().select(F.greatest(F.max(surrogate), F.lit(0))).first(),
+    )
+    return rows.withColumn(surrogate, F.col(surrogate) + last_key), count

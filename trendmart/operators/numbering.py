@@ -5,26 +5,31 @@ from __future__ import annotations
 from collections.abc import Sequence
 from itertools import accumulate
 
-import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trendmart.runtime import pin
+from trendmart.runtime import pin_and_measure
 
 # monotonically_increasing_id() holds the partition above this many bits and the row's position below.
 _POSITION_BITS = 33
 
 
-def number_rows(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
-    """Add the column ``name`` with 1, 2, 3 ... in ascending ``order``, which must have no ties.
+def number_rows(rows: DataFrame, order: Sequence[str], name: str) -> tuple[DataFrame, int]:
+    """The rows with 1, 2, 3 ... in the column ``name``, by an ``order`` without ties, and their count.
 
     The rows are sorted into ranges and pinned, so that the ranges cannot shift between the two passes.
     A row's number is its position in its range plus the sizes of the ranges before; only those sizes, one
     number per partition, are collected.
     """
-    ranged = pin(rows.orderBy(*order).withColumn(name, F.monotonically_increasing_id()))
     partition = F.shiftright(name, _POSITION_BITS).cast("int")
     position = F.col(name).bitwiseAND((1 << _POSITION_BITS) - 1)
-    sizes = dict(ranged.groupBy(partition).count().collect())
-    firsts = list(accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=1))
-    return ranged.withColumn(name, F.get(F.lit(np.array(firsts, dtype="int64")), partition) + position)
+    ranged, seen = pin_and_measure(
+        rows.orderBy(*order).withColumn(name, F.monotonically_increasing_id()),
+        rows=F.count("*"),
+        last_range=F.zeroifnull(F.max(partition)),
+    )
+    earlier_ranges = range(seen["last_range"])
+    sizes = dict(ranged.groupBy(partition).count().collect()) if earlier_ranges else {}
+    firsts = accumulate((sizes.get(index, 0) for index in earlier_ranges), initial=1)
+    first_of_range = F.split(F.lit(",".join(map(str, firsts))), ",").cast("array<bigint>")
+    return ranged.withColumn(name, F.get(first_of_range, partition) + position), seen["rows"]

@@ -10,7 +10,7 @@ import datetime as dt
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from trendmart.operators.keyed import absent_rows, upsert
+from trendmart.operators.keyed import new_rows, upsert
 from trendmart.operators.picking import last_per_key
 from trendmart.plans.dimensions import VIDEO_ATTRIBUTES, as_videos, insert_dimensions, of_known_category
 from trendmart.runtime import pin, pin_and_measure, run_together
@@ -45,7 +45,7 @@ def merge_latest_attributes(
         .withColumns(merged)
         .drop("edit")
     )
-    inserted = absent_rows(warehouse.videos, as_videos(latest, warehouse.channels.read()))
+    inserted, _ = new_rows(warehouse.videos, as_videos(latest, warehouse.channels.read()))
     return upsert(warehouse.videos, updated.unionByName(inserted.drop("channel_title")))
 
 

@@ -13,7 +13,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trendmart.operators.keyed import absent_rows
+from trendmart.operators.keyed import insert_returning
 from trendmart.plans import dimensions
 from trendmart.plans.facts import fact_candidates, months_of
 from trendmart.runtime import pin, run_together
@@ -86,10 +86,7 @@ def load_readable_files(
 
 
 def _insert(table: Table, candidates: DataFrame, scope: Scope | None = None) -> DataFrame:
-    """Insert the absent candidates and return them, with the columns that they carry."""
-    inserted = pin(absent_rows(table, candidates, scope))
-    table.append(inserted)
-    return inserted
+    return insert_returning(table, candidates, scope)[0]
 
 
 def _insert_facts(staged: DataFrame, warehouse: Warehouse) -> DataFrame:

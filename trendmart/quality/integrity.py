@@ -2,15 +2,15 @@
 
 from __future__ import annotations
 
-from functools import partial
+from functools import partial, reduce
 from itertools import chain
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trendmart.operators.constraints import Rule, check_keys, count_checked
-from trendmart.runtime import run_together
+from trendmart.operators.constraints import Rule
+from trendmart.runtime import pin_and_measure, run_together
 from trendmart.schemas import BIGINT, STRING, TableSpec, schema_of
 from trendmart.sources.staging import StagingArea, with_day
 from trendmart.sources.table import Scope, Table
@@ -32,10 +32,10 @@ def validate(warehouse: Warehouse, fact_scope: Scope | None = None) -> None:
 
     The day is part of the fact key, so after a load it is enough to check the months in its ``fact_scope``.
     """
-    broken = check_keys(warehouse_rules(warehouse, fact_scope)).where("violations > 0")
-    violations = dict(broken.groupBy("rule").agg(F.sum("violations")).collect())
-    if violations:
-        raise IntegrityError(warehouse.root, violations)
+    rules = warehouse_rules(warehouse, fact_scope)
+    counts = run_together(warehouse.spark, *(partial(_count_violations, rule) for rule in rules))
+    if any(counts):
+        raise IntegrityError(warehouse.root, {rule.name: count for rule, count in zip(rules, counts) if count})
 
 
 def audit(staging: StagingArea, warehouse: Warehouse, target: str) -> DataFrame:
@@ -43,11 +43,19 @@ def audit(staging: StagingArea, warehouse: Warehouse, target: str) -> DataFrame:
 
     Violations are reported, not raised. Their keys are written to ``violating_keys`` in the folder ``target``.
     """
+
+    def check(rule: Rule) -> tuple[DataFrame, DataFrame]:
+        keys, found = pin_and_measure(rule.violating_keys(), violations=F.zeroifnull(F.sum("violations")))
+        return keys, rule.checked_rows().select(
+            F.lit(rule.name).alias("rule"),
+            F.count("*").alias("checked"),
+            F.lit(found["violations"]).cast("bigint").alias("violations"),
+        )
+
     rules = warehouse_rules(warehouse) + staged_rules(staging.read(), warehouse)
-    violating = Table.under(warehouse.spark, target, VIOLATING_KEYS)
-    violating.replace(check_keys(rules).where("violations > 0"))
-    totals = violating.read().groupBy("rule").agg(F.sum("violations").alias("violations"))
-    return count_checked(rules).join(totals, "rule", "left").fillna(0, ["violations"])
+    keys, totals = zip(*run_together(warehouse.spark, *(partial(check, rule) for rule in rules)))
+    Table.under(warehouse.spark, target, VIOLATING_KEYS).replace(reduce(DataFrame.union, keys))
+    return reduce(DataFrame.union, totals)
 
 
 def warehouse_rules(warehouse: Warehouse, fact_scope: Scope | None = None) -> list[Rule]:
@@ -104,3 +112,8 @@ def compare_rows(earlier: DataFrame, later: DataFrame) -> DataFrame:
     )
     per_row = per_row.withColumn("changed", F.expr("greatest(earlier - later, 0)"))
     return per_row.select(*(F.zeroifnull(F.sum(name)).alias(name) for name in ("earlier", "later", "changed")))
+
+
+def _count_violations(rule: Rule) -> int:
+    keys = rule.violating_keys()
+    return 0 if keys.isEmpty() else keys.select(F.sum("violations")).first()[0]

@@ -17,38 +17,30 @@ _PARSED_ON_LOAD = {"trending_date": parse_day, "publish_time": parse_instant}
 
 def file_verdicts(files: DataFrame, list_format: ListFormat = USUAL_FORMAT) -> DataFrame:
     """Each file's ``verdict`` (``ignored``, its defect, ``empty`` or ``ok``), encoding and record count."""
-    is_list, defect = F.col("is_list"), F.col("defect")
-    records = F.when(is_list & defect.isNull(), F.size(csv_text.split_records(F.col("text"))) - 1)
-    verdict = (
-        F.when(~is_list, "ignored")
-        .when(defect.isNotNull(), defect)
-        .when(F.col("records") == 0, "empty")
-        .otherwise("ok")
-    )
-    counted = inspect_files(files, list_format).withColumn("records", records.cast("bigint"))
-    return counted.select(
-        "file_name",
-        "country_code",
-        F.length("content").cast("bigint").alias("size_bytes"),
-        verdict.alias("verdict"),
-        F.when(is_list, F.col("encoding")).alias("encoding"),
-        "records",
+    described = ["file_name", country_of_file(), F.length("content").cast("bigint").alias("size_bytes")]
+    verdict = F.coalesce("defect", F.when(F.col("records") == 0, "empty").otherwise("ok"))
+    lists = (
+        inspect_files(files, list_format)
+        .withColumn("records", F.array_size("records").cast("bigint") - 1)
+        .select(*described, verdict.alias("verdict"), "encoding", "records")
     )
+    others = files.where(~F.col("file_name").endswith(LIST_SUFFIX))
+    return lists.unionByName(others.select(*described, F.lit("ignored").alias("verdict")), allowMissingColumns=True)
 
 
 def header_drift(files: DataFrame, list_format: ListFormat = USUAL_FORMAT) -> DataFrame:
     """The list files whose header is not the declared one: what it lacks, adds, and whether it is reordered."""
-    declared, header = F.lit(LIST_RECORD.names), F.col("header")
-    drifted = F.col("is_list") & (header != declared) & F.array_contains(header, REQUIRED_COLUMN)
+    declared, header, found = F.lit(LIST_RECORD.names), F.col("header"), F.col("found")
+    has_drifted = F.array_contains(header, REQUIRED_COLUMN) & (header != declared)
     return (
         inspect_files(files, list_format)
-        .where(drifted)
+        .withColumn("found", F.explode(F.when(has_drifted, F.array(header))))
         .select(
             "file_name",
             "run_date",
-            F.array_join(F.sort_array(F.array_except(declared, header)), ",").alias("missing_columns"),
-            F.array_join(F.sort_array(F.array_except(header, declared)), ",").alias("extra_columns"),
-            (F.array_intersect(header, declared) != F.array_intersect(declared, header)).alias("reordered"),
+            F.array_join(F.sort_array(F.array_except(declared, found)), ",").alias("missing_columns"),
+            F.array_join(F.sort_array(F.array_except(found, declared)), ",").alias("extra_columns"),
+            (F.array_intersect(found, declared) != F.array_intersect(declared, found)).alias("reordered"),
         )
     )
 

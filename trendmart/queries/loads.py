@@ -8,7 +8,7 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trendmart.operators.keyed import absent_rows
+from trendmart.operators.keyed import new_rows
 from trendmart.plans import flow, load
 from trendmart.plans.file_loads import load_in_file_order
 from trendmart.quality.integrity import compare_rows, written_columns
@@ -46,7 +46,7 @@ def assign_video_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored video keys, and the keys that all other staged video ids would get."""
     data = DataFolder(spark, data_dir)
     videos = data.warehouse.videos
-    new = absent_rows(videos, data.staged.select("video_id").dropna().distinct())
+    new, _ = new_rows(videos, data.staged.select("video_id").dropna().distinct())
     stored = videos.read().select("video_id", "video_sk").dropna()
     return stored.withColumn("is_new", F.lit(False)).unionByName(new.withColumn("is_new", F.lit(True)))
 

@@ -13,6 +13,7 @@ from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -21,8 +22,13 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # A job has its application to itself, and a class loader per session slows down code generation.
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
+# A lookup table that measures more than this is joined by a shuffle instead of a broadcast.
+MAX_BROADCAST_BYTES = 32 * 2**20
+
 _scratch_lock = threading.Lock()
 
 
@@ -68,6 +74,16 @@ def pin_and_measure(rows: DataFrame, /, **aggregates: Column) -> tuple[DataFrame
     return pinned, observation.get
 
 
+def pin_lookup(rows: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
+    """Like :func:`pin`, and mark the rows for broadcast if they measure at most ``max_bytes``.
+
+    Spark takes an aggregate of a large table to be large. It would shuffle the other side of a join in full
+    before finding out that a broadcast would have done.
+    """
+    pinned, size = pin_and_measure(rows, bytes=F.expr("coalesce(sum(octet_length(to_json(struct(*)))), 0)"))
+    return F.broadcast(pinned) if size["bytes"] <= max_bytes else pinned
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Submit independent Spark actions at once, so that the tail of one overlaps with the others.
 

@@ -51,6 +51,11 @@ class TableSpec:
     surrogate: str | None = None
     partitions: tuple[Partition, ...] = ()
 
+    @property
+    def folders(self) -> list[str]:
+        """The names of the folder levels, outermost first."""
+        return [part.name for part in self.partitions]
+
     @property
     def derived_partitions(self) -> dict[str, str]:
         """The folder levels that are not columns of the table, with their expressions."""

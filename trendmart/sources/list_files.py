@@ -2,6 +2,9 @@
 
 A file is the unit of parallelism, because a line break inside quotes makes CSV impossible to split. No step
 here shuffles, and all of them run in the JVM.
+
+Files are picked out by exploding an array that is empty for the others. A filter would be pushed below the
+parsing, which would then run once for the filter and once more for the result.
 """
 
 from __future__ import annotations
@@ -12,8 +15,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trendmart.functions import csv_text
-from trendmart.functions.cells import MISSING_TOKENS, convert, null_if_missing
-from trendmart.schemas import ARRIVAL, LIST_RECORD, STRING
+from trendmart.functions.cells import MISSING_TOKENS, null_if_missing
+from trendmart.operators.conform import conform
+from trendmart.schemas import ARRIVAL, LIST_RECORD, STAGED_ROWS, schema_of
 from trendmart.sources.raw import country_of_file
 
 LIST_SUFFIX = ".csv"
@@ -21,6 +25,8 @@ LIST_SUFFIX = ".csv"
 # A first record without this name is not a header, but an error page or the like.
 REQUIRED_COLUMN = "category_id"
 
+_PLACED_RECORD = schema_of(LIST_RECORD, **{name: STAGED_ROWS.schema[name].dataType for name in ARRIVAL})
+
 
 @dataclass(frozen=True)
 class ListFormat:
@@ -37,34 +43,41 @@ class ListFormat:
 USUAL_FORMAT = ListFormat()
 
 
+def only_lists(files: DataFrame) -> DataFrame:
+    """The files whose name marks them as list files."""
+    return files.where(F.col("file_name").endswith(LIST_SUFFIX))
+
+
 def inspect_files(files: DataFrame, list_format: ListFormat = USUAL_FORMAT) -> DataFrame:
-    """The files with ``country_code``, ``encoding``, decoded ``text``, ``header`` names and ``defect``.
+    """The list files with their ``country_code``, ``encoding``, ``header`` names, ``defect`` and ``records``.
 
-    ``is_list`` says whether the name marks a list file. ``defect`` is null for a sound file, or else the
-    first of ``no_header``, ``open_quote`` and ``long_record`` that applies.
+    ``defect`` is null for a sound file, or else the first of ``no_header``, ``open_quote`` and ``long_record``
+    that applies. ``records`` holds the text of a sound file's header and records, and is null otherwise.
     """
-    content, text, header = F.col("content"), F.col("text"), F.col("header")
+    content, text, header, scan = (F.col(name) for name in ("content", "text", "header", "scan"))
+    encoding = F.when(csv_text.is_utf8(content), "utf-8").otherwise(list_format.fallback_encoding)
     defect = (
         F.when(~F.array_contains(header, REQUIRED_COLUMN), "no_header")
-        .when(csv_text.is_well_formed(text, max_cells=F.size(header)), None)
-        .when(csv_text.is_well_formed(text), "long_record")
+        .when(csv_text.is_complete(scan), None)
+        .when(csv_text.is_complete(csv_text.scan_records(text)), "long_record")
         .otherwise("open_quote")
     )
-    decoded = files.select(
-        "*",
-        country_of_file(),
-        F.col("file_name").endswith(LIST_SUFFIX).alias("is_list"),
-        F.when(csv_text.is_utf8(content), "utf-8").otherwise(list_format.fallback_encoding).alias("encoding"),
-        csv_text.decode(content, list_format.fallback_encoding).alias("text"),
+    return (
+        only_lists(files)
+        .select("*", country_of_file(), encoding.alias("encoding"))
+        .withColumn("text", csv_text.decode(content, list_format.fallback_encoding))
+        .withColumn("header", F.transform(csv_text.split_cells(csv_text.first_record(text)), csv_text.unquote))
+        .withColumn("scan", csv_text.scan_records(text, max_cells=F.size(header)))
+        .withColumn("defect", defect)
+        .withColumn("records", F.when(F.col("defect").isNull(), csv_text.records_of(scan)))
+        .drop("text", "scan")
     )
-    names = F.transform(csv_text.split_cells(csv_text.first_record(text)), csv_text.unquote)
-    return decoded.withColumn("header", names).withColumn("defect", defect)
 
 
 def broken_files(files: DataFrame, list_format: ListFormat = USUAL_FORMAT) -> DataFrame:
     """The list files that have a ``defect``, with their original content."""
-    broken = inspect_files(files, list_format).where("is_list AND defect IS NOT NULL")
-    return broken.select("file_name", "run_date", "defect", "content")
+    inspected = inspect_files(files, list_format)
+    return inspected.selectExpr("file_name", "run_date", "explode(array_compact(array(defect))) AS defect", "content")
 
 
 def read_cells(files: DataFrame, list_format: ListFormat = USUAL_FORMAT) -> DataFrame:
@@ -75,12 +88,10 @@ def read_cells(files: DataFrame, list_format: ListFormat = USUAL_FORMAT) -> Data
     """
     origin = ["run_date", "country_code", "file_name"]
     places = F.transform(F.lit(LIST_RECORD.names), lambda name: F.array_position("header", name).cast("int") - 1)
-    sound_records = F.when(F.col("defect").isNull(), csv_text.split_records(F.col("text")))
     records = (
         inspect_files(files, list_format)
-        .where("is_list")
         .withColumn("places", places)
-        .select(*origin, "places", F.posexplode(sound_records).alias("row_id", "record"))
+        .select(*origin, "places", F.posexplode_outer("records").alias("row_id", "record"))
         .where("row_id > 0")
         .withColumn("cells", csv_text.split_cells(F.col("record")))
     )
@@ -92,5 +103,4 @@ def read_cells(files: DataFrame, list_format: ListFormat = USUAL_FORMAT) -> Data
 
 def read_records(files: DataFrame, list_format: ListFormat = USUAL_FORMAT) -> DataFrame:
     """Like :func:`read_cells`, with integers and flags typed. A cell that does not fit its type is null."""
-    typed = (convert(F.col(field.name), STRING, field.dataType).alias(field.name) for field in LIST_RECORD)
-    return read_cells(files, list_format).select(*ARRIVAL, *typed)
+    return conform(read_cells(files, list_format), _PLACED_RECORD)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from typing import Any
+from typing import Any, Self
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -23,6 +23,10 @@ class Table:
 
     Spark's output committer keeps the files of a write hidden until all its tasks have succeeded, so a job
     that fails or loses executors shows no partial rows.
+
+    A write to a partitioned table first rebalances the rows, which gives a small partition one file and
+    splits a large one over many tasks. ``clustered=True`` saves that shuffle where each task already holds
+    rows of only a few partitions. All writes return the number of rows written.
     """
 
     spark: SparkSession
@@ -30,7 +34,7 @@ class Table:
     spec: TableSpec
 
     @classmethod
-    def under(cls, spark: SparkSession, root: str, spec: TableSpec) -> Table:
+    def under(cls, spark: SparkSession, root: str, spec: TableSpec) -> Self:
         """The table in the folder of its own name below ``root``. Nothing else in ``root`` is touched."""
         return cls(spark, f"{root.rstrip('/')}/{spec.name}", spec)
 
@@ -49,42 +53,35 @@ class Table:
         """Make the table empty, dropping earlier rows. One file without rows tells readers the schema."""
         self._no_rows(self.spec.schema).write.mode("overwrite").parquet(self.path)
 
-    def create_if_missing(self) -> Table:
+    def create_if_missing(self) -> Self:
         """Make sure that the table can be read, keeping any rows."""
-        self._no_rows(self.spec.stored_schema).write.mode("ignore").partitionBy(*self._folders).parquet(self.path)
+        self._no_rows(self.spec.stored_schema).write.mode("ignore").partitionBy(*self.spec.folders).parquet(self.path)
         return self
 
-    def append(self, rows: DataFrame) -> int:
-        """Add ``rows`` and return their number."""
-        return self._write(rows, "append")
+    def append(self, rows: DataFrame, *, clustered: bool = False) -> int:
+        """Add ``rows``."""
+        return self._write(rows, clustered, "append")
 
-    def replace(self, rows: DataFrame) -> int:
+    def replace(self, rows: DataFrame, *, clustered: bool = False) -> int:
         """Let ``rows``, which must not be read from this table, be its whole content."""
-        return self._write(rows, "overwrite", partitionOverwriteMode="static")
+        return self._write(rows, clustered, "overwrite", partitionOverwriteMode="static")
 
-    def replace_partitions(self, rows: DataFrame) -> int:
+    def replace_partitions(self, rows: DataFrame, *, clustered: bool = False) -> int:
         """Replace the partitions that ``rows`` fall into and leave the others alone."""
         if not self.spec.partitions:
             raise ValueError(f"{self.spec.name} has no partitions to replace.")
-        return self._write(rows, "overwrite", partitionOverwriteMode="dynamic")
-
-    @property
-    def _folders(self) -> list[str]:
-        return [part.name for part in self.spec.partitions]
+        return self._write(rows, clustered, "overwrite", partitionOverwriteMode="dynamic")
 
     def _no_rows(self, schema: StructType) -> DataFrame:
         return self.spark.range(0, numPartitions=1).select().to(schema)
 
-    def _write(self, rows: DataFrame, mode: str, **options: str) -> int:
+    def _write(self, rows: DataFrame, clustered: bool, mode: str, **options: str) -> int:
+        folders = self.spec.folders
+        derived = (f"{sql} AS {name}" for name, sql in self.spec.derived_partitions.items())
+        rows = conform(rows, self.spec.schema).selectExpr("*", *derived)
+        if folders and not clustered:
+            rows = rows.hint("rebalance", *folders)
         written = Observation()
-        counted = F.count("*").alias("rows")
-        rows = conform(rows, self.spec.schema)
-        if self._folders:
-            # Rebalancing gives a small partition one file and splits a large one over many tasks.
-            derived = {name: F.expr(sql) for name, sql in self.spec.derived_partitions.items()}
-            rows = rows.withColumns(derived).hint("rebalance", *self._folders).observe(written, counted)
-            rows = rows.sortWithinPartitions(*dict.fromkeys([*self._folders, *self.spec.key]))
-        else:
-            rows = rows.observe(written, counted)
-        rows.write.mode(mode).options(**options).partitionBy(*self._folders).parquet(self.path)
+        writer = rows.observe(written, F.expr("count(*) AS rows")).write
+        writer.mode(mode).options(**options).partitionBy(*folders).parquet(self.path)
         return written.get["rows"]

@@ -71,6 +71,6 @@ class Warehouse:
     def copy_from(self, source: Warehouse, tables: Collection[TableSpec] = STAR) -> Warehouse:
         """Replace ``tables`` by those of another warehouse, keys and timestamps included."""
         names = [spec.name for spec in tables]
-        copies = (partial(self.tables[name].replace, source.tables[name].read()) for name in names)
+        copies = (partial(self.tables[name].replace, source.tables[name].read(), clustered=True) for name in names)
         run_together(self.spark, *copies)
         return self
