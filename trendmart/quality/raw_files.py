@@ -5,11 +5,18 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trendmart.functions import csv_text
 from trendmart.functions.cells import convert
 from trendmart.functions.dates import parse_day, parse_instant
 from trendmart.schemas import LIST_RECORD, STRING
-from trendmart.sources.list_files import REQUIRED_COLUMN, USUAL_FORMAT, ListFormat, inspect_files, read_cells
+from trendmart.sources.list_files import (
+    LIST_SUFFIX,
+    REQUIRED_COLUMN,
+    USUAL_FORMAT,
+    ListFormat,
+    inspect_files,
+    read_cells,
+)
+from trendmart.sources.raw import country_of_file
 
 # The columns that are staged as text and typed only by the load.
 _PARSED_ON_LOAD = {"trending_date": parse_day, "publish_time": parse_instant}
