@@ -1,4 +1,4 @@
-"""The CSV dialect of the list files, as expressions over a file's content.
+"""The CSV dialect of the list files, as expressions over a file's text.
 
 Spark's CSV source applies one encoding and one column order to all files of a read, and passes over a
 quote that never closes. List files differ in all of these, so they are read as bytes and taken apart here.
@@ -11,8 +11,6 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_BYTE_ORDER_MARK = "﻿"
-
 # A doubled quote ends one quoted stretch and starts the next. A carriage return on its own is ordinary text.
 _QUOTED = r'(?:"(?>[^"]*)")*+(?!")'
 _PLAIN = r"(?>[^,\r\n]*)(?:\r(?!\n)(?>[^,\r\n]*))*+"
@@ -20,21 +18,6 @@ _CELL = _QUOTED + _PLAIN
 _EMPTY_LINES = r"(?:\r?\n)*+"
 
 
-def is_utf8(content: Column) -> Column:
-    """Whether all bytes are valid UTF-8. One bad byte decides for the whole file."""
-    return F.is_valid_utf8(content.cast("string"))
-
-
-def decode(content: Column, fallback_encoding: str) -> Column:
-    """The bytes as UTF-8 without a byte-order mark if they are valid, else in ``fallback_encoding``."""
-    text = content.cast("string")
-    return (
-        F.when(~is_utf8(content), F.decode(content, fallback_encoding))
-        .when(text.startswith(_BYTE_ORDER_MARK), F.substr(text, F.lit(2)))
-        .otherwise(text)
-    )
-
-
 def first_record(text: Column) -> Column:
     """The text of the first record; empty if there is none."""
     return F.regexp_extract(text, rf"\A{_EMPTY_LINES}({_CELL}(?:,{_CELL})*+)", 1)
@@ -68,5 +51,5 @@ def split_cells(record: Column) -> Column:
 
 def unquote(cell: Column) -> Column:
     """A cell's value: without its enclosing quotes, and with doubled quotes inside them made single."""
-    inside = F.regexp_replace(F.substr(cell, F.lit(2)), '"("?)', "$1")
+    inside = F.regexp_replace(F.substr(cell, F.lit(2)), r'(?s)"(?:(")|(.*))', "$1$2")
     return F.when(cell.startswith('"'), inside).otherwise(cell)

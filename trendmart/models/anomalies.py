@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trendmart.functions.counts import log_count, log_rate
-from trendmart.runtime import pin
+from trendmart.runtime import pin, pin_lookup
 from trendmart.sources.warehouse import Warehouse
 
 # From this many days on the lists, videos grow so alike that they are one peer group.
@@ -40,7 +40,7 @@ def flag_inflated(warehouse: Warehouse, threshold: float = 4.0) -> DataFrame:
     facts = pin(_measures(warehouse))
     scored = facts
     for peers, measures in (("tenure", ["growth", "lead"]), ("category_id", ["liking"])):
-        scored = scored.join(facts.groupBy(peers).agg(*map(_quartiles, measures)), peers, "left")
+        scored = scored.join(pin_lookup(facts.groupBy(peers).agg(*map(_quartiles, measures))), peers, "left")
     has_fallen = F.col("change") < 0
     signals = {
         "view_spike": _z_score("growth"),
@@ -80,7 +80,7 @@ def _measures(warehouse: Warehouse) -> DataFrame:
 
     change = change_of(F.log1p(F.greatest("views", F.lit(0))))
     reactions = (F.when(F.col(name) >= MIN_REACTIONS, log_count(F.col(name))) for name in ("likes", "comment_count"))
-    measured = warehouse.facts.read().select(
+    measured = warehouse.daily_facts().select(
         "video_sk",
         day,
         F.least(F.datediff(F.lag(day).over(by_day), F.first(day).over(by_day)), F.lit(MATURE_DAYS)).alias("tenure"),

@@ -47,7 +47,7 @@ def forecast_trending_days(warehouse: Warehouse) -> Forecast:
     }
     categorical = ["category_id", "country_code"]
     debuts, seen = pin_and_measure(
-        warehouse.facts.read()
+        warehouse.daily_facts()
         .withColumn("days", F.count("*").over(from_first.rangeBetween(0, HORIZON_DAYS - 1)).cast("int"))
         .withColumn("last_day", F.max("trending_date").over(Window.partitionBy("video_sk")))
         .withColumn("is_first", F.row_number().over(from_first) == 1)
@@ -85,7 +85,7 @@ def forecast_next_day_views(warehouse: Warehouse) -> Forecast:
         "fading_reach": F.log(views) * fading,
     }
     facts, seen = pin_and_measure(
-        warehouse.facts.read()
+        warehouse.daily_facts()
         .where(views > 0)
         .select(
             "video_sk",

@@ -1,8 +1,11 @@
 """Topics within each category, from the videos' titles, tags and descriptions.
 
-This is spherical k-means (Dhillon and Modha, 2001) on TF-IDF vectors, run for all categories at once as joins
-and aggregations. A topic keeps only its strongest terms. That makes it readable, and it bounds the model by
-categories times topics times terms, whatever the number of videos and words.
+This is spherical k-means (Dhillon and Modha, 2001), run for all categories at once as joins and aggregations.
+It looks only at words that a category uses clearly more often than the others do. The filler words of every
+language drop out that way without a list of them, and the topics do not merely tell languages apart.
+
+A topic keeps only its strongest terms. That makes it readable, and it bounds the model by categories times
+topics times terms, whatever the number of videos and words.
 """
 
 from __future__ import annotations
@@ -11,22 +14,24 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from trendmart.functions.text import words
-from trendmart.operators.picking import top_per_group
-from trendmart.operators.skew import HotKeys
-from trendmart.runtime import pin, pin_and_measure
+from trendmart.operators.picking import first_per_key, top_per_group
+from trendmart.operators.skew import Lookup
+from trendmart.runtime import pin, pin_and_measure, pin_lookup
 from trendmart.schemas import VIDEO_TEXTS
 from trendmart.sources.warehouse import Warehouse
 
 TERMS_PER_TOPIC = 100
 TERMS_PER_LABEL = 6
 
+# A word is a term of a category if this many of its videos use it, at this many times the rate of the others.
+MIN_TERM_VIDEOS = 3
+MIN_TERM_LIFT = 3
+
 # The topic of a category's videos that share no term with any of its other topics.
 GENERAL_TOPIC = 0
 
-# Above this many topic terms in all, the model is joined like any table instead of being broadcast.
-MAX_BROADCAST_TERMS = 1_000_000
-
 _TOPIC = ["category_id", "topic_no"]
+_TERM = ["category_id", "term"]
 _VIDEO = ["video_sk", "category_id"]
 
 
@@ -39,10 +44,10 @@ def discover_topics(
     """
     videos = warehouse.videos.read()
     vectors = term_vectors(videos)
-    topics = _pinned_model(_seed_topics(vectors, topics_per_category))
+    topics = pin_lookup(_seed_topics(vectors, topics_per_category))
     for _ in range(iterations):
         members = _closest_topics(vectors, topics, 1).select(*_VIDEO, "topic_no")
-        topics = _pinned_model(_centres(vectors.join(members, _VIDEO)))
+        topics = pin_lookup(_centres(vectors.join(members.hint("merge"), _VIDEO)))
     strongest_first = F.sort_array(F.collect_list(F.struct("place", "term")))
     labels = topics.where(F.col("place") <= TERMS_PER_LABEL).groupBy(*_TOPIC).agg(strongest_first.alias("label"))
     weight = F.col("similarity") / F.sum("similarity").over(Window.partitionBy(*_VIDEO))
@@ -55,44 +60,42 @@ def discover_topics(
 
 
 def term_vectors(videos: DataFrame) -> DataFrame:
-    """A row per video and ``term`` with its TF-IDF ``weight``, scaled to unit length per video.
-
-    A word that only one video uses, or that all use, cannot tell groups apart and is no term.
-    """
-    counts = pin(
-        videos.select(*_VIDEO, F.explode(words(F.concat_ws(" ", *VIDEO_TEXTS))).alias("term"))
-        .groupBy(*_VIDEO, "term")
-        .count()
+    """A row per video and ``term``, weighted by its rarity in the category and scaled to unit length per video."""
+    texts, seen = pin_and_measure(
+        videos.select(*_VIDEO, F.array_distinct(words(F.concat_ws(" ", *VIDEO_TEXTS))).alias("words")),
+        videos=F.count("*"),
     )
-    total = videos.count()
-    usage = pin(counts.groupBy("term").agg(F.count("*").alias("videos")).where("videos > 1"))
-    weighted = (
-        HotKeys.among(usage, ["term"], "videos")
-        .join(counts, usage.where(F.col("videos") < total), spread_by=["video_sk"], how="inner")
-        .select(*_VIDEO, "term", ((1 + F.log("count")) * F.log(total / F.col("videos"))).alias("weight"))
+    uses = texts.select(*_VIDEO, F.explode("words").alias("term"))
+    users, size = F.col("users"), F.col("size")
+    rate_elsewhere = F.try_divide(F.sum(users).over(Window.partitionBy("term")) - users, seen["videos"] - size)
+    terms = (
+        uses.groupBy(*_TERM)
+        .agg(F.count("*").alias("users"))
+        .join(pin_lookup(videos.groupBy("category_id").agg(F.count("*").alias("size"))), "category_id")
+        .withColumn("is_typical", users / size >= MIN_TERM_LIFT * F.zeroifnull(rate_elsewhere))
+        .where(F.col("is_typical") & (users >= MIN_TERM_VIDEOS) & (users < size))
+        .select(*_TERM, F.log(size / users).alias("weight"))
     )
+    weighted = Lookup.pin(terms, _TERM).attach_to(uses, spread_by=["video_sk"])
     return pin(_unit_length(weighted, _VIDEO))
 
 
 def _seed_topics(vectors: DataFrame, topics_per_category: int) -> DataFrame:
-    """Start each topic from one term that is heavy in its category and rare outside it."""
-    mass = vectors.groupBy("category_id", "term").agg(F.sum("weight").alias("mass"))
-    typicality = F.col("mass") ** 2 / F.sum("mass").over(Window.partitionBy("term"))
-    seeds = top_per_group(
-        mass.withColumn("typicality", typicality),
-        ["category_id"],
-        [F.desc("typicality"), F.asc("term")],
-        topics_per_category,
-    )
+    """Start each topic from a term that is the most common one of many videos.
+
+    A term that mostly comes with a more common one leads few videos, so the seeds tend to differ in subject.
+    """
+    leads = first_per_key(vectors, _VIDEO, ["weight", "term"], ["term"]).groupBy(*_TERM).count()
+    seeds = top_per_group(leads, ["category_id"], [F.desc("count"), F.asc("term")], topics_per_category)
     return seeds.selectExpr("category_id", "place AS topic_no", "term", "double(1) AS weight", "1 AS place")
 
 
 def _closest_topics(vectors: DataFrame, topics: DataFrame, places: int) -> DataFrame:
     terms = topics.select(*_TOPIC, "term", F.col("weight").alias("topic_weight"))
     # Rounding keeps the order in which partitions are summed from deciding between equally close topics.
-    cosine = F.round(F.sum(F.col("weight") * F.col("topic_weight")), 12)
-    similarities = vectors.join(terms, ["category_id", "term"]).groupBy(*_VIDEO, "topic_no").agg(cosine.alias("similarity"))
-    return top_per_group(similarities.where("similarity > 0"), _VIDEO, [F.desc("similarity"), F.asc("topic_no")], places)
+    cosine = F.round(F.sum(F.col("weight") * F.col("topic_weight")), 12).alias("similarity")
+    similarities = vectors.join(terms, _TERM).groupBy(*_VIDEO, "topic_no").agg(cosine).where("similarity > 0")
+    return top_per_group(similarities, _VIDEO, [F.desc("similarity"), F.asc("topic_no")], places)
 
 
 def _centres(member_terms: DataFrame) -> DataFrame:
@@ -103,8 +106,3 @@ def _centres(member_terms: DataFrame) -> DataFrame:
 def _unit_length(rows: DataFrame, vector: list[str]) -> DataFrame:
     weight = F.col("weight")
     return rows.withColumn("weight", weight / F.sqrt(F.sum(weight * weight).over(Window.partitionBy(*vector))))
-
-
-def _pinned_model(topics: DataFrame) -> DataFrame:
-    topics, size = pin_and_measure(topics, terms=F.count("*"))
-    return F.broadcast(topics) if size["terms"] <= MAX_BROADCAST_TERMS else topics

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trendmart.operators.skew import ROWS_PER_SLICE, HotKeys
+from trendmart.operators.skew import HotKeys
 from trendmart.runtime import pin, pin_and_measure
 
 
@@ -24,10 +24,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         links = links.drop("moved")
         if not seen["moved"]:
             return links
-        may_have_hubs = seen["links"] > ROWS_PER_SLICE
-        hot_roots, hot_nodes = (
-            HotKeys.find(links, [end]) if may_have_hubs else HotKeys([end]) for end in ("root", "node")
-        )
+        hot_roots, hot_nodes = (HotKeys.find(links, [end], at_most=seen["links"]) for end in ("root", "node"))
         links = _small_star(_large_star(links, hot_roots), hot_nodes)
 
 
@@ -39,15 +36,17 @@ def weighted_pagerank(edges: DataFrame, iterations: int, damping: float) -> Data
     edges = pin(edges.toDF("node", "peer", "weight"))
     links = edges.union(edges.select("peer", "node", "weight"))
     degree = [F.count("*").alias("neighbours"), F.sum("weight").alias("strength")]
-    nodes, seen = pin_and_measure(links.groupBy("node").agg(*degree), nodes=F.count("*"))
-    hubs = HotKeys.among(nodes, ["node"], "neighbours")
+    nodes, seen = pin_and_measure(
+        links.groupBy("node").agg(*degree), nodes=F.count("*"), most_neighbours=F.zeroifnull(F.max("neighbours"))
+    )
+    hubs = HotKeys.find(links, ["node"], at_most=seen["most_neighbours"])
     uniform = 1 / max(seen["nodes"], 1)
     scores = nodes.withColumn("score", F.lit(uniform))
     for _ in range(iterations):
         offers = scores.select("node", (F.col("score") / F.col("strength")).alias("offer"))
         received = F.sum(F.col("offer") * F.col("weight"))
         scores = (
-            hubs.join(links, offers, spread_by=["peer"], how="inner")
+            hubs.join(links.hint("merge"), offers, spread_by=["peer"], how="inner")
             .groupBy(F.col("peer").alias("node"))
             .agg(*degree, ((1 - damping) * uniform + damping * received).alias("score"))
         )

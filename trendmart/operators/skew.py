@@ -1,8 +1,8 @@
 """Joins in which a few key values hold a large share of the rows.
 
-Adaptive execution splits a skewed join only when both sides come straight from a shuffle. It cannot when
-one side is an aggregate over the same key, as in "give each row a figure about its group". Such joins are
-salted here.
+Adaptive execution splits a skewed join only when both sides come straight from a shuffle, and it chooses a
+broadcast only after the large side has been shuffled. Neither helps in "give each row a figure about its
+group", where one side is an aggregate of the other. Such joins are broadcast or salted here.
 """
 
 from __future__ import annotations
@@ -14,6 +14,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from trendmart.runtime import fits_broadcast, pin_and_measure
+
 ROWS_PER_SLICE = 200_000
 
 # Keys beyond the hottest thousand hold less than 0.1% of the rows each and are joined unsalted.
@@ -30,22 +32,20 @@ class HotKeys:
     slices: int = 1
 
     @classmethod
-    def find(cls, rows: DataFrame, key: Sequence[str], rows_per_slice: int = ROWS_PER_SLICE) -> HotKeys:
-        """Count the rows per key value, reading nothing but the key."""
-        return cls.among(rows.groupBy(*key).count(), key, "count", rows_per_slice)
-
-    @classmethod
-    def among(cls, sizes: DataFrame, key: Sequence[str], size: str, rows_per_slice: int = ROWS_PER_SLICE) -> HotKeys:
-        """Like :meth:`find`, for when the rows per key value are already counted in the column ``size``."""
-        largest = sizes.where(F.col(size) > rows_per_slice).orderBy(F.desc(size)).limit(MAX_HOT_KEYS)
-        hot = dict(largest.select(F.xxhash64(*key), size).collect())
-        slices = math.ceil(max(hot.values(), default=1) / rows_per_slice)
+    def find(cls, rows: DataFrame, key: Sequence[str], at_most: float = math.inf) -> HotKeys:
+        """Count the rows per key value, unless it is known that each has ``at_most`` a harmless number."""
+        if at_most <= ROWS_PER_SLICE:
+            return cls(key)
+        sizes = rows.groupBy(F.xxhash64(*key)).count().where(F.col("count") > ROWS_PER_SLICE)
+        hot = dict(sizes.orderBy(F.desc("count")).limit(MAX_HOT_KEYS).collect())
+        slices = math.ceil(max(hot.values(), default=1) / ROWS_PER_SLICE)
         return cls(key, list(hot), min(slices, MAX_SLICES))
 
     def join(self, rows: DataFrame, lookup: DataFrame, spread_by: Sequence[str], how: str) -> DataFrame:
         """Join on the key, dealing hot rows to slices by ``spread_by`` and copying their partners to each.
 
-        ``how`` must keep the right side optional: inner, left, left_semi or left_anti.
+        ``how`` must keep the right side optional: inner, left, left_semi or left_anti. The key must have the
+        same types on both sides.
         """
         if not self.hashes:
             return rows.join(lookup, list(self.key), how)
@@ -55,11 +55,21 @@ class HotKeys:
         return dealt.join(copied, [*self.key, "_slice"], how).drop("_slice")
 
 
-def salted_join(
-    rows: DataFrame, lookup: DataFrame, key: Sequence[str], spread_by: Sequence[str], how: str = "inner"
-) -> DataFrame:
-    """The result of ``rows.join(lookup, key, how)``, with the hot keys of ``rows`` split over many tasks.
+@dataclass(frozen=True)
+class Lookup:
+    """One pinned and measured row per key value, ready to be joined to the rows of a large table."""
 
-    The key must have the same types on both sides.
-    """
-    return HotKeys.find(rows, key).join(rows, lookup, spread_by, how)
+    rows: DataFrame
+    key: Sequence[str]
+    is_small: bool
+
+    @classmethod
+    def pin(cls, rows: DataFrame, key: Sequence[str]) -> Lookup:
+        pinned, measured = pin_and_measure(rows, is_small=fits_broadcast(rows))
+        return cls(pinned, key, measured["is_small"])
+
+    def attach_to(self, members: DataFrame, spread_by: Sequence[str], how: str = "inner") -> DataFrame:
+        """``members`` with their partners: by broadcast if the lookup is small, else with hot keys salted."""
+        if self.is_small:
+            return members.join(F.broadcast(self.rows), list(self.key), how)
+        return HotKeys.find(members, self.key).join(members, self.rows.hint("merge"), spread_by, how)

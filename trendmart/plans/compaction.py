@@ -20,9 +20,7 @@ def compact(staging: StagingArea, target: str) -> StagingArea:
     first copy is the one that a load would pick, so both areas load to the same warehouse. Each kept row
     records its ``copies`` and their ``last_run_date``, which carry over when an area is compacted again.
     """
-    compacted = StagingArea.under(staging.spark, target, COMPACTED_ROWS)
-    if compacted.path == staging.path.rstrip("/"):
-        raise ValueError("A staging area cannot be compacted onto itself.")
+    compacted = staging.rewritten_under(target, COMPACTED_ROWS)
     kept = (
         replace(staging, spec=COMPACTED_ROWS)
         .read()

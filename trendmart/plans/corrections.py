@@ -57,7 +57,7 @@ def restate_facts(staging: StagingArea, warehouse: Warehouse) -> int:
     key = ["video_id", "trending_date", "country_code"]
     revisions, scope = pin_and_measure(
         last_per_key(measured_rows(staging.read()), key, ARRIVAL, COUNTS)
-        .join(warehouse.videos.read().select("video_id", "video_sk"), "video_id")
+        .join(warehouse.video_keys(), "video_id")
         .select(*FACT_KEY_WITH_COUNTRY, F.struct(*COUNTS).alias("revision")),
         **warehouse.facts.scope_of(),
     )

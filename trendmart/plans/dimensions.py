@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from trendmart.functions.dates import calendar_attributes, parse_instant
 from trendmart.operators.keyed import insert_absent
 from trendmart.operators.picking import first_per_key
-from trendmart.runtime import run_together
+from trendmart.runtime import pin_lookup, run_together
 from trendmart.schemas import ARRIVAL, DIM_CATEGORY, DIM_CHANNEL, DIM_TIME, DIM_VIDEO, DIMENSIONS, FLAGS, TableSpec
 from trendmart.sources.staging import naming_rows, with_day
 from trendmart.sources.warehouse import Warehouse
@@ -77,9 +77,9 @@ def category_candidates(staged: DataFrame, carry: Sequence[str] = ()) -> DataFra
 
 
 def date_candidates(staged: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
-    """The readable days with their calendar attributes."""
-    first = first_per_key(with_day(staged).where("trending_date IS NOT NULL"), DIM_TIME.key, ARRIVAL, carry)
-    return first.withColumns(calendar_attributes(F.col("trending_date")))
+    """The readable days with their calendar attributes. A day has one packed form, which is parsed once."""
+    days = with_day(first_per_key(staged, DIM_TIME.key, ARRIVAL, carry)).where("trending_date IS NOT NULL")
+    return days.withColumns(calendar_attributes(F.col("trending_date")))
 
 
 def video_candidates(admitted: DataFrame, channels: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
@@ -106,15 +106,15 @@ def of_known_category(staged: DataFrame, categories: DataFrame) -> DataFrame:
 def categories_after_load(staged: DataFrame, warehouse: Warehouse) -> DataFrame:
     """The distinct category ids that the warehouse would hold after loading ``staged``."""
     stored = warehouse.categories.read().select("category_id")
-    return stored.union(naming_rows(staged).select("category_id")).distinct()
+    return pin_lookup(stored.union(naming_rows(staged).select("category_id")).distinct())
 
 
-def videos_after_load(staged: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """The distinct video ids that the warehouse would hold after loading ``staged``.
+def videos_after_load(staged: DataFrame, warehouse: Warehouse, categories: DataFrame) -> DataFrame:
+    """The distinct video ids that the warehouse would hold after loading ``staged`` and its ``categories``.
 
     ``video_sk`` is null for those that are not stored yet.
     """
-    stored = warehouse.videos.read().select("video_id", "video_sk")
-    admitted = of_known_category(staged, categories_after_load(staged, warehouse)).select("video_id")
+    stored = warehouse.video_keys()
+    admitted = of_known_category(staged, categories).select("video_id")
     videos = stored.unionByName(admitted, allowMissingColumns=True).where("video_id IS NOT NULL")
     return videos.groupBy("video_id").agg(F.max("video_sk").alias("video_sk"))

@@ -81,7 +81,7 @@ def fact_candidates(staged: DataFrame, warehouse: Warehouse, carry: Sequence[str
     # min_by passes over rows whose order is null, here those without views.
     winner = F.min_by(F.struct(*payload), F.when(F.col("views").isNotNull(), F.struct(*ARRIVAL)))
     per_key = with_day(staged).groupBy(*key).agg(F.count("*").alias("deliveries"), winner.alias("winner"))
-    keyed = per_key.join(warehouse.videos.read().select("video_id", "video_sk"), "video_id", "left")
+    keyed = per_key.join(warehouse.video_keys(), "video_id", "left")
     usable = F.expr("video_sk IS NOT NULL AND trending_date IS NOT NULL AND views IS NOT NULL")
     rows, counts = pin_and_measure(
         keyed.select("video_sk", *key, "deliveries", "winner.*"),

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from trendmart.operators.keyed import insert_returning
 from trendmart.plans import dimensions
 from trendmart.plans.facts import fact_candidates, months_of
-from trendmart.runtime import pin, run_together
+from trendmart.runtime import pin_lookup, run_together
 from trendmart.schemas import BIGINT, DATE, STAGED_FILE, STRING, TableSpec, schema_of
 from trendmart.sources.mixed_files import read_sound_files
 from trendmart.sources.staging import StagingArea
@@ -41,7 +41,6 @@ def load_in_file_order(
     is named by its own or an earlier file.
     """
     staged = staging.read()
-    stored_categories = pin(warehouse.categories.read().select("category_id"))
     channels, categories, dates = run_together(
         staging.spark,
         lambda: _insert(warehouse.channels, dimensions.channel_candidates(staged, loaded_at, STAGED_FILE)),
@@ -49,7 +48,7 @@ def load_in_file_order(
         lambda: _insert(warehouse.dates, dimensions.date_candidates(staged, STAGED_FILE)),
     )
     new_since = categories.select("category_id", F.struct(*STAGED_FILE).alias("since"))
-    known_since = new_since.unionByName(stored_categories, allowMissingColumns=True)
+    known_since = pin_lookup(warehouse.categories.read().select("category_id").join(new_since, "category_id", "left"))
     known_by_now = F.col("since").isNull() | (F.col("since") <= F.struct(*STAGED_FILE))
     admitted = staged.join(known_since, "category_id").where(known_by_now)
     videos = _insert(warehouse.videos, dimensions.video_candidates(admitted, warehouse.channels.read(), STAGED_FILE))

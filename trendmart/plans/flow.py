@@ -39,6 +39,11 @@ def build_from_raw(
     return FlowReport(extracted, rows_published, rebuild(published, warehouse))
 
 
+def initialise(warehouse: Warehouse) -> None:
+    """Create the five empty tables of the star schema, dropping any earlier ones."""
+    warehouse.initialise()
+
+
 def rebuild(staging: StagingArea, warehouse: Warehouse) -> LoadReport:
     """Drop the warehouse and build it again from the whole staged history."""
     return load_warehouse(staging, warehouse.initialise())

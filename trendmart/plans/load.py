@@ -10,14 +10,14 @@ from __future__ import annotations
 import datetime as dt
 import logging
 from collections.abc import Collection
-from dataclasses import dataclass
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trendmart.plans.dimensions import insert_dimensions
 from trendmart.plans.facts import FactReport, insert_facts
-from trendmart.quality.integrity import validate
+from trendmart.quality.integrity import IntegrityError, find_violations
 from trendmart.runtime import run_together
 from trendmart.schemas import DIMENSIONS, FACT_VIEWS, TableSpec
 from trendmart.sources.staging import StagingArea
@@ -28,11 +28,12 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class LoadReport:
-    """The staged rows read, the rows inserted per table and, if facts were loaded, how those fared."""
+    """The staged rows read, the rows inserted per table, how the facts fared, and any broken keys found."""
 
     rows_read: int
     inserted: dict[str, int]
     facts: FactReport | None = None
+    violations: dict[str, int] = field(default_factory=dict)
 
 
 @dataclass(frozen=True)
@@ -53,13 +54,23 @@ def load_warehouse(
     *,
     loaded_at: dt.datetime | None = None,
     stop_after: StopAfter | None = None,
+    tolerate_violations: bool = False,
 ) -> LoadReport:
-    """The regular load: dimensions, then facts, then a check of unique and foreign keys."""
+    """The regular load: dimensions, then facts, then a check of unique and foreign keys.
+
+    Broken keys raise :class:`IntegrityError`. For a warehouse that is known to have had some before the
+    load, ``tolerate_violations`` logs and reports them instead.
+    """
     if stop_after is not None:
         return _load_part(staging, warehouse, stop_after, loaded_at)
     report = load_rows(staging.read(), warehouse, loaded_at)
-    validate(warehouse, report.facts.scope)
-    return report
+    violations = find_violations(warehouse, report.facts.scope)
+    if violations:
+        error = IntegrityError(warehouse.root, violations)
+        if not tolerate_violations:
+            raise error
+        log.warning("%s", error)
+    return replace(report, violations=violations)
 
 
 def load_rows(staged: DataFrame, warehouse: Warehouse, loaded_at: dt.datetime | None = None) -> LoadReport:

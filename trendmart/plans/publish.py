@@ -14,15 +14,17 @@ from trendmart.sources.staging import StagingArea
 log = logging.getLogger(__name__)
 
 
-def publish(staging: StagingArea, target: StagingArea, run_dates: Sequence[dt.date]) -> int:
-    """Copy the staged files of ``run_dates`` to ``target``, which may be any URI, and return the row count.
+def publish(staging: StagingArea, published: StagingArea, run_dates: Sequence[dt.date]) -> int:
+    """Copy the staged files of ``run_dates`` to ``published``, which may be any URI, and return the row count.
 
     An earlier copy of a file is replaced, never doubled. Other dates are neither read nor touched.
+    Between two areas of the usual layout, the rows go from file to file without a shuffle.
     """
-    rows = target.replace_partitions(staging.read({"run_date": run_dates}))
+    chosen = staging.read({"run_date": run_dates})
+    rows = published.replace_partitions(chosen, clustered=published.is_laid_out_like(staging))
     runs = ", ".join(map(str, run_dates))
     if rows:
-        log.info("Published %d rows of %s to %s", rows, runs, target.path)
+        log.info("Published %d rows of %s to %s", rows, runs, published.path)
     else:
         log.warning("Published nothing: %s has no staged files for [%s]", staging.path, runs)
     return rows

@@ -26,15 +26,15 @@ def build_summary(warehouse: Warehouse) -> Table:
     return summary
 
 
-def refresh_summary(warehouse: Warehouse, loaded: Scope) -> int:
-    """Merge what a load added in the months ``loaded`` into the summary; return how many rows changed.
+def refresh_summary(warehouse: Warehouse, loaded: Scope | None = None) -> int:
+    """Merge newly loaded facts into the summary, and return how many of its rows changed.
 
-    Distinct videos cannot be added up, so those months are summarised again and compared with the written
-    rows. Nothing is ever counted twice, and a refresh that failed can simply be repeated.
+    Distinct videos cannot be added up, so the months ``loaded``, or else all, are summarised again and compared
+    with the written rows. Nothing is ever counted twice, and a refresh that failed can simply be repeated.
     """
     summary = warehouse.side_table(CHANNEL_MONTHS)
     key = list(CHANNEL_MONTHS.key)
-    written = summary.read({"month_start": loaded[BY_MONTH.name]})
+    written = summary.read(loaded and {"month_start": loaded[BY_MONTH.name]})
     before = written.select(*key, F.struct("facts", "new_facts", "max_views").alias("before"))
     changed = (
         _summarise(warehouse, loaded)

@@ -7,8 +7,8 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trendmart.operators.skew import salted_join
-from trendmart.runtime import pin, run_together
+from trendmart.operators.skew import Lookup
+from trendmart.runtime import pin, pin_lookup, run_together
 from trendmart.schemas import ARRIVAL, DATE, STAGED_ROWS, Partition, TableSpec, schema_of
 from trendmart.sources.staging import StagingArea, naming_rows
 from trendmart.sources.table import Table
@@ -39,21 +39,24 @@ def held_rows(staged: DataFrame, warehouse: Warehouse) -> DataFrame:
     """The rows whose video is not known after their own run, with the run that releases them, if any.
 
     The runs need not be played one by one. A row vouches for its video from the later of its own run and the
-    run that first names its category, and a video is known from the earliest such date.
+    run that first names its category, and a video is known from the earliest such date. Only the few
+    videos that came before that date are joined back to the whole rows.
     """
     always = F.lit(dt.date.min.isoformat()).cast("date")
     stored_categories = warehouse.categories.read().select("category_id", always.alias("run_date"))
-    categories = (
+    categories = pin_lookup(
         stored_categories.union(naming_rows(staged).select("category_id", "run_date"))
         .groupBy("category_id")
         .agg(F.min("run_date").alias("named_on"))
     )
     rows = staged.where("video_id IS NOT NULL")
-    vouched = rows.join(categories, "category_id").select("video_id", F.greatest("run_date", "named_on").alias("on"))
-    videos = (
-        vouched.union(warehouse.videos.read().select("video_id", always))
+    vouches_from = F.when(F.col("named_on").isNotNull(), F.greatest("run_date", "named_on"))
+    delayed = (
+        rows.join(categories, "category_id", "left")
         .groupBy("video_id")
-        .agg(F.min("on").alias("released_on"))
+        .agg(F.min(vouches_from).alias("released_on"), F.min("run_date").alias("first_run"))
+        .where("released_on IS NULL OR released_on > first_run")
+        .join(warehouse.videos.read(), "video_id", "left_anti")
     )
-    dated = salted_join(rows, videos, ["video_id"], spread_by=ARRIVAL, how="left")
-    return dated.where("released_on IS NULL OR released_on > run_date")
+    dated = Lookup.pin(delayed, ["video_id"]).attach_to(rows, spread_by=ARRIVAL)
+    return dated.where("released_on IS NULL OR released_on > run_date").select(*staged.columns, "released_on")

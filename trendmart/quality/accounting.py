@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from trendmart.functions.dates import parse_day
 from trendmart.operators.picking import first_per_key
-from trendmart.operators.skew import salted_join
+from trendmart.operators.skew import Lookup
 from trendmart.plans.dimensions import categories_after_load, videos_after_load
 from trendmart.schemas import ARRIVAL, COUNTS, STAGED_FILE, STAGED_ROWS, STRING, Partition, TableSpec, schema_of
 from trendmart.sources.staging import StagingArea, measured_rows, with_day
@@ -26,17 +26,17 @@ REJECTED_ROWS = TableSpec(
 
 def stage_counts(staged: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Per staged file, taken on its own, how many rows, days and videos get through each stage of a load."""
-    categories = categories_after_load(staged, warehouse).withColumn("category_known", F.lit(True))
-    videos = videos_after_load(staged, warehouse).select("video_id", F.lit(True).alias("video_known"))
-    rows = with_day(staged)
-    per_video = (
-        rows.join(categories, "category_id", "left")
-        .groupBy(*STAGED_FILE, "video_id")
-        .agg(
-            F.count("*").alias("rows"),
-            F.bool_or("category_known").alias("admitted"),
-            F.count_distinct(F.when(F.col("views").isNotNull(), F.col("trending_date"))).alias("fact_keys"),
-        )
+    categories = categories_after_load(staged, warehouse)
+    videos = videos_after_load(staged, warehouse, categories).select("video_id", F.lit(True).alias("video_known"))
+    per_day = (
+        with_day(staged)
+        .join(categories.withColumn("category_known", F.lit(True)), "category_id", "left")
+        .groupBy(*STAGED_FILE, *VIDEO_DAY)
+        .agg(F.count("*").alias("rows"), F.count("views").alias("measured"), F.max("category_known").alias("admitted"))
+    )
+    is_fact = F.col("trending_date").isNotNull() & (F.col("measured") > 0)
+    per_video = per_day.groupBy(*STAGED_FILE, "video_id").agg(
+        F.sum("rows").alias("rows"), F.count_if(is_fact).alias("fact_keys"), F.max("admitted").alias("admitted")
     )
     known = F.col("video_known")
     per_file = (
@@ -49,8 +49,9 @@ def stage_counts(staged: DataFrame, warehouse: Warehouse) -> DataFrame:
             F.sum(F.when(known, F.col("fact_keys")).otherwise(0)).alias("kept_rows"),
         )
     )
-    days = rows.groupBy(*STAGED_FILE).agg(F.count_distinct("trending_date").alias("valid_days"))
-    return per_file.join(days, list(STAGED_FILE)).select(
+    days = with_day(staged.select(*STAGED_FILE, "trending_date").distinct())
+    valid_days = days.groupBy(*STAGED_FILE).agg(F.count("trending_date").alias("valid_days"))
+    return per_file.join(valid_days, list(STAGED_FILE)).select(
         *STAGED_FILE, "raw_rows", "valid_days", "dimension_videos", "joined_rows", "kept_rows"
     )
 
@@ -58,81 +59,82 @@ def stage_counts(staged: DataFrame, warehouse: Warehouse) -> DataFrame:
 def quarantine_rejected(staging: StagingArea, warehouse: Warehouse, target: str) -> Table:
     """Write the :func:`rejected_rows` to ``rejected_rows`` in the folder ``target``, by reason."""
     table = Table.under(staging.spark, target, REJECTED_ROWS)
-    table.replace(rejected_rows(staging.read(), warehouse))
+    table.replace(rejected_rows(staging.read(), warehouse), clustered=True)
     return table
 
 
 def rejected_rows(staged: DataFrame, warehouse: Warehouse) -> DataFrame:
     """The staged rows that a load would not turn into a new fact, whole, with the first ``reason`` why.
 
-    Everything is decided on one narrow row per video and day. The wide rows are shuffled only once, to meet
-    that decision.
+    Everything is decided on one narrow row per video and day. The wide rows are shuffled at most once, to
+    meet that decision.
     """
     rows = staged.withColumn("packed_day", F.coalesce("trending_date", F.lit("")))
     arrival = F.struct(*ARRIVAL)
-    videos = videos_after_load(staged, warehouse)
+    videos = videos_after_load(staged, warehouse, categories_after_load(staged, warehouse))
     stored = warehouse.facts.read().select("video_sk", F.col("trending_date").alias("day"), F.lit(True).alias("stored"))
     decisions = (
         rows.groupBy("video_id", "packed_day")
         .agg(F.min(F.when(F.col("views").isNotNull(), arrival)).alias("winner"))
-        .join(videos, "video_id")
-        .withColumns({"day": parse_day(F.col("packed_day")), "video_known": F.lit(True)})
-    )
-    # New videos have no key yet. Kept out of the join, they cannot pile up in the partition of the null key.
-    decisions = (
-        decisions.where("video_sk IS NOT NULL")
-        .join(stored, ["video_sk", "day"], "left")
-        .unionByName(decisions.where("video_sk IS NULL"), allowMissingColumns=True)
+        .join(videos.withColumn("video_known", F.lit(True)), "video_id")
+        .withColumn("day", parse_day(F.col("packed_day")))
     )
+    # New videos have no key yet. A stand-in keeps them from piling up in the partition of the null key.
+    decisions = decisions.withColumns(
+        {"is_stored_video": F.col("video_sk").isNotNull(), "video_sk": F.coalesce("video_sk", F.xxhash64("video_id"))}
+    ).join(stored, ["video_sk", "day"], "left")
     reason = (
         F.when(F.col("video_id").isNull(), "no_video_id")
         .when(F.col("video_known").isNull(), "unknown_video")
         .when(F.col("day").isNull(), "bad_date")
         .when(F.col("views").isNull(), "no_views")
-        .when(F.col("stored"), "already_stored")
+        .when(F.col("is_stored_video") & F.col("stored"), "already_stored")
         .when(arrival != F.col("winner"), "duplicate")
     )
-    judged = salted_join(rows, decisions, ["video_id", "packed_day"], spread_by=ARRIVAL, how="left")
+    judged = Lookup.pin(decisions, ["video_id", "packed_day"]).attach_to(rows, ARRIVAL, "left")
     return judged.select(*staged.columns, reason.alias("reason")).where("reason IS NOT NULL")
 
 
 def key_conflicts(staged: DataFrame) -> DataFrame:
     """The fact keys that several rows compete for: how many, how far their views differ, and who wins.
 
-    The rows are rolled up by file, then by country, which gives both distinct counts from one copy of them.
+    The sets behind the distinct counts hold at most one entry per staged file, however many rows share a key.
     """
-    tallies = [
-        F.sum("row_count").alias("row_count"),
-        F.min("min_views").alias("min_views"),
-        F.max("max_views").alias("max_views"),
-        F.min("winner").alias("winner"),
-    ]
-    per_file = (
+    return (
         measured_rows(staged)
-        .withColumns({"row_count": F.lit(1), "min_views": F.col("views"), "max_views": F.col("views")})
-        .withColumn("winner", F.struct(*ARRIVAL))
-        .groupBy(*VIDEO_DAY, *STAGED_FILE)
-        .agg(*tallies)
-    )
-    per_key = per_file.groupBy(*VIDEO_DAY).agg(
-        *tallies, F.count_distinct("country_code").alias("countries"), F.count("*").alias("files")
+        .groupBy(*VIDEO_DAY)
+        .agg(
+            F.count("*").alias("row_count"),
+            F.size(F.collect_set("country_code")).cast("bigint").alias("countries"),
+            F.size(F.collect_set(F.struct(*STAGED_FILE))).cast("bigint").alias("files"),
+            F.min("views").alias("min_views"),
+            F.max("views").alias("max_views"),
+            F.min_by("row_id", F.struct(*ARRIVAL)).alias("winner_row_id"),
+        )
+        .where("row_count > 1")
     )
-    return per_key.where("row_count > 1").select(
-        *VIDEO_DAY,
-        "row_count",
-        "countries",
-        "files",
-        "min_views",
-        "max_views",
-        F.col("winner.row_id").alias("winner_row_id"),
+
+
+def lost_listings(staged: DataFrame) -> DataFrame:
+    """Per country, the ``listings`` (video and day) that it delivers and those ``lost`` to an earlier country.
+
+    A fact keeps one country per video and day, which favours the codes early in the alphabet. This shows how
+    far totals by country are skewed, and so whether the country belongs in the fact key.
+    """
+    listings = measured_rows(staged).groupBy(*VIDEO_DAY, "country_code").agg(F.min("run_date").alias("run_date"))
+    is_lost = F.row_number().over(Window.partitionBy(*VIDEO_DAY).orderBy(*STAGED_FILE)) > 1
+    return (
+        listings.withColumn("is_lost", is_lost)
+        .groupBy("country_code")
+        .agg(F.count("*").alias("listings"), F.count_if("is_lost").alias("lost"))
+        .withColumn("lost_share", F.col("lost") / F.col("listings"))
     )
 
 
 def reconcile(staged: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Per day, the fact keys on which staged and stored counts agree, differ, or exist on one side only."""
     delivered = first_per_key(measured_rows(staged), VIDEO_DAY, ARRIVAL, COUNTS)
-    ids = warehouse.videos.read().where("video_id IS NOT NULL").select("video_sk", "video_id")
-    facts = warehouse.facts.read().join(ids, "video_sk")
+    facts = warehouse.facts.read().join(warehouse.video_keys(), "video_sk")
     both = delivered.select(*VIDEO_DAY, F.struct(*COUNTS).alias("staged")).join(
         facts.select(*VIDEO_DAY, F.struct(*COUNTS).alias("stored")), VIDEO_DAY, "full"
     )

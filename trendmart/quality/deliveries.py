@@ -11,6 +11,9 @@ from trendmart.sources.staging import with_credible_day, with_day
 # Runs are weekly, so a row is on time if its run comes at most this many days after its list.
 ON_TIME_DAYS = 7
 
+# A staged file is compared with this many earlier files of its country.
+BASELINE_FILES = 4
+
 PROFILED_COLUMNS = ("country_code", *LIST_RECORD.names, "category_name")
 
 
@@ -37,6 +40,50 @@ def late_arrivals(staged: DataFrame, on_time_days: int = ON_TIME_DAYS) -> DataFr
     )
 
 
+def delivery_drift(
+    staged: DataFrame, volume_factor: float = 2.0, unusable_rise: float = 0.1, max_category_shift: float = 0.5
+) -> DataFrame:
+    """Each staged file against its country's earlier ones, with ``alerts`` for what is out of line.
+
+    ``volume``: it has ``volume_factor`` times more or fewer rows than the earlier files on average.
+    ``unusable_rows``: the share of rows without id, day or views exceeds theirs by ``unusable_rise``.
+    ``category_mix``: more than ``max_category_shift`` of its rows would have to change category to give the mix
+    of the previous file.
+
+    One scan counts the rows per file and category; all windows run over those counts.
+    """
+    rows, share, file_no = F.col("rows"), F.col("share"), F.col("file_no")
+    by_run = Window.partitionBy("country_code").orderBy("run_date")
+    in_category = Window.partitionBy("country_code", "category_id").orderBy("run_date")
+    previous_share = F.when(F.lag(file_no).over(in_category) == file_no - 1, F.lag(share).over(in_category))
+    is_unusable = F.expr("video_id IS NULL OR trending_date IS NULL OR views IS NULL")
+    files = (
+        with_day(staged)
+        .groupBy(*STAGED_FILE, "category_id")
+        .agg(F.count("*").alias("rows"), F.count_if(is_unusable).alias("unusable"))
+        .withColumn("file_no", F.dense_rank().over(by_run))
+        .withColumn("share", rows / F.sum(rows).over(Window.partitionBy(*STAGED_FILE)))
+        .withColumn("common", F.least(share, F.zeroifnull(previous_share)))
+        .groupBy(*STAGED_FILE, file_no)
+        .agg(*(F.sum(name).alias(name) for name in ("rows", "unusable", "common")))
+    )
+    earlier = by_run.rowsBetween(-BASELINE_FILES, -1)
+    compared = files.select(
+        *STAGED_FILE,
+        rows.alias("row_count"),
+        F.avg(rows).over(earlier).alias("usual_rows"),
+        (F.col("unusable") / rows).alias("unusable_share"),
+        (F.sum("unusable").over(earlier) / F.sum(rows).over(earlier)).alias("usual_unusable_share"),
+        F.when(file_no > 1, F.round(1 - F.col("common"), 9)).alias("category_shift"),
+    )
+    alerts = {
+        "volume": F.expr("greatest(row_count / usual_rows, usual_rows / row_count)") > volume_factor,
+        "unusable_rows": F.expr("unusable_share - usual_unusable_share") > unusable_rise,
+        "category_mix": F.col("category_shift") > max_category_shift,
+    }
+    return compared.withColumn("alerts", F.concat_ws(",", *(F.when(raised, name) for name, raised in alerts.items())))
+
+
 def column_profile(staged: DataFrame) -> DataFrame:
     """Per run and column: rows, nulls, exact distinct values, the longest text and the range of integers.
 

@@ -27,15 +27,21 @@ class IntegrityError(ValueError):
         self.violations = violations
 
 
-def validate(warehouse: Warehouse, fact_scope: Scope | None = None) -> None:
-    """Raise :class:`IntegrityError` if a key is repeated or a row lacks its parent.
+def find_violations(warehouse: Warehouse, fact_scope: Scope | None = None) -> dict[str, int]:
+    """The number of repeated keys or rows without a parent, for each rule that has any.
 
     The day is part of the fact key, so after a load it is enough to check the months in its ``fact_scope``.
     """
     rules = warehouse_rules(warehouse, fact_scope)
     counts = run_together(warehouse.spark, *(partial(_count_violations, rule) for rule in rules))
-    if any(counts):
-        raise IntegrityError(warehouse.root, {rule.name: count for rule, count in zip(rules, counts) if count})
+    return {rule.name: count for rule, count in zip(rules, counts) if count}
+
+
+def validate(warehouse: Warehouse) -> None:
+    """Raise :class:`IntegrityError` if a key is repeated or a row lacks its parent anywhere in the warehouse."""
+    violations = find_violations(warehouse)
+    if violations:
+        raise IntegrityError(warehouse.root, violations)
 
 
 def audit(staging: StagingArea, warehouse: Warehouse, target: str) -> DataFrame:

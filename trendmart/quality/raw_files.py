@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from trendmart.functions.cells import convert
 from trendmart.functions.dates import parse_day, parse_instant
+from trendmart.functions.encodings import LOST_CHARACTER, is_utf8
 from trendmart.schemas import LIST_RECORD, STRING
 from trendmart.sources.list_files import (
     LIST_SUFFIX,
@@ -35,6 +36,26 @@ def file_verdicts(files: DataFrame, list_format: ListFormat = USUAL_FORMAT) -> D
     return lists.unionByName(others.select(*described, F.lit("ignored").alias("verdict")), allowMissingColumns=True)
 
 
+def garbled_files(files: DataFrame) -> DataFrame:
+    """The sound list files that the usual extract reads as ISO-8859-1 although they are in another encoding.
+
+    Each comes with that ``encoding``, its ``records``, the ``garbled_records`` among them, and the
+    ``lost_characters`` that an extract with ``detect_encoding`` cannot restore either.
+    """
+    records = F.col("records")
+    inspected = inspect_files(files.where(~is_utf8(F.col("content"))), ListFormat(detect_encoding=True))
+    return inspected.where(records.isNotNull() & ~F.col("encoding").isin(*USUAL_FORMAT.fallback_encodings)).select(
+        "file_name",
+        "run_date",
+        "encoding",
+        (F.size(records) - 1).alias("records"),
+        F.size(F.filter(records, lambda record, number: (number > 0) & record.rlike(r"\P{ASCII}"))).alias(
+            "garbled_records"
+        ),
+        F.regexp_count(F.array_join(records, ""), F.lit(LOST_CHARACTER)).alias("lost_characters"),
+    )
+
+
 def header_drift(files: DataFrame, list_format: ListFormat = USUAL_FORMAT) -> DataFrame:
     """The list files whose header is not the declared one: what it lacks, adds, and whether it is reordered."""
     declared, header, found = F.lit(LIST_RECORD.names), F.col("header"), F.col("found")

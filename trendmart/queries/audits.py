@@ -65,3 +65,13 @@ def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def staged_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nulls, distinct values and extremes of every staged column in every run."""
     return deliveries.column_profile(DataFolder(spark, data_dir).staged)
+
+
+def delivery_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per staged file, how its size, completeness and category mix differ from its country's earlier files."""
+    return deliveries.delivery_drift(DataFolder(spark, data_dir).staged)
+
+
+def lost_country_listings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per country, the listings that a fact key without the country credits to another one."""
+    return accounting.lost_listings(DataFolder(spark, data_dir).staged)

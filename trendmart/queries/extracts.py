@@ -11,12 +11,13 @@ from pyspark.sql import functions as F
 from trendmart.plans.compaction import compact
 from trendmart.plans.extract import BrokenFileError, extract, extract_strictly
 from trendmart.plans.publish import file_label, publish
+from trendmart.plans.repair import repair_ids
 from trendmart.quality import raw_files
 from trendmart.runtime import scratch_folder
 from trendmart.schemas import LIST_RECORD, STAGED_FILE
 from trendmart.sources.categories import category_lookup, report_unreadable
 from trendmart.sources.data_folder import DataFolder
-from trendmart.sources.list_files import LIST_SUFFIX
+from trendmart.sources.list_files import only_lists
 from trendmart.sources.staging import StagingArea
 
 log = logging.getLogger(__name__)
@@ -32,10 +33,9 @@ def extract_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
 def reextract_same_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extract onto the latest staged run, and return which staged files were kept, replaced or added."""
     data = DataFolder(spark, data_dir)
-    staging = new_staging_area(spark)
-    staging.append(data.staged)
-    raw = replace(data.raw, run_date=max(data.staging.run_dates(), default=None))
-    extract(raw, staging, scratch_folder(spark, "quarantine"))
+    staging, runs = new_staging_area(spark), data.staging.run_dates()
+    publish(data.staging, staging, runs)
+    extract(replace(data.raw, run_date=max(runs, default=None)), staging, scratch_folder(spark, "quarantine"))
     existed = data.staged.select(*STAGED_FILE, F.lit(True).alias("existed")).distinct()
     files = staging.read().groupBy(*STAGED_FILE).agg(F.count("file_name").alias("extracted"), *file_totals())
     state = F.when(F.col("extracted") == 0, "kept").when(F.col("existed"), "replaced").otherwise("added")
@@ -55,7 +55,7 @@ def extract_fail_fast(spark: SparkSession, data_dir: str) -> DataFrame:
         log.warning("Strict extract: %s", error)
         runs, names = (F.lit(list(side)) for side in zip(*error.first_broken.items()))
         first_broken = F.try_element_at(F.map_from_arrays(runs, names), "run_date")
-    delivered = raw.lists().where(F.col("file_name").endswith(LIST_SUFFIX)).groupBy("run_date").count()
+    delivered = only_lists(raw.lists()).groupBy("run_date").count()
     written = staging.read().groupBy("run_date").agg(F.count("*").alias("rows"))
     return delivered.join(written, "run_date", "left").select(
         "run_date",
@@ -90,6 +90,13 @@ def compact_staging_area(spark: SparkSession, data_dir: str) -> DataFrame:
     return compacted.read().select(*kept, "copies", "last_run_date")
 
 
+def repair_video_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rewrite the staged rows with restored video ids, and return those that came with a damaged or no id."""
+    repaired = repair_ids(DataFolder(spark, data_dir).staging, scratch_folder(spark, "repaired"))
+    damaged = repaired.read().where("id_source != 'delivery'")
+    return damaged.select("row_id", *STAGED_FILE, "delivered_id", "video_id", "id_source")
+
+
 def category_mapping(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each country's names for the category ids. Unreadable documents are logged."""
     documents = DataFolder(spark, data_dir).raw.documents()
@@ -102,6 +109,11 @@ def csv_file_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return raw_files.file_verdicts(DataFolder(spark, data_dir).raw.lists())
 
 
+def garbled_file_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw files whose text the fallback to ISO-8859-1 garbles, and the encoding that they really have."""
+    return raw_files.garbled_files(DataFolder(spark, data_dir).raw.lists())
+
+
 def cell_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per country and column, the raw cells that are missing, invalid or valid."""
     return raw_files.cell_quality(DataFolder(spark, data_dir).raw.lists())

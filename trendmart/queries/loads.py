@@ -1,4 +1,8 @@
-"""The loads. Each runs on a copy of the stored warehouse and returns rows from the tables that it wrote."""
+"""The loads. Each runs on a copy of the stored warehouse and returns rows from the tables that it wrote.
+
+Nothing vouches for the references of the stored warehouse, so violations found after loading into it are
+logged and do not fail the query.
+"""
 
 from __future__ import annotations
 
@@ -38,8 +42,8 @@ def init_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Initialise over the stored warehouse, and return each new table's columns and its rows before and after."""
     warehouse = DataFolder(spark, data_dir).warehouse_copy()
     before = pin(_row_counts(warehouse, "rows_before"))
-    warehouse.initialise()
-    return written_columns(warehouse).join(before, "table_name").join(_row_counts(warehouse, "rows_after"), "table_name")
+    after = _row_counts(warehouse.initialise(), "rows_after")
+    return written_columns(warehouse).join(before, "table_name").join(after, "table_name")
 
 
 def assign_video_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -112,7 +116,7 @@ def load_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """The regular load. Returns every fact with its video's id, category and channel."""
     data = DataFolder(spark, data_dir)
     warehouse = data.warehouse_copy()
-    load.load_warehouse(data.staging, warehouse, loaded_at=LOAD_TIME)
+    load.load_warehouse(data.staging, warehouse, loaded_at=LOAD_TIME, tolerate_violations=True)
     facts = facts_with_videos(warehouse, data.warehouse, warehouse.described_videos())
     fact = ["video_id", "trending_date", "video_sk", *COUNTS, "country_code"]
     return facts.select(*fact, "category_id", "channel_title", "is_new")
@@ -180,7 +184,7 @@ def resume_stopped_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def start(stop_after: load.StopAfter | None) -> Warehouse:
         warehouse = Warehouse.at(spark, root)
-        load.load_warehouse(data.staging, warehouse, loaded_at=LOAD_TIME, stop_after=stop_after)
+        load.load_warehouse(data.staging, warehouse, stop_after=stop_after, tolerate_violations=True)
         return warehouse
 
     start(load.StopAfter([DIM_CHANNEL, DIM_CATEGORY]))

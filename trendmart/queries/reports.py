@@ -18,6 +18,11 @@ def daily_view_gains(spark: SparkSession, data_dir: str) -> DataFrame:
     return videos.view_gains(DataFolder(spark, data_dir).warehouse)
 
 
+def fill_missing_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each video's views as a daily series, with short holes interpolated."""
+    return videos.filled_views(DataFolder(spark, data_dir).warehouse)
+
+
 def trending_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each video's unbroken stays on the lists."""
     return videos.streaks(DataFolder(spark, data_dir).warehouse)

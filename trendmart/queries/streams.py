@@ -8,18 +8,17 @@ from __future__ import annotations
 
 import datetime as dt
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import replace
 from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trendmart.plans.publish import publish
 from trendmart.queries.extracts import file_totals, new_staging_area
 from trendmart.queries.loads import facts_with_videos
 from trendmart.runtime import scratch_folder
-from trendmart.schemas import COUNTS, STAGED_FILE
+from trendmart.schemas import COUNTS, STAGED_FILE, STAGED_ROWS
 from trendmart.sources.data_folder import DataFolder
 from trendmart.sources.staging import StagingArea
 from trendmart.streaming import monitors
@@ -49,7 +48,7 @@ def stream_load_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the staged rows into the stored warehouse, and return every fact by video id and day."""
     data = DataFolder(spark, data_dir)
     warehouse = data.warehouse_copy()
-    _replay(data, lambda landing, progress: stream_load(landing, warehouse, progress))
+    _replay(data, lambda landing, progress: stream_load(landing, warehouse, progress), STAGED_ROWS.schema.names)
     facts = facts_with_videos(warehouse, data.warehouse, warehouse.videos.read())
     return facts.select("video_id", "trending_date", *COUNTS, "country_code", "is_new")
 
@@ -75,10 +74,15 @@ def stream_new_videos(spark: SparkSession, data_dir: str) -> DataFrame:
     ).read()
 
 
-def _replay(data: DataFolder, start_job: Callable[[StagingArea, str], Outcome]) -> Outcome:
+def _replay(
+    data: DataFolder,
+    start_job: Callable[[StagingArea, str], Outcome],
+    columns: Sequence[str] = monitors.MONITORED_COLUMNS,
+) -> Outcome:
+    """Deliver the ``columns`` that a job reads wave by wave, and start the job after each."""
     landing, progress = new_staging_area(data.spark), scratch_folder(data.spark, "progress")
     for runs in _waves(data.staging.run_dates()):
-        publish(data.staging, landing, runs)
+        data.staging.read({"run_date": runs}).select(*columns).write.mode("append").parquet(landing.path)
         outcome = start_job(landing, progress)
     return outcome
 

@@ -8,12 +8,14 @@ from pyspark.sql import functions as F
 from trendmart.plans.corrections import EDITABLE_ATTRIBUTES, merge_latest_attributes, restate_facts
 from trendmart.plans.export import export_flat
 from trendmart.plans.history import write_history
-from trendmart.plans.load import load_dimensions, load_facts
+from trendmart.plans.load import load_dimensions, load_facts, load_rows
+from trendmart.plans.merge import merge_warehouse
 from trendmart.plans.summary import build_summary, refresh_summary
 from trendmart.plans.waiting import replay_waiting
 from trendmart.runtime import run_together, scratch_folder
 from trendmart.schemas import COUNTS, DIM_CATEGORY, DIM_CHANNEL, DIM_TIME, DIM_VIDEO, FACT_VIEWS
 from trendmart.sources.data_folder import DataFolder
+from trendmart.sources.warehouse import Warehouse
 
 
 def replay_waiting_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,6 +67,16 @@ def refresh_channel_month_summary(spark: SparkSession, data_dir: str) -> DataFra
     return summary.read()
 
 
+def merge_warehouses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the staged rows into a new warehouse, merge the stored one into it, and return every fact."""
+    data = DataFolder(spark, data_dir)
+    warehouse = Warehouse.at(spark, scratch_folder(spark, "warehouse")).initialise()
+    load_rows(data.staged, warehouse)
+    merge_warehouse(data.warehouse, warehouse)
+    facts = warehouse.facts.read().join(warehouse.described_videos(), "video_sk")
+    return facts.select("video_id", "trending_date", *COUNTS, "country_code", "channel_title", "category_name")
+
+
 def export_flat_views(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the star schema as one wide table, and return it as written."""
     return export_flat(DataFolder(spark, data_dir).warehouse, scratch_folder(spark, "export")).read()

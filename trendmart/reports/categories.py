@@ -18,7 +18,7 @@ def calendar_rollup(warehouse: Warehouse) -> DataFrame:
     """
     period, category = ["year", "quarter", "month"], ["category_id", "category_name"]
     per_video = (
-        warehouse.facts.read()
+        warehouse.daily_facts()
         .join(warehouse.dates.read(), "trending_date")
         .groupingSets([["video_sk", *period[:depth]] for depth in range(len(period) + 1)], "video_sk", *period)
         .agg(F.count("*").alias("facts"), F.max("views").alias("peak"))
@@ -39,7 +39,7 @@ def time_to_trend(warehouse: Warehouse) -> DataFrame:
     Videos listed before their publication are counted apart. The percentiles are exact and come from a
     histogram with one row per category and number of days.
     """
-    first_days = warehouse.facts.read().groupBy("video_sk").agg(F.min("trending_date").alias("first_day"))
+    first_days = warehouse.daily_facts().groupBy("video_sk").agg(F.min("trending_date").alias("first_day"))
     wait = F.col("wait")
     per_category = Window.partitionBy("category_id")
     histogram = (

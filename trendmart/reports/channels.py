@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from trendmart.functions.dates import week_start
 from trendmart.operators.graphs import connected_components
-from trendmart.operators.skew import HotKeys, salted_join
+from trendmart.operators.skew import Lookup
 from trendmart.runtime import pin
 from trendmart.sources.staging import with_intact_id
 from trendmart.sources.warehouse import Warehouse
@@ -19,7 +19,7 @@ def leaderboard(warehouse: Warehouse) -> DataFrame:
     Places come from a histogram of the fact counts instead of a sort of all channels. Different counts that
     add up to n number at most the square root of 2n, so that histogram is small at any scale.
     """
-    facts = warehouse.facts.read().join(warehouse.video_channels(), "video_sk")
+    facts = warehouse.daily_facts().join(warehouse.video_channels(), "video_sk")
     is_peak = F.row_number().over(Window.partitionBy("video_sk").orderBy(F.desc("views"))) == 1
     totals = (
         facts.withColumn("peak", F.when(is_peak, F.col("views")))
@@ -46,7 +46,7 @@ def rolling_week(warehouse: Warehouse) -> DataFrame:
     days = 7
     next_day = F.lead("trending_date").over(Window.partitionBy("video_sk").orderBy("trending_date"))
     subtotals = (
-        warehouse.facts.read()
+        warehouse.daily_facts()
         .withColumn("stands_for", F.least(F.datediff(next_day, "trending_date"), F.lit(days)))
         .join(warehouse.video_channels(), "video_sk")
         .groupBy("channel_id", "trending_date", "stands_for")
@@ -69,7 +69,7 @@ def rolling_week(warehouse: Warehouse) -> DataFrame:
 def cohort_retention(warehouse: Warehouse) -> DataFrame:
     """Of the channels first listed in a week, how many are listed again some weeks later."""
     active = (
-        warehouse.facts.read()
+        warehouse.daily_facts()
         .join(warehouse.video_channels(), "video_sk")
         .select("channel_id", week_start(F.col("trending_date")).alias("week"))
         .distinct()
@@ -96,7 +96,7 @@ def alias_groups(staged: DataFrame) -> DataFrame:
         .agg(F.min("channel_title").alias("first_title"), F.count("*").alias("titles"))
         .where("titles > 1")
     )
-    links = salted_join(linking, renamed, ["video_id"], spread_by=["channel_title"])
+    links = Lookup.pin(renamed, ["video_id"]).attach_to(linking, spread_by=["channel_title"])
     aliases = connected_components(links.select("channel_title", "first_title")).toDF("channel_title", "group_title")
     sizes = aliases.groupBy("group_title").agg((F.count("*") + 1).alias("group_size"))
     grouped = (
@@ -105,5 +105,5 @@ def alias_groups(staged: DataFrame) -> DataFrame:
         .join(aliases, "channel_title", "left")
         .withColumn("group_title", F.coalesce("group_title", "channel_title"))
     )
-    sized = HotKeys.among(sizes, ["group_title"], "group_size").join(grouped, sizes, ["channel_title"], "left")
+    sized = Lookup.pin(sizes, ["group_title"]).attach_to(grouped, ["channel_title"], "left")
     return sized.select("channel_title", "group_title", F.coalesce("group_size", F.lit(1)).alias("group_size"))

@@ -25,7 +25,7 @@ def top_by_category(warehouse: Warehouse, places: int = 20) -> DataFrame:
 
 def rising(warehouse: Warehouse, places: int = 10) -> DataFrame:
     """For each week but the first, the tags whose number of listed videos grew most over the week before."""
-    weeks = warehouse.facts.read().select("video_sk", week_start(F.col("trending_date")).alias("week_start"))
+    weeks = warehouse.daily_facts().select("video_sk", week_start(F.col("trending_date")).alias("week_start"))
     counts = (
         weeks.groupBy("video_sk")
         .agg(F.collect_set("week_start").alias("weeks"))

@@ -1,6 +1,6 @@
 """How single videos fare on the lists.
 
-These reports expect one fact per video and day, so the calendar bounds any window over a video's facts.
+These reports read one fact per video and day, so the calendar bounds any window over a video's facts.
 Counts are running totals: a video's greatest ``views`` is what it reached, and sums over days mean nothing.
 """
 
@@ -19,7 +19,7 @@ from trendmart.sources.warehouse import Warehouse
 
 def daily_top(warehouse: Warehouse, places: int = 10) -> DataFrame:
     """The most viewed videos of each day. Only those are joined with the dimensions."""
-    top = top_per_group(warehouse.facts.read(), ["trending_date"], [F.desc("views"), F.asc("video_sk")], places)
+    top = top_per_group(warehouse.daily_facts(), ["trending_date"], [F.desc("views"), F.asc("video_sk")], places)
     described = (
         top.join(warehouse.videos.read(), "video_sk", "left")
         .join(warehouse.channels.read(), "channel_id", "left")
@@ -32,7 +32,7 @@ def daily_top(warehouse: Warehouse, places: int = 10) -> DataFrame:
 def view_gains(warehouse: Warehouse) -> DataFrame:
     """What each fact gained in views and likes since the video's previous day on any list."""
     by_day = Window.partitionBy("video_sk").orderBy("trending_date")
-    gains = warehouse.facts.read().select(
+    gains = warehouse.daily_facts().select(
         "video_sk",
         "trending_date",
         "views",
@@ -43,13 +43,36 @@ def view_gains(warehouse: Warehouse) -> DataFrame:
     return gains.withColumn("views_per_day", F.try_divide("views_gain", "gap_days"))
 
 
+def filled_views(warehouse: Warehouse, max_missing_days: int = 7) -> DataFrame:
+    """Each video's views day by day, with holes of up to ``max_missing_days`` closed by a straight line.
+
+    Such holes come from lists that were not delivered and would show as drops in a chart. A longer absence
+    means that the video had left the lists, and stays open.
+    """
+    by_day = Window.partitionBy("video_sk").orderBy("trending_date")
+    span, step = F.col("span"), F.col("step")
+    last_step = F.when(span.between(1, max_missing_days + 1), span - 1).otherwise(0)
+    return (
+        warehouse.daily_facts()
+        .withColumn("span", F.datediff(F.lead("trending_date").over(by_day), "trending_date"))
+        .withColumn("slope", F.try_divide(F.lead("views").over(by_day) - F.col("views"), span))
+        .withColumn("step", F.explode(F.sequence(F.lit(0), last_step)))
+        .select(
+            "video_sk",
+            F.date_add("trending_date", step).alias("trending_date"),
+            (F.col("views") + step * F.zeroifnull("slope")).alias("views"),
+            (step > 0).alias("is_estimate"),
+        )
+    )
+
+
 def streaks(warehouse: Warehouse) -> DataFrame:
     """Each video's runs of consecutive days on the lists, and how long it was away before each."""
     per_video = Window.partitionBy("video_sk")
     # Within a run of consecutive days, the day minus its position stays the same.
     anchor = F.date_sub("trending_date", F.row_number().over(per_video.orderBy("trending_date")))
     runs = (
-        warehouse.facts.read()
+        warehouse.daily_facts()
         .withColumn("anchor", anchor)
         .groupBy("video_sk", "anchor")
         .agg(
@@ -78,7 +101,7 @@ def publish_heatmap(warehouse: Warehouse) -> DataFrame:
     slots = warehouse.videos.read().where(published.isNotNull()).select(
         "video_sk", F.dayname(utc_date(published)).alias("day_of_week"), utc_hour(published).alias("hour_of_day")
     )
-    careers = warehouse.facts.read().groupBy("video_sk").agg(F.count("*").alias("days"), F.max("views").alias("peak"))
+    careers = warehouse.daily_facts().groupBy("video_sk").agg(F.count("*").alias("days"), F.max("views").alias("peak"))
     videos = pin(careers.join(slots, "video_sk").drop("video_sk"))
     medians = exact_median(videos, slot, "peak").withColumnRenamed("median", "median_peak_views")
     return videos.groupBy(*slot).agg(F.count("*").alias("videos"), F.avg("days").alias("mean_days")).join(medians, slot)
@@ -86,5 +109,5 @@ def publish_heatmap(warehouse: Warehouse) -> DataFrame:
 
 def latest_counts(warehouse: Warehouse) -> DataFrame:
     """The videos whose latest fact has views above 0, with their attributes and that fact's counts."""
-    latest = last_per_key(warehouse.facts.read(), ["video_sk"], ["trending_date"], COUNTS)
+    latest = last_per_key(warehouse.daily_facts(), ["video_sk"], ["trending_date"], COUNTS)
     return latest.where("views > 0").join(warehouse.videos.read(), "video_sk")

@@ -8,7 +8,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame, SparkSession
 
 from trendmart.runtime import scratch_folder
-from trendmart.schemas import FACT_VIEWS, STAR, TableSpec
+from trendmart.schemas import FACT_VIEWS, STAGED_ROWS, STAR, TableSpec
 from trendmart.sources.raw import RawArchive
 from trendmart.sources.staging import StagingArea
 from trendmart.sources.table import Table
@@ -37,7 +37,7 @@ class DataFolder:
 
     @property
     def staging(self) -> StagingArea:
-        return StagingArea(self.spark, f"{self.path}/staged_rows.parquet")
+        return StagingArea(self.spark, f"{self.path}/staged_rows.parquet", replace(STAGED_ROWS, partitions=()))
 
     @property
     def staged(self) -> DataFrame:

@@ -1,7 +1,7 @@
 """From the bytes of list files to verdicts on the files and typed records.
 
 A file is the unit of parallelism, because a line break inside quotes makes CSV impossible to split. No step
-here shuffles, and all of them run in the JVM.
+here shuffles, and with the usual format all of them run in the JVM.
 
 Files are picked out by exploding an array that is empty for the others. A filter would be pushed below the
 parsing, which would then run once for the filter and once more for the result.
@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from trendmart.functions import csv_text
 from trendmart.functions.cells import MISSING_TOKENS, null_if_missing
+from trendmart.functions.encodings import LATIN_1, decode
 from trendmart.operators.conform import conform
 from trendmart.schemas import ARRIVAL, LIST_RECORD, STAGED_ROWS, schema_of
 from trendmart.sources.raw import country_of_file
@@ -32,11 +33,12 @@ _PLACED_RECORD = schema_of(LIST_RECORD, **{name: STAGED_ROWS.schema[name].dataTy
 class ListFormat:
     """How to read list files.
 
-    ``fallback_encoding`` applies to files that are not valid UTF-8. Encodings beyond Spark's standard ones,
-    such as ``windows-31j``, need a session with ``spark.sql.legacy.javaCharsets=true``.
+    A file that is not valid UTF-8 is read in the first of the ``fallback_encodings`` that fits all its bytes.
+    With ``detect_encoding``, Japanese files and UTF-8 files with a few bad bytes are recognised before that.
     """
 
-    fallback_encoding: str = "ISO-8859-1"
+    fallback_encodings: tuple[str, ...] = (LATIN_1,)
+    detect_encoding: bool = False
     missing_tokens: tuple[str, ...] = MISSING_TOKENS
 
 
@@ -51,21 +53,22 @@ def only_lists(files: DataFrame) -> DataFrame:
 def inspect_files(files: DataFrame, list_format: ListFormat = USUAL_FORMAT) -> DataFrame:
     """The list files with their ``country_code``, ``encoding``, ``header`` names, ``defect`` and ``records``.
 
-    ``defect`` is null for a sound file, or else the first of ``no_header``, ``open_quote`` and ``long_record``
-    that applies. ``records`` holds the text of a sound file's header and records, and is null otherwise.
+    ``defect`` is null for a sound file, or else the first of ``undecodable``, ``no_header``, ``open_quote`` and
+    ``long_record`` that applies. ``records`` holds the text of a sound file's header and records, and is null
+    otherwise.
     """
-    content, text, header, scan = (F.col(name) for name in ("content", "text", "header", "scan"))
-    encoding = F.when(csv_text.is_utf8(content), "utf-8").otherwise(list_format.fallback_encoding)
+    text, header, scan = (F.col(name) for name in ("text", "header", "scan"))
+    encoding, decoded = decode(F.col("content"), list_format.fallback_encodings, list_format.detect_encoding)
     defect = (
-        F.when(~F.array_contains(header, REQUIRED_COLUMN), "no_header")
+        F.when(text.isNull(), "undecodable")
+        .when(~F.array_contains(header, REQUIRED_COLUMN), "no_header")
         .when(csv_text.is_complete(scan), None)
         .when(csv_text.is_complete(csv_text.scan_records(text)), "long_record")
         .otherwise("open_quote")
     )
     return (
         only_lists(files)
-        .select("*", country_of_file(), encoding.alias("encoding"))
-        .withColumn("text", csv_text.decode(content, list_format.fallback_encoding))
+        .select("*", country_of_file(), encoding.alias("encoding"), decoded.alias("text"))
         .withColumn("header", F.transform(csv_text.split_cells(csv_text.first_record(text)), csv_text.unquote))
         .withColumn("scan", csv_text.scan_records(text, max_cells=F.size(header)))
         .withColumn("defect", defect)

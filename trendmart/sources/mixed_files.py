@@ -45,7 +45,7 @@ def read_unified(staging: StagingArea) -> DataFrame:
     damaged = footers.where("error IS NOT NULL").first()
     if damaged:
         raise OSError(f"Cannot read {damaged.uri}: {damaged.error}")
-    return _read_files(staging, footers).drop("uri")
+    return staging.within_runs(_read_files(staging, footers).drop("uri"))
 
 
 def read_sound_files(staging: StagingArea) -> tuple[DataFrame, DataFrame]:
@@ -70,7 +70,7 @@ def read_sound_files(staging: StagingArea) -> tuple[DataFrame, DataFrame]:
         F.when(F.col("error").isNull(), F.col("declared_rows")).otherwise(0).alias("rows"),
         "error",
     )
-    return _read_files(staging, files).drop("uri"), outcomes
+    return staging.within_runs(_read_files(staging, files).drop("uri")), staging.within_runs(outcomes)
 
 
 def _read_footers(staging: StagingArea) -> DataFrame:

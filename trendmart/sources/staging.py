@@ -3,14 +3,15 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trendmart.functions.dates import parse_day
 from trendmart.schemas import STAGED_ROWS, TableSpec
-from trendmart.sources.table import Table
+from trendmart.sources.table import Scope, Table
 
 # A real video id has this many characters. Spreadsheets turn many different ids into the same "#NAME?".
 VIDEO_ID_LENGTH = 11
@@ -18,13 +19,31 @@ VIDEO_ID_LENGTH = 11
 
 @dataclass(frozen=True)
 class StagingArea(Table):
-    """Where the extract writes and the loads read. A published prefix is a staging area too."""
+    """Where the extract writes and the loads read. A published prefix is a staging area too.
+
+    With ``runs``, readers see only those run dates, so that a regular load need not reread the history.
+    """
 
     spec: TableSpec = STAGED_ROWS
+    runs: Sequence[dt.date] | None = None
+
+    def read(self, scope: Scope | None = None) -> DataFrame:
+        return self.within_runs(super().read(scope))
+
+    def within_runs(self, rows: DataFrame) -> DataFrame:
+        """The ``rows`` whose ``run_date`` this area is to show."""
+        return rows if self.runs is None else rows.where(F.col("run_date").isin(list(self.runs)))
+
+    def rewritten_under(self, root: str, spec: TableSpec) -> StagingArea:
+        """The area below ``root`` for a rewritten copy of this one, which has to lie somewhere else."""
+        copy = StagingArea.under(self.spark, root, spec)
+        if copy.path == self.path.rstrip("/"):
+            raise ValueError(f"The staging area {self.path} cannot be rewritten onto itself.")
+        return copy
 
     def stream(self) -> DataFrame:
         """The rows of staged files as they appear. A batch holds all files that are new at its start."""
-        return self.spark.readStream.schema(self.spec.schema).parquet(self.path)
+        return self.within_runs(self.spark.readStream.schema(self.spec.schema).parquet(self.path))
 
     def run_dates(self) -> list[dt.date]:
         """The run dates that have rows, in ascending order; at most one per calendar day."""
@@ -33,7 +52,8 @@ class StagingArea(Table):
 
 def with_day(staged: DataFrame) -> DataFrame:
     """Staged rows whose ``trending_date`` is a date instead of packed text; null where it is unreadable."""
-    return staged.withColumn("trending_date", parse_day(F.col("trending_date")))
+    # Filters are not pushed below an explode, so each text is parsed once and not again for every filter.
+    return staged.withColumn("trending_date", F.explode(F.array(parse_day(F.col("trending_date")))))
 
 
 def with_credible_day(staged: DataFrame) -> DataFrame:
@@ -46,9 +66,14 @@ def measured_rows(staged: DataFrame) -> DataFrame:
     return with_day(staged).where("video_id IS NOT NULL AND trending_date IS NOT NULL AND views IS NOT NULL")
 
 
+def has_intact_id() -> Column:
+    """Whether a row's ``video_id`` stands for exactly one video; never null."""
+    return F.length("video_id").eqNullSafe(VIDEO_ID_LENGTH)
+
+
 def with_intact_id(staged: DataFrame) -> DataFrame:
-    """The rows whose ``video_id`` stands for exactly one video."""
-    return staged.where(F.length("video_id") == VIDEO_ID_LENGTH)
+    """The rows for which :func:`has_intact_id` holds."""
+    return staged.where(has_intact_id())
 
 
 def naming_rows(staged: DataFrame) -> DataFrame:

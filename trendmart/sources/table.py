@@ -49,6 +49,10 @@ class Table:
         """Aggregates that give the :data:`Scope` of any rows with this table's columns."""
         return {part.name: F.collect_set(F.expr(part.expression or part.name)) for part in self.spec.partitions}
 
+    def is_laid_out_like(self, other: Table) -> bool:
+        """Whether rows read from ``other`` come clustered for a write to this table."""
+        return self.spec.partitions == other.spec.partitions
+
     def create(self) -> None:
         """Make the table empty, dropping earlier rows. One file without rows tells readers the schema."""
         self._no_rows(self.spec.schema).write.mode("overwrite").parquet(self.path)

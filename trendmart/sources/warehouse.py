@@ -8,6 +8,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from trendmart.operators.picking import first_per_key
 from trendmart.runtime import run_together
 from trendmart.schemas import DIMENSIONS, FACT_VIEWS, STAR, TableSpec
 from trendmart.sources.table import Table
@@ -40,6 +41,13 @@ class Warehouse:
         tables = (self.channels, self.categories, self.videos, self.dates, self.facts)
         return {table.spec.name: table for table in tables}
 
+    def daily_facts(self) -> DataFrame:
+        """One fact per video and day. Where the country is part of the key, the first country stands for all."""
+        facts = self.facts.read()
+        if self.facts.spec.key == FACT_VIEWS.key:
+            return facts
+        return first_per_key(facts, FACT_VIEWS.key, ["country_code"], facts.columns)
+
     def described_videos(self) -> DataFrame:
         """Every video with the ``channel_title`` and ``category_name`` it refers to; null without a partner."""
         channels = self.channels.read().select("channel_id", "channel_title")
@@ -55,6 +63,10 @@ class Warehouse:
         with_video = self.facts.read().join(self.described_videos(), "video_sk", "left")
         return with_video.join(self.dates.read(), "trending_date", "left")
 
+    def video_keys(self) -> DataFrame:
+        """``video_id`` and ``video_sk`` of the videos that have an id."""
+        return self.videos.read().where("video_id IS NOT NULL").select("video_id", "video_sk")
+
     def video_channels(self) -> DataFrame:
         """``video_sk`` and ``channel_id`` of the videos that have a channel."""
         return self.videos.read().where("channel_id IS NOT NULL").select("video_sk", "channel_id")

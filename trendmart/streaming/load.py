@@ -6,7 +6,6 @@ from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from trendmart.plans.dimensions import insert_dimensions
 from trendmart.plans.facts import insert_facts
@@ -53,5 +52,6 @@ def _left_by(warehouse: Warehouse, batch_id: int) -> Table:
 
 
 def _without_video(rows: DataFrame, warehouse: Warehouse) -> DataFrame:
-    loaded = warehouse.videos.read().select("video_id")
-    return rows.where(F.col("video_id").isNotNull()).join(loaded, "video_id", "left_anti")
+    """A row of a known category has admitted its video, so only the few others are looked up among the videos."""
+    uncategorised = rows.where("video_id IS NOT NULL").join(warehouse.categories.read(), "category_id", "left_anti")
+    return uncategorised.join(warehouse.videos.read(), "video_id", "left_anti").select(*rows.columns)

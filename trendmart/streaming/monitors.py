@@ -19,6 +19,9 @@ from trendmart.sources.table import Table
 from trendmart.sources.warehouse import Warehouse
 from trendmart.streaming.drain import drain
 
+# All that the monitors read of a staged row.
+MONITORED_COLUMNS = (*ARRIVAL, "video_id", "trending_date", "title", "channel_title", "views")
+
 BATCH_LISTINGS = TableSpec(
     "batch_listings",
     schema_of(
