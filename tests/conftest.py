@@ -23,6 +23,8 @@ TEST_SETTINGS = {
     "spark.sql.session.timeZone": "Pacific/Auckland",
 }
 
+SIZE_LIMITS = ("lookups.MAX_BROADCAST_BYTES", "lookups.MAX_HASHED_BYTES", "skew.HOT_KEY_ROWS", "skew.ROWS_PER_SLICE")
+
 
 @pytest.fixture(scope="session")
 def spark() -> Iterator[SparkSession]:
@@ -61,13 +63,20 @@ def data_dir(request: pytest.FixtureRequest) -> str:
 
 
 @pytest.fixture
-def as_if_large(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> Iterator[None]:
-    """Send small inputs down the paths of large ones: no broadcasts, salted joins and several partitions."""
-    monkeypatch.setattr("trendmart.runtime.MAX_BROADCAST_BYTES", -1)
-    monkeypatch.setattr("trendmart.operators.skew.ROWS_PER_SLICE", 5)
-    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
+def uncoalesced(spark: SparkSession) -> Iterator[None]:
+    """Keep the partitions of a shuffle apart, however small they are."""
+    yield from _with_setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false")
+
+
+@pytest.fixture
+def as_if_large(spark: SparkSession, monkeypatch: pytest.MonkeyPatch, uncoalesced: None) -> Iterator[None]:
+    """Send small inputs down the paths of large ones: several partitions, no broadcasts and salted joins."""
+    for limit in SIZE_LIMITS:
+        monkeypatch.setattr(f"trendmart.operators.{limit}", 5)
+    yield from _with_setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1")
+
+
+def _with_setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    spark.conf.set(name, value)
     yield
-    for name in settings:
-        spark.conf.unset(name)
+    spark.conf.unset(name)

@@ -34,7 +34,7 @@ TEXTS = ["", " ", "Caf\u00e9", "Cafe\u0301", "café", "Café ", 'say "hi",\r\nby
 TITLES = TEXTS + [f"Channel {number}" for number in range(12)]
 TAGS = ["pop", "POP", '" pop "', "Ölmühle", "two words", "[none]", "", '""', "\uff5a", "\U0001f600", "rare"]
 BAD_DAYS = [None, "", "24.31.02", "24.1.2", "2024-01-02", "99.01.12", "24.02.01\n", "00.29.02"]
-INSTANTS = [None, "junk", "2023-12-20T23:59:59Z", "2024-01-01T00:00:00.250Z", "2023-02-30T10:00:00Z", "2023-12-20"]
+INSTANTS = [None, "junk", "1400-12-20T23:59:59Z", "2024-01-01T00:00:00.250Z", "2023-02-30T10:00:00Z", "2023-12-20"]
 NUMBERS = [None, 0, -1, 7, 7, 150, 4000, 2**40]
 
 

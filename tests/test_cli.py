@@ -9,6 +9,7 @@ from tests.compare import tuples
 from trendmart.cli import build_parser, inputs, main
 from trendmart.cli.commands import JOBS, REPORTS
 
+TOTAL_VIEWS = "SELECT day_of_week, sum(views) AS views FROM fact_views NATURAL JOIN dim_time GROUP BY 1"
 COMMANDS = [[name] for name in JOBS] + [["report", name] for name in REPORTS]
 
 
@@ -28,11 +29,18 @@ def test_the_steps_of_a_scheduled_run(site):
         run(site, "load-facts", f"--runs={RUN_1}", staging="published", warehouse="warehouse"),
         run(site, "validate", warehouse="warehouse"),
         run(site, "report", "daily-top", "--places=1", warehouse="warehouse", output="top"),
+        run(site, "report", "sql", f"--statement={TOTAL_VIEWS}", warehouse="warehouse", output="total"),
     ]
 
     assert not any(statuses)
     top = site.spark.read.parquet(site.path("top")).select("video_id", "views", "category_name")
     assert tuples(top) == [("bbbbbbbbbbb", 9, "Music")]
+    assert tuples(site.spark.read.parquet(site.path("total"))) == [("Tue", 14)]
+
+
+def test_a_wrong_path_has_an_exit_status(site, caplog):
+    assert run(site, "validate", warehouse="nowhere") == 1
+    assert "nowhere" in caplog.text
 
 
 def test_a_failed_strict_extract_has_an_exit_status(site, caplog):

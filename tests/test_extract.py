@@ -49,6 +49,15 @@ def test_a_cell_of_several_megabytes_is_read_whole(spark):
     assert tuples(read_cells(files).select("description")) == [(description,)]
 
 
+@pytest.mark.usefixtures("uncoalesced")
+def test_a_long_file_is_staged_by_several_tasks(site, monkeypatch):
+    monkeypatch.setattr("trendmart.sources.list_files.RECORDS_PER_BLOCK", 10)
+    raw = site.deliver({"SE.csv": list_file(*({"views": number} for number in range(1, 101)))})
+    extract(raw, site.staging, site.path("quarantine"))
+    assert len(site.data_files("staging")) > 1
+    assert staged(site, "row_id", "views") == [(number, number) for number in range(1, 101)]
+
+
 def test_each_country_names_categories_by_its_own_document(site):
     lists = {name: list_file({"category_id": 29}) for name in ("CAvideos.csv", "NA list #1.csv", "USvideos.csv")}
     documents = {"CA_category_id.json": category_document(("10", "Music")), "NA_category_id.json": "{cut"}

@@ -14,10 +14,10 @@ from trendmart.operators.conform import conform
 from trendmart.operators.constraints import Rule
 from trendmart.operators.cooccurrence import frequent_pairs
 from trendmart.operators.graphs import connected_components
+from trendmart.operators.lookups import Lookup
 from trendmart.operators.numbering import number_rows
 from trendmart.operators.order_statistics import exact_median
 from trendmart.operators.picking import first_per_key, last_per_key
-from trendmart.operators.skew import Lookup
 from trendmart.schemas import BIGINT, BOOLEAN, schema_of
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
@@ -41,12 +41,12 @@ def test_a_salted_join_equals_the_plain_one(spark, how):
     keys = ["hot"] * 40 + ["hot and unmatched"] * 30 + [None] * 20 + ["cold", "unmatched"]
     rows = frame(spark, "id int, key string", enumerate(keys))
     figures = frame(spark, "key string, figure int", [("hot", 1), ("cold", 2), (None, 3), ("unused", 4)])
-    assert tuples(Lookup.pin(figures, ["key"]).attach_to(rows, ["id"], how)) == tuples(rows.join(figures, "key", how))
+    assert tuples(Lookup.pin(figures).attach_to(rows, ["key"], ["id"], how)) == tuples(rows.join(figures, "key", how))
 
 
 def test_a_hot_key_is_spread_over_all_tasks(spark):
     rows = spark.range(300).withColumn("key", F.lit("hot"))
-    joined = Lookup.pin(rows.groupBy("key").count(), ["key"]).attach_to(rows, ["id"])
+    joined = Lookup.pin(rows.groupBy("key").count()).attach_to(rows, ["key"], ["id"])
     assert max(Counter(tuples(joined.select(F.spark_partition_id()))).values()) < 200
 
 

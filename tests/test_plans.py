@@ -6,11 +6,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.builders import DAY, RUN_1, row
+from trendmart.operators.lookups import pin_lookup
 from trendmart.plans.dimensions import channel_candidates, video_candidates
 from trendmart.plans.facts import months_of
 from trendmart.plans.load import load_warehouse
 from trendmart.reports.videos import daily_top
-from trendmart.runtime import pin_lookup, scratch_folder
+from trendmart.runtime import scratch_folder
 from trendmart.sources.data_folder import DataFolder
 from trendmart.sources.list_files import read_records
 
@@ -50,11 +51,12 @@ def test_rows_are_reduced_before_their_first_shuffle(spark, odd_dir, plan_of):
         assert steps.index(reducer) < steps.index("Exchange")
 
 
-def test_a_lookup_is_broadcast_only_if_it_measures_small(spark, plan_of, monkeypatch):
-    monkeypatch.setattr("trendmart.runtime.MAX_BROADCAST_BYTES", 5000)
-    for length, is_broadcast in ((10, True), (1000, False)):
-        lookup = pin_lookup(spark.range(10).withColumn("text", F.repeat(F.lit("x"), length)))
-        assert ("Broadcast" in plan_of(spark.range(10**9).join(lookup, "id"))) == is_broadcast
+@pytest.mark.parametrize(("length", "join"), [(10, "BroadcastHash"), (1000, "ShuffledHash"), (9000, "SortMerge")])
+def test_the_measured_size_of_a_lookup_decides_the_join(spark, plan_of, monkeypatch, length, join):
+    monkeypatch.setattr("trendmart.operators.lookups.MAX_BROADCAST_BYTES", 5000)
+    monkeypatch.setattr("trendmart.operators.lookups.MAX_HASHED_BYTES", 5000)
+    lookup = pin_lookup(spark.range(10).withColumn("text", F.repeat(F.lit("x"), length)))
+    assert f"{join}Join" in plan_of(spark.range(10**9).join(lookup, "id"))
 
 
 def test_the_number_of_jobs_does_not_grow_with_the_number_of_files(site):

@@ -1,6 +1,8 @@
 """Streams that are stopped, resumed and made to replay a batch."""
 
 import datetime as dt
+import os
+from dataclasses import replace
 
 from tests.builders import DAY, RUN_1, RUN_2, RUN_3, list_file, row, unnamed
 from tests.compare import tuples
@@ -51,6 +53,14 @@ def test_each_raw_file_is_staged_once(site):
     assert tuples(broken) == [("SE_2.csv", RUN_1, "no_header", b"<html>")]
 
 
+def test_without_a_run_date_a_streamed_file_is_dated_by_its_arrival(site):
+    raw = replace(site.deliver({"SE.csv": list_file({})}), run_date=None)
+    just_before_midnight = dt.datetime.combine(RUN_2, dt.time(23, 59), dt.timezone.utc).timestamp()
+    os.utime(site.root / "raw" / "SE.csv", (just_before_midnight, just_before_midnight))
+    stream_extract(raw, site.staging, site.path("quarantine"), site.path("progress"))
+    assert site.staging.run_dates() == [RUN_2]
+
+
 def test_daily_totals_take_revised_and_very_late_rows(site):
     def deliver(*rows):
         staging = site.stage(*rows)

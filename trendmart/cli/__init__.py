@@ -12,6 +12,7 @@ import logging
 import re
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from trendmart.cli import inputs
@@ -27,17 +28,16 @@ PREVIEW_ROWS = 50
 
 
 def main(argv: Sequence[str] | None = None) -> int:
-    """Run one command. Returns 0, or 1 if it met a broken file or a broken key that it must not pass over."""
+    """Run one command. Returns 0, or 1 for a wrong path or statement, a broken file or a broken key."""
     args = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("trendmart").setLevel(logging.INFO)
     spark = SparkSession.getActiveSession() or session_builder(f"trendmart {args.command}").getOrCreate()
     try:
-        outcome = args.function(**inputs.arguments_for(args.function, spark, args))
-    except (BrokenFileError, IntegrityError) as error:
+        _present(args.function(**inputs.arguments_for(args.function, spark, args)), args.output)
+    except (AnalysisException, BrokenFileError, IntegrityError) as error:
         log.error("%s", error)
         return 1
-    _present(outcome, args.output)
     return 0
 
 

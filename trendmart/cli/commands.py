@@ -24,7 +24,7 @@ from trendmart.plans import (
 )
 from trendmart.quality import accounting, deliveries, integrity, raw_files
 from trendmart.quality.categories import name_conflicts, unmapped_categories
-from trendmart.reports import categories, channels, countries, estimates, tags, videos
+from trendmart.reports import ad_hoc, categories, channels, countries, estimates, tags, videos
 from trendmart.sources.categories import category_lookup
 from trendmart.streaming import monitors
 from trendmart.streaming.extract import stream_extract
@@ -63,6 +63,7 @@ JOBS = {
 }
 
 REPORTS = {
+    "sql": ad_hoc.run_statement,
     "file-verdicts": raw_files.file_verdicts,
     "garbled-files": raw_files.garbled_files,
     "header-drift": raw_files.header_drift,

@@ -24,7 +24,7 @@ _FOLDER = {"required": True, "metavar": "URI"}
 _OPTIONS: dict[str, dict[str, Any]] = {
     "--raw": {**_FOLDER, "help": "the folder of list files and category documents"},
     "--packed": {**_SWITCH, "help": "the raw files are packed into csv_files.parquet and category_files.parquet"},
-    "--run-date": {**_DATE, "help": "the date of this run (default: today; packed files keep their own)"},
+    "--run-date": {**_DATE, "help": "the date of this run (default: today; streamed or packed files have their own)"},
     "--encodings": {"nargs": "+", "metavar": "NAME", "help": "what to try after UTF-8 (default: ISO-8859-1)"},
     "--detect-encoding": {**_SWITCH, "help": "recognise Japanese files and slightly damaged UTF-8"},
     "--keep-missing-tokens": {**_SWITCH, "help": "read cells such as NA and None as text; only empty ones are null"},
@@ -38,6 +38,7 @@ _OPTIONS: dict[str, dict[str, Any]] = {
     "--loaded-at": {"type": dt.datetime.fromisoformat, "metavar": "TIME", "help": "the stamp for new channels"},
     "--quarantine": {**_FOLDER, "help": "where broken files are set aside"},
     "--progress": {**_FOLDER, "help": "the stream's checkpoint; give the same one at every start"},
+    "--statement": {"required": True, "metavar": "SQL", "help": "a query in Spark's SQL"},
     "--target": {**_FOLDER, "help": "the folder that gets the job's tables"},
 }
 
@@ -48,12 +49,8 @@ class _Input:
     build: Callable[[SparkSession, Namespace], object]
 
 
-def _run_date(args: Namespace) -> dt.date:
-    return args.run_date or dt.date.today()
-
-
 def _raw(spark: SparkSession, args: Namespace) -> RawSource:
-    return RawArchive.at(spark, args.raw, args.run_date) if args.packed else RawFolder(spark, args.raw, _run_date(args))
+    return RawArchive.at(spark, args.raw, args.run_date) if args.packed else RawFolder(spark, args.raw, args.run_date)
 
 
 def _list_format(_: SparkSession, args: Namespace) -> ListFormat:
@@ -82,6 +79,7 @@ def _as_given(parameter: str) -> _Input:
 
 _RAW = ("--raw", "--packed", "--run-date")
 _STAGING = ("--staging", "--runs")
+_PASSED_AS_GIVEN = ("quarantine", "progress", "target", "statement", "loaded_at", "files_per_batch")
 
 _INPUTS = {
     "raw": _Input(_RAW, _raw),
@@ -91,10 +89,10 @@ _INPUTS = {
     "staging": _Input(_STAGING, _staging),
     "staged": _Input(_STAGING, lambda spark, args: _staging(spark, args).read()),
     "published": _Input(("--published",), lambda spark, args: StagingArea(spark, args.published)),
-    "run_dates": _Input(("--run-date", "--runs"), lambda _, args: args.runs or [_run_date(args)]),
+    "run_dates": _Input(("--run-date", "--runs"), lambda _, args: args.runs or [args.run_date or dt.date.today()]),
     "warehouse": _Input(("--warehouse", "--country-in-key"), _warehouse),
     "source": _Input(("--source", "--country-in-key"), lambda spark, args: _warehouse(spark, args, args.source)),
-    **{name: _as_given(name) for name in ("quarantine", "progress", "target", "loaded_at", "files_per_batch")},
+    **{name: _as_given(name) for name in _PASSED_AS_GIVEN},
 }
 
 

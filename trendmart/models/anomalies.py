@@ -11,7 +11,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trendmart.functions.counts import log_count, log_rate
-from trendmart.runtime import pin, pin_lookup
+from trendmart.operators.lookups import pin_lookup
+from trendmart.runtime import pin
 from trendmart.sources.warehouse import Warehouse
 
 # From this many days on the lists, videos grow so alike that they are one peer group.

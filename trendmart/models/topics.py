@@ -14,9 +14,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from trendmart.functions.text import words
+from trendmart.operators.lookups import Lookup, pin_lookup
 from trendmart.operators.picking import first_per_key, top_per_group
-from trendmart.operators.skew import Lookup
-from trendmart.runtime import pin, pin_and_measure, pin_lookup
+from trendmart.runtime import pin, pin_and_measure
 from trendmart.schemas import VIDEO_TEXTS
 from trendmart.sources.warehouse import Warehouse
 
@@ -76,7 +76,7 @@ def term_vectors(videos: DataFrame) -> DataFrame:
         .where(F.col("is_typical") & (users >= MIN_TERM_VIDEOS) & (users < size))
         .select(*_TERM, F.log(size / users).alias("weight"))
     )
-    weighted = Lookup.pin(terms, _TERM).attach_to(uses, spread_by=["video_sk"])
+    weighted = Lookup.pin(terms).attach_to(uses, _TERM, spread_by=["video_sk"])
     return pin(_unit_length(weighted, _VIDEO))
 
 

@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trendmart.operators.skew import Lookup
+from trendmart.operators.lookups import Lookup
 
 # A longer array is cut into several rows, each responsible for the pairs that start with this many items.
 LEADS_PER_ROW = 128
@@ -30,9 +30,9 @@ def frequent_pairs(rows: DataFrame, row_id: str, array: str, min_support: int) -
     """Every pair of items that at least ``min_support`` rows share. An array must not repeat an item."""
     members = rows.select(row_id, F.explode_outer(array).alias("item")).where("item IS NOT NULL")
     support = members.groupBy("item").agg(F.count("*").alias("support")).where(F.col("support") >= min_support)
-    items = Lookup.pin(support.withColumn("item_id", F.monotonically_increasing_id()), ["item"])
+    items = Lookup.pin(support.withColumn("item_id", F.monotonically_increasing_id()))
     baskets = (
-        items.attach_to(members, spread_by=[row_id])
+        items.attach_to(members, ["item"], spread_by=[row_id])
         .groupBy(row_id)
         .agg(F.sort_array(F.collect_list("item_id")).alias("ids"))
         .where(F.size("ids") > 1)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from trendmart.operators.lookups import for_shuffled_join, total_bytes
 from trendmart.operators.skew import HotKeys
 from trendmart.runtime import pin, pin_and_measure
 
@@ -37,7 +38,10 @@ def weighted_pagerank(edges: DataFrame, iterations: int, damping: float) -> Data
     links = edges.union(edges.select("peer", "node", "weight"))
     degree = [F.count("*").alias("neighbours"), F.sum("weight").alias("strength")]
     nodes, seen = pin_and_measure(
-        links.groupBy("node").agg(*degree), nodes=F.count("*"), most_neighbours=F.zeroifnull(F.max("neighbours"))
+        links.groupBy("node").agg(*degree),
+        nodes=F.count("*"),
+        size=total_bytes(links.drop("peer").schema),
+        most_neighbours=F.zeroifnull(F.max("neighbours")),
     )
     hubs = HotKeys.find(links, ["node"], at_most=seen["most_neighbours"])
     uniform = 1 / max(seen["nodes"], 1)
@@ -46,7 +50,7 @@ def weighted_pagerank(edges: DataFrame, iterations: int, damping: float) -> Data
         offers = scores.select("node", (F.col("score") / F.col("strength")).alias("offer"))
         received = F.sum(F.col("offer") * F.col("weight"))
         scores = (
-            hubs.join(links.hint("merge"), offers, spread_by=["peer"], how="inner")
+            hubs.join(links, for_shuffled_join(offers, seen["size"]), spread_by=["peer"], how="inner")
             .groupBy(F.col("peer").alias("node"))
             .agg(*degree, ((1 - damping) * uniform + damping * received).alias("score"))
         )

@@ -1,8 +1,7 @@
 """Joins in which a few key values hold a large share of the rows.
 
-Adaptive execution splits a skewed join only when both sides come straight from a shuffle, and it chooses a
-broadcast only after the large side has been shuffled. Neither helps in "give each row a figure about its
-group", where one side is an aggregate of the other. Such joins are broadcast or salted here.
+Adaptive execution splits a skewed join only when both sides come straight from a shuffle and the next step
+does not rely on the join's partitioning. Joins that cannot count on that are salted here.
 """
 
 from __future__ import annotations
@@ -14,9 +13,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trendmart.runtime import fits_broadcast, pin_and_measure
+HOT_KEY_ROWS = 100_000
 
-ROWS_PER_SLICE = 200_000
+# Slices are far smaller than a task, so that they spread evenly.
+ROWS_PER_SLICE = 5000
 
 # Keys beyond the hottest thousand hold less than 0.1% of the rows each and are joined unsalted.
 MAX_HOT_KEYS = 1000
@@ -34,9 +34,9 @@ class HotKeys:
     @classmethod
     def find(cls, rows: DataFrame, key: Sequence[str], at_most: float = math.inf) -> HotKeys:
         """Count the rows per key value, unless it is known that each has ``at_most`` a harmless number."""
-        if at_most <= ROWS_PER_SLICE:
+        if at_most <= HOT_KEY_ROWS:
             return cls(key)
-        sizes = rows.groupBy(F.xxhash64(*key)).count().where(F.col("count") > ROWS_PER_SLICE)
+        sizes = rows.groupBy(F.xxhash64(*key)).count().where(F.col("count") > HOT_KEY_ROWS)
         hot = dict(sizes.orderBy(F.desc("count")).limit(MAX_HOT_KEYS).collect())
         slices = math.ceil(max(hot.values(), default=1) / ROWS_PER_SLICE)
         return cls(key, list(hot), min(slices, MAX_SLICES))
@@ -53,23 +53,3 @@ class HotKeys:
         dealt = rows.withColumn("_slice", F.pmod(F.hash(*spread_by), slices))
         copied = lookup.withColumn("_slice", F.explode(F.sequence(F.lit(0), slices - 1)))
         return dealt.join(copied, [*self.key, "_slice"], how).drop("_slice")
-
-
-@dataclass(frozen=True)
-class Lookup:
-    """One pinned and measured row per key value, ready to be joined to the rows of a large table."""
-
-    rows: DataFrame
-    key: Sequence[str]
-    is_small: bool
-
-    @classmethod
-    def pin(cls, rows: DataFrame, key: Sequence[str]) -> Lookup:
-        pinned, measured = pin_and_measure(rows, is_small=fits_broadcast(rows))
-        return cls(pinned, key, measured["is_small"])
-
-    def attach_to(self, members: DataFrame, spread_by: Sequence[str], how: str = "inner") -> DataFrame:
-        """``members`` with their partners: by broadcast if the lookup is small, else with hot keys salted."""
-        if self.is_small:
-            return members.join(F.broadcast(self.rows), list(self.key), how)
-        return HotKeys.find(members, self.key).join(members, self.rows.hint("merge"), spread_by, how)

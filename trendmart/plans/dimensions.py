@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 
 from trendmart.functions.dates import calendar_attributes, parse_instant
 from trendmart.operators.keyed import insert_absent
+from trendmart.operators.lookups import pin_lookup
 from trendmart.operators.picking import first_per_key
-from trendmart.runtime import pin_lookup, run_together
+from trendmart.runtime import run_together
 from trendmart.schemas import ARRIVAL, DIM_CATEGORY, DIM_CHANNEL, DIM_TIME, DIM_VIDEO, DIMENSIONS, FLAGS, TableSpec
 from trendmart.sources.staging import naming_rows, with_day
 from trendmart.sources.warehouse import Warehouse

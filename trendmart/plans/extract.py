@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trendmart.operators.keyed import insert_absent
+from trendmart.operators.lookups import pin_lookup
 from trendmart.runtime import pin_and_measure, run_together
 from trendmart.schemas import BINARY, DATE, STRING, TableSpec, schema_of
 from trendmart.sources.categories import category_lookup, report_unreadable
@@ -55,7 +56,7 @@ def extract(
     files, documents = raw.lists(), raw.documents()
     outcome = run_together(
         staging.spark,
-        lambda: staging.replace_partitions(staged_records(files, documents, list_format)),
+        lambda: _stage(files, documents, staging, list_format),
         lambda: quarantine_broken_files(files, quarantine, list_format),
         lambda: report_unreadable(documents),
     )
@@ -75,25 +76,28 @@ def extract_strictly(
     files, documents = raw.lists(), raw.documents()
     first_broken = dict(broken_files(files, list_format).groupBy("run_date").agg(F.min("file_name")).collect())
     clean = files.where(~F.col("run_date").isin(list(first_broken)))
-    rows_written = staging.replace_partitions(staged_records(clean, documents, list_format))
+    rows_written = _stage(clean, documents, staging, list_format)
     if first_broken:
         raise BrokenFileError(first_broken)
     return ExtractReport(rows_written, 0, report_unreadable(documents))
 
 
-def staged_records(files: DataFrame, documents: DataFrame, list_format: ListFormat = USUAL_FORMAT) -> DataFrame:
-    """The typed records of the sound files, each with the name that its own country gives its category."""
-    names = category_lookup(documents).drop("assignable")
-    return read_records(files, list_format).join(names, ["country_code", "category_id"], "left")
+def with_category_names(records: DataFrame, documents: DataFrame) -> DataFrame:
+    """Each record with the name that its own country gives its category, or null."""
+    names = pin_lookup(category_lookup(documents).drop("assignable"))
+    return records.join(names, ["country_code", "category_id"], "left")
 
 
 def quarantine_broken_files(files: DataFrame, quarantine: str, list_format: ListFormat = USUAL_FORMAT) -> int:
     """Keep each broken file once, with its defect and its bytes, and return how many ``files`` are broken."""
     table = Table.under(files.sparkSession, quarantine, BROKEN_FILES).create_if_missing()
-    broken, found = pin_and_measure(
-        broken_files(files, list_format), files=F.count("*"), first=F.min("file_name")
-    )
+    broken, found = pin_and_measure(broken_files(files, list_format), files=F.count("*"), first=F.min("file_name"))
     if found["files"]:
         insert_absent(table, broken)
         log.warning("Skipped %d broken files, first %s; see %s", found["files"], found["first"], table.path)
     return found["files"]
+
+
+def _stage(files: DataFrame, documents: DataFrame, staging: StagingArea, list_format: ListFormat) -> int:
+    records = read_records(files, list_format, regroup=True)
+    return staging.replace_partitions(with_category_names(records, documents), clustered=True)

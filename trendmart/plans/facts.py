@@ -1,4 +1,8 @@
-"""From staged rows to new facts: per key, the first row that has views wins, and stored facts never change."""
+"""From staged rows to new facts: per key, the first row that has views wins, and stored facts never change.
+
+Picking the winners is the heavy step and needs no dimension, so a load runs it beside the dimension job. It
+also comes before any join: a video id that is on a large share of the rows goes on with one row per day.
+"""
 
 from __future__ import annotations
 
@@ -10,8 +14,8 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trendmart.operators.keyed import insert_absent
-from trendmart.runtime import pin_and_measure
+from trendmart.operators.keyed import absent_rows, insert_absent
+from trendmart.runtime import pin_and_measure, run_together
 from trendmart.schemas import ARRIVAL, BY_MONTH, COUNTS, FACT_VIEWS, STRING, TableSpec, schema_of
 from trendmart.sources.staging import with_day
 from trendmart.sources.table import Scope
@@ -25,25 +29,38 @@ UNDATED_FACTS = TableSpec(
     key=("video_id", "trending_date", "country_code"),
 )
 
+_IS_COMPLETE = "trending_date IS NOT NULL AND views IS NOT NULL"
+
 
 @dataclass(frozen=True)
-class FactCandidates:
-    """One row per fact key of a known video, and what was counted on the way there.
+class Winners:
+    """The ``raw`` staged rows reduced to one per fact key, and the ``days`` that they have facts for.
 
-    ``raw`` staged rows were read, ``matched`` of them belong to a known video, and ``kept`` remain once
-    those without a day or views and the repeats of a key are gone.
+    Each row counts the ``deliveries`` that it stands for. Keys without a day or views are kept for that count.
     """
 
     rows: DataFrame
     raw: int
-    matched: int
-    kept: int
     days: Sequence[dt.date]
 
+    @property
+    def scope(self) -> Scope:
+        """The partitions of the fact table that the winners fall into."""
+        return months_of(self.days)
+
+    def as_facts(self, warehouse: Warehouse) -> DataFrame:
+        """The complete winners whose video the warehouse knows, with its ``video_sk``."""
+        return self.rows.where(_IS_COMPLETE).join(warehouse.video_keys(), "video_id")
+
 
 @dataclass(frozen=True)
 class FactReport:
-    """The counts of :class:`FactCandidates`, what became of the kept rows, and the partitions concerned."""
+    """How the staged rows fared, and the partitions of the fact table that they concern.
+
+    ``raw`` rows were read, ``matched`` of them belong to a known video, and ``kept`` remain once those without
+    a day or views and the repeats of a key are gone. Kept rows that are neither ``inserted`` nor
+    ``quarantined`` were stored already.
+    """
 
     raw: int
     matched: int
@@ -53,44 +70,39 @@ class FactReport:
     scope: Scope = field(repr=False)
 
 
-def insert_facts(staged: DataFrame, warehouse: Warehouse) -> FactReport:
-    """Insert the absent facts of the videos that the warehouse knows.
+def pick_winners(staged: DataFrame, warehouse: Warehouse, carry: Sequence[str] = ()) -> Winners:
+    """Reduce the staged rows to one per key of the warehouse's facts, in a single scan.
 
-    A fact whose day the time dimension lacks goes to the side table ``quarantined_facts`` and does not stop
-    the others. Of the stored facts, only the months that the batch has days in are read.
-    """
-    candidates = fact_candidates(staged, warehouse)
-    known_days = warehouse.dates.read().select("trending_date")
-    scope = months_of(candidates.days)
-    dated, quarantined = candidates.rows, 0
-    if set(candidates.days) - {day for (day,) in known_days.collect()}:
-        dated = candidates.rows.join(known_days, "trending_date", "left_semi")
-        quarantined = _quarantine(candidates.rows.join(known_days, "trending_date", "left_anti"), warehouse, scope)
-    inserted = insert_absent(warehouse.facts, dated, scope)
-    return FactReport(candidates.raw, candidates.matched, candidates.kept, inserted, quarantined, scope)
-
-
-def fact_candidates(staged: DataFrame, warehouse: Warehouse, carry: Sequence[str] = ()) -> FactCandidates:
-    """Reduce the staged rows to one per fact key and give them their video's key, in a single scan.
-
-    Reducing comes before the join, so a video id that is on a large share of the rows enters the join with
-    one row per day. ``carry`` names further staged columns to take from the winning row.
+    ``carry`` names further staged columns to take from the winning row.
     """
     key = ["video_id" if name == "video_sk" else name for name in warehouse.facts.spec.key]
     payload = [name for name in dict.fromkeys([*COUNTS, "country_code", *carry]) if name not in key]
     # min_by passes over rows whose order is null, here those without views.
     winner = F.min_by(F.struct(*payload), F.when(F.col("views").isNotNull(), F.struct(*ARRIVAL)))
     per_key = with_day(staged).groupBy(*key).agg(F.count("*").alias("deliveries"), winner.alias("winner"))
-    keyed = per_key.join(warehouse.video_keys(), "video_id", "left")
-    usable = F.expr("video_sk IS NOT NULL AND trending_date IS NOT NULL AND views IS NOT NULL")
-    rows, counts = pin_and_measure(
-        keyed.select("video_sk", *key, "deliveries", "winner.*"),
+    rows, seen = pin_and_measure(
+        per_key.select(*key, "deliveries", "winner.*"),
         raw=F.zeroifnull(F.sum("deliveries")),
-        matched=F.zeroifnull(F.sum(F.when(F.col("video_sk").isNotNull(), F.col("deliveries")))),
-        kept=F.count_if(usable),
-        days=F.collect_set(F.when(usable, F.col("trending_date"))),
+        days=F.collect_set(F.when(F.expr(_IS_COMPLETE), F.col("trending_date"))),
     )
-    return FactCandidates(rows.where(usable).drop("deliveries"), **counts)
+    return Winners(rows, **seen)
+
+
+def insert_facts(winners: Winners, warehouse: Warehouse) -> FactReport:
+    """Insert the absent facts of the videos that the warehouse knows.
+
+    A fact whose day the time dimension lacks goes to the side table ``quarantined_facts`` and does not stop
+    the others. Of the stored facts, only the months that the batch has days in are read.
+    """
+    absent = absent_rows(warehouse.facts, winners.as_facts(warehouse), winners.scope)
+    known_days = warehouse.dates.read().select("trending_date")
+    (matched, kept), inserted, quarantined = run_together(
+        warehouse.spark,
+        lambda: _count_matches(winners, warehouse),
+        lambda: warehouse.facts.append(absent.join(known_days, "trending_date", "left_semi")),
+        lambda: _quarantine_undated(absent, winners.days, known_days, warehouse),
+    )
+    return FactReport(winners.raw, matched, kept, inserted, quarantined, winners.scope)
 
 
 def months_of(days: Collection[dt.date]) -> Scope:
@@ -98,11 +110,19 @@ def months_of(days: Collection[dt.date]) -> Scope:
     return {BY_MONTH.name: sorted({day.replace(day=1) for day in days})}
 
 
-def _quarantine(undated: DataFrame, warehouse: Warehouse, scope: Scope) -> int:
-    key = list(warehouse.facts.spec.key)
-    unstored = undated.join(warehouse.facts.read(scope).select(*key), key, "left_anti")
-    rows, found = pin_and_measure(unstored, facts=F.count("*"))
-    table = warehouse.side_table(UNDATED_FACTS).create_if_missing()
-    insert_absent(table, rows)
-    log.warning("%d facts have a day that %s lacks; see %s", found["facts"], warehouse.dates.path, table.path)
+def _count_matches(winners: Winners, warehouse: Warehouse) -> tuple[int, int]:
+    matched = winners.rows.join(warehouse.video_keys(), "video_id", "left_semi")
+    return matched.selectExpr("zeroifnull(sum(deliveries))", f"count_if({_IS_COMPLETE})").first()
+
+
+def _quarantine_undated(
+    absent: DataFrame, days: Collection[dt.date], known_days: DataFrame, warehouse: Warehouse
+) -> int:
+    if set(days) <= {day for (day,) in known_days.collect()}:
+        return 0
+    rows, found = pin_and_measure(absent.join(known_days, "trending_date", "left_anti"), facts=F.count("*"))
+    if found["facts"]:
+        table = warehouse.side_table(UNDATED_FACTS).create_if_missing()
+        insert_absent(table, rows)
+        log.warning("%d facts have a day that %s lacks; see %s", found["facts"], warehouse.dates.spec.name, table.path)
     return found["facts"]

@@ -8,15 +8,18 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
+from collections.abc import Callable
 from functools import reduce
+from typing import TypeVar
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trendmart.operators.keyed import insert_returning
+from trendmart.operators.lookups import pin_lookup
 from trendmart.plans import dimensions
-from trendmart.plans.facts import fact_candidates, months_of
-from trendmart.runtime import pin_lookup, run_together
+from trendmart.plans.facts import pick_winners
+from trendmart.runtime import run_together
 from trendmart.schemas import BIGINT, DATE, STAGED_FILE, STRING, TableSpec, schema_of
 from trendmart.sources.mixed_files import read_sound_files
 from trendmart.sources.staging import StagingArea
@@ -25,6 +28,8 @@ from trendmart.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
+Outcome = TypeVar("Outcome")
+
 FILE_OUTCOMES = TableSpec(
     "staged_file_outcomes",
     schema_of(uri=STRING, run_date=DATE, country_code=STRING, rows=BIGINT, error=STRING),
@@ -41,25 +46,8 @@ def load_in_file_order(
     is named by its own or an earlier file.
     """
     staged = staging.read()
-    channels, categories, dates = run_together(
-        staging.spark,
-        lambda: _insert(warehouse.channels, dimensions.channel_candidates(staged, loaded_at, STAGED_FILE)),
-        lambda: _insert(warehouse.categories, dimensions.category_candidates(staged, STAGED_FILE)),
-        lambda: _insert(warehouse.dates, dimensions.date_candidates(staged, STAGED_FILE)),
-    )
-    new_since = categories.select("category_id", F.struct(*STAGED_FILE).alias("since"))
-    known_since = pin_lookup(warehouse.categories.read().select("category_id").join(new_since, "category_id", "left"))
-    known_by_now = F.col("since").isNull() | (F.col("since") <= F.struct(*STAGED_FILE))
-    admitted = staged.join(known_since, "category_id").where(known_by_now)
-    videos = _insert(warehouse.videos, dimensions.video_candidates(admitted, warehouse.channels.read(), STAGED_FILE))
-    return _count_per_file(
-        raw_rows=staged,
-        new_channels=channels,
-        new_categories=categories,
-        new_videos=videos,
-        new_dates=dates,
-        new_facts=_insert_facts(staged, warehouse),
-    )
+    members, facts = _insert_facts_after(lambda: _insert_in_file_order(staged, warehouse, loaded_at), staged, warehouse)
+    return _count_per_file(raw_rows=staged, **members, new_facts=facts)
 
 
 def load_readable_files(
@@ -77,20 +65,44 @@ def load_readable_files(
     failed = table.read().where("error IS NOT NULL").count()
     if failed:
         log.warning("Skipping %d unreadable staged files; see %s", failed, table.path)
-    dimensions.insert_dimensions(staged, warehouse, loaded_at=loaded_at)
-    supplied = _count_per_file(facts=_insert_facts(staged, warehouse))
+    _, facts = _insert_facts_after(
+        lambda: dimensions.insert_dimensions(staged, warehouse, loaded_at=loaded_at), staged, warehouse
+    )
     status = F.when(F.count("error") > 0, "failed").when(F.sum("rows") == 0, "empty").otherwise("loaded")
     files = table.read().groupBy(*STAGED_FILE).agg(status.alias("status"), F.sum("rows").alias("rows_read"))
-    return files.join(supplied, list(STAGED_FILE), "left").fillna(0, ["facts"])
+    return files.join(_count_per_file(facts=facts), list(STAGED_FILE), "left").fillna(0, ["facts"])
 
 
-def _insert(table: Table, candidates: DataFrame, scope: Scope | None = None) -> DataFrame:
-    return insert_returning(table, candidates, scope)[0]
+def _insert_in_file_order(
+    staged: DataFrame, warehouse: Warehouse, loaded_at: dt.datetime | None
+) -> dict[str, DataFrame]:
+    """Load the dimensions, and return their new members, each with the staged file that brought it."""
+    channels, categories, dates = run_together(
+        warehouse.spark,
+        lambda: _insert(warehouse.channels, dimensions.channel_candidates(staged, loaded_at, STAGED_FILE)),
+        lambda: _insert(warehouse.categories, dimensions.category_candidates(staged, STAGED_FILE)),
+        lambda: _insert(warehouse.dates, dimensions.date_candidates(staged, STAGED_FILE)),
+    )
+    new_since = categories.select("category_id", F.struct(*STAGED_FILE).alias("since"))
+    known_since = pin_lookup(warehouse.categories.read().select("category_id").join(new_since, "category_id", "left"))
+    known_by_now = F.col("since").isNull() | (F.col("since") <= F.struct(*STAGED_FILE))
+    admitted = staged.join(known_since, "category_id").where(known_by_now)
+    videos = _insert(warehouse.videos, dimensions.video_candidates(admitted, warehouse.channels.read(), STAGED_FILE))
+    return {"new_channels": channels, "new_categories": categories, "new_videos": videos, "new_dates": dates}
 
 
-def _insert_facts(staged: DataFrame, warehouse: Warehouse) -> DataFrame:
-    candidates = fact_candidates(staged, warehouse, STAGED_FILE)
-    return _insert(warehouse.facts, candidates.rows, months_of(candidates.days))
+def _insert_facts_after(
+    load_dimensions: Callable[[], Outcome], staged: DataFrame, warehouse: Warehouse
+) -> tuple[Outcome, DataFrame]:
+    """The outcome of ``load_dimensions``, and the facts inserted after it, each with its staged file."""
+    outcome, winners = run_together(
+        warehouse.spark, load_dimensions, lambda: pick_winners(staged, warehouse, STAGED_FILE)
+    )
+    return outcome, _insert(warehouse.facts, winners.as_facts(warehouse), winners.scope)
+
+
+def _insert(table: Table, candidates: DataFrame, scope: Scope | None = None) -> DataFrame:
+    return insert_returning(table, candidates, scope)[0]
 
 
 def _count_per_file(**rows_by_name: DataFrame) -> DataFrame:

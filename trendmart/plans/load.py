@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trendmart.plans.dimensions import insert_dimensions
-from trendmart.plans.facts import FactReport, insert_facts
+from trendmart.plans.facts import FactReport, insert_facts, pick_winners
 from trendmart.quality.integrity import IntegrityError, find_violations
 from trendmart.runtime import run_together
 from trendmart.schemas import DIMENSIONS, FACT_VIEWS, TableSpec
@@ -61,9 +61,9 @@ def load_warehouse(
     Broken keys raise :class:`IntegrityError`. For a warehouse that is known to have had some before the
     load, ``tolerate_violations`` logs and reports them instead.
     """
+    report = load_rows(staging.read(), warehouse, loaded_at, stop_after)
     if stop_after is not None:
-        return _load_part(staging, warehouse, stop_after, loaded_at)
-    report = load_rows(staging.read(), warehouse, loaded_at)
+        return report
     violations = find_violations(warehouse, report.facts.scope)
     if violations:
         error = IntegrityError(warehouse.root, violations)
@@ -73,11 +73,22 @@ def load_warehouse(
     return replace(report, violations=violations)
 
 
-def load_rows(staged: DataFrame, warehouse: Warehouse, loaded_at: dt.datetime | None = None) -> LoadReport:
-    """Load one batch of staged rows into all five tables."""
-    inserted = insert_dimensions(staged, warehouse, loaded_at=loaded_at)
-    facts = insert_facts(staged, warehouse)
-    return _logged(warehouse, LoadReport(facts.raw, {**inserted, FACT_VIEWS.name: facts.inserted}, facts))
+def load_rows(
+    staged: DataFrame, warehouse: Warehouse, loaded_at: dt.datetime | None = None, stop_after: StopAfter | None = None
+) -> LoadReport:
+    """Load one batch of staged rows into all five tables, or as far as ``stop_after`` says."""
+    dimensions = stop_after.dimensions if stop_after else DIMENSIONS
+    if stop_after and stop_after.facts_through is None:
+        return _load_dimensions(staged, warehouse, dimensions, loaded_at)
+    fact_rows = staged.where(F.col("run_date") <= stop_after.facts_through) if stop_after else staged
+    inserted, winners = run_together(
+        warehouse.spark,
+        lambda: insert_dimensions(staged, warehouse, dimensions, loaded_at),
+        lambda: pick_winners(fact_rows, warehouse),
+    )
+    facts = insert_facts(winners, warehouse)
+    rows_read = staged.count() if stop_after else facts.raw
+    return _logged(warehouse, LoadReport(rows_read, {**inserted, FACT_VIEWS.name: facts.inserted}, facts))
 
 
 def load_dimensions(
@@ -88,28 +99,22 @@ def load_dimensions(
     loaded_at: dt.datetime | None = None,
 ) -> LoadReport:
     """The dimension job on its own. New channels are stamped with ``loaded_at``, or the present time."""
-    staged = staging.read()
-    outcome = run_together(
-        staging.spark, staged.count, lambda: insert_dimensions(staged, warehouse, dimensions, loaded_at)
-    )
-    return _logged(warehouse, LoadReport(*outcome))
+    return _load_dimensions(staging.read(), warehouse, dimensions, loaded_at)
 
 
 def load_facts(staging: StagingArea, warehouse: Warehouse) -> LoadReport:
     """The fact job on its own. The dimensions stay as they are."""
-    facts = insert_facts(staging.read(), warehouse)
+    facts = insert_facts(pick_winners(staging.read(), warehouse), warehouse)
     return _logged(warehouse, LoadReport(facts.raw, {FACT_VIEWS.name: facts.inserted}, facts))
 
 
-def _load_part(
-    staging: StagingArea, warehouse: Warehouse, stop_after: StopAfter, loaded_at: dt.datetime | None
+def _load_dimensions(
+    staged: DataFrame, warehouse: Warehouse, dimensions: Collection[TableSpec], loaded_at: dt.datetime | None
 ) -> LoadReport:
-    report = load_dimensions(staging, warehouse, stop_after.dimensions, loaded_at=loaded_at)
-    if stop_after.facts_through is None:
-        return report
-    facts = insert_facts(staging.read().where(F.col("run_date") <= stop_after.facts_through), warehouse)
-    inserted = {**report.inserted, FACT_VIEWS.name: facts.inserted}
-    return _logged(warehouse, LoadReport(report.rows_read, inserted, facts))
+    rows_read, inserted = run_together(
+        warehouse.spark, staged.count, lambda: insert_dimensions(staged, warehouse, dimensions, loaded_at)
+    )
+    return _logged(warehouse, LoadReport(rows_read, inserted))
 
 
 def _logged(warehouse: Warehouse, report: LoadReport) -> LoadReport:

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trendmart.functions.dates import parse_instant
-from trendmart.operators.skew import Lookup
+from trendmart.operators.lookups import Lookup
 from trendmart.schemas import ARRIVAL, STAGED_ROWS, STRING, schema_of
 from trendmart.sources.staging import VIDEO_ID_LENGTH, StagingArea, has_intact_id
 
@@ -56,8 +56,8 @@ def with_restored_ids(staged: DataFrame) -> DataFrame:
     )
     best = F.coalesce("own_id", "sole_id", "video_id")
     return (
-        Lookup.pin(publications, _PUBLICATION)
-        .attach_to(rows, spread_by=ARRIVAL, how="left")
+        Lookup.pin(publications)
+        .attach_to(rows, _PUBLICATION, spread_by=ARRIVAL, how="left")
         .withColumns({"video_id": best, "delivered_id": F.col("video_id"), "id_source": source})
         .select(*REPAIRED_ROWS.schema.names)
     )

@@ -7,8 +7,8 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trendmart.operators.skew import Lookup
-from trendmart.runtime import pin, pin_lookup, run_together
+from trendmart.operators.lookups import Lookup, pin_lookup
+from trendmart.runtime import pin, run_together
 from trendmart.schemas import ARRIVAL, DATE, STAGED_ROWS, Partition, TableSpec, schema_of
 from trendmart.sources.staging import StagingArea, naming_rows
 from trendmart.sources.table import Table
@@ -58,5 +58,5 @@ def held_rows(staged: DataFrame, warehouse: Warehouse) -> DataFrame:
         .where("released_on IS NULL OR released_on > first_run")
         .join(warehouse.videos.read(), "video_id", "left_anti")
     )
-    dated = Lookup.pin(delayed, ["video_id"]).attach_to(rows, spread_by=ARRIVAL)
+    dated = Lookup.pin(delayed).attach_to(rows, ["video_id"], spread_by=ARRIVAL)
     return dated.where("released_on IS NULL OR released_on > run_date").select(*staged.columns, "released_on")

@@ -6,22 +6,17 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from trendmart.functions.dates import parse_day
+from trendmart.operators.lookups import Lookup
 from trendmart.operators.picking import first_per_key
-from trendmart.operators.skew import Lookup
 from trendmart.plans.dimensions import categories_after_load, videos_after_load
-from trendmart.schemas import ARRIVAL, COUNTS, STAGED_FILE, STAGED_ROWS, STRING, Partition, TableSpec, schema_of
+from trendmart.schemas import ARRIVAL, COUNTS, STAGED_FILE, STAGED_ROWS, STRING, TableSpec, schema_of
 from trendmart.sources.staging import StagingArea, measured_rows, with_day
 from trendmart.sources.table import Table
 from trendmart.sources.warehouse import Warehouse
 
 VIDEO_DAY = ["video_id", "trending_date"]
 
-REJECTED_ROWS = TableSpec(
-    "rejected_rows",
-    schema_of(STAGED_ROWS.schema, reason=STRING),
-    key=ARRIVAL,
-    partitions=(Partition("reason", STRING),),
-)
+REJECTED_ROWS = TableSpec("rejected_rows", schema_of(STAGED_ROWS.schema, reason=STRING), key=ARRIVAL)
 
 
 def stage_counts(staged: DataFrame, warehouse: Warehouse) -> DataFrame:
@@ -57,9 +52,9 @@ def stage_counts(staged: DataFrame, warehouse: Warehouse) -> DataFrame:
 
 
 def quarantine_rejected(staging: StagingArea, warehouse: Warehouse, target: str) -> Table:
-    """Write the :func:`rejected_rows` to ``rejected_rows`` in the folder ``target``, by reason."""
+    """Write the staged rows that would not become a new fact, with the reason, to ``rejected_rows`` in ``target``."""
     table = Table.under(staging.spark, target, REJECTED_ROWS)
-    table.replace(rejected_rows(staging.read(), warehouse), clustered=True)
+    table.replace(rejected_rows(staging.read(), warehouse))
     return table
 
 
@@ -69,29 +64,28 @@ def rejected_rows(staged: DataFrame, warehouse: Warehouse) -> DataFrame:
     Everything is decided on one narrow row per video and day. The wide rows are shuffled at most once, to
     meet that decision.
     """
+    key, arrival = ["video_id", "packed_day"], F.struct(*ARRIVAL)
     rows = staged.withColumn("packed_day", F.coalesce("trending_date", F.lit("")))
-    arrival = F.struct(*ARRIVAL)
-    videos = videos_after_load(staged, warehouse, categories_after_load(staged, warehouse))
-    stored = warehouse.facts.read().select("video_sk", F.col("trending_date").alias("day"), F.lit(True).alias("stored"))
+    stored = warehouse.facts.read().select("video_sk", F.col("trending_date").alias("day"), F.lit(True).alias("found"))
     decisions = (
-        rows.groupBy("video_id", "packed_day")
+        rows.groupBy(*key)
         .agg(F.min(F.when(F.col("views").isNotNull(), arrival)).alias("winner"))
-        .join(videos.withColumn("video_known", F.lit(True)), "video_id")
-        .withColumn("day", parse_day(F.col("packed_day")))
+        .join(videos_after_load(staged, warehouse, categories_after_load(staged, warehouse)), "video_id")
+        .withColumns({"day": parse_day(F.col("packed_day")), "has_key": F.col("video_sk").isNotNull()})
+        # New videos have no key yet. A stand-in keeps them from piling up in the partition of the null key.
+        .withColumn("video_sk", F.coalesce("video_sk", F.xxhash64("video_id")))
+        .join(stored, ["video_sk", "day"], "left")
+        .selectExpr(*key, "day", "winner", "has_key AND found AS is_stored", "true AS video_known")
     )
-    # New videos have no key yet. A stand-in keeps them from piling up in the partition of the null key.
-    decisions = decisions.withColumns(
-        {"is_stored_video": F.col("video_sk").isNotNull(), "video_sk": F.coalesce("video_sk", F.xxhash64("video_id"))}
-    ).join(stored, ["video_sk", "day"], "left")
     reason = (
         F.when(F.col("video_id").isNull(), "no_video_id")
         .when(F.col("video_known").isNull(), "unknown_video")
         .when(F.col("day").isNull(), "bad_date")
         .when(F.col("views").isNull(), "no_views")
-        .when(F.col("is_stored_video") & F.col("stored"), "already_stored")
+        .when(F.col("is_stored"), "already_stored")
         .when(arrival != F.col("winner"), "duplicate")
     )
-    judged = Lookup.pin(decisions, ["video_id", "packed_day"]).attach_to(rows, ARRIVAL, "left")
+    judged = Lookup.pin(decisions).attach_to(rows, key, spread_by=ARRIVAL, how="left")
     return judged.select(*staged.columns, reason.alias("reason")).where("reason IS NOT NULL")
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from trendmart.functions.cells import convert
 from trendmart.functions.dates import parse_day, parse_instant
 from trendmart.functions.encodings import LOST_CHARACTER, is_utf8
+from trendmart.operators.filtering import filter_last
 from trendmart.schemas import LIST_RECORD, STRING
 from trendmart.sources.list_files import (
     LIST_SUFFIX,
@@ -44,32 +45,28 @@ def garbled_files(files: DataFrame) -> DataFrame:
     """
     records = F.col("records")
     inspected = inspect_files(files.where(~is_utf8(F.col("content"))), ListFormat(detect_encoding=True))
-    return inspected.where(records.isNotNull() & ~F.col("encoding").isin(*USUAL_FORMAT.fallback_encodings)).select(
+    is_garbled = records.isNotNull() & ~F.col("encoding").isin(*USUAL_FORMAT.fallback_encodings)
+    beyond_ascii = F.filter(records, lambda record, number: (number > 0) & record.rlike(r"\P{ASCII}"))
+    return filter_last(inspected, is_garbled).select(
         "file_name",
         "run_date",
         "encoding",
         (F.size(records) - 1).alias("records"),
-        F.size(F.filter(records, lambda record, number: (number > 0) & record.rlike(r"\P{ASCII}"))).alias(
-            "garbled_records"
-        ),
+        F.size(beyond_ascii).alias("garbled_records"),
         F.regexp_count(F.array_join(records, ""), F.lit(LOST_CHARACTER)).alias("lost_characters"),
     )
 
 
 def header_drift(files: DataFrame, list_format: ListFormat = USUAL_FORMAT) -> DataFrame:
     """The list files whose header is not the declared one: what it lacks, adds, and whether it is reordered."""
-    declared, header, found = F.lit(LIST_RECORD.names), F.col("header"), F.col("found")
+    declared, header = F.lit(LIST_RECORD.names), F.col("header")
     has_drifted = F.array_contains(header, REQUIRED_COLUMN) & (header != declared)
-    return (
-        inspect_files(files, list_format)
-        .withColumn("found", F.explode(F.when(has_drifted, F.array(header))))
-        .select(
-            "file_name",
-            "run_date",
-            F.array_join(F.sort_array(F.array_except(declared, found)), ",").alias("missing_columns"),
-            F.array_join(F.sort_array(F.array_except(found, declared)), ",").alias("extra_columns"),
-            (F.array_intersect(found, declared) != F.array_intersect(declared, found)).alias("reordered"),
-        )
+    return filter_last(inspect_files(files, list_format), has_drifted).select(
+        "file_name",
+        "run_date",
+        F.array_join(F.sort_array(F.array_except(declared, header)), ",").alias("missing_columns"),
+        F.array_join(F.sort_array(F.array_except(header, declared)), ",").alias("extra_columns"),
+        (F.array_intersect(header, declared) != F.array_intersect(declared, header)).alias("reordered"),
     )
 
 

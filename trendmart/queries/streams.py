@@ -20,13 +20,16 @@ from trendmart.queries.loads import facts_with_videos
 from trendmart.runtime import scratch_folder
 from trendmart.schemas import COUNTS, STAGED_FILE, STAGED_ROWS
 from trendmart.sources.data_folder import DataFolder
-from trendmart.sources.staging import StagingArea
+from trendmart.sources.staging import StagingArea, run_dates_of
 from trendmart.streaming import monitors
 from trendmart.streaming.extract import stream_extract
 from trendmart.streaming.load import stream_load
 
 WAVES = 3
 
+# A wave comes from a few of the input's files. Small row groups let all cores share in reading it.
+ROW_GROUP_BYTES = 4 * 2**20
+
 Outcome = TypeVar("Outcome")
 
 
@@ -36,8 +39,8 @@ def stream_extract_files(spark: SparkSession, data_dir: str) -> DataFrame:
     landing = replace(raw, lists_path=scratch_folder(spark, "landing"))
     staging = new_staging_area(spark)
     quarantine, progress = scratch_folder(spark, "quarantine"), scratch_folder(spark, "progress")
-    for runs in _waves(raw.lists().select(F.collect_set("run_date")).first()[0]):
-        raw.lists().where(F.col("run_date").isin(runs)).write.mode("append").parquet(landing.lists_path)
+    for runs in _waves(run_dates_of(raw.lists())):
+        _deliver(raw.lists(), runs, landing.lists_path)
         stream_extract(landing, staging, quarantine, progress)
     distinct = [F.count_distinct("file_name").alias("files"), F.count_distinct("video_id").alias("videos")]
     files = staging.read().groupBy(*STAGED_FILE).agg(*distinct, *file_totals())
@@ -82,11 +85,16 @@ def _replay(
     """Deliver the ``columns`` that a job reads wave by wave, and start the job after each."""
     landing, progress = new_staging_area(data.spark), scratch_folder(data.spark, "progress")
     for runs in _waves(data.staging.run_dates()):
-        data.staging.read({"run_date": runs}).select(*columns).write.mode("append").parquet(landing.path)
+        _deliver(data.staged.select(*columns), runs, landing.path)
         outcome = start_job(landing, progress)
     return outcome
 
 
+def _deliver(rows: DataFrame, runs: Sequence[dt.date], landing: str) -> None:
+    writer = rows.where(F.col("run_date").isin(runs)).write.option("parquet.block.size", ROW_GROUP_BYTES)
+    writer.mode("append").parquet(landing)
+
+
 def _waves(run_dates: list[dt.date]) -> list[list[dt.date]]:
     runs = sorted(run_dates)
     size = max(math.ceil(len(runs) / WAVES), 1)

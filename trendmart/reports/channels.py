@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from trendmart.functions.dates import week_start
 from trendmart.operators.graphs import connected_components
-from trendmart.operators.skew import Lookup
+from trendmart.operators.lookups import Lookup
 from trendmart.runtime import pin
 from trendmart.sources.staging import with_intact_id
 from trendmart.sources.warehouse import Warehouse
@@ -96,7 +96,7 @@ def alias_groups(staged: DataFrame) -> DataFrame:
         .agg(F.min("channel_title").alias("first_title"), F.count("*").alias("titles"))
         .where("titles > 1")
     )
-    links = Lookup.pin(renamed, ["video_id"]).attach_to(linking, spread_by=["channel_title"])
+    links = Lookup.pin(renamed).attach_to(linking, ["video_id"], spread_by=["channel_title"])
     aliases = connected_components(links.select("channel_title", "first_title")).toDF("channel_title", "group_title")
     sizes = aliases.groupBy("group_title").agg((F.count("*") + 1).alias("group_size"))
     grouped = (
@@ -105,5 +105,5 @@ def alias_groups(staged: DataFrame) -> DataFrame:
         .join(aliases, "channel_title", "left")
         .withColumn("group_title", F.coalesce("group_title", "channel_title"))
     )
-    sized = Lookup.pin(sizes, ["group_title"]).attach_to(grouped, ["channel_title"], "left")
+    sized = Lookup.pin(sizes).attach_to(grouped, ["group_title"], spread_by=["channel_title"], how="left")
     return sized.select("channel_title", "group_title", F.coalesce("group_size", F.lit(1)).alias("group_size"))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from trendmart.functions.dates import week_start
@@ -16,7 +16,8 @@ from trendmart.sources.warehouse import Warehouse
 def top_by_category(warehouse: Warehouse, places: int = 20) -> DataFrame:
     """The tags that most videos of each category carry, with their ``share`` of all its videos."""
     videos = warehouse.videos.read()
-    counts = videos.select("category_id", _each_tag()).groupBy("category_id", "tag").agg(F.count("*").alias("videos"))
+    uses = videos.select("category_id", F.explode(tag_set(F.col("tags"))).alias("tag"))
+    counts = uses.groupBy("category_id", "tag").agg(F.count("*").alias("videos"))
     top = top_per_group(counts, ["category_id"], [F.desc("videos"), F.asc("tag")], places)
     return top.join(videos.groupBy("category_id").count(), "category_id").select(
         "category_id", "place", "tag", "videos", (F.col("videos") / F.col("count")).alias("share")
@@ -29,8 +30,9 @@ def rising(warehouse: Warehouse, places: int = 10) -> DataFrame:
     counts = (
         weeks.groupBy("video_sk")
         .agg(F.collect_set("week_start").alias("weeks"))
-        .join(warehouse.videos.read(), "video_sk")
-        .select("weeks", _each_tag())
+        .join(_tag_sets(warehouse).hint("merge"), "video_sk")
+        .select("weeks", F.explode_outer("tags").alias("tag"))
+        .where("tag IS NOT NULL")
         .select("tag", F.explode("weeks").alias("week_start"))
         .groupBy("tag", "week_start")
         .agg(F.count("*").alias("videos"))
@@ -73,9 +75,5 @@ def centrality(warehouse: Warehouse, min_videos: int = 2, iterations: int = 10,
     return scores.join(names, "node").select("tag", "neighbours", "score")
 
 
-def _each_tag() -> Column:
-    return F.explode(tag_set(F.col("tags"))).alias("tag")
-
-
 def _tag_sets(warehouse: Warehouse) -> DataFrame:
     return warehouse.videos.read().select("video_sk", tag_set(F.col("tags")).alias("tags"))

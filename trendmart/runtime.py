@@ -13,8 +13,6 @@ from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType, BinaryType, StringType
 
 SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -23,14 +21,16 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Observed row counts arrive over this queue, which drops events when it is full.
+    "spark.scheduler.listenerbus.eventqueue.capacity": "200000",
+    # A stream's state has a row per video, too many for the executors' heaps.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     # A job has its application to itself, and a class loader per session slows down code generation.
     "spark.sql.artifact.isolation.enabled": "false",
 }
 
-# A lookup table that measures more than this is joined by a shuffle instead of a broadcast.
-MAX_BROADCAST_BYTES = 32 * 2**20
-_ROW_OVERHEAD_BYTES = 32
-
 _scratch_lock = threading.Lock()
 
 
@@ -76,25 +76,6 @@ def pin_and_measure(rows: DataFrame, /, **aggregates: Column) -> tuple[DataFrame
     return pinned, observation.get
 
 
-def pin_lookup(rows: DataFrame) -> DataFrame:
-    """Like :func:`pin`, and mark the rows for broadcast if they turn out small enough.
-
-    Spark takes an aggregate of a large table to be large. It would shuffle the other side of a join in full
-    before finding out that a broadcast would have done.
-    """
-    pinned, measured = pin_and_measure(rows, is_small=fits_broadcast(rows))
-    return F.broadcast(pinned) if measured["is_small"] else pinned.hint("merge")
-
-
-def fits_broadcast(rows: DataFrame) -> Column:
-    """An aggregate that tells whether ``rows`` take up at most :data:`MAX_BROADCAST_BYTES`."""
-    sizes = [str(_ROW_OVERHEAD_BYTES + 8 * len(rows.columns))]
-    for field in rows.schema:
-        if isinstance(field.dataType, (StringType, BinaryType)) or not isinstance(field.dataType, AtomicType):
-            sizes.append(f"zeroifnull(octet_length(string(`{field.name}`)))")
-    return F.expr(f"zeroifnull(sum({' + '.join(sizes)})) <= {MAX_BROADCAST_BYTES}")
-
-
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Submit independent Spark actions at once, so that the tail of one overlaps with the others.
 

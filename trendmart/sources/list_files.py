@@ -1,10 +1,8 @@
 """From the bytes of list files to verdicts on the files and typed records.
 
-A file is the unit of parallelism, because a line break inside quotes makes CSV impossible to split. No step
-here shuffles, and with the usual format all of them run in the JVM.
-
-Files are picked out by exploding an array that is empty for the others. A filter would be pushed below the
-parsing, which would then run once for the filter and once more for the result.
+One task splits a file into records, because a line break inside quotes makes CSV impossible to enter halfway.
+Taking the records apart costs more than that, and can be spread over many tasks. With the usual format, all
+of it runs in the JVM.
 """
 
 from __future__ import annotations
@@ -18,7 +16,8 @@ from trendmart.functions import csv_text
 from trendmart.functions.cells import MISSING_TOKENS, null_if_missing
 from trendmart.functions.encodings import LATIN_1, decode
 from trendmart.operators.conform import conform
-from trendmart.schemas import ARRIVAL, LIST_RECORD, STAGED_ROWS, schema_of
+from trendmart.operators.filtering import filter_last
+from trendmart.schemas import ARRIVAL, LIST_RECORD, STAGED_FILE, STAGED_ROWS, schema_of
 from trendmart.sources.raw import country_of_file
 
 LIST_SUFFIX = ".csv"
@@ -26,6 +25,9 @@ LIST_SUFFIX = ".csv"
 # A first record without this name is not a header, but an error page or the like.
 REQUIRED_COLUMN = "category_id"
 
+# When records are regrouped, a longer file is dealt to several tasks.
+RECORDS_PER_BLOCK = 50_000
+
 _PLACED_RECORD = schema_of(LIST_RECORD, **{name: STAGED_ROWS.schema[name].dataType for name in ARRIVAL})
 
 
@@ -79,31 +81,40 @@ def inspect_files(files: DataFrame, list_format: ListFormat = USUAL_FORMAT) -> D
 
 def broken_files(files: DataFrame, list_format: ListFormat = USUAL_FORMAT) -> DataFrame:
     """The list files that have a ``defect``, with their original content."""
-    inspected = inspect_files(files, list_format)
-    return inspected.selectExpr("file_name", "run_date", "explode(array_compact(array(defect))) AS defect", "content")
+    broken = filter_last(inspect_files(files, list_format), F.col("defect").isNotNull())
+    return broken.select("file_name", "run_date", "defect", "content")
 
 
-def read_cells(files: DataFrame, list_format: ListFormat = USUAL_FORMAT) -> DataFrame:
+def read_cells(files: DataFrame, list_format: ListFormat = USUAL_FORMAT, *, regroup: bool = False) -> DataFrame:
     """One row per record of the sound list files: where it came from, and the declared columns as text.
 
     Cells are found by header name. Absent cells and missing tokens are null, undeclared columns are dropped,
     and ``row_id`` counts a file's records from 1.
+
+    ``regroup`` adds the only shuffle. It brings the small files of a run and country together, as a write to a
+    staging area needs them, and splits the large ones.
     """
-    origin = ["run_date", "country_code", "file_name"]
+    origin = [*STAGED_FILE, "file_name"]
     places = F.transform(F.lit(LIST_RECORD.names), lambda name: F.array_position("header", name).cast("int") - 1)
     records = (
         inspect_files(files, list_format)
         .withColumn("places", places)
         .select(*origin, "places", F.posexplode_outer("records").alias("row_id", "record"))
         .where("row_id > 0")
-        .withColumn("cells", csv_text.split_cells(F.col("record")))
     )
+    if regroup:
+        records = records.withColumn("block", F.floor(F.col("row_id") / RECORDS_PER_BLOCK))
+        records = records.hint("rebalance", *STAGED_FILE, "block")
     declared = F.transform("places", lambda place: csv_text.unquote(F.get("cells", place)))
     values = F.transform(declared, lambda cell: null_if_missing(cell, list_format.missing_tokens))
     named = (f"values[{index}] AS {name}" for index, name in enumerate(LIST_RECORD.names))
-    return records.withColumn("values", values).selectExpr(*origin, "bigint(row_id) AS row_id", *named)
+    return (
+        records.withColumn("cells", csv_text.split_cells(F.col("record")))
+        .withColumn("values", values)
+        .selectExpr(*origin, "bigint(row_id) AS row_id", *named)
+    )
 
 
-def read_records(files: DataFrame, list_format: ListFormat = USUAL_FORMAT) -> DataFrame:
+def read_records(files: DataFrame, list_format: ListFormat = USUAL_FORMAT, *, regroup: bool = False) -> DataFrame:
     """Like :func:`read_cells`, with integers and flags typed. A cell that does not fit its type is null."""
-    return conform(read_cells(files, list_format), _PLACED_RECORD)
+    return conform(read_cells(files, list_format, regroup=regroup), _PLACED_RECORD)

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
+from trendmart.functions.dates import utc_date
 from trendmart.schemas import BIGINT, BINARY, DATE, STRING, TIMESTAMP, schema_of
 
 LIST_FILES = schema_of(file_name=STRING, run_date=DATE, content=BINARY)
@@ -35,32 +36,34 @@ class RawSource(Protocol):
 
 @dataclass(frozen=True)
 class RawFolder:
-    """A folder of ``CC*.csv`` lists and ``CC_category_id.json`` documents, found on ``run_date``."""
+    """A folder of ``CC*.csv`` lists and ``CC_category_id.json`` documents, found on ``run_date``.
+
+    Without a run date, a batch takes today. A stream then dates each file by the UTC day of its last change,
+    so that a batch which is replayed after midnight still belongs to the same run.
+    """
 
     spark: SparkSession
     path: str
-    run_date: dt.date
+    run_date: dt.date | None = None
 
     def lists(self) -> DataFrame:
-        files = self._files(self.spark.read, "*.csv")
+        files = self._files(self.spark.read, "*.csv").select("file_name", "content")
         # Spark's scan passes over files of zero bytes, but they are broken deliveries and must be reported.
         names = pa.array([unquote(uri.rpartition("/")[2]) for uri in files.inputFiles()], pa.string())
         listed = self.spark.createDataFrame(pa.table({"file_name": names}))
         hollow = listed.join(files, "file_name", "left_anti").withColumn("content", F.lit(b""))
-        return self._dated(files.unionByName(hollow))
+        return _dated(files.unionByName(hollow), F.lit(self.run_date or dt.date.today()))
 
     def stream_lists(self, files_per_batch: int | None = None) -> DataFrame:
-        return self._dated(self._files(_stream_reader(self.spark, files_per_batch), "*.csv"))
+        files = self._files(_stream_reader(self.spark, files_per_batch), "*.csv")
+        return _dated(files, F.lit(self.run_date) if self.run_date else utc_date(F.col("modificationTime")))
 
     def documents(self) -> DataFrame:
-        return self._files(self.spark.read, "*.json").withColumn("content", F.col("content").cast("string"))
+        return self._files(self.spark.read, "*.json").select("file_name", F.col("content").cast("string"))
 
     def _files(self, reader: DataFrameReader | DataStreamReader, pattern: str) -> DataFrame:
         files = reader.format("binaryFile").schema(_BINARY_FILE).load(self.path, pathGlobFilter=pattern)
-        return files.select(F.substring_index("path", "/", -1).alias("file_name"), "content")
-
-    def _dated(self, files: DataFrame) -> DataFrame:
-        return files.select("file_name", F.lit(self.run_date).alias("run_date"), "content")
+        return files.withColumn("file_name", F.substring_index("path", "/", -1))
 
 
 @dataclass(frozen=True)
@@ -81,17 +84,17 @@ class RawArchive:
         return cls(spark, f"{folder}/csv_files.parquet", f"{folder}/category_files.parquet", run_date)
 
     def lists(self) -> DataFrame:
-        return self._dated(self.spark.read.schema(LIST_FILES).parquet(self.lists_path))
+        return self._redated(self.spark.read.schema(LIST_FILES).parquet(self.lists_path))
 
     def stream_lists(self, files_per_batch: int | None = None) -> DataFrame:
         reader = _stream_reader(self.spark, files_per_batch)
-        return self._dated(reader.schema(LIST_FILES).parquet(self.lists_path))
+        return self._redated(reader.schema(LIST_FILES).parquet(self.lists_path))
 
     def documents(self) -> DataFrame:
         return self.spark.read.schema(CATEGORY_FILES).parquet(self.documents_path)
 
-    def _dated(self, files: DataFrame) -> DataFrame:
-        return files if self.run_date is None else files.withColumn("run_date", F.lit(self.run_date))
+    def _redated(self, files: DataFrame) -> DataFrame:
+        return _dated(files, F.lit(self.run_date)) if self.run_date else files
 
 
 def country_of_file() -> Column:
@@ -99,6 +102,10 @@ def country_of_file() -> Column:
     return F.substring("file_name", 1, 2).alias("country_code")
 
 
+def _dated(files: DataFrame, run_date: Column) -> DataFrame:
+    return files.select("file_name", run_date.alias("run_date"), "content")
+
+
 def _stream_reader(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
     reader = spark.readStream
     return reader if files_per_batch is None else reader.option("maxFilesPerTrigger", files_per_batch)

@@ -46,8 +46,13 @@ class StagingArea(Table):
         return self.within_runs(self.spark.readStream.schema(self.spec.schema).parquet(self.path))
 
     def run_dates(self) -> list[dt.date]:
-        """The run dates that have rows, in ascending order; at most one per calendar day."""
-        return sorted(self.read().select(F.collect_set("run_date")).first()[0])
+        """The run dates that have rows, in ascending order."""
+        return run_dates_of(self.read())
+
+
+def run_dates_of(rows: DataFrame) -> list[dt.date]:
+    """The values of ``run_date``, in ascending order; at most one per calendar day."""
+    return sorted(run for (run,) in rows.select("run_date").distinct().collect())
 
 
 def with_day(staged: DataFrame) -> DataFrame:

@@ -71,6 +71,11 @@ class Warehouse:
         """``video_sk`` and ``channel_id`` of the videos that have a channel."""
         return self.videos.read().where("channel_id IS NOT NULL").select("video_sk", "channel_id")
 
+    def create_views(self) -> None:
+        """Let the session's SQL refer to the five tables by name, as they are now."""
+        for name, table in self.tables.items():
+            table.read().createOrReplaceTempView(name)
+
     def side_table(self, spec: TableSpec) -> Table:
         """A table beside the star schema, such as a quarantine or a summary."""
         return Table.under(self.spark, self.root, spec)

@@ -3,14 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from trendmart.operators.keyed import insert_absent
-from trendmart.plans.extract import quarantine_broken_files, staged_records
+from trendmart.plans.extract import quarantine_broken_files, with_category_names
 from trendmart.runtime import run_together
-from trendmart.sources.list_files import USUAL_FORMAT, ListFormat
+from trendmart.sources.list_files import USUAL_FORMAT, ListFormat, read_records
 from trendmart.sources.raw import RawSource
-from trendmart.sources.staging import StagingArea
+from trendmart.sources.staging import StagingArea, run_dates_of
 from trendmart.streaming.drain import drain
 
 
@@ -30,8 +29,8 @@ def stream_extract(
     staging.create_if_missing()
 
     def stage(files: DataFrame) -> None:
-        runs = {"run_date": files.select(F.collect_set("run_date")).first()[0]}
-        insert_absent(staging, staged_records(files, raw.documents(), list_format), runs)
+        runs = {"run_date": run_dates_of(files)}
+        insert_absent(staging, with_category_names(read_records(files, list_format), raw.documents()), runs)
 
     def handle_batch(files: DataFrame, _batch_id: int) -> None:
         run_together(

@@ -8,7 +8,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from trendmart.plans.dimensions import insert_dimensions
-from trendmart.plans.facts import insert_facts
+from trendmart.plans.facts import insert_facts, pick_winners
 from trendmart.plans.waiting import WAITING_ROWS
 from trendmart.runtime import run_together
 from trendmart.schemas import ARRIVAL
@@ -33,10 +33,12 @@ def load_batch(warehouse: Warehouse, batch: DataFrame, batch_id: int) -> None:
     intact when it is replayed.
     """
     rows = batch.unionByName(_left_by(warehouse, batch_id - 1).read()) if batch_id else batch
-    insert_dimensions(rows, warehouse)
+    _, winners = run_together(
+        warehouse.spark, lambda: insert_dimensions(rows, warehouse), lambda: pick_winners(rows, warehouse)
+    )
     run_together(
         warehouse.spark,
-        lambda: insert_facts(rows, warehouse),
+        lambda: insert_facts(winners, warehouse),
         lambda: _left_by(warehouse, batch_id).replace(_without_video(rows, warehouse)),
     )
 
