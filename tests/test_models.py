@@ -134,10 +134,12 @@ def test_planted_frauds_are_flagged_and_organic_videos_are_not(site):
 
     careers = [career(f"organic {number}") for number in range(60)]
     careers += [career("bought views", 5), career("bought likes", 1, 5), career("taken back", 0.3)]
+    careers += [career("glitch"), [row(video_id="glitch", trending_date="24.03.01", views=0, country_code="AR")]]
     flagged = flag_inflated(site.warehouse(*(values for rows in careers for values in rows))).where("flagged")
 
-    reasons = dict(tuples(flagged.select("video_id", "reasons")))
-    assert reasons.keys() == {"bought views", "bought likes", "taken back"}
+    verdicts, reasons = (dict(tuples(flagged.select("video_id", name))) for name in ("verdict", "reasons"))
+    frauds = dict.fromkeys(["bought views", "bought likes", "taken back"], "inflated")
+    assert verdicts == frauds | {"glitch": "misreported"}
     assert "views_without_reactions" in reasons["bought views"]
     assert "reactions_without_views" in reasons["bought likes"]
     assert "views_fell" in reasons["taken back"]

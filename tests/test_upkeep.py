@@ -2,6 +2,8 @@
 
 import datetime as dt
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -10,6 +12,7 @@ from tests.compare import tuples
 from trendmart.plans.compaction import compact
 from trendmart.plans.corrections import merge_latest_attributes, restate_facts
 from trendmart.plans.export import export_flat
+from trendmart.plans.flow import snapshot
 from trendmart.plans.load import load_warehouse
 from trendmart.plans.merge import merge_warehouse
 from trendmart.plans.repair import repair_ids, with_restored_ids
@@ -19,6 +22,7 @@ from trendmart.quality.integrity import validate
 from trendmart.schemas import FACT_KEY_WITH_COUNTRY
 from trendmart.sources.data_folder import DataFolder
 from trendmart.sources.staging import with_intact_id
+from trendmart.sources.warehouse import Warehouse
 
 
 def test_restating_rewrites_only_the_month_that_changed(site):
@@ -108,6 +112,24 @@ def test_merging_translates_keys_and_lets_the_receiver_win(site):
         merge_warehouse(site.warehouse(name="by_country", fact_key=FACT_KEY_WITH_COUNTRY), warehouse)
 
 
+def test_a_snapshot_takes_over_the_export_of_a_database_with_its_keys(site):
+    original = site.warehouse(row(video_id="z"))
+    narrower = {pa.int64(): pa.int32(), pa.timestamp("us", "UTC"): pa.timestamp("us")}
+    for name, table in original.tables.items():
+        rows = table.read().toArrow()
+        schema = pa.schema({field.name: narrower.get(field.type, field.type) for field in rows.schema})
+        pq.write_to_dataset(rows.cast(schema), site.root / "dump" / name)
+    warehouse = Warehouse.at(site.spark, site.path("imported"))
+
+    snapshot(Warehouse.at(site.spark, site.path("dump")), warehouse)
+
+    assert tuples(warehouse.flat_facts()) == tuples(original.flat_facts())
+    assert load_warehouse(site.stage(row(video_id="z"), row(video_id="a")), warehouse).facts.inserted == 1
+    assert tuples(warehouse.video_keys()) == [("a", 2), ("z", 1)]
+    with pytest.raises(ValueError, match="onto itself"):
+        snapshot(warehouse, warehouse)
+
+
 def test_drift_raises_one_alert_for_each_kind_of_bad_delivery(site):
     second_runs = {
         "AR": [row()] * 9,

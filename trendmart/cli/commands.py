@@ -42,6 +42,7 @@ JOBS = {
     "load-readable-files": file_loads.load_readable_files,
     "build": flow.build_from_raw,
     "rebuild": flow.rebuild,
+    "snapshot": flow.snapshot,
     "validate": integrity.validate,
     "audit": integrity.audit,
     "quarantine-rejected": accounting.quarantine_rejected,

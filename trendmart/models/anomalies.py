@@ -3,6 +3,9 @@
 Organic growth slows as a video stays on the lists, and likes and comments keep pace with views. Each fact is
 compared with its peers by robust z-scores: the median and the interquartile range do not move when the very
 outliers that are being looked for are among the peers.
+
+A fact that cannot be true, such as one with no views but thousands of likes, is a reporting error. It is kept
+out of the growth figures, where the return to normal would look like a purchase.
 """
 
 from __future__ import annotations
@@ -30,69 +33,91 @@ _NORMAL_IQR = 1.349
 
 
 def flag_inflated(warehouse: Warehouse, threshold: float = 4.0) -> DataFrame:
-    """Per video with facts: its worst ``score``, the day of that, and the ``reasons`` that reach ``threshold``.
+    """Each listed video as ``inflated``, ``misreported`` or ``organic``, with its worst ``score`` and ``reasons``.
+
+    A video is inflated if one of these reasons scores at least ``threshold``:
 
     ``view_spike``: views grew far faster than those of videos listed for as long.
     ``views_without_reactions``: views grew, and likes and comments did not follow.
     ``reactions_without_views``: likes and comments grew far faster than views that did not fall.
     ``views_fell``: the running total went down, as it does when bought views are taken back.
     ``few_reactions``, ``many_reactions``: likes per view are far from what is usual in the category.
+
+    Otherwise it is misreported if it has ``impossible_facts``: no views, or fewer than likes or comments.
     """
     facts = pin(_measures(warehouse))
     scored = facts
     for peers, measures in (("tenure", ["growth", "lead"]), ("category_id", ["liking"])):
         scored = scored.join(pin_lookup(facts.groupBy(peers).agg(*map(_quartiles, measures))), peers, "left")
-    has_fallen = F.col("change") < 0
-    signals = {
-        "view_spike": _z_score("growth"),
-        "views_without_reactions": F.when(F.col("change") > 0, _z_score("lead")),
-        "reactions_without_views": F.when(~has_fallen, -_z_score("lead")),
-        "views_fell": -F.col("change") / MIN_SPREAD,
-        "few_reactions": -_z_score("liking"),
-        "many_reactions": _z_score("liking"),
-    }
-    worst = F.max(F.struct(F.greatest(*signals, F.lit(0.0)).alias("score"), "trending_date"))
+    signals = _signals()
     per_video = (
         scored.withColumns(signals)
+        .withColumn("score", F.greatest(*signals, F.lit(0.0)))
         .groupBy("video_sk")
-        .agg(F.count("*").alias("facts"), worst.alias("worst"), *(F.max(name).alias(name) for name in signals))
+        .agg(
+            F.count("*").alias("facts"),
+            F.count_if("is_impossible").alias("impossible_facts"),
+            F.max_by("trending_date", F.struct("score", "trending_date")).alias("worst_day"),
+            *(F.max(name).alias(name) for name in ("score", *signals)),
+        )
     )
-    flagged = F.col("worst.score") >= threshold
+    is_inflated, is_misreported = F.col("score") >= threshold, F.col("impossible_facts") > 0
     return per_video.join(warehouse.videos.read(), "video_sk", "left").select(
         "video_sk",
         "video_id",
         "channel_id",
         "facts",
-        "worst.score",
-        flagged.alias("flagged"),
-        F.when(flagged, F.col("worst.trending_date")).alias("worst_day"),
+        "impossible_facts",
+        (is_inflated | is_misreported).alias("flagged"),
+        F.when(is_inflated, "inflated").when(is_misreported, "misreported").otherwise("organic").alias("verdict"),
+        "score",
+        F.when(is_inflated, F.col("worst_day")).alias("worst_day"),
         F.concat_ws(",", *(F.when(F.col(name) >= threshold, name) for name in signals)).alias("reasons"),
     )
 
 
 def _measures(warehouse: Warehouse) -> DataFrame:
-    """Per fact, in logarithms: the ``change`` of views, its ``growth`` per day, its ``lead`` over the change
-    of likes or else comments, and likes per view (``liking``)."""
-    by_day = Window.partitionBy("video_sk").orderBy("trending_date")
-    day = F.col("trending_date")
+    """Per fact, in logarithms and null if it ``is_impossible``: the ``change`` of views, its ``growth`` per day,
+    its ``lead`` over the change of likes or else comments, and likes per view (``liking``)."""
+    by_day = Window.partitionBy("video_sk", "is_impossible").orderBy("trending_date")
+    day, views = F.col("trending_date"), F.col("views")
+    previous_day = F.lag(day).over(by_day)
 
     def change_of(level: Column) -> Column:
         return level - F.lag(level).over(by_day)
 
-    change = change_of(F.log1p(F.greatest("views", F.lit(0))))
+    change = change_of(log_count(views))
     reactions = (F.when(F.col(name) >= MIN_REACTIONS, log_count(F.col(name))) for name in ("likes", "comment_count"))
-    measured = warehouse.daily_facts().select(
-        "video_sk",
-        day,
-        F.least(F.datediff(F.lag(day).over(by_day), F.first(day).over(by_day)), F.lit(MATURE_DAYS)).alias("tenure"),
-        change.alias("change"),
-        (change / F.datediff(day, F.lag(day).over(by_day))).alias("growth"),
-        (change - F.coalesce(*map(change_of, reactions))).alias("lead"),
-        log_rate(F.col("likes"), F.col("views")).alias("liking"),
+    measured = (
+        warehouse.daily_facts()
+        .withColumn("is_impossible", views < F.greatest("likes", "comment_count", F.lit(1)))
+        .withColumn("views", F.when(~F.col("is_impossible"), views))
+        .select(
+            "video_sk",
+            day,
+            "is_impossible",
+            F.least(F.datediff(previous_day, F.first(day).over(by_day)), F.lit(MATURE_DAYS)).alias("tenure"),
+            change.alias("change"),
+            (change / F.datediff(day, previous_day)).alias("growth"),
+            (change - F.coalesce(*map(change_of, reactions))).alias("lead"),
+            log_rate(F.col("likes"), views).alias("liking"),
+        )
     )
     return measured.join(warehouse.videos.read().select("video_sk", "category_id"), "video_sk", "left")
 
 
+def _signals() -> dict[str, Column]:
+    change = F.col("change")
+    return {
+        "view_spike": _z_score("growth"),
+        "views_without_reactions": F.when(change > 0, _z_score("lead")),
+        "reactions_without_views": F.when(change >= 0, -_z_score("lead")),
+        "views_fell": -change / MIN_SPREAD,
+        "few_reactions": -_z_score("liking"),
+        "many_reactions": _z_score("liking"),
+    }
+
+
 def _quartiles(measure: str) -> Column:
     quartiles = F.percentile_approx(measure, [0.25, 0.5, 0.75])
     return F.when(F.count(measure) >= MIN_PEERS, quartiles).alias(f"{measure}_quartiles")

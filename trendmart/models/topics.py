@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from trendmart.functions.text import words
 from trendmart.operators.lookups import Lookup, pin_lookup
-from trendmart.operators.picking import first_per_key, top_per_group
+from trendmart.operators.picking import first_per_key, last_per_key, top_per_group
 from trendmart.runtime import pin, pin_and_measure
 from trendmart.schemas import VIDEO_TEXTS
 from trendmart.sources.warehouse import Warehouse
@@ -48,13 +48,11 @@ def discover_topics(
     for _ in range(iterations):
         members = _closest_topics(vectors, topics, 1).select(*_VIDEO, "topic_no")
         topics = pin_lookup(_centres(vectors.join(members.hint("merge"), _VIDEO)))
-    strongest_first = F.sort_array(F.collect_list(F.struct("place", "term")))
-    labels = topics.where(F.col("place") <= TERMS_PER_LABEL).groupBy(*_TOPIC).agg(strongest_first.alias("label"))
     weight = F.col("similarity") / F.sum("similarity").over(Window.partitionBy(*_VIDEO))
-    assigned = _closest_topics(vectors, topics, topics_per_video).withColumn("weight", weight).join(labels, _TOPIC)
+    assigned = _closest_topics(vectors, topics, topics_per_video).withColumn("weight", weight)
     return (
-        videos.join(assigned, _VIDEO, "left")
-        .select("video_sk", "video_id", *_TOPIC, "place", "weight", F.array_join("label.term", ", ").alias("terms"))
+        videos.join(assigned.join(_labels(topics), _TOPIC, "left"), _VIDEO, "left")
+        .select("video_sk", "video_id", *_TOPIC, "place", "weight", "terms")
         .fillna({"topic_no": GENERAL_TOPIC, "place": 1, "weight": 1.0, "terms": ""})
     )
 
@@ -103,6 +101,14 @@ def _centres(member_terms: DataFrame) -> DataFrame:
     return _unit_length(top_per_group(sums, _TOPIC, [F.desc("weight"), F.asc("term")], TERMS_PER_TOPIC), _TOPIC)
 
 
+def _labels(topics: DataFrame) -> DataFrame:
+    """Name each topic by its strongest ``terms`` among those that no other topic of the category weighs more."""
+    own_terms = last_per_key(topics, _TERM, ["weight", "topic_no"], ["topic_no", "weight"])
+    named = top_per_group(own_terms, _TOPIC, [F.desc("weight"), F.asc("term")], TERMS_PER_LABEL)
+    strongest_first = F.sort_array(F.collect_list(F.struct("place", "term")))
+    return named.groupBy(*_TOPIC).agg(F.array_join(strongest_first["term"], ", ").alias("terms"))
+
+
 def _unit_length(rows: DataFrame, vector: list[str]) -> DataFrame:
     weight = F.col("weight")
     return rows.withColumn("weight", weight / F.sqrt(F.sum(weight * weight).over(Window.partitionBy(*vector))))

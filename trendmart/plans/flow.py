@@ -1,4 +1,4 @@
-"""The whole way from raw files to a new warehouse in one call."""
+"""The jobs that set up a warehouse anew: empty, as a copy, from the staged history or from raw files."""
 
 from __future__ import annotations
 
@@ -44,6 +44,11 @@ def initialise(warehouse: Warehouse) -> None:
     warehouse.initialise()
 
 
+def snapshot(source: Warehouse, warehouse: Warehouse) -> None:
+    """Replace the warehouse's five tables by copies of those of ``source``, to take a backup or restore one."""
+    warehouse.copy_from(source)
+
+
 def rebuild(staging: StagingArea, warehouse: Warehouse) -> LoadReport:
     """Drop the warehouse and build it again from the whole staged history."""
     return load_warehouse(staging, warehouse.initialise())

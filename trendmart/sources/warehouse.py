@@ -87,6 +87,8 @@ class Warehouse:
 
     def copy_from(self, source: Warehouse, tables: Collection[TableSpec] = STAR) -> Warehouse:
         """Replace ``tables`` by those of another warehouse, keys and timestamps included."""
+        if source.facts.path == self.facts.path:
+            raise ValueError(f"The warehouse {self.root} cannot be copied onto itself.")
         names = [spec.name for spec in tables]
         copies = (partial(self.tables[name].replace, source.tables[name].read(), clustered=True) for name in names)
         run_together(self.spark, *copies)
