@@ -28,7 +28,8 @@ def quarantined(site):
 def test_random_texts_are_split_like_the_plain_reading(spark):
     chance = random.Random(5)
     pieces = ['"', '"', '""', ",", ",", "\n", "\r\n", "\r", "a", "é", " ", "\\"]
-    texts = ("title,tags,category_id\n" + "".join(chance.choices(pieces, k=chance.randrange(12))) for _ in range(3000))
+    openings = chance.choices(["title,tags,category_id\n", "title,category_id", "\r\ncategory_id,"], k=4000)
+    texts = (opening + "".join(chance.choices(pieces, k=chance.randrange(12))) for opening in openings)
     raw = [(f"SE{number}.csv", RUN_1, text.encode()) for number, text in enumerate(texts)]
     files, expected = frame(spark, FILES, raw), [plain.read_file(*values) for values in raw]
 

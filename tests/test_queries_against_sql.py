@@ -1,4 +1,6 @@
-"""Every query that has a SQL statement gives DuckDB's answer to it."""
+"""Every query that has a SQL statement gives DuckDB's answer to it, on realistic, odd and empty tables."""
+
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -9,11 +11,26 @@ from trendmart.queries.sql import statements
 STATEMENTS = statements()
 
 
-@pytest.mark.parametrize("name", STATEMENTS)
-def test_query_matches_its_statement(spark, data_dir, name):
+def compare(spark, data_dir, name):
     assert_matches_sql(QUERIES[name](spark, data_dir), STATEMENTS[name], data_dir)
 
 
+@pytest.fixture(scope="module", params=["sample_dir", "odd_dir", "empty_dir"])
+def comparisons(request, spark):
+    """The selected comparisons on one folder. Small queries mostly wait, so several run side by side."""
+    data_dir = request.getfixturevalue(request.param)
+    tests = (item for item in request.session.items if "comparisons" in item.fixturenames)
+    names = dict.fromkeys(test.callspec.params["name"] for test in tests)
+    pool = ThreadPoolExecutor(max_workers=4)
+    yield {name: pool.submit(compare, spark, data_dir, name) for name in names}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("name", STATEMENTS)
+def test_query_matches_its_statement(comparisons, name):
+    comparisons[name].result()
+
+
 @pytest.mark.usefixtures("as_if_large")
 @pytest.mark.parametrize(
     "name",
@@ -29,16 +46,12 @@ def test_query_matches_its_statement(spark, data_dir, name):
     ],
 )
 def test_salted_and_shuffled_plans_give_the_same_answer(spark, odd_dir, name):
-    assert_matches_sql(QUERIES[name](spark, odd_dir), STATEMENTS[name], odd_dir)
+    compare(spark, odd_dir, name)
 
 
-@pytest.mark.parametrize("name", [name for name in QUERIES if name != "predict_missing_category"])
-def test_tables_without_rows_are_no_error(spark, empty_dir, name):
-    result = QUERIES[name](spark, empty_dir)
-    if name in STATEMENTS:
-        assert_matches_sql(result, STATEMENTS[name], empty_dir)
-    else:
-        assert result.count() == 0
+@pytest.mark.parametrize("name", sorted(QUERIES.keys() - STATEMENTS.keys() - {"predict_missing_category"}))
+def test_other_queries_give_nothing_for_empty_tables(spark, empty_dir, name):
+    assert QUERIES[name](spark, empty_dir).count() == 0
 
 
 def test_categories_cannot_be_learned_without_videos(spark, empty_dir):

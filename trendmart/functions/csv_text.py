@@ -19,8 +19,15 @@ _EMPTY_LINES = r"(?:\r?\n)*+"
 
 
 def first_record(text: Column) -> Column:
-    """The text of the first record; empty if there is none."""
-    return F.regexp_extract(text, rf"\A{_EMPTY_LINES}({_CELL}(?:,{_CELL})*+)", 1)
+    """The text of the first record; empty if there is none.
+
+    A pattern costs a copy of all the text it is given. A first line without quotes is a whole record, so the
+    rest of the file is then left out of that.
+    """
+    line = F.substring_index(text, "\n", 1)
+    needs_more = line.contains('"') | line.isin("", "\r")
+    opening = F.when(needs_more, text).otherwise(F.substring_index(text, "\n", 2))
+    return F.regexp_extract(opening, rf"\A{_EMPTY_LINES}({_CELL}(?:,{_CELL})*+)", 1)
 
 
 def scan_records(text: Column, max_cells: Column | None = None) -> Column:
