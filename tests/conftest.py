@@ -62,6 +62,12 @@ def data_dir(request: pytest.FixtureRequest) -> str:
     return request.getfixturevalue(request.param)
 
 
+@pytest.fixture
+def tiny_splits(spark: SparkSession) -> Iterator[None]:
+    """Have several tasks share even a small text file."""
+    yield from _with_setting(spark, "spark.sql.files.maxPartitionBytes", "1000")
+
+
 @pytest.fixture
 def uncoalesced(spark: SparkSession) -> Iterator[None]:
     """Keep the partitions of a shuffle apart, however small they are."""

@@ -17,6 +17,7 @@ from trendmart.plans import (
     history,
     load,
     merge,
+    pack,
     publish,
     repair,
     summary,
@@ -32,6 +33,7 @@ from trendmart.streaming.load import stream_load
 
 JOBS = {
     "init": flow.initialise,
+    "pack": pack.pack,
     "extract": extract.extract,
     "extract-strictly": extract.extract_strictly,
     "publish": publish.publish,

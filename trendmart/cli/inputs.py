@@ -23,7 +23,7 @@ _FOLDER = {"required": True, "metavar": "URI"}
 
 _OPTIONS: dict[str, dict[str, Any]] = {
     "--raw": {**_FOLDER, "help": "the folder of list files and category documents"},
-    "--packed": {**_SWITCH, "help": "the raw files are packed into csv_files.parquet and category_files.parquet"},
+    "--packed": {**_SWITCH, "help": "--raw is an archive, as written by the command pack"},
     "--run-date": {**_DATE, "help": "the date of this run (default: today; streamed or packed files have their own)"},
     "--encodings": {"nargs": "+", "metavar": "NAME", "help": "what to try after UTF-8 (default: ISO-8859-1)"},
     "--detect-encoding": {**_SWITCH, "help": "recognise Japanese files and slightly damaged UTF-8"},
@@ -49,8 +49,12 @@ class _Input:
     build: Callable[[SparkSession, Namespace], object]
 
 
+def _folder(spark: SparkSession, args: Namespace) -> RawFolder:
+    return RawFolder(spark, args.raw, args.run_date)
+
+
 def _raw(spark: SparkSession, args: Namespace) -> RawSource:
-    return RawArchive.at(spark, args.raw, args.run_date) if args.packed else RawFolder(spark, args.raw, args.run_date)
+    return RawArchive.at(spark, args.raw, args.run_date) if args.packed else _folder(spark, args)
 
 
 def _list_format(_: SparkSession, args: Namespace) -> ListFormat:
@@ -83,6 +87,7 @@ _PASSED_AS_GIVEN = ("quarantine", "progress", "target", "statement", "loaded_at"
 
 _INPUTS = {
     "raw": _Input(_RAW, _raw),
+    "folder": _Input(("--raw", "--run-date"), _folder),
     "files": _Input(_RAW, lambda spark, args: _raw(spark, args).lists()),
     "documents": _Input(_RAW, lambda spark, args: _raw(spark, args).documents()),
     "list_format": _Input(("--encodings", "--detect-encoding", "--keep-missing-tokens"), _list_format),

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 _QUOTED = r'(?:"(?>[^"]*)")*+(?!")'
 _PLAIN = r"(?>[^,\r\n]*)(?:\r(?!\n)(?>[^,\r\n]*))*+"
 _CELL = _QUOTED + _PLAIN
+_RECORD = f"{_CELL}(?:,{_CELL})*+"
 _EMPTY_LINES = r"(?:\r?\n)*+"
 
 
@@ -27,7 +28,12 @@ def first_record(text: Column) -> Column:
     line = F.substring_index(text, "\n", 1)
     needs_more = line.contains('"') | line.isin("", "\r")
     opening = F.when(needs_more, text).otherwise(F.substring_index(text, "\n", 2))
-    return F.regexp_extract(opening, rf"\A{_EMPTY_LINES}({_CELL}(?:,{_CELL})*+)", 1)
+    return F.regexp_extract(opening, rf"\A{_EMPTY_LINES}({_RECORD})", 1)
+
+
+def end_of_first_record(text: Column) -> Column:
+    """How many characters the first record takes up with its line break; null if it has none."""
+    return F.nullifzero(F.length(F.regexp_extract(text, rf"\A{_RECORD}\r?\n", 0)))
 
 
 def scan_records(text: Column, max_cells: Column | None = None) -> Column:
@@ -46,6 +52,11 @@ def is_complete(scan: Column) -> Column:
     return F.try_element_at(scan, F.lit(-1)).eqNullSafe("")
 
 
+def ends_in_quotes(text: Column) -> Column:
+    """Whether the text has a quote that never closes."""
+    return ~is_complete(scan_records(text))
+
+
 def records_of(scan: Column) -> Column:
     """The records that a scan found, header included. Empty lines are no records."""
     return F.array_remove(scan, "")

@@ -32,7 +32,7 @@ class Suggestions:
 
 
 def suggest_categories(staged: DataFrame, warehouse: Warehouse, hashed_words: int = HASHED_WORDS) -> Suggestions:
-    """Learn from the stored videos, and judge each staged video that is not stored by its first row's text.
+    """Learn from the stored videos, and classify each staged video that is not stored by its first row's text.
 
     The model is complement naive Bayes (Rennie et al., 2003), which trains in one pass and does not favour
     the large categories. Staged categories serve only to measure the accuracy.

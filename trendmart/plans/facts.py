@@ -94,15 +94,19 @@ def insert_facts(winners: Winners, warehouse: Warehouse) -> FactReport:
     A fact whose day the time dimension lacks goes to the side table ``quarantined_facts`` and does not stop
     the others. Of the stored facts, only the months that the batch has days in are read.
     """
-    absent = absent_rows(warehouse.facts, winners.as_facts(warehouse), winners.scope)
+    matched, counts = pin_and_measure(
+        winners.rows.join(warehouse.video_keys(), "video_id"),
+        matched=F.zeroifnull(F.sum("deliveries")),
+        kept=F.count_if(F.expr(_IS_COMPLETE)),
+    )
+    absent = absent_rows(warehouse.facts, matched.where(_IS_COMPLETE), winners.scope)
     known_days = warehouse.dates.read().select("trending_date")
-    (matched, kept), inserted, quarantined = run_together(
+    inserted, quarantined = run_together(
         warehouse.spark,
-        lambda: _count_matches(winners, warehouse),
         lambda: warehouse.facts.append(absent.join(known_days, "trending_date", "left_semi")),
         lambda: _quarantine_undated(absent, winners.days, known_days, warehouse),
     )
-    return FactReport(winners.raw, matched, kept, inserted, quarantined, winners.scope)
+    return FactReport(winners.raw, counts["matched"], counts["kept"], inserted, quarantined, winners.scope)
 
 
 def months_of(days: Collection[dt.date]) -> Scope:
@@ -110,11 +114,6 @@ def months_of(days: Collection[dt.date]) -> Scope:
     return {BY_MONTH.name: sorted({day.replace(day=1) for day in days})}
 
 
-def _count_matches(winners: Winners, warehouse: Warehouse) -> tuple[int, int]:
-    matched = winners.rows.join(warehouse.video_keys(), "video_id", "left_semi")
-    return matched.selectExpr("zeroifnull(sum(deliveries))", f"count_if({_IS_COMPLETE})").first()
-
-
 def _quarantine_undated(
     absent: DataFrame, days: Collection[dt.date], known_days: DataFrame, warehouse: Warehouse
 ) -> int:

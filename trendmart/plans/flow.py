@@ -40,7 +40,10 @@ def build_from_raw(
 
 
 def initialise(warehouse: Warehouse) -> None:
-    """Create the five empty tables of the star schema, dropping any earlier ones."""
+    """Create the five empty tables of the star schema, dropping any earlier ones.
+
+    Whatever lies beside them stays. A summary refers to the old keys and has to be built again.
+    """
     warehouse.initialise()
 
 

@@ -61,9 +61,9 @@ def load_warehouse(
     Broken keys raise :class:`IntegrityError`. For a warehouse that is known to have had some before the
     load, ``tolerate_violations`` logs and reports them instead.
     """
-    report = load_rows(staging.read(), warehouse, loaded_at, stop_after)
     if stop_after is not None:
-        return report
+        return _load_part(staging, warehouse, stop_after, loaded_at)
+    report = load_rows(staging.read(), warehouse, loaded_at)
     violations = find_violations(warehouse, report.facts.scope)
     if violations:
         error = IntegrityError(warehouse.root, violations)
@@ -73,22 +73,15 @@ def load_warehouse(
     return replace(report, violations=violations)
 
 
-def load_rows(
-    staged: DataFrame, warehouse: Warehouse, loaded_at: dt.datetime | None = None, stop_after: StopAfter | None = None
-) -> LoadReport:
-    """Load one batch of staged rows into all five tables, or as far as ``stop_after`` says."""
-    dimensions = stop_after.dimensions if stop_after else DIMENSIONS
-    if stop_after and stop_after.facts_through is None:
-        return _load_dimensions(staged, warehouse, dimensions, loaded_at)
-    fact_rows = staged.where(F.col("run_date") <= stop_after.facts_through) if stop_after else staged
+def load_rows(staged: DataFrame, warehouse: Warehouse, loaded_at: dt.datetime | None = None) -> LoadReport:
+    """Load one batch of staged rows into all five tables."""
     inserted, winners = run_together(
         warehouse.spark,
-        lambda: insert_dimensions(staged, warehouse, dimensions, loaded_at),
-        lambda: pick_winners(fact_rows, warehouse),
+        lambda: insert_dimensions(staged, warehouse, loaded_at=loaded_at),
+        lambda: pick_winners(staged, warehouse),
     )
     facts = insert_facts(winners, warehouse)
-    rows_read = staged.count() if stop_after else facts.raw
-    return _logged(warehouse, LoadReport(rows_read, {**inserted, FACT_VIEWS.name: facts.inserted}, facts))
+    return _logged(warehouse, LoadReport(facts.raw, {**inserted, FACT_VIEWS.name: facts.inserted}, facts))
 
 
 def load_dimensions(
@@ -99,7 +92,11 @@ def load_dimensions(
     loaded_at: dt.datetime | None = None,
 ) -> LoadReport:
     """The dimension job on its own. New channels are stamped with ``loaded_at``, or the present time."""
-    return _load_dimensions(staging.read(), warehouse, dimensions, loaded_at)
+    staged = staging.read()
+    rows_read, inserted = run_together(
+        staging.spark, staged.count, lambda: insert_dimensions(staged, warehouse, dimensions, loaded_at)
+    )
+    return _logged(warehouse, LoadReport(rows_read, inserted))
 
 
 def load_facts(staging: StagingArea, warehouse: Warehouse) -> LoadReport:
@@ -108,13 +105,16 @@ def load_facts(staging: StagingArea, warehouse: Warehouse) -> LoadReport:
     return _logged(warehouse, LoadReport(facts.raw, {FACT_VIEWS.name: facts.inserted}, facts))
 
 
-def _load_dimensions(
-    staged: DataFrame, warehouse: Warehouse, dimensions: Collection[TableSpec], loaded_at: dt.datetime | None
+def _load_part(
+    staging: StagingArea, warehouse: Warehouse, stop_after: StopAfter, loaded_at: dt.datetime | None
 ) -> LoadReport:
-    rows_read, inserted = run_together(
-        warehouse.spark, staged.count, lambda: insert_dimensions(staged, warehouse, dimensions, loaded_at)
-    )
-    return _logged(warehouse, LoadReport(rows_read, inserted))
+    report = load_dimensions(staging, warehouse, stop_after.dimensions, loaded_at=loaded_at)
+    if stop_after.facts_through is None:
+        return report
+    early_rows = staging.read().where(F.col("run_date") <= stop_after.facts_through)
+    facts = insert_facts(pick_winners(early_rows, warehouse), warehouse)
+    inserted = {**report.inserted, FACT_VIEWS.name: facts.inserted}
+    return _logged(warehouse, LoadReport(report.rows_read, inserted, facts))
 
 
 def _logged(warehouse: Warehouse, report: LoadReport) -> LoadReport:

@@ -1,8 +1,7 @@
 """From the bytes of list files to verdicts on the files and typed records.
 
-One task splits a file into records, because a line break inside quotes makes CSV impossible to enter halfway.
-Taking the records apart costs more than that, and can be spread over many tasks. With the usual format, all
-of it runs in the JVM.
+One task splits a file into records; files too large for that are cut up by ``pack`` beforehand. Taking the
+records apart costs more, and can be spread over many tasks. With the usual format, all of it runs in the JVM.
 """
 
 from __future__ import annotations
@@ -65,8 +64,8 @@ def inspect_files(files: DataFrame, list_format: ListFormat = USUAL_FORMAT) -> D
         F.when(text.isNull(), "undecodable")
         .when(~F.array_contains(header, REQUIRED_COLUMN), "no_header")
         .when(csv_text.is_complete(scan), None)
-        .when(csv_text.is_complete(csv_text.scan_records(text)), "long_record")
-        .otherwise("open_quote")
+        .when(csv_text.ends_in_quotes(text), "open_quote")
+        .otherwise("long_record")
     )
     return (
         only_lists(files)

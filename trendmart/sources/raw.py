@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import datetime as dt
-from dataclasses import dataclass
+from dataclasses import dataclass, field
+from functools import cached_property
 from typing import Protocol
 from urllib.parse import unquote
 
@@ -18,6 +19,7 @@ from trendmart.schemas import BIGINT, BINARY, DATE, STRING, TIMESTAMP, schema_of
 LIST_FILES = schema_of(file_name=STRING, run_date=DATE, content=BINARY)
 CATEGORY_FILES = schema_of(file_name=STRING, content=STRING)
 
+_LISTS = "*.csv"
 _BINARY_FILE = schema_of(path=STRING, modificationTime=TIMESTAMP, length=BIGINT, content=BINARY)
 
 
@@ -46,16 +48,31 @@ class RawFolder:
     path: str
     run_date: dt.date | None = None
 
-    def lists(self) -> DataFrame:
-        files = self._files(self.spark.read, "*.csv").select("file_name", "content")
+    @cached_property
+    def batch_date(self) -> dt.date:
+        return self.run_date or dt.date.today()
+
+    def lists(self, up_to_bytes: int | None = None) -> DataFrame:
+        files = self._files(self.spark.read, _LISTS)
         # Spark's scan passes over files of zero bytes, but they are broken deliveries and must be reported.
         names = pa.array([unquote(uri.rpartition("/")[2]) for uri in files.inputFiles()], pa.string())
         listed = self.spark.createDataFrame(pa.table({"file_name": names}))
         hollow = listed.join(files, "file_name", "left_anti").withColumn("content", F.lit(b""))
-        return _dated(files.unionByName(hollow), F.lit(self.run_date or dt.date.today()))
+        chosen = files if up_to_bytes is None else files.where(F.col("length") <= up_to_bytes)
+        return _dated(chosen.select(*hollow.columns).union(hollow), F.lit(self.batch_date))
+
+    def lines(self, above_bytes: int) -> DataFrame:
+        """The bytes of each ``line`` of the larger list files, its ``block`` in the file and ``position`` in that."""
+        text = self.spark.read.text(self.path, lineSep="\n", pathGlobFilter=_LISTS)
+        return text.where(F.col("_metadata.file_size") > above_bytes).select(
+            F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B"))).alias("file_name"),
+            F.col("_metadata.file_block_start").alias("block"),
+            F.monotonically_increasing_id().alias("position"),
+            F.col("value").cast("binary").alias("line"),
+        )
 
     def stream_lists(self, files_per_batch: int | None = None) -> DataFrame:
-        files = self._files(_stream_reader(self.spark, files_per_batch), "*.csv")
+        files = self._files(_stream_reader(self.spark, files_per_batch), _LISTS)
         return _dated(files, F.lit(self.run_date) if self.run_date else utc_date(F.col("modificationTime")))
 
     def documents(self) -> DataFrame:
@@ -73,7 +90,7 @@ class RawArchive:
     Each list file carries the date of the run that found it, unless ``run_date`` sets one for all.
     """
 
-    spark: SparkSession
+    spark: SparkSession = field(repr=False)
     lists_path: str
     documents_path: str
     run_date: dt.date | None = None
@@ -94,7 +111,7 @@ class RawArchive:
         return self.spark.read.schema(CATEGORY_FILES).parquet(self.documents_path)
 
     def _redated(self, files: DataFrame) -> DataFrame:
-        return _dated(files, F.lit(self.run_date)) if self.run_date else files
+        return _dated(files, F.lit(self.run_date) if self.run_date else F.col("run_date"))
 
 
 def country_of_file() -> Column:

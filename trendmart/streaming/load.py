@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from dataclasses import replace
 from functools import partial
 
@@ -17,6 +18,8 @@ from trendmart.sources.table import Table
 from trendmart.sources.warehouse import Warehouse
 from trendmart.streaming.drain import drain
 
+log = logging.getLogger(__name__)
+
 
 def stream_load(staging: StagingArea, warehouse: Warehouse, progress: str) -> None:
     """Load the staged files that are new since the checkpoint in ``progress``.
@@ -33,14 +36,15 @@ def load_batch(warehouse: Warehouse, batch: DataFrame, batch_id: int) -> None:
     intact when it is replayed.
     """
     rows = batch.unionByName(_left_by(warehouse, batch_id - 1).read()) if batch_id else batch
-    _, winners = run_together(
+    inserted, winners = run_together(
         warehouse.spark, lambda: insert_dimensions(rows, warehouse), lambda: pick_winners(rows, warehouse)
     )
-    run_together(
+    facts, waiting = run_together(
         warehouse.spark,
         lambda: insert_facts(winners, warehouse),
         lambda: _left_by(warehouse, batch_id).replace(_without_video(rows, warehouse)),
     )
+    log.info("Loaded batch %d into %s: %s, %s; %d rows wait", batch_id, warehouse.root, inserted, facts, waiting)
 
 
 def still_waiting(warehouse: Warehouse) -> DataFrame:
