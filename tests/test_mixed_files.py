@@ -1,5 +1,7 @@
 """Staging areas written by other tools. The damaged files here are made up for the tests."""
 
+from dataclasses import replace
+
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
@@ -32,6 +34,14 @@ def test_a_plain_read_names_the_file_that_it_cannot_open(site):
         read_unified(site.staging)
 
 
+def test_files_of_other_runs_are_not_opened(site):
+    write_flat(site, RUN_1, "SE", row()).write_bytes(b"not parquet")
+    write_flat(site, RUN_2, "SE", row())
+    site.stage(row(run_date=RUN_2, country_code="NO"))
+    rows = read_unified(replace(site.staging, runs=[RUN_2])).select("run_date", "country_code")
+    assert tuples(rows) == [(RUN_2, "NO"), (RUN_2, "SE")]
+
+
 def test_nothing_is_loaded_from_a_file_that_breaks_off(site):
     write_flat(site, RUN_1, "AR", row(video_id="zero bytes")).write_bytes(b"")
     halfway = write_flat(site, RUN_1, "BR", row(video_id="sound part"), row(video_id="damaged part"), row_group_size=1)

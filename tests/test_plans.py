@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.builders import DAY, RUN_1, row
+from trendmart.operators.keyed import absent_rows
 from trendmart.operators.lookups import pin_lookup
 from trendmart.plans.dimensions import channel_candidates, video_candidates
 from trendmart.plans.facts import months_of
@@ -35,9 +36,11 @@ def test_the_channel_load_reads_one_column(site, plan_of):
     assert re.search(r"PartitionFilters: \[.*run_date", plan)
 
 
-def test_stored_facts_are_pruned_to_the_months_of_a_batch(site, plan_of):
-    plan = plan_of(site.warehouse(row()).facts.read(months_of([DAY])))
+def test_stored_facts_are_pruned_to_the_months_of_a_batch_and_never_broadcast(site, plan_of):
+    facts = site.warehouse(row()).facts
+    plan = plan_of(absent_rows(facts, facts.read(), months_of([DAY])))
     assert re.search(r"PartitionFilters: \[.*trending_month", plan)
+    assert "Broadcast" not in plan
 
 
 @pytest.mark.usefixtures("as_if_large")

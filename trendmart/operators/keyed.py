@@ -19,7 +19,7 @@ def insert_absent(table: Table, candidates: DataFrame, scope: Scope | None = Non
 
     Stored rows never change, and a table that gets no rows gets no file either.
     """
-    if table.spec.partitions and not table.spec.surrogate:
+    if table.spec.is_bulk:
         return table.append(absent_rows(table, candidates, scope))
     return insert_returning(table, candidates, scope)[1]
 
@@ -43,14 +43,14 @@ def upsert(table: Table, rows: DataFrame) -> int:
     rows, measured = pin_and_measure(rows.select(*spec.schema.names), rows=F.count("*"), **table.scope_of())
     count = measured.pop("rows")
     if count:
-        untouched = table.read(measured).join(rows.select(*spec.key), list(spec.key), "left_anti")
+        untouched = table.read_for_matching(measured).join(rows.select(*spec.key), list(spec.key), "left_anti")
         table.replace_partitions(untouched.unionByName(rows))
     return count
 
 
 def absent_rows(table: Table, candidates: DataFrame, scope: Scope | None = None) -> DataFrame:
     """The candidates whose natural key the table lacks."""
-    return candidates.join(table.read(scope), list(table.spec.key), "left_anti")
+    return candidates.join(table.read_for_matching(scope), list(table.spec.key), "left_anti")
 
 
 def new_rows(table: Table, candidates: DataFrame, scope: Scope | None = None) -> tuple[DataFrame, int]:

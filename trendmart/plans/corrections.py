@@ -62,7 +62,7 @@ def restate_facts(staging: StagingArea, warehouse: Warehouse) -> int:
         **warehouse.facts.scope_of(),
     )
     revised = {name: F.col(f"revision.{name}") for name in COUNTS}
-    facts = warehouse.facts.read(scope).join(revisions, list(FACT_KEY_WITH_COUNTRY))
+    facts = warehouse.facts.read_for_matching(scope).join(revisions, list(FACT_KEY_WITH_COUNTRY))
     return upsert(warehouse.facts, facts.where(differs(revised)).withColumns(revised))
 
 

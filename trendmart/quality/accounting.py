@@ -66,7 +66,7 @@ def rejected_rows(staged: DataFrame, warehouse: Warehouse) -> DataFrame:
     """
     key, arrival = ["video_id", "packed_day"], F.struct(*ARRIVAL)
     rows = staged.withColumn("packed_day", F.coalesce("trending_date", F.lit("")))
-    stored = warehouse.facts.read().select("video_sk", F.col("trending_date").alias("day"), F.lit(True).alias("found"))
+    stored = warehouse.facts.read_for_matching().selectExpr("video_sk", "trending_date AS day", "true AS found")
     decisions = (
         rows.groupBy(*key)
         .agg(F.min(F.when(F.col("views").isNotNull(), arrival)).alias("winner"))

@@ -206,7 +206,7 @@ def resume_stopped_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def mark_new(loaded: Table, stored: Table) -> DataFrame:
     """The rows of a loaded table, natural key first, with ``is_new`` for the keys that ``stored`` lacks."""
     key = list(loaded.spec.key)
-    before = stored.read().select(*key, F.lit(False).alias("is_new"))
+    before = stored.read_for_matching().select(*key, F.lit(False).alias("is_new"))
     return loaded.read().join(before, key, "left").fillna({"is_new": True})
 
 

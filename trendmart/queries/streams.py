@@ -1,47 +1,40 @@
 """The streaming jobs, fed by replaying the folder's history.
 
-The runs are delivered in a few waves, oldest first. After each wave the job is started afresh, resumes from
-its checkpoint, takes the new files as one batch and stops, just as a scheduler would run it.
+After each wave of runs the job is started afresh, resumes from its checkpoint, takes the new files as one batch
+and stops, just as a scheduler would run it.
 """
 
 from __future__ import annotations
 
-import datetime as dt
-import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from dataclasses import replace
-from typing import TypeVar
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trendmart.queries.extracts import file_totals, new_staging_area
 from trendmart.queries.loads import facts_with_videos
+from trendmart.queries.replay import replay
 from trendmart.runtime import scratch_folder
-from trendmart.schemas import COUNTS, STAGED_FILE, STAGED_ROWS
+from trendmart.schemas import COUNTS, STAGED_FILE
 from trendmart.sources.data_folder import DataFolder
-from trendmart.sources.staging import StagingArea, run_dates_of
+from trendmart.sources.staging import StagingArea
+from trendmart.sources.table import Table
 from trendmart.streaming import monitors
 from trendmart.streaming.extract import stream_extract
 from trendmart.streaming.load import stream_load
 
-WAVES = 3
-
-# A wave comes from a few of the input's files. Small row groups let all cores share in reading it.
-ROW_GROUP_BYTES = 4 * 2**20
-
-Outcome = TypeVar("Outcome")
-
 
 def stream_extract_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the raw files into a staging area, and return the control totals of each staged file."""
     raw = DataFolder(spark, data_dir).raw
-    landing = replace(raw, lists_path=scratch_folder(spark, "landing"))
-    staging = new_staging_area(spark)
-    quarantine, progress = scratch_folder(spark, "quarantine"), scratch_folder(spark, "progress")
-    for runs in _waves(run_dates_of(raw.lists())):
-        _deliver(raw.lists(), runs, landing.lists_path)
-        stream_extract(landing, staging, quarantine, progress)
+    staging, quarantine = new_staging_area(spark), scratch_folder(spark, "quarantine")
+
+    def start(landing: str, progress: str) -> None:
+        stream_extract(replace(raw, lists_path=landing), staging, quarantine, progress)
+
+    replay(raw.lists(), start)
     distinct = [F.count_distinct("file_name").alias("files"), F.count_distinct("video_id").alias("videos")]
     files = staging.read().groupBy(*STAGED_FILE).agg(*distinct, *file_totals())
     return files.select(*STAGED_FILE, "files", "row_count", "named_rows", "videos", "views_sum")
@@ -51,51 +44,31 @@ def stream_load_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the staged rows into the stored warehouse, and return every fact by video id and day."""
     data = DataFolder(spark, data_dir)
     warehouse = data.warehouse_copy()
-    _replay(data, lambda landing, progress: stream_load(landing, warehouse, progress), STAGED_ROWS.schema.names)
+    replay(data.staged, lambda landing, progress: stream_load(StagingArea(spark, landing), warehouse, progress))
     facts = facts_with_videos(warehouse, data.warehouse, warehouse.videos.read())
     return facts.select("video_id", "trending_date", *COUNTS, "country_code", "is_new")
 
 
 def stream_daily_country_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the staged rows into daily totals per country, and return the final table."""
-    data, target = DataFolder(spark, data_dir), scratch_folder(spark, "totals")
-    return _replay(data, lambda landing, progress: monitors.track_daily_totals(landing, target, progress)).read()
+    return _monitor(DataFolder(spark, data_dir), monitors.track_daily_totals)
 
 
 def stream_video_progress(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the staged rows into a row per video, and return the final table."""
-    data, target = DataFolder(spark, data_dir), scratch_folder(spark, "videos")
-    table = _replay(data, lambda landing, progress: monitors.track_video_progress(landing, target, progress))
-    return table.read().drop("first_batch")
+    return _monitor(DataFolder(spark, data_dir), monitors.track_video_progress).drop("first_batch")
 
 
 def stream_new_videos(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the staged rows past the stored videos, and return the announcements of the unseen ones."""
-    data, target = DataFolder(spark, data_dir), scratch_folder(spark, "announcements")
-    return _replay(
-        data, lambda landing, progress: monitors.announce_new_videos(landing, data.warehouse, target, progress)
-    ).read()
-
-
-def _replay(
-    data: DataFolder,
-    start_job: Callable[[StagingArea, str], Outcome],
-    columns: Sequence[str] = monitors.MONITORED_COLUMNS,
-) -> Outcome:
-    """Deliver the ``columns`` that a job reads wave by wave, and start the job after each."""
-    landing, progress = new_staging_area(data.spark), scratch_folder(data.spark, "progress")
-    for runs in _waves(data.staging.run_dates()):
-        _deliver(data.staged.select(*columns), runs, landing.path)
-        outcome = start_job(landing, progress)
-    return outcome
-
-
-def _deliver(rows: DataFrame, runs: Sequence[dt.date], landing: str) -> None:
-    writer = rows.where(F.col("run_date").isin(runs)).write.option("parquet.block.size", ROW_GROUP_BYTES)
-    writer.mode("append").parquet(landing)
-
-
-def _waves(run_dates: list[dt.date]) -> list[list[dt.date]]:
-    runs = sorted(run_dates)
-    size = max(math.ceil(len(runs) / WAVES), 1)
-    return [runs[start : start + size] for start in range(0, len(runs), size)] or [[]]
+    data = DataFolder(spark, data_dir)
+    return _monitor(data, partial(monitors.announce_new_videos, warehouse=data.warehouse))
+
+
+def _monitor(data: DataFolder, job: Callable[..., Table]) -> DataFrame:
+    target = scratch_folder(data.spark, "monitor")
+
+    def start(landing: str, progress: str) -> Table:
+        return job(StagingArea(data.spark, landing), target=target, progress=progress)
+
+    return replay(data.staged.select(*monitors.MONITORED_COLUMNS), start).read()

@@ -43,7 +43,7 @@ def restate_fact_views(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = data.warehouse_copy([DIM_VIDEO, FACT_VIEWS])
     restate_facts(data.staging, warehouse)
     counts = F.struct(*COUNTS)
-    stored = data.warehouse.facts.read().select(*FACT_VIEWS.key, counts.alias("before"))
+    stored = data.warehouse.facts.read_for_matching().select(*FACT_VIEWS.key, counts.alias("before"))
     facts = warehouse.facts.read().join(stored, list(FACT_VIEWS.key))
     changes = {"views_before": F.col("before.views"), "restated": F.col("before") != counts}
     return facts.withColumns(changes).drop("before")

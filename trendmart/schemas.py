@@ -51,6 +51,11 @@ class TableSpec:
     surrogate: str | None = None
     partitions: tuple[Partition, ...] = ()
 
+    @property
+    def is_bulk(self) -> bool:
+        """Whether this is a table that grows with the listings, like the facts, rather than a dimension."""
+        return bool(self.partitions) and self.surrogate is None
+
     @property
     def folders(self) -> list[str]:
         """The names of the folder levels, outermost first."""

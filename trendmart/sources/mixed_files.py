@@ -45,7 +45,7 @@ def read_unified(staging: StagingArea) -> DataFrame:
     damaged = footers.where("error IS NOT NULL").first()
     if damaged:
         raise OSError(f"Cannot read {damaged.uri}: {damaged.error}")
-    return staging.within_runs(_read_files(staging, footers).drop("uri"))
+    return _read_files(staging, footers).drop("uri")
 
 
 def read_sound_files(staging: StagingArea) -> tuple[DataFrame, DataFrame]:
@@ -65,12 +65,12 @@ def read_sound_files(staging: StagingArea) -> tuple[DataFrame, DataFrame]:
     files = files.withColumn("error", error)
     outcomes = files.select(
         "uri",
-        F.coalesce(_folder_value("run_date").try_cast("date"), _flat_run_date()).alias("run_date"),
+        _run_date_in_path().alias("run_date"),
         F.coalesce(_folder_value("country_code"), _name_part(_FLAT_NAME, 2)).alias("country_code"),
         F.when(F.col("error").isNull(), F.col("declared_rows")).otherwise(0).alias("rows"),
         "error",
     )
-    return staging.within_runs(_read_files(staging, files).drop("uri")), staging.within_runs(outcomes)
+    return _read_files(staging, files).drop("uri"), outcomes
 
 
 def _read_footers(staging: StagingArea) -> DataFrame:
@@ -94,7 +94,8 @@ def _read_footers(staging: StagingArea) -> DataFrame:
     spark = staging.spark
     listing = spark.read.load(staging.path, "binaryFile", recursiveFileLookup=True, pathGlobFilter="*.parquet")
     uris = pa.array([uri.replace(":///", ":/", 1) for uri in listing.inputFiles()], pa.string())
-    return pin(spark.createDataFrame(pa.table({"uri": uris})).mapInArrow(describe_all, _FOOTER))
+    listed = spark.createDataFrame(pa.table({"uri": uris})).withColumn("run_date", _run_date_in_path())
+    return pin(staging.within_runs(listed).mapInArrow(describe_all, _FOOTER))
 
 
 def _read_files(staging: StagingArea, files: DataFrame, **options: str) -> DataFrame:
@@ -115,7 +116,7 @@ def _scan(staging: StagingArea, layout: StructType, paths: list[str], options: d
     if "row_id" not in layout.names:
         origin["row_id"] = F.col("_metadata.row_index") + 1
     rows = conform(reader.parquet(*paths).withColumns(origin), _ROWS_WITH_URI, allow_missing=True)
-    return rows.withColumn("run_date", F.coalesce("run_date", _flat_run_date()))
+    return rows.withColumn("run_date", F.coalesce("run_date", _run_date_in_path()))
 
 
 def _name_part(pattern: str, group: int) -> Column:
@@ -126,5 +127,5 @@ def _folder_value(name: str) -> Column:
     return _name_part(f"/{name}=([^/]+)/", 1)
 
 
-def _flat_run_date() -> Column:
-    return F.translate(_name_part(_FLAT_NAME, 1), "_", "-").try_cast("date")
+def _run_date_in_path() -> Column:
+    return F.coalesce(_folder_value("run_date"), F.translate(_name_part(_FLAT_NAME, 1), "_", "-")).try_cast("date")

@@ -45,6 +45,14 @@ class Table:
             rows = rows.where(F.col(name).isin(list(values)))
         return rows.selectExpr(*self.spec.schema.names)
 
+    def read_for_matching(self, scope: Scope | None = None) -> DataFrame:
+        """Like :meth:`read`, for a join on the table's key. A bulk table is then never broadcast.
+
+        Its keys compress so well that Spark would take millions of them for a small table.
+        """
+        rows = self.read(scope)
+        return rows.hint("merge") if self.spec.is_bulk else rows
+
     def scope_of(self) -> dict[str, Column]:
         """Aggregates that give the :data:`Scope` of any rows with this table's columns."""
         return {part.name: F.collect_set(F.expr(part.expression or part.name)) for part in self.spec.partitions}

@@ -23,14 +23,19 @@ def stream_extract(
 ) -> None:
     """Add the records of newly arrived files to the staging area, and set broken files aside in ``quarantine``.
 
-    Records are inserted if their file and position are absent from their run. A replayed batch or a file
-    that is delivered again therefore adds nothing, while another file of the same country adds to its rows.
+    Another file of the same run and country adds to its rows. If a batch brings a file that its run already
+    has, as a replayed one does, only the records at absent positions are added.
     """
     staging.create_if_missing()
 
     def stage(files: DataFrame) -> None:
         runs = {"run_date": run_dates_of(files)}
-        insert_absent(staging, with_category_names(read_records(files, list_format), raw.documents()), runs)
+        records = with_category_names(read_records(files, list_format, regroup=True), raw.documents())
+        staged_files = staging.read(runs).select("run_date", "file_name").distinct()
+        if files.join(staged_files, staged_files.columns, "left_semi").isEmpty():
+            staging.append(records, clustered=True)
+        else:
+            insert_absent(staging, records, runs)
 
     def handle_batch(files: DataFrame, _batch_id: int) -> None:
         run_together(

@@ -122,7 +122,7 @@ def track_video_progress(staging: StagingArea, target: str, progress: str) -> Ta
     )
 
     def handle_batch(changed: DataFrame, batch_id: int) -> None:
-        placed = changed.join(table.read().select("video_id", "first_batch"), "video_id", "left")
+        placed = changed.join(table.read_for_matching().select("video_id", "first_batch"), "video_id", "left")
         upsert(table, placed.fillna({"first_batch": batch_id}))
 
     drain(per_video, progress, handle_batch, output_mode="update")
