@@ -4,7 +4,7 @@ import inspect
 
 import pytest
 
-from tests.builders import RUN_1, category_document, list_file
+from tests.builders import RUN_1, category_document, list_file, unnamed
 from tests.compare import tuples
 from trendmart.cli import build_parser, inputs, main
 from trendmart.cli.commands import JOBS, REPORTS
@@ -38,6 +38,13 @@ def test_the_steps_of_a_scheduled_run(site):
     assert tuples(site.spark.read.parquet(site.path("total"))) == [("Tue", 14)]
 
 
+def test_a_job_prints_where_its_tables_lie(site, capsys):
+    site.stage(unnamed())
+    site.warehouse()
+    assert run(site, "replay-waiting", staging="staging", warehouse="warehouse", target="out") == 0
+    assert capsys.readouterr().out.splitlines() == [site.path("out/released_rows"), site.path("out/waiting_rows")]
+
+
 def test_a_wrong_path_has_an_exit_status(site, caplog):
     assert run(site, "validate", warehouse="nowhere") == 1
     assert "nowhere" in caplog.text

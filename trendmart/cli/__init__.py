@@ -75,5 +75,8 @@ def _present(outcome: object, output: str | None) -> None:
         rows.show(PREVIEW_ROWS, truncate=40)
     elif isinstance(outcome, Table):
         print(outcome.path)
+    elif isinstance(outcome, tuple):
+        for part in outcome:
+            _present(part, output)
     elif outcome is not None:
         print(outcome)
