@@ -4,14 +4,13 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+import re
 from collections.abc import Iterable, Sequence
 from pathlib import Path
 
 import duckdb
 from pyspark.sql import DataFrame
 
-from trendmart.sources.data_folder import STORED_NAMES
-
 _SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int"}
 
 
@@ -37,12 +36,12 @@ def assert_matches_sql(actual: DataFrame, statement: str, data_dir: str) -> None
 
 
 def ask_duckdb(statement: str, data_dir: str) -> list[tuple]:
-    """The rows of ``statement`` over the staged and stored tables in ``data_dir``."""
+    """The rows of ``statement`` over the tables in ``data_dir`` that it names."""
     with duckdb.connect() as connection:
-        for name in ["staged_rows", *STORED_NAMES.values()]:
-            path = Path(data_dir, f"{name}.parquet")
-            files = path / "*.parquet" if path.is_dir() else path
-            connection.execute(f"CREATE TABLE {name} AS SELECT * FROM read_parquet('{files}')")
+        for path in Path(data_dir).glob("*.parquet"):
+            if re.search(rf"\b{path.stem}\b", statement):
+                files = path / "*.parquet" if path.is_dir() else path
+                connection.execute(f"CREATE TABLE {path.stem} AS SELECT * FROM read_parquet('{files}')")
         return connection.sql(statement).fetchall()
 
 

@@ -36,8 +36,16 @@ class HotKeys:
         """Count the rows per key value, unless it is known that each has ``at_most`` a harmless number."""
         if at_most <= HOT_KEY_ROWS:
             return cls(key)
-        sizes = rows.groupBy(F.xxhash64(*key)).count().where(F.col("count") > HOT_KEY_ROWS)
-        hot = dict(sizes.orderBy(F.desc("count")).limit(MAX_HOT_KEYS).collect())
+        return cls._hottest(key, rows.groupBy(F.xxhash64(*key)).count())
+
+    @classmethod
+    def among(cls, counted: DataFrame, key: Sequence[str]) -> HotKeys:
+        """Like :meth:`find`, from rows that already hold each key value once with its ``count``."""
+        return cls._hottest(key, counted.select(F.xxhash64(*key), "count"))
+
+    @classmethod
+    def _hottest(cls, key: Sequence[str], sizes: DataFrame) -> HotKeys:
+        hot = dict(sizes.where(F.col("count") > HOT_KEY_ROWS).orderBy(F.desc("count")).limit(MAX_HOT_KEYS).collect())
         slices = math.ceil(max(hot.values(), default=1) / ROWS_PER_SLICE)
         return cls(key, list(hot), min(slices, MAX_SLICES))
 
