@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tests.compare import assert_matches_sql, assert_rows
 from tests.llm.corpora import CLASHING, ODD_ROWS, documents, prose, words
 from trendmart.llm import queries
+from trendmart.llm.duplicates import linking
 from trendmart.llm.duplicates.groups import drop_near_duplicates, find_near_duplicates
 from trendmart.llm.duplicates.hamming import MultiIndex
 from trendmart.llm.duplicates.linking import Linker
@@ -69,6 +70,12 @@ def test_groups_are_exact_with_salted_and_shuffled_joins(spark):
     assert_groups_are_exact(spark, ROWS)
 
 
+def test_what_a_crowded_bucket_leaves_open_is_settled_exactly(spark, monkeypatch):
+    monkeypatch.setattr(linking, "PROBES_PER_TURN", (1, 3, 100))
+    monkeypatch.setattr(MultiIndex, "postings", lambda _, signed: signed.select(F.lit(0).alias("bucket"), "node"))
+    assert_groups_are_exact(spark, ROWS)
+
+
 def test_exactly_one_row_of_each_group_stays(spark):
     _, groups = plain_groups(ROWS, 5)
     expected = {(*row, *CLASHING) for row, group in zip(ROWS, groups) if row[0] == smallest_id(ROWS, group)}

@@ -70,14 +70,16 @@ def _distinct_sets(sketches: DataFrame) -> DataFrame:
 def _linked_nodes(
     texts: DataFrame, nodes: DataFrame, shingle_words: int, min_percent: int, index: MultiIndex
 ) -> DataFrame:
-    """Read the texts of nodes in shared buckets again for their full sets, and link them."""
+    """Read the texts of nodes in shared buckets again for their full sets, and link them.
+
+    The original of many near copies is the node that shares its buckets with the most others.
+    """
     postings, hot_buckets = index.shared_postings(nodes)
-    postings = pin(postings)
-    suspects = pin(nodes.join(Lookup.pin(postings.select("node").distinct()).hinted(), "node", "left_semi"))
-    sources = Lookup.pin(suspects.select("first.key", "node"))
-    sets = pin(full_sets(texts.join(sources.hinted(), "key").dropDuplicates(["key"]), shingle_words))
-    linker = Linker(index, hot_buckets, Lookup.pin(suspects.select("node", "signature")), sets, min_percent)
-    return linker.groups(postings, suspects)
+    suspects = pin(nodes.join(postings.groupBy("node").agg(F.sum("count").alias("centrality")), "node"))
+    described = Lookup.pin(suspects.select("first.key", "node", "size", "centrality")).hinted()
+    sets = pin(full_sets(texts.join(described, "key").dropDuplicates(["key"]).select("node", "text"), shingle_words))
+    linker = Linker(index, Lookup.pin(suspects.select("node", "signature")), sets, min_percent)
+    return linker.groups(postings.join(described, "node"), hot_buckets)
 
 
 def _keepers(nodes: DataFrame, roots: DataFrame) -> DataFrame:

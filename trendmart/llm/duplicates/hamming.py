@@ -14,8 +14,9 @@ from itertools import combinations, count
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trendmart.operators.lookups import Lookup
+from trendmart.operators.lookups import Lookup, for_shuffled_join
 from trendmart.operators.skew import HotKeys
+from trendmart.runtime import pin
 
 
 @dataclass(frozen=True)
@@ -69,11 +70,12 @@ class MultiIndex:
         return chunked.select(F.explode(buckets).alias("bucket"), "node")
 
     def shared_postings(self, signatures: DataFrame) -> tuple[DataFrame, HotKeys]:
-        """The postings in buckets of two or more, and which of those buckets are too large for one task."""
+        """The pinned postings in buckets with a ``count`` of two or more, and the buckets too large for one task."""
         postings = self.postings(signatures)
         shared = Lookup.pin(postings.groupBy("bucket").count().where("count > 1"))
         hot_buckets = HotKeys.among(shared.rows, ["bucket"])
-        return hot_buckets.join(postings, shared.hinted().select("bucket"), ["node"], "left_semi"), hot_buckets
+        counted = hot_buckets.join(postings, for_shuffled_join(shared.rows, shared.size), ["node"], "inner")
+        return pin(counted), hot_buckets
 
     def join(
         self, postings: DataFrame, probes: DataFrame, signatures: Lookup, hot_buckets: HotKeys, wanted: Column

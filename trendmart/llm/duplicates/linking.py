@@ -1,9 +1,9 @@
-"""The connected groups of similar sets, without forming the pairs inside a group.
+"""The connected groups of similar sets, without forming the pairs inside a large group.
 
-Each pass compares a few probes of every bucket with the bucket's other members, merges the groups that this
-links, and takes the probes out. Then everything goes that provably cannot link to another group any more. A
-bucket of n near copies thus costs n comparisons, and one that only shares boilerplate empties after one pass.
-Passes continue until no posting is left, so no pair is ever skipped unproven.
+The Hamming join runs in full on ordinary buckets. A crowded bucket is probed by its most central member only, which
+links n near copies with n comparisons. Where a crowded bucket still holds several groups after that, because of
+shared boilerplate or of copies that are edited too much, the rest is settled exactly: its members are posted again
+under their rarest shingles, and probe those buckets in turns until none holds two groups that could still link.
 """
 
 from __future__ import annotations
@@ -11,7 +11,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from itertools import chain, repeat
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trendmart.llm.duplicates.hamming import MultiIndex
@@ -21,8 +21,18 @@ from trendmart.operators.picking import top_per_group
 from trendmart.operators.skew import HotKeys
 from trendmart.runtime import pin, pin_and_measure
 
-# Probes per bucket in successive passes. Spark picks up to a thousand per bucket before it shuffles.
-PROBES_PER_PASS = (1, 64, 512)
+MAX_ORDINARY_BUCKET = 8
+
+# Probes per bucket in successive turns. Spark picks up to a thousand per bucket before it shuffles.
+PROBES_PER_TURN = (16, 512)
+
+# ``reach`` is the size of the largest set that a posting's node can link to. A bucket probes by ascending ``turn``.
+_POSTING = ["bucket", "node", "size", "reach", "group", "turn"]
+_PROBE = ["bucket", "probe", "probe_size", "probe_reach", "probe_group", "probe_turn"]
+_WORTH_COMPARING = """
+    group != probe_group AND size <= probe_reach AND probe_size <= reach
+    AND (probe_turn < turn OR probe_turn = turn AND probe < node)
+"""
 
 
 @dataclass(frozen=True)
@@ -30,43 +40,56 @@ class Linker:
     """``sets`` has the pinned ``shingles`` and ``signatures`` the signature of every ``node`` in a shared bucket."""
 
     index: MultiIndex
-    hot_buckets: HotKeys
     signatures: Lookup
     sets: DataFrame
     min_percent: int
 
-    def groups(self, postings: DataFrame, nodes: DataFrame) -> DataFrame:
+    def groups(self, postings: DataFrame, hot_buckets: HotKeys) -> DataFrame:
         """Each linked ``node`` with the ``root`` of its group. Roots get no row.
 
-        ``nodes`` has each one's ``size`` and number of exact ``copies``. A much-copied text probes first, being
-        the likeliest original. Later the members of small groups do, since large groups are settled by them.
+        A posting has ``bucket``, the ``count`` of its members, ``node``, its set's ``size`` and its ``centrality``.
         """
-        alone = nodes.select(
-            "node",
-            F.col("node").alias("group"),
-            "size",
-            self._largest_partner(F.col("size")).alias("reach"),
-            (-F.col("copies")).alias("turn"),
-        )
-        members = Lookup.pin(alone)
-        waiting = postings.join(members.hinted(), "node")
-        roots = nodes.select("node", F.col("node").alias("root")).limit(0)
-        for width in chain(PROBES_PER_PASS, repeat(PROBES_PER_PASS[-1])):
-            order = [F.col("turn"), F.col("size"), F.col("node")]
-            probes = pin(top_per_group(waiting, ["bucket"], order, width).drop("turn", "place"))
-            links, linked = pin_and_measure(self._confirmed(self._candidates(waiting, probes)), rows=F.count("*"))
-            if linked["rows"]:
-                roots = connected_components(links.union(roots))
-            members = self._still_linkable(members, roots)
-            rest = waiting.select("bucket", "node").join(members.hinted(), "node")
-            waiting, left = pin_and_measure(self._contested(rest, probes), rows=F.count("*"))
+        alone = {"reach": self._largest_partner(F.col("size")), "group": F.col("node"), "turn": -F.col("centrality")}
+        postings, is_crowded = postings.withColumns(alone), F.col("count") > MAX_ORDINARY_BUCKET
+        crowded = postings.where(is_crowded).select(_POSTING)
+        centres = _first_in_buckets(crowded, 1)
+        probes = postings.where(~is_crowded).select(_POSTING).union(centres)
+        roots = connected_components(self._links(postings, probes, hot_buckets))
+        unsettled = _contested(_regrouped(crowded, centres, _memberships(roots)), hot_buckets)
+        return self._settled(Lookup.pin(unsettled.select("node", "size", "group", "turn").distinct()), roots)
+
+    def _settled(self, unsettled: Lookup, roots: DataFrame) -> DataFrame:
+        if not unsettled.size:
+            return roots
+        postings, hot_buckets = self._rarest_shingles(unsettled)
+        for width in chain(PROBES_PER_TURN, repeat(PROBES_PER_TURN[-1])):
+            waiting, left = pin_and_measure(_contested(postings, hot_buckets), rows=F.count("*"))
             if not left["rows"]:
-                return roots
+                break
+            probes = _first_in_buckets(waiting, width)
+            links, found = pin_and_measure(self._links(waiting, probes, hot_buckets), rows=F.count("*"))
+            if found["rows"]:
+                roots = connected_components(links.union(roots))
+            postings = _regrouped(waiting, probes, _memberships(roots) if found["rows"] else None)
+        return roots
+
+    def _rarest_shingles(self, members: Lookup) -> tuple[DataFrame, HotKeys]:
+        """Postings under each shingle that could be the rarest that a member shares with a similar one.
 
-    def _candidates(self, waiting: DataFrame, probes: DataFrame) -> DataFrame:
-        names = {"node": "probe", "group": "probe_group", "size": "probe_size", "reach": "probe_reach"}
-        wanted = F.expr("group != probe_group AND size <= probe_reach AND probe_size <= reach")
-        return self.index.join(waiting, probes.withColumnsRenamed(names), self.signatures, self.hot_buckets, wanted)
+        Whatever else the two share is more frequent, which bounds their overlap (Xiao et al., 2008). Shingles that
+        occur within one group only cannot link it to another.
+        """
+        uses = self.sets.join(members.hinted(), "node").withColumn("bucket", F.explode("shingles")).drop("shingles")
+        spanning = pin(uses.groupBy("bucket").agg(_mixed(), F.count("*").alias("count")).where("mixed"))
+        hot_buckets = HotKeys.among(spanning, ["bucket"])
+        overlap = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("count"), "bucket")).cast("long")
+        ranked = hot_buckets.join(uses, spanning, ["node"], "inner").withColumn("overlap", overlap)
+        enough = ranked.where(100 * F.col("overlap") >= self.min_percent * F.col("size"))
+        return pin(enough.withColumn("reach", self._largest_partner(F.col("overlap"))).select(_POSTING)), hot_buckets
+
+    def _links(self, postings: DataFrame, probes: DataFrame, hot_buckets: HotKeys) -> DataFrame:
+        wanted = F.expr(_WORTH_COMPARING)
+        return self._confirmed(self.index.join(postings, probes.toDF(*_PROBE), self.signatures, hot_buckets, wanted))
 
     def _confirmed(self, candidates: DataFrame) -> DataFrame:
         """The pairs whose full sets are similar enough. Only the sets of candidates are shuffled."""
@@ -80,36 +103,34 @@ class Linker:
         together = F.size("shingles").cast("long") + F.size("probe_shingles")
         return both.where((100 + self.min_percent) * shared >= self.min_percent * together).select("node", "probe")
 
-    def _still_linkable(self, members: Lookup, roots: DataFrame) -> Lookup:
-        """The members that have enough shingles in other groups for a link, with their new group and reach."""
-        regrouped = members.rows.select("node", "size").join(roots, "node", "left")
-        grouped = Lookup.pin(regrouped.select("node", F.coalesce("root", "node").alias("group"), "size"))
-        uses = self.sets.join(grouped.hinted(), "node").select(
-            "node", "group", "size", F.explode("shingles").alias("shingle")
-        )
-        foreign = Lookup.pin(
-            uses.groupBy("shingle").agg(_mixed(), F.count("*").alias("count")).where("mixed").drop("mixed")
-        )
-        shared = HotKeys.among(foreign.rows, ["shingle"]).join(uses, foreign.hinted(), ["node"], "left_semi")
-        reach = self._largest_partner(F.count("*")).alias("reach")
-        linkable = (
-            shared.groupBy("node", "group", "size")
-            .agg(reach, F.count("*").alias("shared"))
-            .where(100 * F.col("shared") >= self.min_percent * F.col("size"))
-        )
-        group_sizes = grouped.rows.groupBy("group").agg(F.count("*").alias("turn"))
-        return Lookup.pin(Lookup.pin(group_sizes).attach_to(linkable.drop("shared"), ["group"], ["node"]))
-
-    def _contested(self, postings: DataFrame, probes: DataFrame) -> DataFrame:
-        """The postings that have not probed, in buckets that hold several groups and a partner of a fitting size."""
-        rest = pin(postings.join(probes.select("bucket", "node"), ["bucket", "node"], "left_anti"))
-        buckets = rest.groupBy("bucket").agg(_mixed(), F.min("size").alias("least"), F.max("reach").alias("furthest"))
-        placed = self.hot_buckets.join(rest, buckets.where("mixed"), ["node"], "inner")
-        return placed.where("least <= reach AND size <= furthest").select(*rest.columns)
-
-    def _largest_partner(self, shared: Column) -> Column:
-        """The size up to which a set can be similar to one of ``size`` with ``shared`` shingles in common."""
-        return F.floor(shared * (100 + self.min_percent) / self.min_percent) - F.col("size")
+    def _largest_partner(self, overlap: Column) -> Column:
+        """The size up to which a set can be similar to one of ``size`` if they share ``overlap`` shingles."""
+        return F.floor(overlap * (100 + self.min_percent) / self.min_percent) - F.col("size")
+
+
+def _first_in_buckets(postings: DataFrame, width: int) -> DataFrame:
+    return pin(top_per_group(postings, ["bucket"], [F.col("turn"), F.col("node")], width).select(_POSTING))
+
+
+def _memberships(roots: DataFrame) -> DataFrame:
+    """Each linked ``node`` with its ``root`` and the ``count`` of that root's nodes, ready for a join."""
+    return Lookup.pin(Lookup.pin(roots.groupBy("root").count()).attach_to(roots, ["root"], ["node"])).hinted()
+
+
+def _regrouped(postings: DataFrame, probes: DataFrame, memberships: DataFrame | None) -> DataFrame:
+    """The postings that have not probed, in their present groups. Small groups probe first and settle large ones."""
+    rest = postings.join(probes, ["bucket", "node"], "left_anti")
+    if memberships is None:
+        return rest
+    moved = {"group": F.coalesce("root", "node"), "turn": F.zeroifnull("count")}
+    return rest.join(memberships, "node", "left").withColumns(moved).select(_POSTING)
+
+
+def _contested(postings: DataFrame, hot_buckets: HotKeys) -> DataFrame:
+    """The postings in buckets that hold several groups and a partner of a fitting size."""
+    buckets = postings.groupBy("bucket").agg(_mixed(), F.min("size").alias("least"), F.max("reach").alias("furthest"))
+    placed = hot_buckets.join(postings, buckets.where("mixed"), ["node"], "inner")
+    return placed.where("least <= reach AND size <= furthest").select(_POSTING)
 
 
 def _mixed() -> Column:
