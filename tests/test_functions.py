@@ -75,6 +75,7 @@ def test_tags(evaluate):
 
 def test_json_must_be_valid_from_start_to_end(evaluate):
     expected = {'{"a": [1]}\r\n': True} | dict.fromkeys(['{"a": [1]', '{"a": 1} x', "{'a': 1}", '{"a": 1}}', ""], False)
+    expected |= dict.fromkeys(['{"a": 1},"etag":"x"', '{"a": 1},{"b": 2}'], False)
     assert evaluate(text.is_json, expected) == expected
 
 

@@ -3,12 +3,15 @@
 import random
 
 import pytest
+from pyspark.errors import SparkRuntimeException
 
-from tests import plain_reading as plain
 from tests.builders import RUN_1, RUN_2, category_document, list_file
 from tests.compare import tuples
-from trendmart.plans.extract import extract
+from trendmart.plans.extract import BROKEN_FILES, extract
 from trendmart.plans.pack import pack
+from trendmart.quality.raw_files import file_verdicts, header_drift
+from trendmart.sources.list_files import USUAL_FORMAT, ListFormat, read_cells
+from trendmart.sources.table import Table
 
 CELLS = ["", "é", '5" disk', '"a,b"', '"\n"', '"one\r\ntwo"', '"""\n"""', '"\n\n\n\n\n\n\nlong\n"', '"x\n"",""\ny"z']
 
@@ -18,20 +21,48 @@ def tangled_file(chance, records):
     return "title,tags,category_id\n" + "".join(line + chance.choice(["\n", "\r\n", "\n\n"]) for line in lines)
 
 
+def awkward_files(chance):
+    """Sound files, and files that are damaged on purpose in one place."""
+    plain = "title,category_id\n" + "".join(f"café {number},{number}\n" for number in range(60))
+    return {
+        "SE.csv": tangled_file(chance, 250).encode("utf-8-sig"),
+        "FR.csv": tangled_file(chance, 250).encode("latin-1"),
+        "JP.csv": (plain.replace("café", "表示") + "かな,1").encode("cp932"),
+        "BB bad byte.csv": plain.encode("utf-8-sig") + b"\xff,1",
+        "LL long record.csv": (plain + "a,1,too many\n").encode(),
+        "OO open quote.csv": plain.replace("café 3,", '"café 3,').encode(),
+        "NN no header.csv": plain.replace("category_id", "other").encode(),
+        "EE late header.csv": ("\n" * 20 + '"two\nlines",' + plain).encode(),
+    }
+
+
 @pytest.mark.usefixtures("as_if_large", "tiny_splits")
-@pytest.mark.parametrize("lines_per_part", [1, 7])
-def test_parts_hold_the_records_of_their_file_in_order(site, lines_per_part):
-    chance = random.Random(lines_per_part)
-    encodings = {"SE.csv": "utf-8-sig", "FR.csv": "latin-1"}
-    originals = {name: tangled_file(chance, 250).encode(encoding) for name, encoding in encodings.items()}
+@pytest.mark.parametrize(("lines_per_part", "list_format"), [(1, USUAL_FORMAT), (7, ListFormat(("ascii",), True))])
+def test_cutting_a_file_changes_no_result(site, lines_per_part, list_format):
+    originals = awkward_files(random.Random(lines_per_part))
+    folder = site.deliver(originals)
+
+    archive = pack(folder, site.path("archive"), list_format, max_file_bytes=100, lines_per_part=lines_per_part)
+
+    for read in (read_cells, file_verdicts, header_drift):
+        assert tuples(read(archive.lists(), list_format)) == tuples(read(folder.lists(), list_format))
+    parts = tuples(archive.lists().select("file_name", "part.number", "content"))
+    assert {name: b"".join(part[2] for part in parts if part[0] == name) for name in originals} == originals
+    assert max(len(content) for *_, content in parts) < 200
 
-    archive = pack(site.deliver(originals), site.path("archive"), max_file_bytes=100, lines_per_part=lines_per_part)
 
-    parts = [plain.read_file(*values) for values in tuples(archive.lists())]
-    assert all(part.defect is None and len(part.records) <= lines_per_part for part in parts)
-    for name, content in originals.items():
-        found = [cells for part in parts if part.name.startswith(name) for cells in part.cells()]
-        assert found == plain.read_file(name, RUN_1, content).cells()
+def test_a_cut_file_is_quarantined_whole_and_is_not_read_with_other_encodings(site):
+    # The file is damaged on purpose.
+    content = list_file(*[{}] * 20).encode() + b"\xff" + b"," * 30
+    archive = pack(site.deliver({"SE.csv": content}), site.path("archive"), max_file_bytes=100, lines_per_part=5)
+
+    report = extract(archive, site.staging, site.path("quarantine"))
+
+    broken = Table.under(site.spark, site.path("quarantine"), BROKEN_FILES).read().where("defect = 'long_record'")
+    assert (report.rows_written, report.broken_files) == (0, 1)
+    assert b"".join(part for _, part in tuples(broken.select("part", "content"))) == content
+    with pytest.raises(SparkRuntimeException, match="packed for other encodings"):
+        read_cells(archive.lists(), ListFormat(("cp1251",))).collect()
 
 
 def test_an_archive_collects_runs_and_extracts_like_the_folder(site):
@@ -46,4 +77,4 @@ def test_an_archive_collects_runs_and_extracts_like_the_folder(site):
     assert (report.rows_written, report.broken_files) == (30, 1)
     staged = tuples(site.staging.read().select("run_date", "file_name", "row_id", "views", "category_name"))
     assert [values[3:] for values in staged] == [(views, "Music") for views in range(30)]
-    assert (staged[0][1], staged[-1][1]) == ("SE.csv", "SE.csv.part-000000003.csv")
+    assert staged[-1][1:3] == ("SE.csv", 29)

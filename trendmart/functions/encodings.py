@@ -28,39 +28,85 @@ def is_utf8(content: Column) -> Column:
     return F.is_valid_utf8(content.cast("string"))
 
 
-def decode(content: Column, fallbacks: Sequence[str], detect: bool = False) -> tuple[Column, Column]:
+def decode(
+    content: Column, fallbacks: Sequence[str], detect: bool = False, part: Column | None = None
+) -> tuple[Column, Column]:
     """A file's encoding and text: UTF-8 without a byte-order mark, or else the first of ``fallbacks`` that fits.
 
     Both are null if none fits. ``detect`` first looks whether a file is UTF-8 but for a few bytes, or Japanese.
-    Spark knows few encodings, so any choice beyond ISO-8859-1 sends the files that are not UTF-8 to Python.
+    Where ``part`` is not null, its ``encoding`` was chosen for the whole file and holds. Spark knows few encodings,
+    so any choice beyond ISO-8859-1 sends the files that are not UTF-8 to Python.
     """
     is_valid, as_utf8 = is_utf8(content), content.cast("string")
     unmarked = F.when(as_utf8.startswith(_BYTE_ORDER_MARK), F.substr(as_utf8, F.lit(2))).otherwise(as_utf8)
-    known = [codecs.lookup(name).name for name in fallbacks]
-    if not detect and known[:1] == [codecs.lookup(LATIN_1).name]:
-        encoding, text = F.lit(fallbacks[0]), F.decode(content, LATIN_1)
+    encoding = F.when(is_valid, UTF_8).otherwise(_fallback(F.when(~is_valid, content), fallbacks, detect, lambda x: x))
+    if part is not None:
+        encoding = F.when(part.isNull(), encoding).otherwise(part["encoding"])
+        is_valid &= part.isNull() | part["encoding"].eqNullSafe(UTF_8)
+    if _stays_in_spark(fallbacks, detect):
+        text = F.decode(content, LATIN_1)
     else:
-        found = _decoder(fallbacks, detect)(F.when(~is_valid, content))
-        encoding, text = found["encoding"], found["text"]
-    return F.when(is_valid, UTF_8).otherwise(encoding), F.when(is_valid, unmarked).otherwise(text)
+        text = _decoder()(F.when(~is_valid, content), encoding)
+    return encoding, F.when(is_valid, unmarked).otherwise(text)
+
+
+def encoding_of_parts(content: Column, fallbacks: Sequence[str], detect: bool) -> Column:
+    """An aggregate over the parts of a file, cut at line breaks, that gives the encoding of the whole."""
+    return F.when(F.bool_and(is_utf8(content)), UTF_8).otherwise(_fallback(content, fallbacks, detect, F.sum))
+
+
+def without_mark(content: Column) -> Column:
+    """The bytes after a leading UTF-8 byte-order mark, whatever they are."""
+    size = len(codecs.BOM_UTF8)
+    is_marked = F.substring(content, 1, size) == F.lit(codecs.BOM_UTF8)
+    return F.when(is_marked, F.substr(content, F.lit(size + 1))).otherwise(content)
+
+
+def _stays_in_spark(fallbacks: Sequence[str], detect: bool) -> bool:
+    known = [codecs.lookup(name).name for name in fallbacks]
+    return not detect and known[:1] == [codecs.lookup(LATIN_1).name]
 
 
-def _decoder(fallbacks: Sequence[str], detect: bool) -> Callable[[Column], Column]:
-    @F.udf("encoding string, text string", useArrow=True)
-    def decode_file(content: bytes | None) -> tuple[str, str] | None:
+def _fallback(content: Column, fallbacks: Sequence[str], detect: bool, total: Callable[[Column], Column]) -> Column:
+    """The encoding of a file that is not valid UTF-8, from the ``total`` of each count over its parts."""
+    if _stays_in_spark(fallbacks, detect):
+        return F.lit(fallbacks[0])
+    counts = _counter([JAPANESE, *fallbacks])(content)
+    choices = [(total(counts[name]) == 0, name) for name in fallbacks]
+    if detect:
+        is_damaged_utf8 = (total(counts["marks"]) > 0) | (2 * total(counts["lost"]) < total(counts["beyond_ascii"]))
+        is_japanese = (total(counts[JAPANESE]) == 0) & (total(counts["kana"]) > 0)
+        choices = [(is_damaged_utf8, UTF_8), (is_japanese, JAPANESE), *choices]
+    return F.coalesce(*(F.when(fits, name) for fits, name in choices), F.lit(None).cast("string"))
+
+
+def _counter(encodings: Sequence[str]) -> Callable[[Column], Column]:
+    """Counts what speaks for UTF-8 and Japanese, and gives each of the ``encodings`` a 1 if it does not fit."""
+
+    @F.udf("map<string, bigint>", useArrow=True)
+    def count_signs(content: bytes | None) -> dict[str, int] | None:
         if content is None:
             return None
-        if detect:
-            text = content.decode("utf-8-sig", "replace")
-            beyond_ascii = len(text) - len(text.encode("ascii", "ignore"))
-            if content.startswith(codecs.BOM_UTF8) or 2 * text.count(LOST_CHARACTER) < beyond_ascii:
-                return UTF_8, text
-            with suppress(UnicodeDecodeError):
-                if _KANA.search(text := content.decode(JAPANESE)):
-                    return JAPANESE, text
-        for encoding in fallbacks:
+        text, misfits = content.decode("utf-8-sig", "replace"), dict.fromkeys(encodings, 1)
+        for encoding in encodings:
             with suppress(UnicodeDecodeError):
-                return encoding, content.decode(encoding)
-        return None
+                content.decode(encoding)
+                misfits[encoding] = 0
+        return misfits | {
+            "marks": int(content.startswith(codecs.BOM_UTF8)),
+            "lost": text.count(LOST_CHARACTER),
+            "beyond_ascii": len(text) - len(text.encode("ascii", "ignore")),
+            "kana": int(bool(_KANA.search(content.decode(JAPANESE, "ignore")))),
+        }
+
+    return count_signs
+
+
+def _decoder() -> Callable[[Column, Column], Column]:
+    @F.udf("string", useArrow=True)
+    def decode_file(content: bytes | None, encoding: str | None) -> str | None:
+        if content is None or encoding is None:
+            return None
+        return content.decode("utf-8-sig" if encoding == UTF_8 else encoding, "replace")
 
     return decode_file

@@ -30,7 +30,12 @@ def is_json(text: Column) -> Column:
     """Whether a text is valid JSON from start to end.
 
     ``from_json`` salvages what it can of a damaged document and ignores what follows it. Wrapped in an
-    object, the text has to be skipped cleanly for the parser to reach the member behind it.
+    object, the text has to be skipped cleanly for the parser to reach the member behind it. Further members
+    could follow it there, and further elements in an array, so it has to pass in both places.
     """
-    wrapped = F.concat(F.lit('{"value":'), text, F.lit(',"complete":true}'))
-    return F.from_json(wrapped, "complete boolean", _STRICT_JSON)["complete"].isNotNull()
+
+    def passes(opening: str, closing: str, marker: str) -> Column:
+        wrapped = F.concat(F.lit(f'{{"value":{opening}'), text, F.lit(f'{closing},"{marker}":true}}'))
+        return F.from_json(wrapped, f"{marker} boolean", _STRICT_JSON)[marker].isNotNull()
+
+    return passes("", "", "after_member") & passes("[", "]", "after_element")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from trendmart.operators.keyed import insert_absent
 from trendmart.operators.lookups import pin_lookup
 from trendmart.runtime import pin_and_measure, run_together
-from trendmart.schemas import BINARY, DATE, STRING, TableSpec, schema_of
+from trendmart.schemas import BIGINT, BINARY, DATE, STRING, TableSpec, schema_of
 from trendmart.sources.categories import category_lookup, report_unreadable
 from trendmart.sources.list_files import USUAL_FORMAT, ListFormat, broken_files, read_records
 from trendmart.sources.raw import RawSource
@@ -23,8 +23,8 @@ log = logging.getLogger(__name__)
 
 BROKEN_FILES = TableSpec(
     "broken_files",
-    schema_of(file_name=STRING, run_date=DATE, defect=STRING, content=BINARY),
-    key=("run_date", "file_name", "defect"),
+    schema_of(file_name=STRING, run_date=DATE, defect=STRING, content=BINARY, part=BIGINT),
+    key=("run_date", "file_name", "defect", "part"),
 )
 
 
@@ -91,7 +91,9 @@ def with_category_names(records: DataFrame, documents: DataFrame) -> DataFrame:
 def quarantine_broken_files(files: DataFrame, quarantine: str, list_format: ListFormat = USUAL_FORMAT) -> int:
     """Keep each broken file once, with its defect and its bytes, and return how many ``files`` are broken."""
     table = Table.under(files.sparkSession, quarantine, BROKEN_FILES).create_if_missing()
-    broken, found = pin_and_measure(broken_files(files, list_format), files=F.count("*"), first=F.min("file_name"))
+    broken, found = pin_and_measure(
+        broken_files(files, list_format), files=F.count_if(F.col("part") == 1), first=F.min("file_name")
+    )
     if found["files"]:
         insert_absent(table, broken)
         log.warning("Skipped %d broken files, first %s; see %s", found["files"], found["first"], table.path)

@@ -6,26 +6,30 @@ from pyspark.sql import functions as F
 
 from trendmart.runtime import run_together
 from trendmart.sources.large_files import cut_into_parts
-from trendmart.sources.list_files import LIST_SUFFIX
+from trendmart.sources.list_files import USUAL_FORMAT, ListFormat
 from trendmart.sources.raw import RawArchive, RawFolder
 
 # Parquet would otherwise buffer a hundred rows, here a hundred files, before it first looks at their size.
 _CHECK_SIZE_AT_EVERY_ROW = {"parquet.page.size.row.check.min": "1", "parquet.page.size.row.check.max": "1"}
 
 
-def pack(folder: RawFolder, target: str, max_file_bytes: int = 64 * 2**20, lines_per_part: int = 5000) -> RawArchive:
+def pack(
+    folder: RawFolder,
+    target: str,
+    list_format: ListFormat = USUAL_FORMAT,
+    max_file_bytes: int = 64 * 2**20,
+    lines_per_part: int = 5000,
+) -> RawArchive:
     """Put a raw folder's files into the archive ``target``, replacing its files of the same run and its documents.
 
-    A file above ``max_file_bytes`` is cut into parts named like ``SE.csv.part-000000001.csv``. They load in the
-    file's order, but are otherwise files of their own: a bad byte or an overlong record spoils only its part.
+    A file above ``max_file_bytes`` is stored in parts, which changes no result: it keeps its name, its records keep
+    their numbers, and its encoding and defect are decided for the whole. If it is not UTF-8, the archive has to be
+    read with the encodings that it was packed with.
     """
     archive = RawArchive.at(folder.spark, target)
-    parts = cut_into_parts(folder.lines(above_bytes=max_file_bytes), lines_per_part).select(
-        F.format_string(f"%s.part-%09d{LIST_SUFFIX}", "file_name", "part").alias("file_name"),
-        F.lit(folder.batch_date).alias("run_date"),
-        "content",
-    )
-    files = folder.lists(up_to_bytes=max_file_bytes).unionByName(parts)
+    parts = cut_into_parts(folder.lines(above_bytes=max_file_bytes), lines_per_part, list_format)
+    dated = parts.withColumn("run_date", F.lit(folder.batch_date))
+    files = folder.lists(up_to_bytes=max_file_bytes).unionByName(dated, allowMissingColumns=True)
     writer = files.write.options(partitionOverwriteMode="dynamic", **_CHECK_SIZE_AT_EVERY_ROW)
     run_together(
         folder.spark,

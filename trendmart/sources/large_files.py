@@ -1,4 +1,4 @@
-"""Cut CSV files of any size into small ones, in parallel and only between records.
+"""Cut CSV files of any size into parts, in parallel and only between records, and judge each file as a whole.
 
 Whether a line break ends a record depends on every quote before it. So each chunk of lines is read both ways,
 as starting outside and inside quotes, and those few facts per chunk are then chained along the file. A chunk
@@ -7,69 +7,145 @@ that starts in the middle of a record hands the rest of that record to the part
 
 from __future__ import annotations
 
+import codecs
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trendmart.functions import csv_text
-from trendmart.functions.encodings import LATIN_1
-from trendmart.operators.lookups import Lookup
+from trendmart.functions.encodings import LATIN_1, encoding_of_parts, is_utf8
+from trendmart.operators.lookups import Lookup, pin_lookup
 from trendmart.runtime import pin
+from trendmart.sources.list_files import ListFormat
+from trendmart.sources.raw import PART
 
 _CHUNK = ["file_name", "block", "chunk"]
 
 
-def cut_into_parts(lines: DataFrame, lines_per_part: int) -> DataFrame:
-    """``file_name``, ``part`` from 1, and ``content``: the file's header and about ``lines_per_part`` lines.
+def cut_into_parts(lines: DataFrame, lines_per_part: int, list_format: ListFormat) -> DataFrame:
+    """``file_name``, the ``content`` of about ``lines_per_part`` lines, and what the ``part`` knows of its file.
 
-    ``lines`` has each file's bytes line by line, ordered by ``block`` and then by consecutive ``position``.
+    ``lines`` has each file's bytes line by line, ordered by ``block`` and then by consecutive ``position``. The
+    contents of a file's parts add up to its bytes.
     """
+    parts = pin(_between_records(lines, lines_per_part))
+    text, number = F.col("text"), F.col("number")
+    files = Lookup.pin(
+        parts.groupBy("file_name").agg(
+            F.max(F.when(number == 1, csv_text.first_record(text))).alias("header"),
+            F.bool_and(is_utf8(_content())).alias("is_utf8"),
+            encoding_of_parts(_content(), list_format.fallback_encodings, list_format.detect_encoding).alias("encoding"),
+        )
+    )
+    parts = files.attach_to(parts, ["file_name"], spread_by=["number"])
+    header = F.concat(_mark(), F.encode(F.concat("header", F.lit("\r\n")), LATIN_1))
+    known = {
+        "number": number,
+        "header": F.when(number > 1, header),
+        "records_before": F.greatest(F.col("records_before") - 1, F.lit(0)),
+        "file_records": F.col("file_records") - 1,
+        "file_bytes": F.col("file_bytes"),
+        "encoding": F.col("encoding"),
+        "chosen_from": F.when(~F.col("is_utf8"), F.lit(list_format.encoding_choice)),
+        "defect": F.when(F.col("never_closes"), "open_quote").when(~F.col("is_complete"), "long_record"),
+    }
+    part = F.struct(*(known[field.name].cast(field.dataType).alias(field.name) for field in PART))
+    counted = parts.join(pin_lookup(_count_records(parts)), ["file_name", "number"])
+    return counted.select("file_name", _content().alias("content"), part.alias("part"))
+
+
+def _between_records(lines: DataFrame, lines_per_part: int) -> DataFrame:
     # ISO-8859-1 maps bytes to characters one to one, so text in any encoding comes through unchanged.
     chunks = pin(
         lines.withColumn("text", F.concat(F.decode("line", LATIN_1), F.lit("\n")))
-        .groupBy("file_name", "block", F.expr(f"position div {lines_per_part:d}").alias("chunk"))
+        .groupBy("file_name", "file_bytes", "block", F.expr(f"position div {lines_per_part:d}").alias("chunk"))
         .agg(_text_in_order("position"))
     )
-    text, part, lead = F.col("text"), F.col("part"), F.col("lead")
-    pieces = F.when(lead.isNull(), F.array(F.struct(part, text))).otherwise(
+    text, number, lead = F.col("text"), F.col("number"), F.col("lead")
+    pieces = F.when(lead.isNull(), F.array(F.struct(number, text))).otherwise(
         F.array(
-            F.struct((part - 1).alias("part"), F.left(text, lead).alias("text")),
-            F.struct(part, F.substr(text, lead + 1).alias("text")),
+            F.struct((number - 1).alias("number"), F.left(text, lead).alias("text")),
+            F.struct(number, F.substr(text, lead + 1).alias("text")),
         )
     )
     return (
-        chunks.join(Lookup.pin(_place_chunks(chunks)).hinted(), _CHUNK)
-        .select(*_CHUNK, "header", F.inline(pieces))
-        .where(part > 0)
-        .groupBy("file_name", "header", part)
+        chunks.join(pin_lookup(_place_chunks(chunks)), _CHUNK)
+        .withColumn("text", F.when(F.col("lacks_line_break"), F.left(text, F.length(text) - 1)).otherwise(text))
+        .select(*_CHUNK, "file_bytes", "is_marked", "never_closes", F.inline(pieces))
+        .groupBy("file_name", "file_bytes", "is_marked", "never_closes", number)
         .agg(_text_in_order("block", "chunk"))
-        .withColumn("text", F.when(part > 1, F.concat("header", F.lit("\r\n"), text)).otherwise(text))
-        .select("file_name", part, F.encode(text, LATIN_1).alias("content"))
     )
 
 
 def _place_chunks(chunks: DataFrame) -> DataFrame:
-    """Per chunk: its file's ``header``, the ``part`` that it ends in, and the ``lead`` of characters that still
-    belong to the part before. ``lead`` is null for a chunk that lies wholly within one record."""
+    """Per chunk: the ``number`` of the part that it ends in, and the ``lead`` that still belongs to the part before.
+
+    ``lead`` is null for a chunk that starts no part, because it lies within one record or the header is yet to
+    come. A file whose last quote ``never_closes`` is broken anyway, so its chunks stay as they are.
+    """
     text = F.col("text")
     from_inside = F.concat(F.lit('"'), text)
     summaries = chunks.select(
         *_CHUNK,
-        csv_text.first_record(text).alias("header"),
+        "file_bytes",
+        F.length(text).alias("size"),
+        (csv_text.first_record(text) != "").alias("has_record"),
         csv_text.ends_in_quotes(text).alias("opens"),
         csv_text.ends_in_quotes(from_inside).alias("stays_open"),
         (csv_text.end_of_first_record(from_inside) - 1).alias("lead"),
     )
     in_file = Window.partitionBy("file_name").orderBy("block", "chunk")
+    earlier = in_file.rowsBetween(Window.unboundedPreceding, -1)
+    whole_file = in_file.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     # A chunk that ends the same either way settles the state. After it, each chunk that opens also closes.
     since_settled = Window.partitionBy("file_name", "settled").orderBy("block", "chunk")
+    continues_record = F.lag("ends_open").over(in_file) & ~F.col("never_closes")
+    lead = F.when(F.bool_or("has_record").over(earlier), F.when(continues_record, F.col("lead")).otherwise(0))
+    # The line reader drops a byte-order mark and hides whether the last line has a break. The size tells both.
+    unread = F.col("file_bytes") - F.sum("size").over(whole_file)
     return (
         summaries.withColumn("settled", F.count_if(F.col("opens") == F.col("stays_open")).over(in_file))
         .withColumn("ends_open", F.count_if("opens").over(since_settled) % 2 == 1)
-        .withColumn("lead", F.when(F.lag("ends_open").over(in_file), F.col("lead")).otherwise(0))
-        .withColumns({"header": F.first("header").over(in_file), "part": F.count("lead").over(in_file)})
-        .select(*_CHUNK, "header", "part", "lead")
+        .withColumn("never_closes", F.last("ends_open").over(whole_file))
+        .withColumn("lead", lead)
+        .select(
+            *_CHUNK,
+            "lead",
+            "never_closes",
+            (F.count("lead").over(in_file) + 1).alias("number"),
+            (unread > 0).alias("is_marked"),
+            (unread.isin(-1, 2) & F.lead("chunk").over(in_file).isNull()).alias("lacks_line_break"),
+        )
     )
 
 
+def _count_records(parts: DataFrame) -> DataFrame:
+    """Per part, the records before it and in its file, header included, and whether none in the file is too long."""
+    scan = csv_text.scan_records(F.col("text"), max_cells=F.size(csv_text.split_cells(F.col("header"))))
+    scanned = parts.select("file_name", "number", scan.alias("scan")).select(
+        "file_name",
+        "number",
+        F.size(csv_text.records_of(F.col("scan"))).alias("records"),
+        csv_text.is_complete(F.col("scan")).alias("is_complete"),
+    )
+    file = Window.partitionBy("file_name")
+    return scanned.select(
+        "file_name",
+        "number",
+        (F.sum("records").over(file.orderBy("number")) - F.col("records")).alias("records_before"),
+        F.sum("records").over(file).alias("file_records"),
+        F.bool_and("is_complete").over(file).alias("is_complete"),
+    )
+
+
+def _mark() -> Column:
+    return F.when(F.col("is_marked"), F.lit(codecs.BOM_UTF8)).otherwise(F.lit(b""))
+
+
+def _content() -> Column:
+    own = F.encode("text", LATIN_1)
+    return F.when(F.col("number") == 1, F.concat(_mark(), own)).otherwise(own)
+
+
 def _text_in_order(*order: str) -> Column:
     return F.array_join(F.sort_array(F.collect_list(F.struct(*order, "text")))["text"], "").alias("text")

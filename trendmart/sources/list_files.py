@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trendmart.functions import csv_text
@@ -17,7 +17,7 @@ from trendmart.functions.encodings import LATIN_1, decode
 from trendmart.operators.conform import conform
 from trendmart.operators.filtering import filter_last
 from trendmart.schemas import ARRIVAL, LIST_RECORD, STAGED_FILE, STAGED_ROWS, schema_of
-from trendmart.sources.raw import country_of_file
+from trendmart.sources.raw import PART, country_of_file
 
 LIST_SUFFIX = ".csv"
 
@@ -42,6 +42,11 @@ class ListFormat:
     detect_encoding: bool = False
     missing_tokens: tuple[str, ...] = MISSING_TOKENS
 
+    @property
+    def encoding_choice(self) -> str:
+        """The options that decide a file's encoding, as text."""
+        return " ".join([*["detected"] * self.detect_encoding, *self.fallback_encodings])
+
 
 USUAL_FORMAT = ListFormat()
 
@@ -56,32 +61,47 @@ def inspect_files(files: DataFrame, list_format: ListFormat = USUAL_FORMAT) -> D
 
     ``defect`` is null for a sound file, or else the first of ``undecodable``, ``no_header``, ``open_quote`` and
     ``long_record`` that applies. ``records`` holds the text of a sound file's header and records, and is null
-    otherwise.
+    otherwise. A ``part`` of a cut file gets the encoding and the defect of the whole.
     """
-    text, header, scan = (F.col(name) for name in ("text", "header", "scan"))
-    encoding, decoded = decode(F.col("content"), list_format.fallback_encodings, list_format.detect_encoding)
+    if "part" not in files.columns:
+        files = files.withColumn("part", F.lit(None).cast(PART))
+    text, header, scan, part = (F.col(name) for name in ("text", "header", "scan", "part"))
+    repack = F.format_string("%s was packed for other encodings: %s", "file_name", part.chosen_from)
+    content = (
+        F.when(part.chosen_from != list_format.encoding_choice, F.raise_error(repack))
+        .when(part.header.isNotNull(), F.concat(part.header, "content"))
+        .otherwise(F.col("content"))
+    )
+    encoding, decoded = decode(F.col("headed"), list_format.fallback_encodings, list_format.detect_encoding, part)
     defect = (
         F.when(text.isNull(), "undecodable")
         .when(~F.array_contains(header, REQUIRED_COLUMN), "no_header")
+        .when(part.isNotNull(), part.defect)
         .when(csv_text.is_complete(scan), None)
         .when(csv_text.ends_in_quotes(text), "open_quote")
         .otherwise("long_record")
     )
     return (
         only_lists(files)
+        .withColumn("headed", content)
         .select("*", country_of_file(), encoding.alias("encoding"), decoded.alias("text"))
         .withColumn("header", F.transform(csv_text.split_cells(csv_text.first_record(text)), csv_text.unquote))
         .withColumn("scan", csv_text.scan_records(text, max_cells=F.size(header)))
         .withColumn("defect", defect)
         .withColumn("records", F.when(F.col("defect").isNull(), csv_text.records_of(scan)))
-        .drop("text", "scan")
+        .drop("headed", "text", "scan")
     )
 
 
+def part_number() -> Column:
+    """Which part of its file a row is. A file that was not cut is its own part 1."""
+    return F.coalesce("part.number", F.lit(1))
+
+
 def broken_files(files: DataFrame, list_format: ListFormat = USUAL_FORMAT) -> DataFrame:
-    """The list files that have a ``defect``, with their original content."""
+    """The list files that have a ``defect``, with their original content, a row per ``part``."""
     broken = filter_last(inspect_files(files, list_format), F.col("defect").isNotNull())
-    return broken.select("file_name", "run_date", "defect", "content")
+    return broken.select("file_name", "run_date", "defect", "content", part_number().alias("part"))
 
 
 def read_cells(files: DataFrame, list_format: ListFormat = USUAL_FORMAT, *, regroup: bool = False) -> DataFrame:
@@ -98,8 +118,10 @@ def read_cells(files: DataFrame, list_format: ListFormat = USUAL_FORMAT, *, regr
     records = (
         inspect_files(files, list_format)
         .withColumn("places", places)
-        .select(*origin, "places", F.posexplode_outer("records").alias("row_id", "record"))
+        .select(*origin, "places", "part.records_before", F.posexplode_outer("records").alias("row_id", "record"))
         .where("row_id > 0")
+        .withColumn("row_id", F.col("row_id") + F.zeroifnull("records_before"))
+        .drop("records_before")
     )
     if regroup:
         records = records.withColumn("block", F.floor(F.col("row_id") / RECORDS_PER_BLOCK))
@@ -110,7 +132,7 @@ def read_cells(files: DataFrame, list_format: ListFormat = USUAL_FORMAT, *, regr
     return (
         records.withColumn("cells", csv_text.split_cells(F.col("record")))
         .withColumn("values", values)
-        .selectExpr(*origin, "bigint(row_id) AS row_id", *named)
+        .selectExpr(*origin, "row_id", *named)
     )
 
 

@@ -15,12 +15,27 @@ from pyspark.sql.streaming import DataStreamReader
 
 from trendmart.functions.dates import utc_date
 from trendmart.schemas import BIGINT, BINARY, DATE, STRING, TIMESTAMP, schema_of
+from trendmart.sources.files import unescaped
 
 LIST_FILES = schema_of(file_name=STRING, run_date=DATE, content=BINARY)
+
+# What a part of a cut file knows of the whole. ``header`` goes before its content, ``chosen_from`` names the
+# options under which an ``encoding`` other than plain UTF-8 was chosen, and ``defect`` is any in the records.
+PART = schema_of(
+    number=BIGINT,
+    header=BINARY,
+    records_before=BIGINT,
+    file_records=BIGINT,
+    file_bytes=BIGINT,
+    encoding=STRING,
+    chosen_from=STRING,
+    defect=STRING,
+)
+PACKED_FILES = schema_of(LIST_FILES, part=PART)
 CATEGORY_FILES = schema_of(file_name=STRING, content=STRING)
 
 _LISTS = "*.csv"
-_BINARY_FILE = schema_of(path=STRING, modificationTime=TIMESTAMP, length=BIGINT, content=BINARY)
+BINARY_FILE = schema_of(path=STRING, modificationTime=TIMESTAMP, length=BIGINT, content=BINARY)
 
 
 class RawSource(Protocol):
@@ -65,7 +80,8 @@ class RawFolder:
         """The bytes of each ``line`` of the larger list files, its ``block`` in the file and ``position`` in that."""
         text = self.spark.read.text(self.path, lineSep="\n", pathGlobFilter=_LISTS)
         return text.where(F.col("_metadata.file_size") > above_bytes).select(
-            F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B"))).alias("file_name"),
+            unescaped(F.col("_metadata.file_name")).alias("file_name"),
+            F.col("_metadata.file_size").alias("file_bytes"),
             F.col("_metadata.file_block_start").alias("block"),
             F.monotonically_increasing_id().alias("position"),
             F.col("value").cast("binary").alias("line"),
@@ -79,7 +95,7 @@ class RawFolder:
         return self._files(self.spark.read, "*.json").select("file_name", F.col("content").cast("string"))
 
     def _files(self, reader: DataFrameReader | DataStreamReader, pattern: str) -> DataFrame:
-        files = reader.format("binaryFile").schema(_BINARY_FILE).load(self.path, pathGlobFilter=pattern)
+        files = reader.format("binaryFile").schema(BINARY_FILE).load(self.path, pathGlobFilter=pattern)
         return files.withColumn("file_name", F.substring_index("path", "/", -1))
 
 
@@ -87,7 +103,8 @@ class RawFolder:
 class RawArchive:
     """The files packed into two Parquet tables, which spares listing millions of them.
 
-    Each list file carries the date of the run that found it, unless ``run_date`` sets one for all.
+    Each list file carries the date of the run that found it, unless ``run_date`` sets one for all. A large file
+    is several rows, each with its :data:`PART`.
     """
 
     spark: SparkSession = field(repr=False)
@@ -101,17 +118,18 @@ class RawArchive:
         return cls(spark, f"{folder}/csv_files.parquet", f"{folder}/category_files.parquet", run_date)
 
     def lists(self) -> DataFrame:
-        return self._redated(self.spark.read.schema(LIST_FILES).parquet(self.lists_path))
+        return self._redated(self.spark.read.schema(PACKED_FILES).parquet(self.lists_path))
 
     def stream_lists(self, files_per_batch: int | None = None) -> DataFrame:
         reader = _stream_reader(self.spark, files_per_batch)
-        return self._redated(reader.schema(LIST_FILES).parquet(self.lists_path))
+        return self._redated(reader.schema(PACKED_FILES).parquet(self.lists_path))
 
     def documents(self) -> DataFrame:
         return self.spark.read.schema(CATEGORY_FILES).parquet(self.documents_path)
 
     def _redated(self, files: DataFrame) -> DataFrame:
-        return _dated(files, F.lit(self.run_date) if self.run_date else F.col("run_date"))
+        dated = files.withColumn("run_date", F.lit(self.run_date)) if self.run_date else files
+        return dated.select(*PACKED_FILES.names)
 
 
 def country_of_file() -> Column:
