@@ -67,3 +67,8 @@ def test_a_frequent_tag_survives_a_tail_far_longer_than_the_sketch(spark):
     staged = spark.range(100_000).select(F.lit("SE").alias("country_code"), F.expr(tags).alias("tags"))
     [(_, tag, count, frequency)] = tuples(frequent_tags(staged))
     assert (tag, count) == ("common", 100_000) and abs(frequency - 2000) <= 500
+
+
+def test_one_row_may_have_any_number_of_tags(spark):
+    staged = spark.sql("SELECT 'SE' AS country_code, array_join(sequence(1, 5000), '|') AS tags")
+    assert frequent_tags(staged).count() == 5000

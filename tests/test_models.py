@@ -16,9 +16,10 @@ from tests.compare import assert_rows, tuples
 from trendmart.models.anomalies import flag_inflated
 from trendmart.models.categories import suggest_categories
 from trendmart.models.forecasts import forecast_next_day_views, forecast_trending_days
-from trendmart.models.topics import discover_topics
+from trendmart.models.segments import TRAITS, channel_traits
+from trendmart.models.topics import GENERAL_TOPIC, discover_topics
 from trendmart.queries import models
-from trendmart.schemas import FACT_VIEWS
+from trendmart.schemas import COUNTS, FACT_VIEWS
 from trendmart.sources.data_folder import DataFolder
 
 
@@ -84,6 +85,25 @@ def test_a_forecast_of_views_does_not_change_with_later_facts(spark, sample_dir)
     assert_rows(one.drop("next_views"), tuples(other.drop("next_views")))
 
 
+def test_a_forecast_of_trending_days_uses_only_the_first_fact(spark, sample_dir):
+    data, videos = DataFolder(spark, sample_dir), views_by_video(sample_dir)
+    newest = max(max(days) for days in videos.values())
+    altered, first_day = data.warehouse_copy(), F.expr("min(trending_date) OVER (PARTITION BY video_sk)")
+    is_later = (F.col("trending_date") > first_day) & (F.datediff(F.lit(newest), first_day) < 56)
+    inflated = {name: F.col(name) * F.when(is_later, 9).otherwise(1) for name in COUNTS}
+    altered.facts.replace(data.warehouse.facts.read().withColumns(inflated))
+    assert_rows(forecast_trending_days(altered).rows, tuples(forecast_trending_days(data.warehouse).rows))
+
+
+def test_channel_traits_come_from_the_latest_facts(site):
+    warehouse = site.warehouse(
+        row(video_id="a", trending_date="24.01.01", views=5, likes=5, comment_count=5),
+        row(video_id="a", views=1000, likes=30, comment_count=None),
+        row(video_id="b", views=3000, likes=10, comment_count=8),
+    )
+    assert_rows(channel_traits(warehouse).select(*TRAITS), [tuple(map(math.log1p, (2000, 10, 2)))])
+
+
 def test_segments_are_tight_and_ordered_by_reach(spark, sample_dir):
     rows = np.array(tuples(models.channel_segments(spark, sample_dir)))
     points, segments = (rows[:, 1:4] - rows[:, 1:4].mean(axis=0)) / rows[:, 1:4].std(axis=0), rows[:, 4]
@@ -122,6 +142,16 @@ def test_topics_follow_subjects_and_not_languages(site):
     assert all(term.startswith(subject) for subject, terms in found for term in terms.split(", "))
 
 
+def test_only_a_video_that_shares_no_word_with_its_category_lacks_a_topic(site):
+    titles = {f"rock {number}": "rock guitar the" for number in range(5)}
+    titles |= {"filler": "the", "pair 1": "kazoo", "pair 2": "kazoo", "loner": "zither"}
+    others = [row(video_id=f"other {number}", title="the", category_id=2) for number in range(5)]
+    warehouse = site.warehouse(*(row(video_id=key, title=title) for key, title in titles.items()), *others)
+    topics = dict(tuples(discover_topics(warehouse, iterations=1).select("video_id", "topic_no")))
+    assert [key for key, topic in topics.items() if topic == GENERAL_TOPIC] == ["loner"]
+    assert topics["filler"] == topics["rock 0"] != topics["pair 1"] == topics["pair 2"]
+
+
 def test_planted_frauds_are_flagged_and_organic_videos_are_not(site):
     chance = random.Random(7)
 

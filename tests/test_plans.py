@@ -1,6 +1,7 @@
 """Properties of the physical plans that decide whether a job scales."""
 
 import re
+from dataclasses import replace
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,7 +12,7 @@ from trendmart.operators.lookups import pin_lookup
 from trendmart.plans.dimensions import channel_candidates, video_candidates
 from trendmart.plans.facts import months_of
 from trendmart.plans.load import load_warehouse
-from trendmart.reports.videos import daily_top
+from trendmart.reports.videos import daily_top, most_viewed
 from trendmart.runtime import scratch_folder
 from trendmart.sources.data_folder import DataFolder
 from trendmart.sources.list_files import read_records
@@ -49,11 +50,34 @@ def test_rows_are_reduced_before_their_first_shuffle(spark, odd_dir, plan_of):
     absent = video_candidates(data.staged, data.warehouse.channels.read()).join(
         data.warehouse.videos.read(), "video_id", "left_anti"
     )
-    for rows, reducer in ((absent, "SortAggregate"), (daily_top(data.warehouse), "WindowGroupLimit")):
+    for rows, reducer in ((absent, "SortAggregate"), (most_viewed(data.warehouse, 10), "WindowGroupLimit")):
         steps = re.findall(r"^\(\d+\) (\w+)", plan_of(rows), re.MULTILINE)
         assert steps.index(reducer) < steps.index("Exchange")
 
 
+def test_the_daily_top_narrows_dimensions_where_they_lie(spark, odd_dir, plan_of):
+    plan = plan_of(daily_top(DataFolder(spark, odd_dir).warehouse))
+    assert "BroadcastHashJoin LeftSemi" in plan and not re.search("stored_videos|hashpartitioning", plan)
+
+
+def test_a_channel_with_a_third_of_the_videos_is_split_over_tasks(site, plan_of):
+    session = site.spark.newSession()
+    settings = {
+        "autoBroadcastJoinThreshold": -1,
+        "shuffle.partitions": 40,
+        "adaptive.coalescePartitions.enabled": False,
+        "adaptive.advisoryPartitionSizeInBytes": 1000,
+        "adaptive.skewJoin.skewedPartitionThresholdInBytes": 1000,
+    }
+    for name, value in settings.items():
+        session.conf.set(f"spark.sql.{name}", value)
+    staging = site.stage(*(row(video_id=f"v{n}", channel_title=f"c{n % 3 and n}") for n in range(30_000)))
+    channels = session.range(30_000).selectExpr("concat('c', id) AS channel_title", "id AS channel_id")
+    videos = video_candidates(replace(staging, spark=session).read(), channels)
+    assert videos.toArrow().num_rows == 30_000
+    assert "skew=true" in plan_of(videos)
+
+
 @pytest.mark.parametrize(("length", "join"), [(10, "BroadcastHash"), (1000, "ShuffledHash"), (9000, "SortMerge")])
 def test_the_measured_size_of_a_lookup_decides_the_join(spark, plan_of, monkeypatch, length, join):
     monkeypatch.setattr("trendmart.operators.lookups.MAX_BROADCAST_BYTES", 5000)

@@ -4,8 +4,8 @@ This is spherical k-means (Dhillon and Modha, 2001), run for all categories at o
 It looks only at words that a category uses clearly more often than the others do. The filler words of every
 language drop out that way without a list of them, and the topics do not merely tell languages apart.
 
-A topic keeps only its strongest terms. That makes it readable, and it bounds the model by categories times
-topics times terms, whatever the number of videos and words.
+Centres keep all their terms; only a topic's label is short. A video that meets no topic in those words is placed by
+all the words that it shares with its category. Videos that share words only among themselves form one more topic.
 """
 
 from __future__ import annotations
@@ -20,14 +20,13 @@ from trendmart.runtime import pin, pin_and_measure
 from trendmart.schemas import VIDEO_TEXTS
 from trendmart.sources.warehouse import Warehouse
 
-TERMS_PER_TOPIC = 100
 TERMS_PER_LABEL = 6
 
 # A word is a term of a category if this many of its videos use it, at this many times the rate of the others.
 MIN_TERM_VIDEOS = 3
 MIN_TERM_LIFT = 3
 
-# The topic of a category's videos that share no term with any of its other topics.
+# The topic of the videos that share no word with any other video of their category.
 GENERAL_TOPIC = 0
 
 _TOPIC = ["category_id", "topic_no"]
@@ -43,22 +42,27 @@ def discover_topics(
     A topic is identified by ``category_id`` and ``topic_no``.
     """
     videos = warehouse.videos.read()
-    vectors = term_vectors(videos)
-    topics = pin_lookup(_seed_topics(vectors, topics_per_category))
+    shared = shared_words(videos)
+    vectors = pin(_unit_length(shared.where("is_typical"), _VIDEO))
+    topics = Lookup.pin(_seed_topics(vectors, topics_per_category))
     for _ in range(iterations):
-        members = _closest_topics(vectors, topics, 1).select(*_VIDEO, "topic_no")
-        topics = pin_lookup(_centres(vectors.join(members.hint("merge"), _VIDEO)))
+        topics = _centres(_with_closest_topic(vectors, vectors, topics))
+    by_terms = pin(_closest_topics(vectors, topics, topics_per_video))
+    unplaced = pin(_unit_length(shared.join(by_terms, _VIDEO, "left_anti"), _VIDEO))
+    by_words = pin(_closest_topics(unplaced, _centres(_with_closest_topic(shared, vectors, topics)), topics_per_video))
+    apart = unplaced.join(by_words, _VIDEO, "left_anti")
+    further = _centres(apart.withColumn("topic_no", F.lit(topics_per_category + 1)))
     weight = F.col("similarity") / F.sum("similarity").over(Window.partitionBy(*_VIDEO))
-    assigned = _closest_topics(vectors, topics, topics_per_video).withColumn("weight", weight)
+    assigned = by_terms.union(by_words).union(_closest_topics(apart, further, 1)).withColumn("weight", weight)
     return (
-        videos.join(assigned.join(_labels(topics), _TOPIC, "left"), _VIDEO, "left")
+        videos.join(assigned.join(_labels(topics.rows.union(further.rows)), _TOPIC, "left"), _VIDEO, "left")
         .select("video_sk", "video_id", *_TOPIC, "place", "weight", "terms")
         .fillna({"topic_no": GENERAL_TOPIC, "place": 1, "weight": 1.0, "terms": ""})
     )
 
 
-def term_vectors(videos: DataFrame) -> DataFrame:
-    """A row per video and ``term``, weighted by its rarity in the category and scaled to unit length per video."""
+def shared_words(videos: DataFrame) -> DataFrame:
+    """A row per video and ``term`` that another video of its category has too, weighted by its rarity there."""
     texts, seen = pin_and_measure(
         videos.select(*_VIDEO, F.array_distinct(words(F.concat_ws(" ", *VIDEO_TEXTS))).alias("words")),
         videos=F.count("*"),
@@ -66,16 +70,16 @@ def term_vectors(videos: DataFrame) -> DataFrame:
     uses = texts.select(*_VIDEO, F.explode("words").alias("term"))
     users, size = F.col("users"), F.col("size")
     rate_elsewhere = F.try_divide(F.sum(users).over(Window.partitionBy("term")) - users, seen["videos"] - size)
+    is_frequent = (users >= MIN_TERM_VIDEOS) & (users < size)
     terms = (
         uses.groupBy(*_TERM)
         .agg(F.count("*").alias("users"))
         .join(pin_lookup(videos.groupBy("category_id").agg(F.count("*").alias("size"))), "category_id")
-        .withColumn("is_typical", users / size >= MIN_TERM_LIFT * F.zeroifnull(rate_elsewhere))
-        .where(F.col("is_typical") & (users >= MIN_TERM_VIDEOS) & (users < size))
-        .select(*_TERM, F.log(size / users).alias("weight"))
+        .withColumn("is_typical", is_frequent & (users / size >= MIN_TERM_LIFT * F.zeroifnull(rate_elsewhere)))
+        .where(users > 1)
+        .select(*_TERM, F.log((size + 1) / users).alias("weight"), "is_typical")
     )
-    weighted = Lookup.pin(terms).attach_to(uses, _TERM, spread_by=["video_sk"])
-    return pin(_unit_length(weighted, _VIDEO))
+    return pin(Lookup.pin(terms).attach_to(uses, _TERM, spread_by=["video_sk"]))
 
 
 def _seed_topics(vectors: DataFrame, topics_per_category: int) -> DataFrame:
@@ -85,26 +89,30 @@ def _seed_topics(vectors: DataFrame, topics_per_category: int) -> DataFrame:
     """
     leads = first_per_key(vectors, _VIDEO, ["weight", "term"], ["term"]).groupBy(*_TERM).count()
     seeds = top_per_group(leads, ["category_id"], [F.desc("count"), F.asc("term")], topics_per_category)
-    return seeds.selectExpr("category_id", "place AS topic_no", "term", "double(1) AS weight", "1 AS place")
+    return seeds.selectExpr("category_id", "place AS topic_no", "term", "double(1) AS topic_weight")
 
 
-def _closest_topics(vectors: DataFrame, topics: DataFrame, places: int) -> DataFrame:
-    terms = topics.select(*_TOPIC, "term", F.col("weight").alias("topic_weight"))
+def _closest_topics(vectors: DataFrame, topics: Lookup, places: int) -> DataFrame:
     # Rounding keeps the order in which partitions are summed from deciding between equally close topics.
-    cosine = F.round(F.sum(F.col("weight") * F.col("topic_weight")), 12).alias("similarity")
-    similarities = vectors.join(terms, _TERM).groupBy(*_VIDEO, "topic_no").agg(cosine).where("similarity > 0")
+    cosine = F.greatest(F.round(F.sum(F.col("weight") * F.col("topic_weight")), 12), F.lit(1e-12)).alias("similarity")
+    similarities = topics.attach_to(vectors, _TERM, spread_by=["video_sk"]).groupBy(*_VIDEO, "topic_no").agg(cosine)
     return top_per_group(similarities, _VIDEO, [F.desc("similarity"), F.asc("topic_no")], places)
 
 
-def _centres(member_terms: DataFrame) -> DataFrame:
+def _with_closest_topic(terms: DataFrame, vectors: DataFrame, topics: Lookup) -> DataFrame:
+    return terms.join(_closest_topics(vectors, topics, 1).select(*_VIDEO, "topic_no").hint("merge"), _VIDEO)
+
+
+def _centres(member_terms: DataFrame) -> Lookup:
     sums = member_terms.groupBy(*_TOPIC, "term").agg(F.round(F.sum("weight"), 9).alias("weight"))
-    return _unit_length(top_per_group(sums, _TOPIC, [F.desc("weight"), F.asc("term")], TERMS_PER_TOPIC), _TOPIC)
+    lengths = sums.groupBy(*_TOPIC).agg(F.sqrt(F.sum(F.col("weight") ** 2)).alias("length"))
+    return Lookup.pin(sums.join(lengths, _TOPIC).selectExpr(*_TOPIC, "term", "weight / length AS topic_weight"))
 
 
 def _labels(topics: DataFrame) -> DataFrame:
     """Name each topic by its strongest ``terms`` among those that no other topic of the category weighs more."""
-    own_terms = last_per_key(topics, _TERM, ["weight", "topic_no"], ["topic_no", "weight"])
-    named = top_per_group(own_terms, _TOPIC, [F.desc("weight"), F.asc("term")], TERMS_PER_LABEL)
+    own_terms = last_per_key(topics, _TERM, ["topic_weight", "topic_no"], ["topic_no", "topic_weight"])
+    named = top_per_group(own_terms, _TOPIC, [F.desc("topic_weight"), F.asc("term")], TERMS_PER_LABEL)
     strongest_first = F.sort_array(F.collect_list(F.struct("place", "term")))
     return named.groupBy(*_TOPIC).agg(F.array_join(strongest_first["term"], ", ").alias("terms"))
 

@@ -1,14 +1,14 @@
-"""Estimates over all staged rows from mergeable sketches. Only the sketches are shuffled, never the rows."""
+"""Estimates over all staged rows from mergeable sketches and counts. The rows themselves are never shuffled."""
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trendmart.functions.text import tag_set
+from trendmart.operators.lookups import pin_lookup
 from trendmart.sources.staging import with_day
 
 # HyperLogLog with 2^14 registers has a standard error of 0.8%.
@@ -17,9 +17,6 @@ HLL_REGISTER_BITS = 14
 # A quantile's rank is off by at most the number of rows divided by this.
 QUANTILE_ACCURACY = 10_000
 
-# A frequent-items sketch with m counters miscounts by at most this factor times all occurrences over m.
-_FREQUENT_ITEMS_ERROR = 3.5
-
 
 def distinct_reach(staged: DataFrame) -> DataFrame:
     """Distinct videos and channels per country and month. A null country or month marks a total.
@@ -53,26 +50,14 @@ def view_quantiles(staged: DataFrame, percents: Sequence[int] = (10, 50, 90, 99)
     )
 
 
-def frequent_tags(staged: DataFrame, min_share: float = 0.02, tolerance: float = 0.005) -> DataFrame:
-    """The tags on at least ``min_share`` of a country's rows, with a ``frequency`` within ``tolerance`` of them.
+def frequent_tags(staged: DataFrame, min_share: float = 0.02) -> DataFrame:
+    """The tags on at least ``min_share`` of a country's rows, with their ``frequency``.
 
-    No such tag is missed, and none that falls short by more than twice the tolerance is reported. A first
-    pass counts separators to size the sketch, so that this holds however many tags the rows have.
+    Each task counts its own tags before the shuffle. That is exact, and unlike a sketch it needs no bound on
+    the number of tags that a row may have.
     """
-    separators = F.octet_length("tags") - F.octet_length(F.replace("tags", F.lit("|")))
-    density = staged.groupBy("country_code").agg(F.avg(separators + 1).alias("tags_per_row"))
-    tags_per_row = density.select(F.max("tags_per_row")).first()[0] or 1
-    counters = F.lit(math.ceil(_FREQUENT_ITEMS_ERROR * tags_per_row / tolerance))
-    sketched = (
-        staged.select("country_code", F.posexplode_outer(tag_set(F.col("tags"))).alias("position", "tag"))
-        .groupBy("country_code")
-        .agg(
-            F.count_if(F.zeroifnull("position") == 0).alias("country_rows"),
-            F.call_function("approx_top_k", F.col("tag"), counters, counters).alias("top"),
-        )
-    )
-    return (
-        sketched.select("country_code", "country_rows", F.inline("top").alias("tag", "frequency"))
-        .where(F.col("tag").isNotNull() & (F.col("frequency") >= F.col("country_rows") * (min_share - tolerance)))
-        .select("country_code", "tag", "country_rows", "frequency")
-    )
+    uses = staged.select("country_code", F.explode_outer(tag_set(F.col("tags"))).alias("tag")).where("tag IS NOT NULL")
+    countries = pin_lookup(staged.groupBy("country_code").agg(F.count("*").alias("country_rows")))
+    counted = uses.groupBy("country_code", "tag").agg(F.count("*").alias("frequency")).join(countries, "country_code")
+    frequent = counted.where(F.col("frequency") / F.col("country_rows") >= min_share)
+    return frequent.select("country_code", "tag", "country_rows", "frequency")

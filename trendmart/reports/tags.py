@@ -10,6 +10,7 @@ from trendmart.functions.text import tag_set
 from trendmart.operators.cooccurrence import frequent_pairs
 from trendmart.operators.graphs import weighted_pagerank
 from trendmart.operators.picking import top_per_group
+from trendmart.runtime import pin
 from trendmart.sources.warehouse import Warehouse
 
 
@@ -49,7 +50,7 @@ def rising(warehouse: Warehouse, places: int = 10) -> DataFrame:
 
 def pairs(warehouse: Warehouse, min_videos: int = 3) -> DataFrame:
     """The tags that at least ``min_videos`` share, with the ``lift`` over what chance would give."""
-    tagged = _tag_sets(warehouse)
+    tagged = pin(_tag_sets(warehouse))
     found = frequent_pairs(tagged, "video_sk", "tags", min_videos)
     named = found.pairs
     for side in ("a", "b"):
@@ -69,7 +70,7 @@ def pairs(warehouse: Warehouse, min_videos: int = 3) -> DataFrame:
 
 def centrality(warehouse: Warehouse, min_videos: int = 2, iterations: int = 10, damping: float = 0.85) -> DataFrame:
     """PageRank in the network of tags that at least ``min_videos`` share, weighted by their number."""
-    found = frequent_pairs(_tag_sets(warehouse), "video_sk", "tags", min_videos)
+    found = frequent_pairs(pin(_tag_sets(warehouse)), "video_sk", "tags", min_videos)
     scores = weighted_pagerank(found.pairs, iterations, damping)
     names = found.items.select(F.col("item_id").alias("node"), F.col("item").alias("tag"))
     return scores.join(names, "node").select("tag", "neighbours", "score")

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from trendmart.functions.dates import utc_date, utc_hour
+from trendmart.operators.lookups import Lookup, pin_lookup
 from trendmart.operators.order_statistics import exact_median
 from trendmart.operators.picking import last_per_key, top_per_group
 from trendmart.runtime import pin
@@ -17,12 +18,19 @@ from trendmart.schemas import COUNTS
 from trendmart.sources.warehouse import Warehouse
 
 
+def most_viewed(warehouse: Warehouse, places: int) -> DataFrame:
+    """The facts with the most views of each day, with their ``place``."""
+    return top_per_group(warehouse.daily_facts(), ["trending_date"], [F.desc("views"), F.asc("video_sk")], places)
+
+
 def daily_top(warehouse: Warehouse, places: int = 10) -> DataFrame:
-    """The most viewed videos of each day. Only those are joined with the dimensions."""
-    top = top_per_group(warehouse.daily_facts(), ["trending_date"], [F.desc("views"), F.asc("video_sk")], places)
+    """The most viewed videos of each day. The large dimensions are narrowed to those videos before any shuffle."""
+    top = Lookup.pin(most_viewed(warehouse, places))
+    wanted = warehouse.videos.read().join(top.hinted(), "video_sk", "left_semi")
+    videos = pin_lookup(wanted.select("video_sk", "video_id", "title", "channel_id", "category_id"))
     described = (
-        top.join(warehouse.videos.read(), "video_sk", "left")
-        .join(warehouse.channels.read(), "channel_id", "left")
+        top.rows.join(videos, "video_sk", "left")
+        .join(warehouse.channels.read().join(videos, "channel_id", "left_semi"), "channel_id", "left")
         .join(warehouse.categories.read(), "category_id", "left")
     )
     fact = ["trending_date", "place", "video_sk", "views", "country_code"]
