@@ -13,7 +13,7 @@ import pyarrow.parquet as pq
 from pyspark.sql.types import StructType
 
 from tests.builders import arrow_table, category_document, list_file
-from trendmart.schemas import COUNTS, FLAGS, LIST_RECORD, STAGED_ROWS, STAR
+from trendmart.schemas import COUNTS, FLAGS, LIST_RECORD, LOAD_JOURNAL, STAGED_ROWS, STAR
 from trendmart.sources.data_folder import STORED_NAMES
 from trendmart.sources.raw import CATEGORY_FILES, LIST_FILES
 
@@ -22,6 +22,7 @@ SCHEMAS = {
     "category_files": CATEGORY_FILES,
     "staged_rows": StructType([field for field in STAGED_ROWS.schema if field.name != "file_name"]),
     **{STORED_NAMES[spec.name]: spec.schema for spec in STAR},
+    "load_journal": LOAD_JOURNAL,
 }
 
 RUNS = [dt.date(2024, 1, 4) + dt.timedelta(weeks=week) for week in range(4)]
@@ -44,7 +45,18 @@ def write_empty_tables(folder: Path) -> str:
 
 def write_odd_tables(folder: Path, seed: int = 1) -> str:
     chance = random.Random(seed)
-    return _write(folder, {**_raw_files(chance), "staged_rows": _staged_rows(chance), **_stored_tables(chance)})
+    tables = {**_raw_files(chance), "staged_rows": _staged_rows(chance), **_stored_tables(chance)}
+    return _write(folder, {**tables, "load_journal": _journal(chance, tables)})
+
+
+def _journal(chance: random.Random, tables: dict[str, list[dict]]) -> list[dict]:
+    return [
+        {column: stored.get(column) for column in SCHEMAS[stored_name].names}
+        | {"table_name": name if chance.random() < 0.95 else name.upper(), "run_date": chance.choice(RUNS[:2])}
+        for name, stored_name in STORED_NAMES.items()
+        for stored in tables[stored_name]
+        for _ in range(chance.choice([0, 1, 1, 1, 2]))
+    ]
 
 
 def _write(folder: Path, tables: dict[str, list[dict]]) -> str:

@@ -62,6 +62,7 @@ def test_the_required_options_supply_every_argument(site, capsys, command):
         build_parser().parse_args(command)
     required = capsys.readouterr().err.rpartition("required: ")[2].strip().split(", ")
 
-    args = build_parser().parse_args([*command, *(f"{flag}={site.root}" for flag in required)])
+    dates = dict.fromkeys(["--cutoff", "--bad-run"], RUN_1)
+    args = build_parser().parse_args([*command, *(f"{flag}={dates.get(flag, site.root)}" for flag in required)])
 
     inspect.signature(args.function).bind(**inputs.arguments_for(args.function, site.spark, args))

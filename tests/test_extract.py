@@ -9,7 +9,7 @@ from tests.builders import RUN_1, RUN_2, category_document, frame, list_file, ro
 from tests.compare import assert_rows, tuples
 from trendmart.plans.extract import BROKEN_FILES, BrokenFileError, ExtractReport, extract, extract_strictly
 from trendmart.plans.publish import publish
-from trendmart.quality.raw_files import garbled_files
+from trendmart.quality.raw_files import garbled_files, header_drift
 from trendmart.sources.list_files import ListFormat, inspect_files, read_cells
 from trendmart.sources.staging import StagingArea
 from trendmart.sources.table import Table
@@ -138,3 +138,18 @@ def test_publishing_copies_one_run_and_never_doubles_it(site, caplog):
 
     assert "Published nothing" in caplog.text
     assert tuples(published.read()) == tuples(staging.read({"run_date": [RUN_1]}))
+
+
+def test_a_mark_is_no_part_of_a_header_even_in_a_damaged_file(site):
+    # The last byte is damaged on purpose.
+    raw = site.deliver({"SE.csv": list_file({}).encode("utf-8-sig") + b"\xff"})
+    assert header_drift(raw.lists()).count() == 0
+
+
+def test_publishing_again_drops_a_country_that_was_withdrawn(site):
+    published = StagingArea(site.spark, site.path("published"))
+    publish(site.stage(row(country_code="N:"), row(country_code="N:", run_date=RUN_2)), published, [RUN_1, RUN_2])
+    for file in site.data_files("staging"):
+        file.unlink()
+    publish(site.stage(row()), published, [RUN_1, RUN_2])
+    assert tuples(published.read().select("run_date", "country_code")) == [(RUN_1, "SE"), (RUN_2, "N:")]

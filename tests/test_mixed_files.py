@@ -9,6 +9,9 @@ import pytest
 from tests.builders import RUN_1, RUN_2, row
 from tests.compare import tuples
 from trendmart.plans.file_loads import FILE_OUTCOMES, load_readable_files
+from trendmart.plans.intake import QUARANTINED_FILES
+from trendmart.plans.load import load_dimensions, load_facts, load_warehouse
+from trendmart.quality.failed_values import FAILED_VALUES
 from trendmart.sources.mixed_files import read_unified
 
 
@@ -42,7 +45,9 @@ def test_files_of_other_runs_are_not_opened(site):
     assert tuples(rows) == [(RUN_2, "NO"), (RUN_2, "SE")]
 
 
-def test_nothing_is_loaded_from_a_file_that_breaks_off(site):
+@pytest.mark.parametrize("rescanned_layouts", [0, 3])
+def test_nothing_is_loaded_from_a_file_that_breaks_off(site, monkeypatch, rescanned_layouts):
+    monkeypatch.setattr("trendmart.sources.mixed_files.MAX_RESCANNED_LAYOUTS", rescanned_layouts)
     write_flat(site, RUN_1, "AR", row(video_id="zero bytes")).write_bytes(b"")
     halfway = write_flat(site, RUN_1, "BR", row(video_id="sound part"), row(video_id="damaged part"), row_group_size=1)
     with halfway.open("r+b") as file:
@@ -58,3 +63,39 @@ def test_nothing_is_loaded_from_a_file_that_breaks_off(site):
     assert tuples(outcomes) == expected
     assert tuples(warehouse.video_keys()) == [("fine", 1)]
     assert warehouse.side_table(FILE_OUTCOMES).read().where("error IS NOT NULL").count() == 2
+
+
+def test_the_separate_jobs_take_flat_files_and_skip_a_damaged_one(site):
+    write_flat(site, RUN_1, "AR", row()).write_bytes(b"not parquet")
+    write_flat(site, RUN_1, "SE", row(views=5.0))
+    warehouse = site.warehouse()
+
+    reports = [job(site.staging, warehouse) for job in (load_dimensions, load_facts)]
+
+    assert [report.skipped_files for report in reports] == [1, 1]
+    assert tuples(warehouse.facts.read().select("views")) == [(5,)]
+    assert tuples(warehouse.side_table(QUARANTINED_FILES).read().select("country_code")) == [("AR",)]
+
+
+def test_writing_into_a_flat_staging_area_is_refused(site):
+    flat = write_flat(site, RUN_1, "SE", row())
+    for write in (site.staging.append, site.staging.replace_partitions):
+        with pytest.raises(ValueError, match="would hide them"):
+            write(read_unified(site.staging))
+    assert site.data_files("staging") == {flat}
+
+
+def test_values_that_fail_their_type_are_counted_and_kept_with_their_effect(site):
+    first, second = row(views="7", likes="1,204", publish_time="junk"), row(views="12k", likes="x")
+    write_flat(site, RUN_1, "SE", first, second)
+    warehouse = site.warehouse()
+    for _ in range(2):
+        report = load_warehouse(site.staging, warehouse, keep_failed_values=True)
+
+    assert report.failed_values == {"likes": 2, "publish_time": 1, "views": 1}
+    assert tuples(warehouse.side_table(FAILED_VALUES).read().select("row_id", "raw_value", "effect")) == [
+        (1, "1,204", "stored_null"),
+        (1, "junk", "stored_null"),
+        (2, "12k", "no_fact"),
+        (2, "x", "unused"),
+    ]

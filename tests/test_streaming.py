@@ -7,10 +7,11 @@ from dataclasses import replace
 from tests.builders import DAY, RUN_1, RUN_2, RUN_3, list_file, row, unnamed
 from tests.compare import tuples
 from trendmart.plans.extract import BROKEN_FILES
+from trendmart.plans.intake import QUARANTINED_FILES
 from trendmart.sources.table import Table
 from trendmart.streaming import monitors
 from trendmart.streaming.extract import stream_extract
-from trendmart.streaming.load import still_waiting, stream_load
+from trendmart.streaming.load import STREAMED_FILES, still_waiting, stream_load
 
 
 def run_with_replay(site, job):
@@ -39,6 +40,33 @@ def test_rows_wait_for_their_category_across_restarts_and_keep_their_precedence(
     assert tuples(still_waiting(warehouse).select("category_id")) == [(99,)]
 
 
+def test_a_small_batch_leaves_the_backlog_as_it_lies(site):
+    warehouse, progress = site.warehouse(), site.path("progress")
+    stream_load(site.stage(*(unnamed(video_id=f"v{number}", views=number) for number in range(500))), warehouse, progress)
+    backlog = site.data_files("warehouse/stream_backlog")
+
+    stream_load(site.stage(row(video_id="v7", views=-1, run_date=RUN_2)), warehouse, progress)
+
+    assert backlog and site.data_files("warehouse/stream_backlog") == backlog
+    assert tuples(warehouse.flat_facts().select("video_id", "views")) == [("v7", 7)]
+    assert still_waiting(warehouse).count() == 499
+
+
+def test_a_damaged_file_is_quarantined_once_and_its_sound_copy_loads(site):
+    warehouse, staging = site.warehouse(), site.stage(row(video_id="late", country_code="AR"))
+    # The file is damaged on purpose.
+    site.data_files("staging").pop().write_bytes(b"PAR1 and nothing more")
+    for values in (row(video_id="fine"), row(video_id="late", country_code="AR", views=5)):
+        site.stage(values)
+        run_with_replay(site, lambda progress: stream_load(staging, warehouse, progress))
+
+    assert tuples(warehouse.video_keys()) == [("fine", 1), ("late", 2)]
+    [(_, *origin, error)] = tuples(warehouse.side_table(QUARANTINED_FILES).read())
+    assert origin == [RUN_1, "AR"] and "Parquet" in error
+    supplied = [(0, RUN_1, "SE", 1, 1, 100), (1, RUN_1, "AR", 1, 1, 5)]
+    assert tuples(warehouse.side_table(STREAMED_FILES).read()) == supplied
+
+
 def test_each_raw_file_is_staged_once(site):
     def deliver(files):
         raw, quarantine = site.deliver(files), site.path("quarantine")
@@ -50,7 +78,7 @@ def test_each_raw_file_is_staged_once(site):
 
     assert tuples(site.staging.read().groupBy("file_name").count()) == [("SE_1.csv", 2), ("SE_3.csv", 1)]
     broken = Table.under(site.spark, site.path("quarantine"), BROKEN_FILES).read()
-    assert tuples(broken) == [("SE_2.csv", RUN_1, "no_header", b"<html>")]
+    assert tuples(broken) == [("SE_2.csv", RUN_1, "no_header", b"<html>", 1)]
 
 
 def test_without_a_run_date_a_streamed_file_is_dated_by_its_arrival(site):
@@ -70,17 +98,23 @@ def test_daily_totals_take_revised_and_very_late_rows(site):
     totals = deliver(row(views=12, run_date=RUN_3), row(video_id="other", views=4), row(views=None))
 
     assert tuples(totals.read()) == [("SE", DAY, 2, 17, 4), ("SE", dt.date(2099, 12, 1), 1, 1, 1)]
+    changes = Table.under(site.spark, site.path("out"), monitors.DAILY_CHANGES)
+    assert tuples(changes.read({"batch_id": [1]})) == [("SE", DAY, 0, 2, 2, 1)]
 
 
 def test_video_progress_does_not_depend_on_the_order_of_arrival(site):
     def deliver(*rows):
         staging = site.stage(*rows)
-        return run_with_replay(site, lambda to: monitors.track_video_progress(staging, site.path("out"), to))
+        return run_with_replay(site, lambda to: monitors.track_video_progress(staging, site.path("out"), to, 3))
 
     deliver(row(video_id="a", title=None, views=7), row(video_id="b", views=None))
+    written = site.data_files("out")
     table = deliver(row(video_id="a", trending_date="24.02.01", title="Older", views=9, country_code="NO"))
+    assert written < site.data_files("out") and site.spark.read.parquet(table.path).count() == 3
+    deliver(row(video_id="b", views=None))
 
-    assert tuples(table.read().drop("first_batch")) == [
+    assert site.spark.read.parquet(table.path).count() == 2
+    assert tuples(table.read().drop("batch_id")) == [
         ("a", dt.date(2024, 1, 2), DAY, 2, 2, 9, None),
         ("b", DAY, DAY, 1, 1, None, "A title"),
     ]

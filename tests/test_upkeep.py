@@ -1,13 +1,14 @@
 """Corrections, summaries, compaction, repairs and merges: what they change, and that they can be repeated."""
 
 import datetime as dt
+import random
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tests.builders import RUN_1, RUN_2, RUN_3, row
+from tests.builders import RUN_1, RUN_2, RUN_3, row, unnamed
 from tests.compare import tuples
 from trendmart.plans.compaction import compact
 from trendmart.plans.corrections import merge_latest_attributes, restate_facts
@@ -17,9 +18,11 @@ from trendmart.plans.load import load_warehouse
 from trendmart.plans.merge import merge_warehouse
 from trendmart.plans.repair import repair_ids, with_restored_ids
 from trendmart.plans.summary import build_summary, refresh_summary
+from trendmart.plans.waiting import replay_waiting
+from trendmart.quality.accounting import quarantine_rejected
 from trendmart.quality.deliveries import delivery_drift
 from trendmart.quality.integrity import validate
-from trendmart.schemas import FACT_KEY_WITH_COUNTRY
+from trendmart.schemas import COUNTS, FACT_KEY_WITH_COUNTRY, FLAGS
 from trendmart.sources.data_folder import DataFolder
 from trendmart.sources.staging import with_intact_id
 from trendmart.sources.warehouse import Warehouse
@@ -103,8 +106,16 @@ def test_merging_translates_keys_and_lets_the_receiver_win(site):
         name="archive",
     )
 
-    assert merge_warehouse(archive, warehouse)["fact_views"] == 2
-    assert not any(merge_warehouse(archive, warehouse).values())
+    nameless = archive.videos.read().where("video_sk = 1").replace(1, 9, "video_sk").replace("archived", None)
+    archive.videos.append(nameless)
+    archive.facts.append(archive.facts.read().where("video_sk = 1").replace(1, 9, "video_sk"))
+
+    report = merge_warehouse(archive, warehouse)
+
+    assert report.inserted["fact_views"] == 2
+    assert report.left_behind == {"dim_channel": 0, "dim_video": 1, "fact_views": 1}
+    assert tuples(site.spark.read.parquet(site.path("warehouse/unmerged_dim_video"))) == tuples(nameless)
+    assert not any(merge_warehouse(archive, warehouse).inserted.values())
     validate(warehouse)
     merged = warehouse.flat_facts().select("views", "video_sk", "video_id", "channel_id", "channel_title")
     assert tuples(merged) == [(1, 1, "shared", 1, "Z"), (3, 1, "shared", 1, "Z"), (4, 2, "archived", 2, "A")]
@@ -137,9 +148,36 @@ def test_drift_raises_one_alert_for_each_kind_of_bad_delivery(site):
         "NO": [row(), row(views=None)] * 5,
         "SE": [row(category_id=2)] * 8 + [row()] * 2,
     }
-    staging = site.stage(
+    both_runs = [
         *(row(country_code=country) for country in second_runs for _ in range(10)),
         *({**values, "country_code": code, "run_date": RUN_2} for code, rows in second_runs.items() for values in rows),
-    )
+    ]
+    staging = site.stage(*({**values, "video_id": f"v{number}"} for number, values in enumerate(both_runs * 3)))
     alerts = delivery_drift(staging.read()).where("alerts != ''").select("country_code", "alerts")
     assert tuples(alerts) == [("BR", "volume"), ("NO", "unusable_rows"), ("SE", "category_mix")]
+
+
+def test_a_shifted_category_mix_raises_an_alert_and_small_undisturbed_files_do_not(site):
+    chance = random.Random(4)
+
+    def file(run_date, country, size, categories):
+        origin = {"run_date": run_date, "country_code": country}
+        return [row(video_id=f"v{number}", category_id=chance.choice(categories), **origin) for number in range(size)]
+
+    files = [file(run, f"C{size}", size, range(15)) for size in range(3, 43) for run in (RUN_1, RUN_2, RUN_3)]
+    files += [file(RUN_1, "SE", 300, range(15)), file(RUN_2, "SE", 300, range(6))]
+    drift = delivery_drift(site.stage(*(values for rows in files for values in rows)).read())
+    assert tuples(drift.where("alerts != ''").select("country_code", "alerts")) == [("SE", "category_mix")]
+
+
+def test_rejected_and_released_rows_are_written_whole(site):
+    texts = {name: f"some {name}" for name in ("tags", "thumbnail_link", "description", "file_name")}
+    filled = texts | dict.fromkeys(COUNTS, 3) | dict.fromkeys(FLAGS, True)
+    staging = site.stage(unnamed(**filled), unnamed(**filled, run_date=RUN_2, category_name="Causes"))
+    warehouse, (early, repeated) = site.warehouse(), tuples(staging.read())
+
+    released, _ = replay_waiting(staging, warehouse, site.path("out"))
+    rejected = quarantine_rejected(staging, warehouse, site.path("out"))
+
+    assert tuples(released.read()) == [(*early, RUN_2)]
+    assert tuples(rejected.read().drop("reason")) == [repeated]

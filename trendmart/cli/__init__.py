@@ -21,6 +21,7 @@ from trendmart.plans.extract import BrokenFileError
 from trendmart.quality.integrity import IntegrityError
 from trendmart.runtime import session_builder
 from trendmart.sources.table import Table
+from trendmart.sources.writers import WarehouseBusyError
 
 log = logging.getLogger(__name__)
 
@@ -28,14 +29,14 @@ PREVIEW_ROWS = 50
 
 
 def main(argv: Sequence[str] | None = None) -> int:
-    """Run one command. Returns 0, or 1 for a wrong path or statement, a broken file or a broken key."""
+    """Run one command. Returns 0, or 1 for a wrong path or statement, a broken file or key, or a busy warehouse."""
     args = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("trendmart").setLevel(logging.INFO)
     spark = SparkSession.getActiveSession() or session_builder(f"trendmart {args.command}").getOrCreate()
     try:
         _present(args.function(**inputs.arguments_for(args.function, spark, args)), args.output)
-    except (AnalysisException, BrokenFileError, IntegrityError) as error:
+    except (AnalysisException, BrokenFileError, IntegrityError, WarehouseBusyError) as error:
         log.error("%s", error)
         return 1
     return 0

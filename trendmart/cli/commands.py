@@ -19,6 +19,7 @@ from trendmart.plans import (
     merge,
     pack,
     publish,
+    removals,
     repair,
     summary,
     waiting,
@@ -53,6 +54,9 @@ JOBS = {
     "compact": compaction.compact,
     "merge-attributes": corrections.merge_latest_attributes,
     "restate-facts": corrections.restate_facts,
+    "retract-run": removals.retract_run,
+    "purge-removed": removals.purge_removed,
+    "archive-facts": removals.archive_facts,
     "merge-warehouse": merge.merge_warehouse,
     "write-history": history.write_history,
     "build-summary": summary.build_summary,

@@ -11,7 +11,7 @@ from typing import Any
 
 from pyspark.sql import SparkSession
 
-from trendmart.schemas import FACT_KEY_WITH_COUNTRY, FACT_VIEWS
+from trendmart.schemas import FACT_KEY_WITH_COUNTRY, FACT_VIEWS, LOAD_JOURNAL
 from trendmart.sources.list_files import USUAL_FORMAT, ListFormat
 from trendmart.sources.raw import RawArchive, RawFolder, RawSource
 from trendmart.sources.staging import StagingArea
@@ -39,6 +39,10 @@ _OPTIONS: dict[str, dict[str, Any]] = {
     "--quarantine": {**_FOLDER, "help": "where broken files are set aside"},
     "--progress": {**_FOLDER, "help": "the stream's checkpoint; give the same one at every start"},
     "--statement": {"required": True, "metavar": "SQL", "help": "a query in Spark's SQL"},
+    "--archive": {**_FOLDER, "help": "the folder that gets the old facts"},
+    "--cutoff": {**_DATE, "required": True, "help": "the first day whose facts stay"},
+    "--journal": {**_FOLDER, "help": "the Parquet table in which the loads logged their rows"},
+    "--bad-run": {**_DATE, "required": True, "help": "the date of the run to take back"},
     "--target": {**_FOLDER, "help": "the folder that gets the job's tables"},
 }
 
@@ -84,6 +88,7 @@ def _as_given(parameter: str) -> _Input:
 _RAW = ("--raw", "--packed", "--run-date")
 _STAGING = ("--staging", "--runs")
 _PASSED_AS_GIVEN = ("quarantine", "progress", "target", "statement", "loaded_at", "files_per_batch")
+_OF_REMOVALS = ("archive", "cutoff", "bad_run")
 
 _INPUTS = {
     "raw": _Input(_RAW, _raw),
@@ -97,7 +102,8 @@ _INPUTS = {
     "run_dates": _Input(("--run-date", "--runs"), lambda _, args: args.runs or [args.run_date or dt.date.today()]),
     "warehouse": _Input(("--warehouse", "--country-in-key"), _warehouse),
     "source": _Input(("--source", "--country-in-key"), lambda spark, args: _warehouse(spark, args, args.source)),
-    **{name: _as_given(name) for name in _PASSED_AS_GIVEN},
+    "journal": _Input(("--journal",), lambda spark, args: spark.read.schema(LOAD_JOURNAL).parquet(args.journal)),
+    **{name: _as_given(name) for name in (*_PASSED_AS_GIVEN, *_OF_REMOVALS)},
 }
 
 

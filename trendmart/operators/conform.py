@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -26,3 +26,14 @@ def conform(rows: DataFrame, schema: StructType, *, allow_missing: bool = False)
         else:
             raise ValueError(f"Column {field.name} is missing; the rows have {', '.join(found)}.")
     return rows.select(*columns)
+
+
+def misfits(found: StructType, schema: StructType) -> Column:
+    """For a row of the ``found`` types, the text of each value that :func:`conform` makes null, by column."""
+    entries = []
+    for field in found:
+        if field.name in schema.names and field.dataType != schema[field.name].dataType:
+            value = F.col(field.name)
+            is_lost = convert(value, field.dataType, schema[field.name].dataType).isNull()
+            entries += [F.lit(field.name), F.when(is_lost, value.cast("string"))]
+    return F.map_filter(F.create_map(*entries).cast("map<string, string>"), lambda _, text: text.isNotNull())

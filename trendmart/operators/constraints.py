@@ -2,10 +2,16 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# A key has at most one column of each of these types.
+_KEY_TYPES = ("bigint", "date", "string")
 
 
 @dataclass(frozen=True)
@@ -35,3 +41,26 @@ class Rule:
         return offending.selectExpr(
             f"'{self.name}' AS rule", f"concat_ws('|', {key}) AS key", f"{violations} AS violations"
         )
+
+
+def count_violations(rules: Sequence[Rule]) -> dict[str, int]:
+    """The violations of each rule, from one scan of each table and one shuffle for all of them.
+
+    Every row offers its keys as their owner or as a reference, and they are counted side by side. So the parent of
+    a rule must have a uniqueness rule on the same columns among ``rules``.
+    """
+    offers, totals = defaultdict(list), []
+    for rule in rules:
+        domain, is_unique, types = ",".join(rule.columns), rule.parent is None, dict(rule.rows.dtypes)
+        by_type = {types[name]: name for name in rule.columns}
+        if len(by_type.keys() & set(_KEY_TYPES)) < len(rule.columns):
+            raise ValueError(f"The columns of {rule.name} need different types among {_KEY_TYPES}.")
+        key = ", ".join(f"CAST({by_type.get(kind, 'NULL')} AS {kind}) AS key_{kind}" for kind in _KEY_TYPES)
+        applies = " AND ".join(f"{name} IS NOT NULL" for name in rule.columns)
+        offers[rule.rows].append(f"struct(hash('{domain}') AS domain, {key}, {is_unique} AS owns, {applies} AS applies)")
+        count = "greatest(owners - 1, 0)" if is_unique else "if(owners = 0, referrers, 0)"
+        totals.append(f"zeroifnull(sum({count}) FILTER (WHERE domain = hash('{domain}'))) AS {rule.name}")
+    keys = (rows.selectExpr(f"inline(array({', '.join(structs)}))") for rows, structs in offers.items())
+    per_key = reduce(DataFrame.union, keys).where("applies").groupBy("domain", *(f"key_{kind}" for kind in _KEY_TYPES))
+    counted = per_key.agg(F.count_if("owns").alias("owners"), F.count_if(~F.col("owns")).alias("referrers"))
+    return counted.selectExpr(*totals).first().asDict()

@@ -1,4 +1,4 @@
-"""Keyed writes to Parquet tables: insert-if-absent and upsert. Both may be repeated without effect.
+"""Keyed writes to Parquet tables: insert-if-absent, upsert and delete. All may be repeated without effect.
 
 The rows given to them must have distinct, non-null natural keys. A ``scope`` names the partitions that those
 rows fall into, so that the table's other partitions are not read.
@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from trendmart.operators.lookups import Lookup
 from trendmart.operators.numbering import number_rows
 from trendmart.runtime import pin_and_measure, run_together
 from trendmart.sources.table import Scope, Table
@@ -36,18 +37,40 @@ def insert_returning(table: Table, candidates: DataFrame, scope: Scope | None =
 def upsert(table: Table, rows: DataFrame) -> int:
     """Let ``rows`` replace the stored rows of the same key or be added, and return their number.
 
-    Only the partitions that the rows fall into are rewritten, and Spark swaps them in once all new files
-    are complete. A row must therefore stay in the partition of the row that it replaces.
+    Only the partitions that the rows fall into are rewritten. A row must therefore stay in the partition of the
+    row that it replaces.
     """
     spec = table.spec
     rows, measured = pin_and_measure(rows.select(*spec.schema.names), rows=F.count("*"), **table.scope_of())
     count = measured.pop("rows")
     if count:
         untouched = table.read_for_matching(measured).join(rows.select(*spec.key), list(spec.key), "left_anti")
-        table.replace_partitions(untouched.unionByName(rows))
+        table.rewrite(untouched.unionByName(rows), emptied=[])
     return count
 
 
+def delete_rows(table: Table, values: DataFrame, scope: Scope | None = None) -> int:
+    """Remove the rows that equal a row of ``values`` in its columns, and return their number.
+
+    Only partitions that lose rows are rewritten. The surrogate keys of removed rows are never handed out again.
+    """
+    spec, columns = table.spec, values.columns
+    doomed = Lookup.pin(values.distinct().withColumn("doomed", F.lit(True)))
+    if not doomed.size:
+        return 0
+    partitions = {name: chosen for name, chosen in (scope or {}).items() if name in spec.folders}
+    marked = doomed.attach_to(table.read_located(partitions), columns, spread_by=spec.key, how="left")
+    tallies = marked.groupBy("folder", *spec.folders).agg(F.count("doomed").alias("gone"), F.count("*").alias("stored"))
+    affected = tallies.where("gone > 0").collect()
+    if affected:
+        if spec.surrogate:
+            table.retire_keys(_last_key(table))
+        thinned = {name: {part[name] for part in affected if part.gone < part.stored} for name in spec.folders}
+        kept = doomed.attach_to(table.read(thinned), columns, spread_by=spec.key, how="left_anti")
+        table.rewrite(kept, emptied=[part.folder for part in affected if part.gone == part.stored])
+    return sum(part.gone for part in affected)
+
+
 def absent_rows(table: Table, candidates: DataFrame, scope: Scope | None = None) -> DataFrame:
     """The candidates whose natural key the table lacks."""
     return candidates.join(table.read_for_matching(scope), list(table.spec.key), "left_anti")
@@ -56,16 +79,19 @@ def absent_rows(table: Table, candidates: DataFrame, scope: Scope | None = None)
 def new_rows(table: Table, candidates: DataFrame, scope: Scope | None = None) -> tuple[DataFrame, int]:
     """The :func:`absent_rows`, pinned and with surrogate keys if the table has them, and their count.
 
-    New surrogate keys continue from the greatest stored one in the order of the natural key, so the same
-    input always gets the same keys.
+    New surrogate keys continue from the greatest that was ever stored, in the order of the natural key, so the
+    same input always gets the same keys.
     """
     absent, surrogate = absent_rows(table, candidates, scope), table.spec.surrogate
     if surrogate is None:
         rows, seen = pin_and_measure(absent, rows=F.count("*"))
         return rows, seen["rows"]
-    (rows, count), (last_key,) = run_together(
-        table.spark,
-        lambda: number_rows(absent, table.spec.key, surrogate),
-        lambda: table.read().select(F.greatest(F.max(surrogate), F.lit(0))).first(),
+    (rows, count), last_key = run_together(
+        table.spark, lambda: number_rows(absent, table.spec.key, surrogate), lambda: _last_key(table)
     )
     return rows.withColumn(surrogate, F.col(surrogate) + last_key), count
+
+
+def _last_key(table: Table) -> int:
+    (stored,) = table.read().select(F.max(table.spec.surrogate)).first()
+    return max(stored or 0, table.last_retired_key())

@@ -17,11 +17,13 @@ from trendmart.runtime import pin, pin_and_measure, run_together
 from trendmart.schemas import ARRIVAL, COUNTS, DIM_CHANNEL, DIM_VIDEO, FACT_KEY_WITH_COUNTRY, FLAGS
 from trendmart.sources.staging import StagingArea, measured_rows
 from trendmart.sources.warehouse import Warehouse
+from trendmart.sources.writers import exclusive
 
 # What the owner of a video can edit after publishing it.
 EDITABLE_ATTRIBUTES = ("title", "tags", "category_id", *FLAGS)
 
 
+@exclusive
 def merge_latest_attributes(
     staging: StagingArea, warehouse: Warehouse, *, loaded_at: dt.datetime | None = None
 ) -> int:
@@ -49,6 +51,7 @@ def merge_latest_attributes(
     return upsert(warehouse.videos, updated.unionByName(inserted.drop("channel_title")))
 
 
+@exclusive
 def restate_facts(staging: StagingArea, warehouse: Warehouse) -> int:
     """Give stored facts the counts of the last row for their video, day and country; return how many changed.
 

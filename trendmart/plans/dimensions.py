@@ -39,11 +39,13 @@ def insert_dimensions(
     warehouse: Warehouse,
     dimensions: Collection[TableSpec] = DIMENSIONS,
     loaded_at: dt.datetime | None = None,
+    order: Sequence[str] = ARRIVAL,
 ) -> dict[str, int]:
     """Insert the absent members of ``dimensions`` and return how many each table got.
 
     Videos refer to channels and categories, so they are loaded after those, from the tables as written. A
-    category that any row of the batch names therefore admits all the batch's videos of that category.
+    category that any row of the batch names therefore admits all the batch's videos of that category. A video
+    takes the first of those rows by ``order``.
     """
 
     def channels() -> int:
@@ -57,7 +59,7 @@ def insert_dimensions(
 
     def videos() -> int:
         admitted = of_known_category(staged, warehouse.categories.read())
-        return insert_absent(warehouse.videos, video_candidates(admitted, warehouse.channels.read()))
+        return insert_absent(warehouse.videos, video_candidates(admitted, warehouse.channels.read(), order=order))
 
     inserted = {}
     for phase in ({DIM_CHANNEL: channels, DIM_CATEGORY: categories, DIM_TIME: dates}, {DIM_VIDEO: videos}):
@@ -83,10 +85,12 @@ def date_candidates(staged: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     return days.withColumns(calendar_attributes(F.col("trending_date")))
 
 
-def video_candidates(admitted: DataFrame, channels: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
+def video_candidates(
+    admitted: DataFrame, channels: DataFrame, carry: Sequence[str] = (), order: Sequence[str] = ARRIVAL
+) -> DataFrame:
     """Videos as the first of their ``admitted`` rows shows them."""
     rows = admitted.where("video_id IS NOT NULL")
-    return as_videos(first_per_key(rows, DIM_VIDEO.key, ARRIVAL, [*VIDEO_ATTRIBUTES, *carry]), channels)
+    return as_videos(first_per_key(rows, DIM_VIDEO.key, order, [*VIDEO_ATTRIBUTES, *carry]), channels)
 
 
 def as_videos(rows: DataFrame, channels: DataFrame) -> DataFrame:

@@ -48,9 +48,14 @@ class Winners:
         """The partitions of the fact table that the winners fall into."""
         return months_of(self.days)
 
+    @property
+    def complete(self) -> DataFrame:
+        """The winners that have a day and views."""
+        return self.rows.where(_IS_COMPLETE)
+
     def as_facts(self, warehouse: Warehouse) -> DataFrame:
         """The complete winners whose video the warehouse knows, with its ``video_sk``."""
-        return self.rows.where(_IS_COMPLETE).join(warehouse.video_keys(), "video_id")
+        return self.complete.join(warehouse.video_keys(), "video_id")
 
 
 @dataclass(frozen=True)
@@ -70,15 +75,17 @@ class FactReport:
     scope: Scope = field(repr=False)
 
 
-def pick_winners(staged: DataFrame, warehouse: Warehouse, carry: Sequence[str] = ()) -> Winners:
-    """Reduce the staged rows to one per key of the warehouse's facts, in a single scan.
+def pick_winners(
+    staged: DataFrame, warehouse: Warehouse, carry: Sequence[str] = (), order: Sequence[str] = ARRIVAL
+) -> Winners:
+    """Reduce the staged rows to the first by ``order`` per key of the warehouse's facts, in a single scan.
 
     ``carry`` names further staged columns to take from the winning row.
     """
     key = ["video_id" if name == "video_sk" else name for name in warehouse.facts.spec.key]
     payload = [name for name in dict.fromkeys([*COUNTS, "country_code", *carry]) if name not in key]
     # min_by passes over rows whose order is null, here those without views.
-    winner = F.min_by(F.struct(*payload), F.when(F.col("views").isNotNull(), F.struct(*ARRIVAL)))
+    winner = F.min_by(F.struct(*payload), F.when(F.col("views").isNotNull(), F.struct(*order)))
     per_key = with_day(staged).groupBy(*key).agg(F.count("*").alias("deliveries"), winner.alias("winner"))
     rows, seen = pin_and_measure(
         per_key.select(*key, "deliveries", "winner.*"),
@@ -94,19 +101,22 @@ def insert_facts(winners: Winners, warehouse: Warehouse) -> FactReport:
     A fact whose day the time dimension lacks goes to the side table ``quarantined_facts`` and does not stop
     the others. Of the stored facts, only the months that the batch has days in are read.
     """
-    matched, counts = pin_and_measure(
-        winners.rows.join(warehouse.video_keys(), "video_id"),
-        matched=F.zeroifnull(F.sum("deliveries")),
-        kept=F.count_if(F.expr(_IS_COMPLETE)),
-    )
-    absent = absent_rows(warehouse.facts, matched.where(_IS_COMPLETE), winners.scope)
+    absent = absent_facts(warehouse, winners.as_facts(warehouse), winners.scope)
     known_days = warehouse.dates.read().select("trending_date")
-    inserted, quarantined = run_together(
+    (matched, kept), inserted, quarantined = run_together(
         warehouse.spark,
+        lambda: _count_matches(winners, warehouse),
         lambda: warehouse.facts.append(absent.join(known_days, "trending_date", "left_semi")),
         lambda: _quarantine_undated(absent, winners.days, known_days, warehouse),
     )
-    return FactReport(winners.raw, counts["matched"], counts["kept"], inserted, quarantined, winners.scope)
+    return FactReport(winners.raw, matched, kept, inserted, quarantined, winners.scope)
+
+
+def absent_facts(warehouse: Warehouse, candidates: DataFrame, scope: Scope | None = None) -> DataFrame:
+    """The candidates whose key is neither in the fact table nor in one of its archives."""
+    for table in warehouse.fact_tables():
+        candidates = absent_rows(table, candidates, scope)
+    return candidates
 
 
 def months_of(days: Collection[dt.date]) -> Scope:
@@ -114,6 +124,14 @@ def months_of(days: Collection[dt.date]) -> Scope:
     return {BY_MONTH.name: sorted({day.replace(day=1) for day in days})}
 
 
+def _count_matches(winners: Winners, warehouse: Warehouse) -> tuple[int, int]:
+    per_video = winners.rows.groupBy("video_id").agg(
+        F.sum("deliveries").alias("matched"), F.count_if(F.expr(_IS_COMPLETE)).alias("kept")
+    )
+    known = per_video.join(warehouse.video_keys(), "video_id", "left_semi")
+    return tuple(known.select(F.zeroifnull(F.sum("matched")), F.zeroifnull(F.sum("kept"))).first())
+
+
 def _quarantine_undated(
     absent: DataFrame, days: Collection[dt.date], known_days: DataFrame, warehouse: Warehouse
 ) -> int:

@@ -18,13 +18,15 @@ from pyspark.sql import functions as F
 from trendmart.operators.keyed import insert_returning
 from trendmart.operators.lookups import pin_lookup
 from trendmart.plans import dimensions
-from trendmart.plans.facts import pick_winners
-from trendmart.runtime import run_together
+from trendmart.plans.facts import absent_facts, pick_winners
+from trendmart.plans.intake import take_in
+from trendmart.runtime import pin, run_together
 from trendmart.schemas import BIGINT, DATE, STAGED_FILE, STRING, TableSpec, schema_of
 from trendmart.sources.mixed_files import read_sound_files
 from trendmart.sources.staging import StagingArea
-from trendmart.sources.table import Scope, Table
+from trendmart.sources.table import Table
 from trendmart.sources.warehouse import Warehouse
+from trendmart.sources.writers import exclusive
 
 log = logging.getLogger(__name__)
 
@@ -37,6 +39,7 @@ FILE_OUTCOMES = TableSpec(
 )
 
 
+@exclusive
 def load_in_file_order(
     staging: StagingArea, warehouse: Warehouse, *, loaded_at: dt.datetime | None = None
 ) -> DataFrame:
@@ -45,11 +48,12 @@ def load_in_file_order(
     This differs from the regular load in one point: a row admits its video only if its category is stored or
     is named by its own or an earlier file.
     """
-    staged = staging.read()
+    staged = take_in(staging, warehouse, inspect_files=False).staged
     members, facts = _insert_facts_after(lambda: _insert_in_file_order(staged, warehouse, loaded_at), staged, warehouse)
     return _count_per_file(raw_rows=staged, **members, new_facts=facts)
 
 
+@exclusive
 def load_readable_files(
     staging: StagingArea, warehouse: Warehouse, *, loaded_at: dt.datetime | None = None
 ) -> DataFrame:
@@ -59,10 +63,9 @@ def load_readable_files(
     country, the ``status`` (``failed`` if any of its files did, ``empty`` or ``loaded``), the ``rows_read``
     and the ``facts`` supplied.
     """
-    staged, outcomes = read_sound_files(staging)
+    staged, outcomes, failed = read_sound_files(staging)
     table = warehouse.side_table(FILE_OUTCOMES)
     table.replace(outcomes)
-    failed = table.read().where("error IS NOT NULL").count()
     if failed:
         log.warning("Skipping %d unreadable staged files; see %s", failed, table.path)
     _, facts = _insert_facts_after(
@@ -98,11 +101,13 @@ def _insert_facts_after(
     outcome, winners = run_together(
         warehouse.spark, load_dimensions, lambda: pick_winners(staged, warehouse, STAGED_FILE)
     )
-    return outcome, _insert(warehouse.facts, winners.as_facts(warehouse), winners.scope)
+    facts = pin(absent_facts(warehouse, winners.as_facts(warehouse), winners.scope))
+    warehouse.facts.append(facts)
+    return outcome, facts
 
 
-def _insert(table: Table, candidates: DataFrame, scope: Scope | None = None) -> DataFrame:
-    return insert_returning(table, candidates, scope)[0]
+def _insert(table: Table, candidates: DataFrame) -> DataFrame:
+    return insert_returning(table, candidates)[0]
 
 
 def _count_per_file(**rows_by_name: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ from trendmart.sources.list_files import USUAL_FORMAT, ListFormat
 from trendmart.sources.raw import RawSource
 from trendmart.sources.staging import StagingArea
 from trendmart.sources.warehouse import Warehouse
+from trendmart.sources.writers import exclusive
 
 
 @dataclass(frozen=True)
@@ -39,6 +40,7 @@ def build_from_raw(
     return FlowReport(extracted, rows_published, rebuild(published, warehouse))
 
 
+@exclusive
 def initialise(warehouse: Warehouse) -> None:
     """Create the five empty tables of the star schema, dropping any earlier ones.
 
@@ -47,11 +49,13 @@ def initialise(warehouse: Warehouse) -> None:
     warehouse.initialise()
 
 
+@exclusive
 def snapshot(source: Warehouse, warehouse: Warehouse) -> None:
     """Replace the warehouse's five tables by copies of those of ``source``, to take a backup or restore one."""
     warehouse.copy_from(source)
 
 
+@exclusive
 def rebuild(staging: StagingArea, warehouse: Warehouse) -> LoadReport:
     """Drop the warehouse and build it again from the whole staged history."""
     return load_warehouse(staging, warehouse.initialise())

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame
@@ -17,23 +17,33 @@ from pyspark.sql import functions as F
 
 from trendmart.plans.dimensions import insert_dimensions
 from trendmart.plans.facts import FactReport, insert_facts, pick_winners
-from trendmart.quality.integrity import IntegrityError, find_violations
+from trendmart.plans.intake import Intake, take_in
+from trendmart.quality.failed_values import count_failed_values, record_failed_values
+from trendmart.quality.integrity import check_keys
 from trendmart.runtime import run_together
-from trendmart.schemas import DIMENSIONS, FACT_VIEWS, TableSpec
+from trendmart.schemas import BY_MONTH, DIMENSIONS, FACT_VIEWS, TableSpec
 from trendmart.sources.staging import StagingArea
 from trendmart.sources.warehouse import Warehouse
+from trendmart.sources.writers import exclusive
 
 log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
 class LoadReport:
-    """The staged rows read, the rows inserted per table, how the facts fared, and any broken keys found."""
+    """The staged rows read, the rows inserted per table, how the facts fared, and what was wrong.
+
+    ``failed_values`` counts per column the values that did not fit their type. ``violations`` are the broken keys
+    of the dimensions and of the facts in ``months_checked``.
+    """
 
     rows_read: int
     inserted: dict[str, int]
     facts: FactReport | None = None
+    skipped_files: int = 0
+    failed_values: dict[str, int] = field(default_factory=dict)
     violations: dict[str, int] = field(default_factory=dict)
+    months_checked: tuple[str, ...] = ()
 
 
 @dataclass(frozen=True)
@@ -48,75 +58,93 @@ class StopAfter:
     facts_through: dt.date | None = None
 
 
+@exclusive
 def load_warehouse(
     staging: StagingArea,
     warehouse: Warehouse,
     *,
     loaded_at: dt.datetime | None = None,
     stop_after: StopAfter | None = None,
+    inspect_files: bool = False,
+    keep_failed_values: bool = False,
     tolerate_violations: bool = False,
 ) -> LoadReport:
     """The regular load: dimensions, then facts, then a check of unique and foreign keys.
 
+    With ``inspect_files``, staged files may differ in their types, and unreadable ones are skipped and recorded in
+    ``quarantined_files``. ``keep_failed_values`` writes each value that does not fit its type to ``failed_values``.
+
     Broken keys raise :class:`IntegrityError`. For a warehouse that is known to have had some before the
     load, ``tolerate_violations`` logs and reports them instead.
     """
+    intake = take_in(staging, warehouse, inspect_files)
+    if keep_failed_values:
+        record_failed_values(intake.staged, warehouse)
     if stop_after is not None:
-        return _load_part(staging, warehouse, stop_after, loaded_at)
-    report = load_rows(staging.read(), warehouse, loaded_at)
-    violations = find_violations(warehouse, report.facts.scope)
-    if violations:
-        error = IntegrityError(warehouse.root, violations)
-        if not tolerate_violations:
-            raise error
-        log.warning("%s", error)
-    return replace(report, violations=violations)
+        return _reported(intake, warehouse, lambda staged: _load_part(staged, warehouse, stop_after, loaded_at))
+    report = _reported(intake, warehouse, lambda staged: _load_all(staged, warehouse, loaded_at))
+    scope = report.facts.scope
+    months = tuple(f"{month:%Y-%m}" for month in scope[BY_MONTH.name])
+    return replace(report, violations=check_keys(warehouse, tolerate_violations, scope), months_checked=months)
 
 
+@exclusive
 def load_rows(staged: DataFrame, warehouse: Warehouse, loaded_at: dt.datetime | None = None) -> LoadReport:
     """Load one batch of staged rows into all five tables."""
-    inserted, winners = run_together(
-        warehouse.spark,
-        lambda: insert_dimensions(staged, warehouse, loaded_at=loaded_at),
-        lambda: pick_winners(staged, warehouse),
-    )
-    facts = insert_facts(winners, warehouse)
-    return _logged(warehouse, LoadReport(facts.raw, {**inserted, FACT_VIEWS.name: facts.inserted}, facts))
+    return _reported(Intake(staged), warehouse, lambda rows: _load_all(rows, warehouse, loaded_at))
 
 
+@exclusive
 def load_dimensions(
     staging: StagingArea,
     warehouse: Warehouse,
     dimensions: Collection[TableSpec] = DIMENSIONS,
     *,
     loaded_at: dt.datetime | None = None,
+    inspect_files: bool = False,
 ) -> LoadReport:
     """The dimension job on its own. New channels are stamped with ``loaded_at``, or the present time."""
-    staged = staging.read()
-    rows_read, inserted = run_together(
-        staging.spark, staged.count, lambda: insert_dimensions(staged, warehouse, dimensions, loaded_at)
-    )
-    return _logged(warehouse, LoadReport(rows_read, inserted))
+    intake = take_in(staging, warehouse, inspect_files)
+    return _reported(intake, warehouse, lambda staged: _load_part(staged, warehouse, StopAfter(dimensions), loaded_at))
 
 
-def load_facts(staging: StagingArea, warehouse: Warehouse) -> LoadReport:
+@exclusive
+def load_facts(staging: StagingArea, warehouse: Warehouse, *, inspect_files: bool = False) -> LoadReport:
     """The fact job on its own. The dimensions stay as they are."""
-    facts = insert_facts(pick_winners(staging.read(), warehouse), warehouse)
-    return _logged(warehouse, LoadReport(facts.raw, {FACT_VIEWS.name: facts.inserted}, facts))
+
+    def load(staged: DataFrame) -> LoadReport:
+        facts = insert_facts(pick_winners(staged, warehouse), warehouse)
+        return LoadReport(facts.raw, {FACT_VIEWS.name: facts.inserted}, facts)
+
+    return _reported(take_in(staging, warehouse, inspect_files), warehouse, load)
+
+
+def _load_all(staged: DataFrame, warehouse: Warehouse, loaded_at: dt.datetime | None) -> LoadReport:
+    inserted, winners = run_together(
+        warehouse.spark,
+        lambda: insert_dimensions(staged, warehouse, loaded_at=loaded_at),
+        lambda: pick_winners(staged, warehouse),
+    )
+    facts = insert_facts(winners, warehouse)
+    return LoadReport(facts.raw, {**inserted, FACT_VIEWS.name: facts.inserted}, facts)
 
 
 def _load_part(
-    staging: StagingArea, warehouse: Warehouse, stop_after: StopAfter, loaded_at: dt.datetime | None
+    staged: DataFrame, warehouse: Warehouse, stop_after: StopAfter, loaded_at: dt.datetime | None
 ) -> LoadReport:
-    report = load_dimensions(staging, warehouse, stop_after.dimensions, loaded_at=loaded_at)
+    rows_read, inserted = run_together(
+        warehouse.spark, staged.count, lambda: insert_dimensions(staged, warehouse, stop_after.dimensions, loaded_at)
+    )
     if stop_after.facts_through is None:
-        return report
-    early_rows = staging.read().where(F.col("run_date") <= stop_after.facts_through)
+        return LoadReport(rows_read, inserted)
+    early_rows = staged.where(F.col("run_date") <= stop_after.facts_through)
     facts = insert_facts(pick_winners(early_rows, warehouse), warehouse)
-    inserted = {**report.inserted, FACT_VIEWS.name: facts.inserted}
-    return _logged(warehouse, LoadReport(report.rows_read, inserted, facts))
+    return LoadReport(rows_read, {**inserted, FACT_VIEWS.name: facts.inserted}, facts)
 
 
-def _logged(warehouse: Warehouse, report: LoadReport) -> LoadReport:
+def _reported(intake: Intake, warehouse: Warehouse, load: Callable[[DataFrame], LoadReport]) -> LoadReport:
+    staged = intake.staged
+    report, failed_values = run_together(warehouse.spark, lambda: load(staged), lambda: count_failed_values(staged))
+    report = replace(report, skipped_files=intake.skipped_files, failed_values=failed_values)
     log.info("Loaded into %s: %s", warehouse.root, report)
     return report

@@ -7,20 +7,35 @@ is translated. As in any load, the rows of the receiving warehouse win and a rep
 from __future__ import annotations
 
 import logging
+from dataclasses import dataclass, replace
 from functools import partial
 
 from trendmart.operators.keyed import insert_absent
+from trendmart.plans.facts import absent_facts
+from trendmart.quality.integrity import check_keys
 from trendmart.runtime import run_together
 from trendmart.sources.table import Table
 from trendmart.sources.warehouse import Warehouse
+from trendmart.sources.writers import exclusive
 
 log = logging.getLogger(__name__)
 
 
-def merge_warehouse(source: Warehouse, warehouse: Warehouse) -> dict[str, int]:
-    """Insert the rows of ``source`` that the warehouse lacks, and return how many each table got.
+@dataclass(frozen=True)
+class MergeReport:
+    """Per table, the rows that were ``inserted`` and those ``left_behind``, and any broken keys afterwards."""
 
-    A channel or video without a natural key cannot be matched and stays behind, as do that video's facts.
+    inserted: dict[str, int]
+    left_behind: dict[str, int]
+    violations: dict[str, int]
+
+
+@exclusive
+def merge_warehouse(source: Warehouse, warehouse: Warehouse, *, tolerate_violations: bool = False) -> MergeReport:
+    """Insert the rows of ``source`` that the warehouse lacks, and check all keys.
+
+    A channel or video without a natural key cannot be matched, and neither can the facts of such a video or of
+    none. Those of the latest merge are kept in side tables such as ``unmerged_dim_video``.
     """
     if not set(source.facts.spec.key) <= set(warehouse.facts.spec.key):
         raise ValueError(f"The facts of {source.root} have a finer key than those of {warehouse.root}.")
@@ -36,7 +51,20 @@ def merge_warehouse(source: Warehouse, warehouse: Warehouse) -> dict[str, int]:
     videos = videos.join(warehouse.channels.read(), "channel_title", "left")
     inserted[warehouse.videos.spec.name] = insert_absent(warehouse.videos, videos)
 
-    facts = source.facts.read().join(source.video_keys(), "video_sk").drop("video_sk")
-    inserted[warehouse.facts.spec.name] = insert_absent(warehouse.facts, facts.join(warehouse.video_keys(), "video_id"))
-    log.info("Merged %s into %s: %s", source.root, warehouse.root, inserted)
-    return inserted
+    facts = source.all_facts().join(source.video_keys(), "video_sk").drop("video_sk")
+    translated = facts.join(warehouse.video_keys(), "video_id")
+    inserted[warehouse.facts.spec.name] = warehouse.facts.append(absent_facts(warehouse, translated))
+    report = MergeReport(inserted, _set_aside(source, warehouse), check_keys(warehouse, tolerate_violations))
+    log.info("Merged %s into %s: %s", source.root, warehouse.root, report)
+    return report
+
+
+def _set_aside(source: Warehouse, warehouse: Warehouse) -> dict[str, int]:
+    unmatched = {
+        source.channels.spec: source.channels.read().where("channel_title IS NULL"),
+        source.videos.spec: source.videos.read().where("video_id IS NULL"),
+        source.facts.spec: source.all_facts().join(source.video_keys(), "video_sk", "left_anti"),
+    }
+    tables = [warehouse.side_table(replace(spec, name=f"unmerged_{spec.name}", partitions=())) for spec in unmatched]
+    writes = (partial(table.replace, rows) for table, rows in zip(tables, unmatched.values()))
+    return {spec.name: count for spec, count in zip(unmatched, run_together(warehouse.spark, *writes))}

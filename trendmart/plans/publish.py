@@ -9,6 +9,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from trendmart.runtime import run_together
+from trendmart.schemas import STAGED_FILE
 from trendmart.sources.staging import StagingArea
 
 log = logging.getLogger(__name__)
@@ -17,11 +19,19 @@ log = logging.getLogger(__name__)
 def publish(staging: StagingArea, published: StagingArea, run_dates: Sequence[dt.date]) -> int:
     """Copy the staged files of ``run_dates`` to ``published``, which may be any URI, and return the row count.
 
-    An earlier copy of a file is replaced, never doubled. Other dates are neither read nor touched.
+    The earlier copy of a date that has files is replaced as a whole. Other dates are neither read nor touched.
     Between two areas of the usual layout, the rows go from file to file without a shuffle.
     """
-    chosen = staging.read({"run_date": run_dates})
+    scope = {"run_date": run_dates}
+    chosen = staging.read(scope)
+    current, earlier = run_together(
+        staging.spark,
+        lambda: set(chosen.select(*STAGED_FILE).distinct().collect()),
+        lambda: published.create_if_missing().read_located(scope).select(*STAGED_FILE, "folder").distinct().collect(),
+    )
     rows = published.replace_partitions(chosen, clustered=published.is_laid_out_like(staging))
+    dates = {run_date for run_date, _ in current}
+    published.empty_partitions([file.folder for file in earlier if file.run_date in dates and file[:2] not in current])
     runs = ", ".join(map(str, run_dates))
     if rows:
         log.info("Published %d rows of %s to %s", rows, runs, published.path)

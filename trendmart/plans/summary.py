@@ -33,6 +33,7 @@ def refresh_summary(warehouse: Warehouse, loaded: Scope | None = None) -> int:
     with the written rows. Nothing is ever counted twice, and a refresh that failed can simply be repeated.
     """
     summary = warehouse.side_table(CHANNEL_MONTHS)
+    summary.finish_rewrite()
     key = list(CHANNEL_MONTHS.key)
     written = summary.read(loaded and {"month_start": loaded[BY_MONTH.name]})
     before = written.select(*key, F.struct("facts", "new_facts", "max_views").alias("before"))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -14,6 +16,9 @@ ON_TIME_DAYS = 7
 # A staged file is compared with this many earlier files of its country.
 BASELINE_FILES = 4
 
+# At most this share of the files whose videos are drawn like the earlier ones exceed the allowance for chance.
+FALSE_ALARM_RATE = 0.05
+
 PROFILED_COLUMNS = ("country_code", *LIST_RECORD.names, "category_name")
 
 
@@ -41,32 +46,36 @@ def late_arrivals(staged: DataFrame, on_time_days: int = ON_TIME_DAYS) -> DataFr
 
 
 def delivery_drift(
-    staged: DataFrame, volume_factor: float = 2.0, unusable_rise: float = 0.1, max_category_shift: float = 0.5
+    staged: DataFrame, volume_factor: float = 2.0, unusable_rise: float = 0.1, max_category_shift: float = 0.1
 ) -> DataFrame:
     """Each staged file against its country's earlier ones, with ``alerts`` for what is out of line.
 
     ``volume``: it has ``volume_factor`` times more or fewer rows than the earlier files on average.
     ``unusable_rows``: the share of rows without id, day or views exceeds theirs by ``unusable_rise``.
-    ``category_mix``: more than ``max_category_shift`` of its rows would have to change category to give the mix
-    of the previous file.
+    ``category_mix``: the share of its videos that would have to change category to give their pooled mix exceeds,
+    by ``max_category_shift``, the ``chance_shift`` that samples of these sizes can show by chance alone.
 
     One scan counts the rows per file and category; all windows run over those counts.
     """
-    rows, share, file_no = F.col("rows"), F.col("share"), F.col("file_no")
-    by_run = Window.partitionBy("country_code").orderBy("run_date")
-    in_category = Window.partitionBy("country_code", "category_id").orderBy("run_date")
-    previous_share = F.when(F.lag(file_no).over(in_category) == file_no - 1, F.lag(share).over(in_category))
+    rows, videos, pooled = F.col("rows"), F.col("videos"), F.col("pooled")
+    by_run, in_file = Window.partitionBy("country_code").orderBy("run_date"), Window.partitionBy(*STAGED_FILE)
+    in_category = Window.partitionBy("country_code", "category_id").orderBy("file_no").rangeBetween(-BASELINE_FILES, -1)
+    in_country = Window.partitionBy("country_code").orderBy("file_no").rangeBetween(-BASELINE_FILES, -1)
+    share, usual_share = videos / F.sum(videos).over(in_file), F.sum(videos).over(in_category) / pooled
     is_unusable = F.expr("video_id IS NULL OR trending_date IS NULL OR views IS NULL")
+    listed = F.count_distinct(F.struct("video_id")).alias("videos")
     files = (
         with_day(staged)
         .groupBy(*STAGED_FILE, "category_id")
-        .agg(F.count("*").alias("rows"), F.count_if(is_unusable).alias("unusable"))
+        .agg(F.count("*").alias("rows"), F.count_if(is_unusable).alias("unusable"), listed)
         .withColumn("file_no", F.dense_rank().over(by_run))
-        .withColumn("share", rows / F.sum(rows).over(Window.partitionBy(*STAGED_FILE)))
-        .withColumn("common", F.least(share, F.zeroifnull(previous_share)))
-        .groupBy(*STAGED_FILE, file_no)
-        .agg(*(F.sum(name).alias(name) for name in ("rows", "unusable", "common")))
+        .withColumn("pooled", F.sum(videos).over(in_country))
+        .withColumns({"common": F.least(share, F.zeroifnull(usual_share)), "spread": F.sqrt(share)})
+        .groupBy(*STAGED_FILE, pooled)
+        .agg(*(F.sum(name).alias(name) for name in ("rows", "unusable", "videos", "common", "spread")))
     )
+    # A bound on the expected shift between two samples, plus McDiarmid's bound on how far chance exceeds it.
+    by_chance = (F.col("spread") / 2 + math.sqrt(-math.log(FALSE_ALARM_RATE) / 2)) * F.sqrt(1 / videos + 1 / pooled)
     earlier = by_run.rowsBetween(-BASELINE_FILES, -1)
     compared = files.select(
         *STAGED_FILE,
@@ -74,12 +83,13 @@ def delivery_drift(
         F.avg(rows).over(earlier).alias("usual_rows"),
         (F.col("unusable") / rows).alias("unusable_share"),
         (F.sum("unusable").over(earlier) / F.sum(rows).over(earlier)).alias("usual_unusable_share"),
-        F.when(file_no > 1, F.round(1 - F.col("common"), 9)).alias("category_shift"),
+        F.when(pooled.isNotNull(), F.round(1 - F.col("common"), 9)).alias("category_shift"),
+        by_chance.alias("chance_shift"),
     )
     alerts = {
         "volume": F.expr("greatest(row_count / usual_rows, usual_rows / row_count)") > volume_factor,
         "unusable_rows": F.expr("unusable_share - usual_unusable_share") > unusable_rise,
-        "category_mix": F.col("category_shift") > max_category_shift,
+        "category_mix": F.expr("category_shift - chance_shift") > max_category_shift,
     }
     return compared.withColumn("alerts", F.concat_ws(",", *(F.when(raised, name) for name, raised in alerts.items())))
 

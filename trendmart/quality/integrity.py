@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from functools import partial, reduce
 from itertools import chain
 
@@ -9,13 +10,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trendmart.operators.constraints import Rule
+from trendmart.operators.constraints import Rule, count_violations
 from trendmart.runtime import pin_and_measure, run_together
 from trendmart.schemas import BIGINT, STRING, TableSpec, schema_of
 from trendmart.sources.staging import StagingArea, with_day
 from trendmart.sources.table import Scope, Table
 from trendmart.sources.warehouse import Warehouse
 
+log = logging.getLogger(__name__)
+
 VIOLATING_KEYS = TableSpec("violating_keys", schema_of(rule=STRING, key=STRING, violations=BIGINT), key=("rule", "key"))
 
 
@@ -27,21 +30,25 @@ class IntegrityError(ValueError):
         self.violations = violations
 
 
-def find_violations(warehouse: Warehouse, fact_scope: Scope | None = None) -> dict[str, int]:
-    """The number of repeated keys or rows without a parent, for each rule that has any.
+def check_keys(warehouse: Warehouse, tolerate_violations: bool, fact_scope: Scope | None = None) -> dict[str, int]:
+    """Raise :class:`IntegrityError` for repeated keys and rows without a parent, or log and count them per rule.
 
-    The day is part of the fact key, so after a load it is enough to check the months in its ``fact_scope``.
+    Archived facts are included. The day is part of the fact key, so a load can have broken keys only in the
+    months of its ``fact_scope``.
     """
-    rules = warehouse_rules(warehouse, fact_scope)
-    counts = run_together(warehouse.spark, *(partial(_count_violations, rule) for rule in rules))
-    return {rule.name: count for rule, count in zip(rules, counts) if count}
+    counts = count_violations(warehouse_rules(warehouse, fact_scope))
+    violations = {name: count for name, count in counts.items() if count}
+    if violations:
+        error = IntegrityError(warehouse.root, violations)
+        if not tolerate_violations:
+            raise error
+        log.warning("%s", error)
+    return violations
 
 
 def validate(warehouse: Warehouse) -> None:
     """Raise :class:`IntegrityError` if a key is repeated or a row lacks its parent anywhere in the warehouse."""
-    violations = find_violations(warehouse)
-    if violations:
-        raise IntegrityError(warehouse.root, violations)
+    check_keys(warehouse, tolerate_violations=False)
 
 
 def audit(staging: StagingArea, warehouse: Warehouse, target: str) -> DataFrame:
@@ -67,7 +74,7 @@ def audit(staging: StagingArea, warehouse: Warehouse, target: str) -> DataFrame:
 def warehouse_rules(warehouse: Warehouse, fact_scope: Scope | None = None) -> list[Rule]:
     """The primary, unique and foreign keys of the star schema."""
     channels, categories = warehouse.channels.read(), warehouse.categories.read()
-    videos, dates, facts = warehouse.videos.read(), warehouse.dates.read(), warehouse.facts.read(fact_scope)
+    videos, dates, facts = warehouse.videos.read(), warehouse.dates.read(), warehouse.all_facts(fact_scope)
     return [
         Rule("pk_channel", channels, ["channel_id"]),
         Rule("uq_channel", channels, ["channel_title"]),
@@ -118,8 +125,3 @@ def compare_rows(earlier: DataFrame, later: DataFrame) -> DataFrame:
     )
     per_row = per_row.withColumn("changed", F.expr("greatest(earlier - later, 0)"))
     return per_row.select(*(F.zeroifnull(F.sum(name)).alias(name) for name in ("earlier", "later", "changed")))
-
-
-def _count_violations(rule: Rule) -> int:
-    keys = rule.violating_keys()
-    return 0 if keys.isEmpty() else keys.select(F.sum("violations")).first()[0]

@@ -6,9 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trendmart.functions.cells import convert
-from trendmart.functions.dates import parse_day, parse_instant
-from trendmart.functions.encodings import LOST_CHARACTER, is_utf8
+from trendmart.functions.encodings import LOST_CHARACTER, is_utf8, without_mark
 from trendmart.operators.filtering import filter_last
+from trendmart.quality.failed_values import PARSED_ON_LOAD
 from trendmart.schemas import LIST_RECORD, STRING
 from trendmart.sources.list_files import (
     LIST_SUFFIX,
@@ -16,25 +16,26 @@ from trendmart.sources.list_files import (
     USUAL_FORMAT,
     ListFormat,
     inspect_files,
+    part_number,
     read_cells,
 )
 from trendmart.sources.raw import country_of_file
 
-# The columns that are staged as text and typed only by the load.
-_PARSED_ON_LOAD = {"trending_date": parse_day, "publish_time": parse_instant}
-
 
 def file_verdicts(files: DataFrame, list_format: ListFormat = USUAL_FORMAT) -> DataFrame:
     """Each file's ``verdict`` (``ignored``, its defect, ``empty`` or ``ok``), encoding and record count."""
-    described = ["file_name", country_of_file(), F.length("content").cast("bigint").alias("size_bytes")]
+    size = F.length("content").cast("bigint")
+    records = F.when(F.col("defect").isNull(), F.coalesce("part.file_records", F.array_size("records") - 1))
     verdict = F.coalesce("defect", F.when(F.col("records") == 0, "empty").otherwise("ok"))
     lists = (
         inspect_files(files, list_format)
-        .withColumn("records", F.array_size("records").cast("bigint") - 1)
-        .select(*described, verdict.alias("verdict"), "encoding", "records")
+        .where(part_number() == 1)
+        .withColumns({"records": records, "size_bytes": F.coalesce("part.file_bytes", size)})
+        .select("file_name", "country_code", "size_bytes", verdict.alias("verdict"), "encoding", "records")
     )
     others = files.where(~F.col("file_name").endswith(LIST_SUFFIX))
-    return lists.unionByName(others.select(*described, F.lit("ignored").alias("verdict")), allowMissingColumns=True)
+    ignored = others.select("file_name", country_of_file(), size.alias("size_bytes"), F.lit("ignored").alias("verdict"))
+    return lists.unionByName(ignored, allowMissingColumns=True)
 
 
 def garbled_files(files: DataFrame) -> DataFrame:
@@ -44,24 +45,28 @@ def garbled_files(files: DataFrame) -> DataFrame:
     ``lost_characters`` that an extract with ``detect_encoding`` cannot restore either.
     """
     records = F.col("records")
-    inspected = inspect_files(files.where(~is_utf8(F.col("content"))), ListFormat(detect_encoding=True))
+    is_suspect = ~is_utf8(F.col("content"))
+    if "part" in files.columns:
+        is_suspect |= F.col("part.chosen_from").isNotNull()
+    inspected = inspect_files(files.where(is_suspect), ListFormat(detect_encoding=True))
     is_garbled = records.isNotNull() & ~F.col("encoding").isin(*USUAL_FORMAT.fallback_encodings)
     beyond_ascii = F.filter(records, lambda record, number: (number > 0) & record.rlike(r"\P{ASCII}"))
-    return filter_last(inspected, is_garbled).select(
-        "file_name",
-        "run_date",
-        "encoding",
-        (F.size(records) - 1).alias("records"),
-        F.size(beyond_ascii).alias("garbled_records"),
-        F.regexp_count(F.array_join(records, ""), F.lit(LOST_CHARACTER)).alias("lost_characters"),
+    return filter_last(inspected, is_garbled).groupBy("file_name", "run_date", "encoding").agg(
+        F.sum(F.size(records) - 1).alias("records"),
+        F.sum(F.size(beyond_ascii)).alias("garbled_records"),
+        F.sum(F.regexp_count(F.array_join(records, ""), F.lit(LOST_CHARACTER))).alias("lost_characters"),
     )
 
 
 def header_drift(files: DataFrame, list_format: ListFormat = USUAL_FORMAT) -> DataFrame:
-    """The list files whose header is not the declared one: what it lacks, adds, and whether it is reordered."""
+    """The list files whose header is not the declared one: what it lacks, adds, and whether it is reordered.
+
+    A byte-order mark is no part of a name, even in a file that is not valid UTF-8.
+    """
     declared, header = F.lit(LIST_RECORD.names), F.col("header")
     has_drifted = F.array_contains(header, REQUIRED_COLUMN) & (header != declared)
-    return filter_last(inspect_files(files, list_format), has_drifted).select(
+    inspected = inspect_files(files.withColumn("content", without_mark(F.col("content"))), list_format)
+    return filter_last(inspected.where(part_number() == 1), has_drifted).select(
         "file_name",
         "run_date",
         F.array_join(F.sort_array(F.array_except(declared, header)), ",").alias("missing_columns"),
@@ -91,6 +96,6 @@ def cell_quality(files: DataFrame, list_format: ListFormat = USUAL_FORMAT) -> Da
 
 
 def _warehouse_value(name: str) -> Column:
-    if name in _PARSED_ON_LOAD:
-        return _PARSED_ON_LOAD[name](F.col(name))
+    if name in PARSED_ON_LOAD:
+        return PARSED_ON_LOAD[name](F.col(name))
     return convert(F.col(name), STRING, LIST_RECORD[name].dataType)

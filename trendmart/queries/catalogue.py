@@ -7,13 +7,13 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from trendmart.queries import audits, extracts, loads, models, reports, streams, upkeep
+from trendmart.queries import audits, extracts, loads, models, removals, reports, streams, upkeep
 
 Query = Callable[[SparkSession, str], DataFrame]
 
 QUERIES: dict[str, Query] = {
     name: function
-    for module in (extracts, loads, upkeep, audits, reports, streams, models)
+    for module in (extracts, loads, upkeep, removals, audits, reports, streams, models)
     for name, function in vars(module).items()
     if inspect.isfunction(function) and list(inspect.signature(function).parameters) == ["spark", "data_dir"]
 }

@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 from collections.abc import Callable
 from functools import partial
 from typing import TypeVar
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trendmart.runtime import run_together, scratch_folder
+from trendmart.sources.files import move
 from trendmart.sources.staging import run_dates_of
 
 WAVES = 3
@@ -21,15 +23,21 @@ ROW_GROUP_BYTES = 4 * 2**20
 Outcome = TypeVar("Outcome")
 
 
+def waves_of(rows: DataFrame) -> list[list[dt.date]]:
+    """The run dates in ascending order, in a few groups of equal size."""
+    runs = run_dates_of(rows)
+    size = max(math.ceil(len(runs) / WAVES), 1)
+    return [runs[start : start + size] for start in range(0, len(runs), size)] or [[]]
+
+
 def replay(rows: DataFrame, start_job: Callable[[str, str], Outcome]) -> Outcome:
     """Let the runs arrive in waves, oldest first, start the job after each, and return its last outcome.
 
     ``start_job`` gets the path to watch and the folder for its checkpoint, the same ones every time. As with
     real deliveries, a wave is written out of sight and then moved into place.
     """
-    spark, runs = rows.sparkSession, run_dates_of(rows)
-    root, size = scratch_folder(spark, "replay"), max(math.ceil(len(runs) / WAVES), 1)
-    waves = [runs[start : start + size] for start in range(0, len(runs), size)] or [[]]
+    spark, waves = rows.sparkSession, waves_of(rows)
+    root = scratch_folder(spark, "replay")
 
     def prepare(number: int) -> None:
         wave = rows.where(F.col("run_date").isin(waves[number]))
@@ -37,12 +45,6 @@ def replay(rows: DataFrame, start_job: Callable[[str, str], Outcome]) -> Outcome
 
     run_together(spark, *(partial(prepare, number) for number in range(len(waves))))
     for number in range(len(waves)):
-        _move(spark, f"{root}/pending-{number}", f"{root}/arrived-{number}")
+        move(spark, f"{root}/pending-{number}", f"{root}/arrived-{number}")
         outcome = start_job(f"{root}/arrived-*", f"{root}/progress")
     return outcome
-
-
-def _move(spark: SparkSession, source: str, target: str) -> None:
-    as_path = spark._jvm.org.apache.hadoop.fs.Path
-    if not as_path(source).getFileSystem(spark._jsc.hadoopConfiguration()).rename(as_path(source), as_path(target)):
-        raise OSError(f"Cannot move {source} to {target}.")

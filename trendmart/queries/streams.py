@@ -56,7 +56,7 @@ def stream_daily_country_totals(spark: SparkSession, data_dir: str) -> DataFrame
 
 def stream_video_progress(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the staged rows into a row per video, and return the final table."""
-    return _monitor(DataFolder(spark, data_dir), monitors.track_video_progress).drop("first_batch")
+    return _monitor(DataFolder(spark, data_dir), monitors.track_video_progress).drop("batch_id")
 
 
 def stream_new_videos(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -170,3 +170,8 @@ FACT_KEY_WITH_COUNTRY = (*FACT_VIEWS.key, "country_code")
 
 DIMENSIONS = (DIM_CHANNEL, DIM_CATEGORY, DIM_VIDEO, DIM_TIME)
 STAR = (*DIMENSIONS, FACT_VIEWS)
+
+# An entry says that a run set out to insert the row of ``table_name`` with that key.
+LOAD_JOURNAL = schema_of(
+    run_date=DATE, table_name=STRING, channel_id=BIGINT, category_id=BIGINT, video_sk=BIGINT, trending_date=DATE
+)

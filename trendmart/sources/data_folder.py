@@ -8,7 +8,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame, SparkSession
 
 from trendmart.runtime import scratch_folder
-from trendmart.schemas import FACT_VIEWS, STAGED_ROWS, STAR, TableSpec
+from trendmart.schemas import FACT_VIEWS, LOAD_JOURNAL, STAGED_ROWS, STAR, TableSpec
 from trendmart.sources.raw import RawArchive
 from trendmart.sources.staging import StagingArea
 from trendmart.sources.table import Table
@@ -26,7 +26,7 @@ STORED_NAMES = {
 
 @dataclass(frozen=True)
 class DataFolder:
-    """``csv_files``, ``category_files``, ``staged_rows`` and five ``stored_`` tables, as ``NAME.parquet``."""
+    """``csv_files``, ``category_files``, ``staged_rows``, ``load_journal`` and the ``stored_`` tables, as Parquet."""
 
     spark: SparkSession
     path: str
@@ -43,6 +43,11 @@ class DataFolder:
     def staged(self) -> DataFrame:
         return self.staging.read()
 
+    @property
+    def journal(self) -> DataFrame:
+        """What the loads that filled the stored tables logged."""
+        return self.spark.read.schema(LOAD_JOURNAL).parquet(f"{self.path}/load_journal.parquet")
+
     @property
     def warehouse(self) -> Warehouse:
         """The stored tables, for reading."""

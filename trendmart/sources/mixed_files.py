@@ -1,8 +1,8 @@
 """Staging areas whose Parquet files cannot be trusted: they differ in columns and types, or are damaged.
 
 Tools that infer types write a count as a double as soon as one value is missing, and Spark cannot merge such
-files. Here executors read every file's footer, and the files of each layout become one ordinary scan.
-Only paths are collected, which Spark's own file listing holds as well.
+files. Here executors list the files and read their footers, and the files of each layout become one ordinary
+scan. A folder of sound files with one layout is named as a whole; single files are named only where they differ.
 
 Besides ``run_date=.../country_code=...`` folders, flat files named ``yyyy_MM_dd_CC_videos.parquet`` are
 understood. Their run date comes from the name and their row order from the file.
@@ -13,25 +13,24 @@ from __future__ import annotations
 import json
 import re
 from collections import defaultdict
-from collections.abc import Iterator
 from functools import reduce
-from urllib.parse import unquote
 
-import pyarrow as pa
-import pyarrow.fs
-import pyarrow.parquet as pq
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
-from pyspark.sql.types import StructType
-
-from trendmart.operators.conform import conform
-from trendmart.runtime import pin
-from trendmart.schemas import STAGED_FILE, STAGED_ROWS, STRING, schema_of
+from pyspark.sql.types import MapType, StructType
+
+from trendmart.operators.conform import conform, misfits
+from trendmart.operators.lookups import pin_lookup
+from trendmart.runtime import pin, pin_and_measure
+from trendmart.schemas import STAGED_ROWS, STRING, schema_of
+from trendmart.sources.files import qualified, unescaped
+from trendmart.sources.footers import list_parquet_files, read_footers
 from trendmart.sources.staging import StagingArea
 
-_FOOTER = "uri string, declared_rows bigint, layout string, error string"
-_ROWS_WITH_URI = schema_of(STAGED_ROWS.schema, uri=STRING)
+# A load reads its rows several times. With more layouts than this, it reads them from one unified copy.
+MAX_RESCANNED_LAYOUTS = 3
+
+_UNIFIED = schema_of(STAGED_ROWS.schema, misfits=MapType(STRING, STRING), uri=STRING)
 _FLAT_NAME = r"/(\d{4}_\d\d_\d\d)_(..)_videos\.parquet\z"
 _TRY_EVERY_PAGE = {"ignoreCorruptFiles": "true", "parquet.page.verify-checksum.enabled": "true"}
 
@@ -39,93 +38,93 @@ _TRY_EVERY_PAGE = {"ignoreCorruptFiles": "true", "parquet.page.verify-checksum.e
 def read_unified(staging: StagingArea) -> DataFrame:
     """All files as one table with the staged schema. Raises ``OSError`` if one of them cannot be opened.
 
-    Columns go by name. An absent column is null, and so is a value that does not fit the declared type.
+    Columns go by name. An absent column is null, and so is a value that does not fit the declared type. The further
+    column ``misfits`` keeps the text of such values.
     """
-    footers = _read_footers(staging)
+    footers = _footers(staging)
     damaged = footers.where("error IS NOT NULL").first()
     if damaged:
         raise OSError(f"Cannot read {damaged.uri}: {damaged.error}")
-    return _read_files(staging, footers).drop("uri")
+    return _read(staging.spark, _paths_by_layout(footers, whole_folders=staging.runs is None)).drop("uri")
 
 
-def read_sound_files(staging: StagingArea) -> tuple[DataFrame, DataFrame]:
-    """The unified rows of the files that can be read from start to end, and the outcome of every file.
+def read_sound_files(staging: StagingArea, uris: DataFrame | None = None) -> tuple[DataFrame, DataFrame, int]:
+    """The unified rows of the files that can be read from start to end, every file's outcome, and how many failed.
 
-    An outcome has the file's ``uri``, ``run_date`` and ``country_code``, its ``rows`` and, if it failed, its
-    ``error``. A trial scan decodes every page, so a file that breaks off halfway gives no rows at all.
+    ``uris`` chooses some of the area's files instead of all. An outcome has the file's ``uri``, ``run_date`` and
+    ``country_code``, its ``rows`` and, if it failed, its ``error``. A trial scan decodes every page, so a file that
+    breaks off halfway gives no rows at all.
     """
-    footers = _read_footers(staging)
-    trial = _read_files(staging, footers, **_TRY_EVERY_PAGE)
-    # The digest is of no interest; computing it forces the scan to decode every column.
+    footers, whole_folders = _footers(staging, uris), uris is None and staging.runs is None
+    paths = _paths_by_layout(footers, whole_folders)
+    trial, keep_trial = _read(staging.spark, paths, **_TRY_EVERY_PAGE), len(paths) > MAX_RESCANNED_LAYOUTS
+    trial = pin(trial.hint("rebalance")) if keep_trial else trial
+    # The digest is of no interest; asking for it forces the scan to decode every column.
     digest = F.max(F.xxhash64(*STAGED_ROWS.schema.names))
-    decoded = pin(trial.groupBy("uri").agg(F.count("*").alias("decoded"), digest.alias("digest")))
-    files = footers.join(decoded, "uri", "left").fillna(0, ["decoded"])
+    decoded = trial.groupBy("uri").agg(F.count("*").alias("decoded"), digest.alias("digest"))
     shortfall = F.format_string("only %d of %d rows can be decoded", "decoded", "declared_rows")
     error = F.coalesce("error", F.when(F.col("decoded") != F.col("declared_rows"), shortfall))
-    files = files.withColumn("error", error)
-    outcomes = files.select(
-        "uri",
-        _run_date_in_path().alias("run_date"),
-        F.coalesce(_folder_value("country_code"), _name_part(_FLAT_NAME, 2)).alias("country_code"),
-        F.when(F.col("error").isNull(), F.col("declared_rows")).otherwise(0).alias("rows"),
-        "error",
+    files, seen = pin_and_measure(
+        footers.join(decoded, "uri", "left").fillna(0, ["decoded"]).withColumn("error", error), failed=F.count("error")
     )
-    return _read_files(staging, files).drop("uri"), outcomes
-
-
-def _read_footers(staging: StagingArea) -> DataFrame:
-    wanted = set(STAGED_ROWS.schema.names)
-
-    def describe(uri: str) -> dict[str, object]:
-        try:
-            file_system, path = pyarrow.fs.FileSystem.from_uri(re.sub("^s3[an]:", "s3:", uri))
-            footer = pq.read_metadata(path, filesystem=file_system)
-            fields = [f for f in footer.schema.to_arrow_schema() if f.name in wanted and f.type != pa.null()]
-            layout = from_arrow_schema(pa.schema(sorted(fields, key=lambda field: field.name)))
-        except (OSError, TypeError, pa.ArrowException) as error:
-            return {"uri": uri, "error": str(error)}
-        return {"uri": uri, "declared_rows": footer.num_rows, "layout": layout.toNullable().json()}
-
-    def describe_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        schema = pa.schema({"uri": "string", "declared_rows": "int64", "layout": "string", "error": "string"})
-        for batch in batches:
-            yield pa.RecordBatch.from_pylist([describe(uri) for uri in batch["uri"].to_pylist()], schema)
-
-    spark = staging.spark
-    listing = spark.read.load(staging.path, "binaryFile", recursiveFileLookup=True, pathGlobFilter="*.parquet")
-    uris = pa.array([uri.replace(":///", ":/", 1) for uri in listing.inputFiles()], pa.string())
-    listed = spark.createDataFrame(pa.table({"uri": uris})).withColumn("run_date", _run_date_in_path())
-    return pin(staging.within_runs(listed).mapInArrow(describe_all, _FOOTER))
-
-
-def _read_files(staging: StagingArea, files: DataFrame, **options: str) -> DataFrame:
-    paths_by_layout = defaultdict(list)
-    for layout, uri in files.where("error IS NULL AND declared_rows > 0").select("layout", "uri").collect():
-        paths_by_layout[layout].append(re.sub(r"([*?\[\]{}\\])", r"\\\1", unquote(uri)))
+    if keep_trial:
+        sound = trial.join(pin_lookup(files.where("error IS NOT NULL").select("uri")), "uri", "left_anti")
+    else:
+        sound = _read(staging.spark, _paths_by_layout(files, whole_folders) if seen["failed"] else paths)
+    rows = F.when(F.col("error").isNull(), F.col("declared_rows")).otherwise(0).alias("rows")
+    outcomes = files.withColumns(_origin_in_path()).select("uri", "run_date", "country_code", rows, "error")
+    return staging.within_runs(sound).drop("uri"), outcomes, seen["failed"]
+
+
+def _footers(staging: StagingArea, uris: DataFrame | None = None) -> DataFrame:
+    if uris is None:
+        uris = list_parquet_files(staging.spark, qualified(staging.spark, staging.path))
+    if staging.runs is not None:
+        run_date = _origin_in_path()["run_date"]
+        uris = uris.where(run_date.isNull() | run_date.isin(list(staging.runs)))
+    return pin(read_footers(uris, STAGED_ROWS.schema.names))
+
+
+def _paths_by_layout(files: DataFrame, whole_folders: bool) -> dict[str, list[str]]:
+    sound = files.where("error IS NULL AND declared_rows > 0")
+    if whole_folders:
+        folder = F.regexp_replace("uri", r"[^/]*\z", "").alias("folder")
+        is_uniform = (F.count("error") == 0) & (F.min("layout") == F.max("layout"))
+        folders = files.groupBy(folder).agg(is_uniform.alias("is_uniform"))
+        named = F.when(F.col("is_uniform"), F.col("folder")).otherwise(F.col("uri")).alias("uri")
+        sound = sound.select("*", folder).join(folders, "folder").select("layout", named).distinct()
+    paths = defaultdict(list)
+    for layout, uri in sound.select("layout", "uri").collect():
+        literal = re.sub(r"([*?\[\]{}\\])", r"\\\1", uri)
+        paths[layout].append(f"{literal}*.parquet" if uri.endswith("/") else literal)
+    return paths
+
+
+def _read(spark: SparkSession, paths_by_layout: dict[str, list[str]], **options: str) -> DataFrame:
     scans = [
-        _scan(staging, StructType.fromJson(json.loads(layout)), paths, options)
+        _scan(spark, StructType.fromJson(json.loads(layout)), paths, options)
         for layout, paths in paths_by_layout.items()
     ]
-    return reduce(DataFrame.union, scans) if scans else staging.spark.createDataFrame([], _ROWS_WITH_URI)
+    return reduce(DataFrame.union, scans) if scans else spark.range(0).select().to(_UNIFIED)
 
 
-def _scan(staging: StagingArea, layout: StructType, paths: list[str], options: dict[str, str]) -> DataFrame:
-    folders = StructType([STAGED_ROWS.schema[name] for name in STAGED_FILE if name not in layout.names])
-    reader = staging.spark.read.schema(schema_of(layout, folders)).options(basePath=staging.path, **options)
-    origin = {"uri": F.col("_metadata.file_path")}
+def _scan(spark: SparkSession, layout: StructType, paths: list[str], options: dict[str, str]) -> DataFrame:
+    found = spark.read.schema(layout).options(recursiveFileLookup=True, **options).parquet(*paths)
+    origin = {
+        "uri": F.regexp_replace(unescaped(F.col("_metadata.file_path")), r"\A(\w+):///", "$1:/"),
+        "misfits": misfits(layout, STAGED_ROWS.schema),
+    }
     if "row_id" not in layout.names:
         origin["row_id"] = F.col("_metadata.row_index") + 1
-    rows = conform(reader.parquet(*paths).withColumns(origin), _ROWS_WITH_URI, allow_missing=True)
-    return rows.withColumn("run_date", F.coalesce("run_date", _run_date_in_path()))
-
-
-def _name_part(pattern: str, group: int) -> Column:
-    return F.nullif(F.regexp_extract("uri", pattern, group), F.lit(""))
-
+    by_path = {name: value for name, value in _origin_in_path().items() if name not in layout.names}
+    return conform(found.withColumns(origin).withColumns(by_path), _UNIFIED, allow_missing=True)
 
-def _folder_value(name: str) -> Column:
-    return _name_part(f"/{name}=([^/]+)/", 1)
 
+def _origin_in_path() -> dict[str, Column]:
+    def part(pattern: str, group: int = 1) -> Column:
+        return F.nullif(F.regexp_extract("uri", pattern, group), F.lit(""))
 
-def _run_date_in_path() -> Column:
-    return F.coalesce(_folder_value("run_date"), F.translate(_name_part(_FLAT_NAME, 1), "_", "-")).try_cast("date")
+    return {
+        "run_date": F.coalesce(part("/run_date=([^/]+)/"), F.translate(part(_FLAT_NAME), "_", "-")).try_cast("date"),
+        "country_code": F.coalesce(unescaped(part("/country_code=([^/]+)/")), part(_FLAT_NAME, 2)),
+    }

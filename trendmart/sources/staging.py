@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from trendmart.functions.dates import parse_day
 from trendmart.schemas import STAGED_ROWS, TableSpec
+from trendmart.sources.raw import BINARY_FILE
 from trendmart.sources.table import Scope, Table
 
 # A real video id has this many characters. Spreadsheets turn many different ids into the same "#NAME?".
@@ -45,6 +46,12 @@ class StagingArea(Table):
         """The rows of staged files as they appear. A batch holds all files that are new at its start."""
         return self.within_runs(self.spark.readStream.schema(self.spec.schema).parquet(self.path))
 
+    def stream_uris(self) -> DataFrame:
+        """The ``uri`` of each staged file as it appears. No file is opened, so none can stop the stream."""
+        reader = self.spark.readStream.format("binaryFile").schema(BINARY_FILE)
+        listed = reader.load(self.path, recursiveFileLookup=True, pathGlobFilter="*.parquet")
+        return listed.select(F.col("path").alias("uri"))
+
     def run_dates(self) -> list[dt.date]:
         """The run dates that have rows, in ascending order."""
         return run_dates_of(self.read())

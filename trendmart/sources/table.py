@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import Any, Self
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -12,6 +14,7 @@ from pyspark.sql.types import StructType
 
 from trendmart.operators.conform import conform
 from trendmart.schemas import TableSpec
+from trendmart.sources import files
 
 # The values to read for some of a table's partition columns.
 Scope = Mapping[str, Sequence[Any]]
@@ -40,10 +43,12 @@ class Table:
 
     def read(self, scope: Scope | None = None) -> DataFrame:
         """The declared columns of all rows, or of those in the partitions that ``scope`` names."""
-        rows = self.spark.read.schema(self.spec.stored_schema).parquet(self.path)
-        for name, values in (scope or {}).items():
-            rows = rows.where(F.col(name).isin(list(values)))
-        return rows.selectExpr(*self.spec.schema.names)
+        return self._scan(scope).selectExpr(*self.spec.schema.names)
+
+    def read_located(self, scope: Scope | None = None) -> DataFrame:
+        """Like :meth:`read`, with the values of each row's partition and its ``folder`` within the table."""
+        tail = F.substring_index("_metadata.file_path", "/", -len(self.spec.folders) - 1)
+        return self._scan(scope).withColumn("folder", F.substring_index(tail, "/", len(self.spec.folders)))
 
     def read_for_matching(self, scope: Scope | None = None) -> DataFrame:
         """Like :meth:`read`, for a join on the table's key. A bulk table is then never broadcast.
@@ -61,29 +66,114 @@ class Table:
         """Whether rows read from ``other`` come clustered for a write to this table."""
         return self.spec.partitions == other.spec.partitions
 
+    def has_loose_files(self) -> bool:
+        """Whether a partitioned table has files outside its folders, as another tool would write them."""
+        return bool(self.spec.partitions) and files.exists(self.spark, f"{self.path}/*.parquet")
+
+    def refuse_loose_rows(self) -> None:
+        """Raise if adding a partition would hide rows: Spark ignores the files that lie beside folders."""
+        if self._has_loose_rows():
+            raise ValueError(f"{self.path} has rows outside its partition folders, and writing would hide them.")
+
+    def adopt_loose_rows(self) -> None:
+        """Move rows from flat files, which must hold all columns, into the table's folders."""
+        if self._has_loose_rows():
+            self.rewrite(self.spark.read.schema(self.spec.schema).parquet(self.path, recursiveFileLookup=True))
+
     def create(self) -> None:
         """Make the table empty, dropping earlier rows. One file without rows tells readers the schema."""
+        self._close_plan()
         self._no_rows(self.spec.schema).write.mode("overwrite").parquet(self.path)
 
     def create_if_missing(self) -> Self:
-        """Make sure that the table can be read, keeping any rows."""
+        """Make sure that the table can be read in full, keeping any rows."""
+        self.finish_rewrite()
         self._no_rows(self.spec.stored_schema).write.mode("ignore").partitionBy(*self.spec.folders).parquet(self.path)
         return self
 
     def append(self, rows: DataFrame, *, clustered: bool = False) -> int:
         """Add ``rows``."""
+        self.refuse_loose_rows()
         return self._write(rows, clustered, "append")
 
     def replace(self, rows: DataFrame, *, clustered: bool = False) -> int:
         """Let ``rows``, which must not be read from this table, be its whole content."""
+        self._close_plan()
         return self._write(rows, clustered, "overwrite", partitionOverwriteMode="static")
 
     def replace_partitions(self, rows: DataFrame, *, clustered: bool = False) -> int:
-        """Replace the partitions that ``rows`` fall into and leave the others alone."""
+        """Replace the partitions that ``rows``, which must not be read from this table, fall into."""
         if not self.spec.partitions:
             raise ValueError(f"{self.spec.name} has no partitions to replace.")
+        self.refuse_loose_rows()
         return self._write(rows, clustered, "overwrite", partitionOverwriteMode="dynamic")
 
+    def empty_partitions(self, folders: Sequence[str]) -> None:
+        """Replace partitions, named as by :meth:`read_located`, with no rows."""
+        for folder in folders:
+            writer = self._no_rows(self.spec.stored_schema).write.option("partitionOverwriteMode", "static")
+            writer.parquet(f"{self.path}/{unquote(folder)}", mode="overwrite", partitionBy=self.spec.folders)
+
+    def rewrite(self, rows: DataFrame, emptied: Sequence[str] | None = None) -> None:
+        """Replace the table by ``rows`` that may be read from it, in a way that survives a crash.
+
+        With a list of ``emptied`` folders, only those and the partitions that the rows fall into are replaced.
+        The rows go to a folder beside the table first, and a plan is noted once they are all there.
+        """
+        self._pending.replace(rows)
+        files.write_note(self.spark, self._plan, json.dumps({"emptied": emptied if self.spec.partitions else None}))
+        self.finish_rewrite()
+
+    def finish_rewrite(self) -> None:
+        """Carry out the noted plan of a :meth:`rewrite`, if there is one. This may be repeated."""
+        plan = files.read_note(self.spark, self._plan)
+        if not plan.endswith("}"):
+            return
+        emptied = json.loads(plan)["emptied"]
+        mode = "static" if emptied is None else "dynamic"
+        self._write(self._pending.read(), True, "overwrite", partitionOverwriteMode=mode)
+        self.empty_partitions(emptied or ())
+        self._close_plan()
+        self._pending.create()
+
+    def last_retired_key(self) -> int:
+        """The greatest surrogate key that was in use when rows were last deleted, or 0."""
+        if not files.exists(self.spark, self._retired_keys):
+            return 0
+        return self.spark.read.schema("id bigint").parquet(self._retired_keys).select(F.max("id")).first()[0] or 0
+
+    def retire_keys(self, last_key: int, *, reset: bool = False) -> None:
+        """Keep the surrogate keys up to ``last_key`` from being handed out. ``reset`` frees all others."""
+        if last_key or files.exists(self.spark, self._retired_keys):
+            mark = self.spark.range(last_key, last_key + 1, numPartitions=1)
+            mark.write.parquet(self._retired_keys, mode="overwrite" if reset else "append")
+
+    @property
+    def _pending(self) -> Table:
+        return Table(self.spark, f"{self.path.rstrip('/')}.pending/rows", self.spec)
+
+    @property
+    def _plan(self) -> str:
+        return f"{self.path.rstrip('/')}.pending/plan.json"
+
+    @property
+    def _retired_keys(self) -> str:
+        return f"{self.path.rstrip('/')}.retired_keys"
+
+    def _close_plan(self) -> None:
+        if files.read_note(self.spark, self._plan):
+            files.write_note(self.spark, self._plan, "")
+
+    def _has_loose_rows(self) -> bool:
+        reader = self.spark.read.schema(StructType())
+        return self.has_loose_files() and not reader.parquet(f"{self.path}/*.parquet").isEmpty()
+
+    def _scan(self, scope: Scope | None) -> DataFrame:
+        rows = self.spark.read.schema(self.spec.stored_schema).parquet(self.path)
+        for name, values in (scope or {}).items():
+            rows = rows.where(F.col(name).isin(list(values)))
+        return rows
+
     def _no_rows(self, schema: StructType) -> DataFrame:
         return self.spark.range(0, numPartitions=1).select().to(schema)
 

@@ -4,14 +4,18 @@ from __future__ import annotations
 
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass, replace
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from trendmart.operators.picking import first_per_key
 from trendmart.runtime import run_together
-from trendmart.schemas import DIMENSIONS, FACT_VIEWS, STAR, TableSpec
-from trendmart.sources.table import Table
+from trendmart.schemas import DIMENSIONS, FACT_VIEWS, STAR, STRING, TableSpec, schema_of
+from trendmart.sources import files
+from trendmart.sources.table import Scope, Table
+
+FACT_ARCHIVES = TableSpec("fact_archives", schema_of(path=STRING), key=("path",))
 
 
 @dataclass(frozen=True)
@@ -41,6 +45,34 @@ class Warehouse:
         tables = (self.channels, self.categories, self.videos, self.dates, self.facts)
         return {table.spec.name: table for table in tables}
 
+    def fact_tables(self) -> list[Table]:
+        """The fact table, followed by the archives that old facts have been moved to."""
+        listed = self.side_table(FACT_ARCHIVES)
+        paths = sorted({path for (path,) in listed.read().collect()}) if files.exists(self.spark, listed.path) else []
+        return [self.facts, *(replace(self.facts, path=path) for path in paths)]
+
+    def all_facts(self, scope: Scope | None = None) -> DataFrame:
+        """The facts together with the archived ones."""
+        return reduce(DataFrame.union, (table.read(scope) for table in self.fact_tables()))
+
+    def add_archive(self, folder: str) -> Table:
+        """The table ``archived_facts`` in ``folder``, whose facts count as stored from now on."""
+        archive = replace(self.facts, path=files.qualified(self.spark, f"{folder}/archived_facts")).create_if_missing()
+        if archive not in self.fact_tables():
+            entry = self.spark.range(1, numPartitions=1).select(F.lit(archive.path).alias("path"))
+            self.side_table(FACT_ARCHIVES).append(entry)
+        return archive
+
+    def prepare_for_writing(self) -> None:
+        """Finish interrupted rewrites, and move the rows of flat tables into the folders that writes expect."""
+
+        def prepare(table: Table) -> None:
+            table.finish_rewrite()
+            table.adopt_loose_rows()
+
+        tables = [self.channels, self.categories, self.videos, self.dates, *self.fact_tables()]
+        run_together(self.spark, *(partial(prepare, table) for table in tables))
+
     def daily_facts(self) -> DataFrame:
         """One fact per video and day. Where the country is part of the key, the first country stands for all."""
         facts = self.facts.read()
@@ -81,15 +113,29 @@ class Warehouse:
         return Table.under(self.spark, self.root, spec)
 
     def initialise(self) -> Warehouse:
-        """Leave five empty tables, dropping any earlier ones. Surrogate keys start again at 1."""
+        """Leave five empty tables, dropping any earlier ones. Surrogate keys start again at 1, without archives."""
         run_together(self.spark, *(table.create for table in self.tables.values()))
+        for table in (self.channels, self.videos):
+            table.retire_keys(0, reset=True)
+        self._forget_archives()
         return self
 
     def copy_from(self, source: Warehouse, tables: Collection[TableSpec] = STAR) -> Warehouse:
-        """Replace ``tables`` by those of another warehouse, keys and timestamps included."""
+        """Replace ``tables`` by those of another warehouse, keys, timestamps and archived facts included."""
         if source.facts.path == self.facts.path:
             raise ValueError(f"The warehouse {self.root} cannot be copied onto itself.")
-        names = [spec.name for spec in tables]
-        copies = (partial(self.tables[name].replace, source.tables[name].read(), clustered=True) for name in names)
-        run_together(self.spark, *copies)
+
+        def copy(spec: TableSpec) -> None:
+            original, table = source.tables[spec.name], self.tables[spec.name]
+            table.replace(source.all_facts() if table is self.facts else original.read(), clustered=True)
+            if spec.surrogate:
+                table.retire_keys(original.last_retired_key(), reset=True)
+            if table is self.facts:
+                self._forget_archives()
+
+        run_together(self.spark, *(partial(copy, spec) for spec in tables))
         return self
+
+    def _forget_archives(self) -> None:
+        if len(self.fact_tables()) > 1:
+            self.side_table(FACT_ARCHIVES).create()

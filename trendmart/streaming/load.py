@@ -3,58 +3,108 @@
 from __future__ import annotations
 
 import logging
-from dataclasses import replace
-from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from trendmart.operators.keyed import delete_rows, insert_absent
+from trendmart.operators.lookups import Lookup
 from trendmart.plans.dimensions import insert_dimensions
-from trendmart.plans.facts import insert_facts, pick_winners
-from trendmart.plans.waiting import WAITING_ROWS
-from trendmart.runtime import run_together
-from trendmart.schemas import ARRIVAL
-from trendmart.sources.staging import StagingArea
-from trendmart.sources.table import Table
+from trendmart.plans.facts import Winners, absent_facts, pick_winners
+from trendmart.plans.intake import take_in_sound_files
+from trendmart.runtime import pin, run_together
+from trendmart.schemas import ARRIVAL, BIGINT, DATE, STAGED_FILE, STAGED_ROWS, STRING, Partition, TableSpec, schema_of
+from trendmart.sources.staging import StagingArea, naming_rows
+from trendmart.sources.table import Scope
 from trendmart.sources.warehouse import Warehouse
+from trendmart.sources.writers import exclusive
 from trendmart.streaming.drain import drain
 
 log = logging.getLogger(__name__)
 
+_CATEGORY_BLOCKS = 1000
 
+# Rows are written here once. They lie by category, so that naming one fetches and removes only its own rows.
+BACKLOG = TableSpec(
+    "stream_backlog",
+    schema_of(STAGED_ROWS.schema, batch_id=BIGINT),
+    key=ARRIVAL,
+    partitions=(Partition("category_block", BIGINT, f"pmod(zeroifnull(category_id), {_CATEGORY_BLOCKS})"),),
+)
+
+# What each batch read from a staged file, and the facts that it took from that file's rows, waiting ones included.
+STREAMED_FILES = TableSpec(
+    "streamed_files",
+    schema_of(batch_id=BIGINT, run_date=DATE, country_code=STRING, rows_read=BIGINT, facts=BIGINT, views_sum=BIGINT),
+    key=("batch_id", *STAGED_FILE),
+)
+
+# A waiting row keeps its precedence over all that came in later batches, redelivered files included.
+_PRECEDENCE = ("batch_id", *ARRIVAL)
+
+
+@exclusive
 def stream_load(staging: StagingArea, warehouse: Warehouse, progress: str) -> None:
     """Load the staged files that are new since the checkpoint in ``progress``.
 
-    If whole runs arrive in ascending order, the facts are those of one batch load of them all.
+    If whole runs arrive in ascending order, the facts are those of one batch load of them all. Files may be flat
+    and differ in their types. An unreadable one is recorded in ``quarantined_files`` and stops nothing; deliver a
+    sound copy under a new name. ``streamed_files`` tells what each staged file supplied.
     """
-    drain(staging.stream(), progress, partial(load_batch, warehouse))
 
+    def handle_batch(uris: DataFrame, batch_id: int) -> None:
+        load_batch(warehouse, take_in_sound_files(staging, warehouse, uris).staged, batch_id)
 
-def load_batch(warehouse: Warehouse, batch: DataFrame, batch_id: int) -> None:
-    """Load a batch together with the rows that wait from the one before, and keep those that must wait on.
+    drain(staging.stream_uris(), progress, handle_batch)
 
-    Waiting rows alternate between two tables, so a batch never writes the one that it reads and finds it
-    intact when it is replayed.
-    """
-    rows = batch.unionByName(_left_by(warehouse, batch_id - 1).read()) if batch_id else batch
-    inserted, winners = run_together(
-        warehouse.spark, lambda: insert_dimensions(rows, warehouse), lambda: pick_winners(rows, warehouse)
-    )
-    facts, waiting = run_together(
-        warehouse.spark,
-        lambda: insert_facts(winners, warehouse),
-        lambda: _left_by(warehouse, batch_id).replace(_without_video(rows, warehouse)),
+
+def load_batch(warehouse: Warehouse, batch: DataFrame, batch_id: int) -> None:
+    """Load a batch with the waiting rows that it releases, and add its own rows that must wait to the backlog."""
+    backlog = warehouse.side_table(BACKLOG).create_if_missing()
+    batch = batch.select(*STAGED_ROWS.schema.names, F.lit(batch_id).cast("bigint").alias("batch_id"))
+    named = _known_categories(batch, warehouse)
+    due = backlog.read(named)
+    rows = batch.union(due)
+
+    def pick() -> Winners:
+        videos = Lookup.pin(rows.select("video_id").distinct())
+        earlier = videos.attach_to(backlog.read(), ["video_id"], spread_by=ARRIVAL, how="left_semi")
+        return pick_winners(batch.unionByName(earlier), warehouse, STAGED_FILE, _PRECEDENCE)
+
+    inserted, winners, none_due = run_together(
+        warehouse.spark, lambda: insert_dimensions(rows, warehouse, order=_PRECEDENCE), pick, due.isEmpty
     )
-    log.info("Loaded batch %d into %s: %s, %s; %d rows wait", batch_id, warehouse.root, inserted, facts, waiting)
+
+    def add_facts() -> int:
+        new = pin(absent_facts(warehouse, winners.as_facts(warehouse), winners.scope))
+        _record_supplies(warehouse, batch, new, batch_id)
+        return warehouse.facts.append(new)
+
+    facts, waiting = run_together(warehouse.spark, add_facts, lambda: backlog.append(_without_video(batch, warehouse)))
+    if not none_due:
+        delete_rows(backlog, due.select("category_id"), named)
+    log.info("Loaded batch %d into %s: %s, %s; %d more rows wait", batch_id, warehouse.root, inserted, facts, waiting)
 
 
 def still_waiting(warehouse: Warehouse) -> DataFrame:
     """The streamed rows whose video has had no row of a known category so far."""
-    even, odd = (_left_by(warehouse, parity).create_if_missing().read() for parity in (0, 1))
-    return _without_video(even.union(odd), warehouse).dropDuplicates(list(ARRIVAL))
+    backlog = warehouse.side_table(BACKLOG).create_if_missing().read().drop("batch_id")
+    return _without_video(backlog, warehouse).dropDuplicates(list(ARRIVAL))
+
+
+def _record_supplies(warehouse: Warehouse, batch: DataFrame, facts: DataFrame, batch_id: int) -> None:
+    """This comes before the facts are written, so that a replay, which finds them stored, keeps the first figures."""
+    read = batch.selectExpr(*STAGED_FILE, "1 AS rows_read", "0 AS facts", "0 AS views_sum")
+    sums = (F.sum(name).alias(name) for name in ("rows_read", "facts", "views_sum"))
+    files = read.union(facts.selectExpr(*STAGED_FILE, "0", "1", "views")).groupBy(*STAGED_FILE).agg(*sums)
+    table = warehouse.side_table(STREAMED_FILES).create_if_missing()
+    insert_absent(table, files.withColumn("batch_id", F.lit(batch_id)))
 
 
-def _left_by(warehouse: Warehouse, batch_id: int) -> Table:
-    return warehouse.side_table(replace(WAITING_ROWS, name=f"{WAITING_ROWS.name}_{'odd' if batch_id % 2 else 'even'}"))
+def _known_categories(batch: DataFrame, warehouse: Warehouse) -> Scope:
+    known = warehouse.categories.read().select("category_id").union(naming_rows(batch).select("category_id"))
+    ids = [category_id for (category_id,) in known.distinct().collect()]
+    return {"category_block": [category_id % _CATEGORY_BLOCKS for category_id in ids], "category_id": ids}
 
 
 def _without_video(rows: DataFrame, warehouse: Warehouse) -> DataFrame:

@@ -10,12 +10,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trendmart.operators.keyed import insert_absent, upsert
-from trendmart.operators.picking import first_per_key
+from trendmart.operators.lookups import Lookup, total_bytes
+from trendmart.operators.picking import first_per_key, last_per_key
 from trendmart.plans.facts import months_of
 from trendmart.runtime import pin_and_measure
 from trendmart.schemas import ARRIVAL, BIGINT, BY_MONTH, DATE, STRING, Partition, TableSpec, schema_of
 from trendmart.sources.staging import StagingArea, measured_rows, with_credible_day
-from trendmart.sources.table import Table
+from trendmart.sources.table import Scope, Table
 from trendmart.sources.warehouse import Warehouse
 from trendmart.streaming.drain import drain
 
@@ -38,8 +39,13 @@ DAILY_TOTALS = TableSpec(
     partitions=(BY_MONTH,),
 )
 
-# A video stays in the partition of the batch that first brought it. Videos trend for days or weeks, so a
-# batch rewrites the few latest partitions and not the whole table.
+DAILY_CHANGES = TableSpec(
+    "daily_country_changes",
+    schema_of(DAILY_TOTALS.schema, batch_id=BIGINT),
+    key=(*DAILY_TOTALS.key, "batch_id"),
+    partitions=(Partition("batch_id", BIGINT),),
+)
+
 VIDEO_PROGRESS = TableSpec(
     "video_progress",
     schema_of(
@@ -50,10 +56,10 @@ VIDEO_PROGRESS = TableSpec(
         countries=BIGINT,
         peak_views=BIGINT,
         latest_title=STRING,
-        first_batch=BIGINT,
+        batch_id=BIGINT,
     ),
     key=("video_id",),
-    partitions=(Partition("first_batch", BIGINT),),
+    partitions=(Partition("batch_id", BIGINT),),
 )
 
 ANNOUNCED_VIDEOS = TableSpec(
@@ -71,42 +77,58 @@ ANNOUNCED_VIDEOS = TableSpec(
 )
 
 
+class VersionedTable(Table):
+    """A table to which each batch adds the rows that it changed. Reading gives the latest version of each key."""
+
+    def read(self, scope: Scope | None = None) -> DataFrame:
+        return last_per_key(super().read(scope), self.spec.key, ["batch_id"], self.spec.schema.names)
+
+
 def track_daily_totals(staging: StagingArea, target: str, progress: str) -> Table:
     """Update ``daily_country_totals`` in ``target``: listed videos, their greatest views, and rows received.
 
-    Each batch is reduced to its listings and stored under its number, so a replay replaces its own share.
-    The totals of the days that it touches are then taken again from all shares of those days.
+    Each batch looks up only its own listings among the earlier ones, and stores them and the changes that they
+    make under its number, so a replay replaces its own share. A total is the sum of its changes.
     """
-    listings = Table.under(staging.spark, target, BATCH_LISTINGS)
-    totals = Table.under(staging.spark, target, DAILY_TOTALS).create_if_missing()
-
-    def per_listing(rows: DataFrame) -> DataFrame:
-        return rows.groupBy("country_code", "trending_date", "video_id").agg(
-            F.max("views").alias("views"), F.sum("deliveries").alias("deliveries")
-        )
+    listings, changes, totals = (
+        Table.under(staging.spark, target, spec).create_if_missing()
+        for spec in (BATCH_LISTINGS, DAILY_CHANGES, DAILY_TOTALS)
+    )
+    listing = [*DAILY_TOTALS.key, "video_id"]
 
     def handle_batch(batch: DataFrame, batch_id: int) -> None:
+        reduced = measured_rows(batch).groupBy(listing).agg(F.max("views"), F.count("*"), F.lit(batch_id))
         fresh, seen = pin_and_measure(
-            per_listing(measured_rows(batch).withColumn("deliveries", F.lit(1))), days=F.collect_set("trending_date")
+            reduced.toDF(*listing, "views", "deliveries", "batch_id"),
+            days=F.collect_set("trending_date"),
+            size=total_bytes(reduced.select(listing).schema),
         )
-        listings.replace_partitions(fresh.withColumn("batch_id", F.lit(batch_id)))
-        touched = per_listing(listings.read({**months_of(seen["days"]), "trending_date": seen["days"]}))
-        current = touched.groupBy(*DAILY_TOTALS.key).agg(
-            F.count("*").alias("videos"), F.sum("views").alias("views_sum"), F.sum("deliveries").alias("deliveries")
+        days = {"trending_date": seen["days"]}
+        earlier = listings.read({**months_of(seen["days"]), **days}).where(F.col("batch_id") < batch_id)
+        repeated = earlier.join(Lookup(fresh.select(listing), seen["size"]).hinted(), listing, "left_semi")
+        compared = fresh.join(repeated.groupBy(listing).agg(F.max("views").alias("before")), listing, "left")
+        changed = compared.groupBy(*DAILY_CHANGES.key).agg(
+            F.expr("count_if(before IS NULL) AS videos"),
+            F.expr("sum(greatest(views, before) - zeroifnull(before)) AS views_sum"),
+            F.sum("deliveries").alias("deliveries"),
         )
-        upsert(totals, current)
+        changes.replace_partitions(changed)
+        listings.replace_partitions(fresh)
+        sums = (F.sum(name).alias(name) for name in ("videos", "views_sum", "deliveries"))
+        upsert(totals, changes.read(days).groupBy(*DAILY_TOTALS.key).agg(*sums))
 
     drain(staging.stream().select("country_code", "trending_date", "video_id", "views"), progress, handle_batch)
     return totals
 
 
-def track_video_progress(staging: StagingArea, target: str, progress: str) -> Table:
+def track_video_progress(staging: StagingArea, target: str, progress: str, compact_every: int = 50) -> Table:
     """Update ``video_progress`` in ``target``: each video's days, countries, peak views and latest title.
 
     This is a stateful aggregation, which emits only the videos that a batch changes. A video's state is
-    bounded by the calendar and the number of countries, however many rows carry its id.
+    bounded by the calendar and the number of countries, however many rows carry its id. The changed videos are
+    added under the batch's number, and outdated versions are dropped once in ``compact_every`` batches.
     """
-    table = Table.under(staging.spark, target, VIDEO_PROGRESS).create_if_missing()
+    table = VersionedTable.under(staging.spark, target, VIDEO_PROGRESS).create_if_missing()
     per_video = (
         with_credible_day(staging.stream())
         .where("video_id IS NOT NULL")
@@ -122,8 +144,9 @@ def track_video_progress(staging: StagingArea, target: str, progress: str) -> Ta
     )
 
     def handle_batch(changed: DataFrame, batch_id: int) -> None:
-        placed = changed.join(table.read_for_matching().select("video_id", "first_batch"), "video_id", "left")
-        upsert(table, placed.fillna({"first_batch": batch_id}))
+        table.replace_partitions(changed.withColumn("batch_id", F.lit(batch_id)))
+        if (batch_id + 1) % compact_every == 0:
+            table.rewrite(table.read().withColumn("batch_id", F.lit(-1)))
 
     drain(per_video, progress, handle_batch, output_mode="update")
     return table
