@@ -86,6 +86,6 @@ class MultiIndex:
         """
         met = hot_buckets.join(postings, probes, ["node"], "inner").where(wanted).select("node", "probe").distinct()
         of_probes = Lookup(signatures.rows.toDF("probe", "probe_signature"), signatures.size)
-        signed = signatures.attach_to(of_probes.attach_to(met, ["probe"], ["node"]), ["node"], ["probe"])
+        signed = of_probes.attach_to(pin(met), ["probe"], ["node"]).join(signatures.hinted(), "node")
         differing = F.zip_with("signature", "probe_signature", lambda own, other: own != other)
         return signed.where(F.size(F.array_remove(differing, False)) <= self.radius).select("node", "probe")
