@@ -12,7 +12,7 @@ from trendmart.plans.file_loads import FILE_OUTCOMES, load_readable_files
 from trendmart.plans.intake import QUARANTINED_FILES
 from trendmart.plans.load import load_dimensions, load_facts, load_warehouse
 from trendmart.quality.failed_values import FAILED_VALUES
-from trendmart.sources.mixed_files import read_unified
+from trendmart.sources.mixed_files import read_sound_files, read_unified
 
 
 def write_flat(site, run, country, *rows, **options):
@@ -24,11 +24,13 @@ def write_flat(site, run, country, *rows, **options):
     return path
 
 
-def test_files_of_different_layouts_read_as_one_table(site):
+def test_files_of_different_layouts_read_as_one_table(site, monkeypatch):
     write_flat(site, RUN_1, "SE", row(views=5.0, likes=None), row(views=1e30, likes=None))
     write_flat(site, RUN_2, "NO", dict(reversed(row(views=7, likes="12", rank=1).items())))
     rows = read_unified(site.staging).select("run_date", "country_code", "row_id", "views", "likes")
     assert tuples(rows) == [(RUN_1, "SE", 1, 5, None), (RUN_1, "SE", 2, None, None), (RUN_2, "NO", 1, 7, 12)]
+    monkeypatch.setattr("trendmart.sources.mixed_files.MAX_RESCANNED_LAYOUTS", 0)
+    assert tuples(read_sound_files(site.staging)[0]) == tuples(read_unified(site.staging))
 
 
 def test_a_plain_read_names_the_file_that_it_cannot_open(site):

@@ -18,7 +18,8 @@ from trendmart.sources.writers import WarehouseBusyError, exclusive
 
 
 def facts(warehouse):
-    return tuples(warehouse.all_facts().join(warehouse.video_keys(), "video_sk").select("video_sk", "video_id", "views"))
+    named = warehouse.all_facts().join(warehouse.video_keys(), "video_sk")
+    return tuples(named.select("video_sk", "video_id", "views"))
 
 
 @pytest.fixture
@@ -112,7 +113,8 @@ def test_a_purge_finishes_after_a_crash_and_leaves_neither_a_copy_nor_a_free_key
 
 def test_a_retraction_spares_what_other_runs_need_and_retires_the_keys(site):
     other_day = dt.date(2024, 1, 31)
-    warehouse = site.warehouse(row(video_id="a"), row(video_id="a", trending_date="24.31.01", views=2), row(video_id="b"))
+    later_fact = row(video_id="a", trending_date="24.31.01", views=2)
+    warehouse = site.warehouse(row(video_id="a"), later_fact, row(video_id="b"))
     entries = [(RUN_1, name, 1, 10, key, DAY) for name in warehouse.tables for key in (1, 2)]
     entries += [(RUN_2, "fact_views", None, None, 1, day) for day in (DAY, other_day)]
     columns = "run_date date, table_name string, channel_id long, category_id long, video_sk long, trending_date date"

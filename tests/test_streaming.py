@@ -42,7 +42,8 @@ def test_rows_wait_for_their_category_across_restarts_and_keep_their_precedence(
 
 def test_a_small_batch_leaves_the_backlog_as_it_lies(site):
     warehouse, progress = site.warehouse(), site.path("progress")
-    stream_load(site.stage(*(unnamed(video_id=f"v{number}", views=number) for number in range(500))), warehouse, progress)
+    history = (unnamed(video_id=f"v{number}", views=number) for number in range(500))
+    stream_load(site.stage(*history), warehouse, progress)
     backlog = site.data_files("warehouse/stream_backlog")
 
     stream_load(site.stage(row(video_id="v7", views=-1, run_date=RUN_2)), warehouse, progress)

@@ -57,7 +57,8 @@ def count_violations(rules: Sequence[Rule]) -> dict[str, int]:
             raise ValueError(f"The columns of {rule.name} need different types among {_KEY_TYPES}.")
         key = ", ".join(f"CAST({by_type.get(kind, 'NULL')} AS {kind}) AS key_{kind}" for kind in _KEY_TYPES)
         applies = " AND ".join(f"{name} IS NOT NULL" for name in rule.columns)
-        offers[rule.rows].append(f"struct(hash('{domain}') AS domain, {key}, {is_unique} AS owns, {applies} AS applies)")
+        fields = f"hash('{domain}') AS domain, {key}, {is_unique} AS owns, {applies} AS applies"
+        offers[rule.rows].append(f"struct({fields})")
         count = "greatest(owners - 1, 0)" if is_unique else "if(owners = 0, referrers, 0)"
         totals.append(f"zeroifnull(sum({count}) FILTER (WHERE domain = hash('{domain}'))) AS {rule.name}")
     keys = (rows.selectExpr(f"inline(array({', '.join(structs)}))") for rows, structs in offers.items())

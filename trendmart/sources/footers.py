@@ -1,24 +1,28 @@
-"""Listing Parquet files and reading their footers on the executors, which need pyarrow's access to the store."""
+"""Listing and opening single Parquet files on the executors, which need pyarrow's access to the store."""
 
 from __future__ import annotations
 
 import re
 import sys
-from collections.abc import Collection, Iterable, Iterator
+from collections.abc import Collection, Iterable, Iterator, Mapping
+from contextlib import suppress
 from urllib.parse import quote
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyarrow.fs import FileSelector, FileSystem
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.pandas.types import from_arrow_schema, from_arrow_type, to_arrow_schema
+from pyspark.sql.types import StructField, StructType
 
 # This module travels with its tasks, so executors need not have the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _FOOTER = pa.schema({"uri": "string", "declared_rows": "int64", "layout": "string", "error": "string"})
+_ROWS_PER_BATCH = 4096
 
 
 def list_parquet_files(spark: SparkSession, root: str) -> DataFrame:
@@ -39,6 +43,33 @@ def read_footers(uris: DataFrame, columns: Collection[str]) -> DataFrame:
     return uris.mapInArrow(describe, from_arrow_schema(_FOOTER))
 
 
+def read_any_layout(uris: DataFrame, variants: Mapping[str, StructField]) -> DataFrame:
+    """The files' rows with ``uri`` and ``position``, as far as they can be decoded, in one plan for all layouts.
+
+    ``variants`` has a column for every name and type that occurs. A file fills those that it has.
+    """
+    wide = StructType([StructField(column, field.dataType) for column, field in variants.items()])
+    schema = to_arrow_schema(wide.add("uri", "string").add("position", "long"))
+    column_of = {(field.name, field.dataType.simpleString()): column for column, field in variants.items()}
+
+    def rows_of(uri: str) -> Iterator[pa.RecordBatch]:
+        (file_system, path), position = _open(uri), 0
+        with file_system.open_input_file(path) as file, suppress(OSError, pa.ArrowException):
+            reader = pq.ParquetFile(file, page_checksum_verification=True)
+            for batch in reader.iter_batches(_ROWS_PER_BATCH, columns=list({name for name, _ in column_of})):
+                typed = (field for field in batch.schema if field.type != pa.null())
+                found = {column_of[f.name, from_arrow_type(f.type).simpleString()]: batch[f.name] for f in typed}
+                found |= {"uri": pa.repeat(uri, len(batch)), "position": pa.array(position + np.arange(len(batch)))}
+                columns = [found.get(f.name, pa.nulls(len(batch))).cast(f.type, safe=False) for f in schema]
+                yield pa.record_batch(columns, schema)
+                position += len(batch)
+
+    def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (rows for batch in batches for uri in batch["uri"].to_pylist() for rows in rows_of(uri))
+
+    return uris.mapInArrow(read, from_arrow_schema(schema))
+
+
 def _expand(batches: Iterable[pa.RecordBatch], recursive: bool) -> Iterator[pa.RecordBatch]:
     """Replace each folder, which ends in a slash, by its entries."""
     for batch in batches:

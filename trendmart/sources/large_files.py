@@ -30,11 +30,12 @@ def cut_into_parts(lines: DataFrame, lines_per_part: int, list_format: ListForma
     """
     parts = pin(_between_records(lines, lines_per_part))
     text, number = F.col("text"), F.col("number")
+    encoding = encoding_of_parts(_content(), list_format.fallback_encodings, list_format.detect_encoding)
     files = Lookup.pin(
         parts.groupBy("file_name").agg(
             F.max(F.when(number == 1, csv_text.first_record(text))).alias("header"),
             F.bool_and(is_utf8(_content())).alias("is_utf8"),
-            encoding_of_parts(_content(), list_format.fallback_encodings, list_format.detect_encoding).alias("encoding"),
+            encoding.alias("encoding"),
         )
     )
     parts = files.attach_to(parts, ["file_name"], spread_by=["number"])

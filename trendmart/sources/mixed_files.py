@@ -17,20 +17,21 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import MapType, StructType
+from pyspark.sql.types import MapType, StructField, StructType
 
-from trendmart.operators.conform import conform, misfits
+from trendmart.functions.cells import convert
 from trendmart.operators.lookups import pin_lookup
 from trendmart.runtime import pin, pin_and_measure
 from trendmart.schemas import STAGED_ROWS, STRING, schema_of
 from trendmart.sources.files import qualified, unescaped
-from trendmart.sources.footers import list_parquet_files, read_footers
+from trendmart.sources.footers import list_parquet_files, read_any_layout, read_footers
 from trendmart.sources.staging import StagingArea
 
 # A load reads its rows several times. With more layouts than this, it reads them from one unified copy.
 MAX_RESCANNED_LAYOUTS = 3
 
 _UNIFIED = schema_of(STAGED_ROWS.schema, misfits=MapType(STRING, STRING), uri=STRING)
+_HAS_ROWS = "error IS NULL AND declared_rows > 0"
 _FLAT_NAME = r"/(\d{4}_\d\d_\d\d)_(..)_videos\.parquet\z"
 _TRY_EVERY_PAGE = {"ignoreCorruptFiles": "true", "parquet.page.verify-checksum.enabled": "true"}
 
@@ -56,9 +57,14 @@ def read_sound_files(staging: StagingArea, uris: DataFrame | None = None) -> tup
     breaks off halfway gives no rows at all.
     """
     footers, whole_folders = _footers(staging, uris), uris is None and staging.runs is None
-    paths = _paths_by_layout(footers, whole_folders)
-    trial, keep_trial = _read(staging.spark, paths, **_TRY_EVERY_PAGE), len(paths) > MAX_RESCANNED_LAYOUTS
-    trial = pin(trial.hint("rebalance")) if keep_trial else trial
+    layouts = [_parsed(layout) for (layout,) in footers.where(_HAS_ROWS).select("layout").distinct().collect()]
+    if keep_trial := len(layouts) > MAX_RESCANNED_LAYOUTS:
+        fields = dict.fromkeys(field for layout in layouts for field in layout)
+        variants = {f"variant_{number}": field for number, field in enumerate(fields)}
+        trial = pin(_unified(read_any_layout(footers.where(_HAS_ROWS), variants), variants))
+    else:
+        paths = _paths_by_layout(footers, whole_folders)
+        trial = _read(staging.spark, paths, **_TRY_EVERY_PAGE)
     # The digest is of no interest; asking for it forces the scan to decode every column.
     digest = F.max(F.xxhash64(*STAGED_ROWS.schema.names))
     decoded = trial.groupBy("uri").agg(F.count("*").alias("decoded"), digest.alias("digest"))
@@ -86,7 +92,7 @@ def _footers(staging: StagingArea, uris: DataFrame | None = None) -> DataFrame:
 
 
 def _paths_by_layout(files: DataFrame, whole_folders: bool) -> dict[str, list[str]]:
-    sound = files.where("error IS NULL AND declared_rows > 0")
+    sound = files.where(_HAS_ROWS)
     if whole_folders:
         folder = F.regexp_replace("uri", r"[^/]*\z", "").alias("folder")
         is_uniform = (F.count("error") == 0) & (F.min("layout") == F.max("layout"))
@@ -101,23 +107,34 @@ def _paths_by_layout(files: DataFrame, whole_folders: bool) -> dict[str, list[st
 
 
 def _read(spark: SparkSession, paths_by_layout: dict[str, list[str]], **options: str) -> DataFrame:
-    scans = [
-        _scan(spark, StructType.fromJson(json.loads(layout)), paths, options)
-        for layout, paths in paths_by_layout.items()
-    ]
+    scans = [_scan(spark, _parsed(layout), paths, options) for layout, paths in paths_by_layout.items()]
     return reduce(DataFrame.union, scans) if scans else spark.range(0).select().to(_UNIFIED)
 
 
+def _parsed(layout: str) -> StructType:
+    return StructType.fromJson(json.loads(layout))
+
+
 def _scan(spark: SparkSession, layout: StructType, paths: list[str], options: dict[str, str]) -> DataFrame:
     found = spark.read.schema(layout).options(recursiveFileLookup=True, **options).parquet(*paths)
-    origin = {
-        "uri": F.regexp_replace(unescaped(F.col("_metadata.file_path")), r"\A(\w+):///", "$1:/"),
-        "misfits": misfits(layout, STAGED_ROWS.schema),
-    }
-    if "row_id" not in layout.names:
-        origin["row_id"] = F.col("_metadata.row_index") + 1
-    by_path = {name: value for name, value in _origin_in_path().items() if name not in layout.names}
-    return conform(found.withColumns(origin).withColumns(by_path), _UNIFIED, allow_missing=True)
+    uri = F.regexp_replace(unescaped(F.col("_metadata.file_path")), r"\A(\w+):///", "$1:/")
+    placed = found.withColumns({"uri": uri, "position": F.col("_metadata.row_index")})
+    return _unified(placed, {field.name: field for field in layout})
+
+
+def _unified(found: DataFrame, variants: dict[str, StructField]) -> DataFrame:
+    """The staged columns and ``misfits``, from columns that each hold one name in one type."""
+    defaults = {"row_id": F.col("position") + 1, **_origin_in_path()}
+    columns, lost = [], []
+    for target in STAGED_ROWS.schema:
+        sources = [(F.col(column), field.dataType) for column, field in variants.items() if field.name == target.name]
+        absent = F.lit(None).cast(target.dataType)
+        typed = F.coalesce(*(convert(*source, target.dataType) for source in sources), absent)
+        columns.append(F.coalesce(typed, defaults.get(target.name, absent)).alias(target.name))
+        if texts := [value.cast("string") for value, kind in sources if kind != target.dataType]:
+            lost += [F.lit(target.name), F.when(typed.isNull(), F.coalesce(*texts))]
+    misfits = F.map_filter(F.create_map(*lost).cast("map<string, string>"), lambda _, text: text.isNotNull())
+    return found.select(*columns, misfits.alias("misfits"), "uri")
 
 
 def _origin_in_path() -> dict[str, Column]:
