@@ -18,7 +18,6 @@ TEST_SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
     "spark.driver.memory": "4g",
     "spark.buffer.pageSize": "1m",
-    "spark.sql.codegen.cache.maxEntries": "2000",
     # No result may depend on the time zone, so the tests run far away from UTC.
     "spark.sql.session.timeZone": "Pacific/Auckland",
 }

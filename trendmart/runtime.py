@@ -29,6 +29,10 @@ SESSION_SETTINGS = {
     ),
     # A job has its application to itself, and a class loader per session slows down code generation.
     "spark.sql.artifact.isolation.enabled": "false",
+    # One load generates more classes than the default of 100, so every batch of a stream would compile them anew.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Noting the Python call site of every expression costs several round trips to the JVM each.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 _scratch_lock = threading.Lock()
