@@ -10,7 +10,7 @@ from tests.compare import assert_rows, tuples
 from trendmart.plans.extract import BROKEN_FILES, BrokenFileError, ExtractReport, extract, extract_strictly
 from trendmart.plans.publish import publish
 from trendmart.quality.raw_files import garbled_files, header_drift
-from trendmart.sources.list_files import ListFormat, inspect_files, read_cells
+from trendmart.sources.list_files import ListFormat, inspect_files, read_cells, write_records
 from trendmart.sources.staging import StagingArea
 from trendmart.sources.table import Table
 
@@ -89,6 +89,21 @@ def test_broken_files_are_set_aside_once_and_the_others_staged(site):
     assert quarantined(site) == defects
 
 
+@pytest.mark.parametrize("broken", [[], ["NO.csv", "SE.csv"]])
+def test_staging_leaves_only_the_broken_files_for_a_second_look(site, broken):
+    raw = site.deliver({f"SE{number}.csv": list_file({}) for number in range(20)} | dict.fromkeys(broken, "<html>"))
+    written, suspects = write_records(raw.lists(), lambda records: len(records.collect()))
+    assert (written, tuples(suspects.select("file_name"))) == (20, [(name,) for name in broken])
+
+
+@pytest.mark.parametrize("sound", [0, 5])
+def test_a_broken_file_is_found_alone_and_among_sound_files_of_its_slot(site, monkeypatch, sound):
+    monkeypatch.setattr("trendmart.sources.list_files.FILE_SLOTS", 1)
+    raw = site.deliver({f"SE{number}.csv": list_file({}) for number in range(sound)} | {"NO.csv": "<html>"})
+    assert extract(raw, site.staging, site.path("quarantine")) == ExtractReport(sound, 1, [])
+    assert quarantined(site) == [("NO.csv", "no_header")]
+
+
 def test_extracting_again_replaces_only_the_delivered_countries_of_that_date(site):
     site.stage(row(title="old"), row(title="other country", country_code="NO"), row(title="other run", run_date=RUN_2))
     extract(site.deliver({"SE.csv": list_file({"title": "new"})}), site.staging, site.path("quarantine"))

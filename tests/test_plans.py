@@ -15,7 +15,7 @@ from trendmart.plans.load import load_warehouse
 from trendmart.reports.videos import daily_top, most_viewed
 from trendmart.runtime import scratch_folder
 from trendmart.sources.data_folder import DataFolder
-from trendmart.sources.list_files import read_records
+from trendmart.sources.list_files import read_cells
 
 
 @pytest.fixture
@@ -28,7 +28,7 @@ def plan_of(capsys):
 
 
 def test_raw_files_are_parsed_in_the_jvm_without_a_shuffle(spark, odd_dir, plan_of):
-    assert not re.search("Exchange|Python|Arrow", plan_of(read_records(DataFolder(spark, odd_dir).raw.lists())))
+    assert not re.search("Exchange|Python|Arrow", plan_of(read_cells(DataFolder(spark, odd_dir).raw.lists())))
 
 
 def test_the_channel_load_reads_one_column(site, plan_of):

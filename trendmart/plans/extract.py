@@ -14,7 +14,7 @@ from trendmart.operators.lookups import pin_lookup
 from trendmart.runtime import pin_and_measure, run_together
 from trendmart.schemas import BIGINT, BINARY, DATE, STRING, TableSpec, schema_of
 from trendmart.sources.categories import category_lookup, report_unreadable
-from trendmart.sources.list_files import USUAL_FORMAT, ListFormat, broken_files, read_records
+from trendmart.sources.list_files import USUAL_FORMAT, ListFormat, broken_files, write_records
 from trendmart.sources.raw import RawSource
 from trendmart.sources.staging import StagingArea
 from trendmart.sources.table import Table
@@ -51,16 +51,14 @@ def extract(
     """Stage the records of all sound files, and set the broken files aside in the folder ``quarantine``.
 
     A country that delivers records has its staged file of that run date replaced as a whole. Other countries
-    and dates stay as they are, so an extract can be repeated, or run again for a few countries.
+    and dates stay as they are, so an extract can be repeated, or run again for a few countries. The pass that
+    stages the records also finds the broken files; only those are parsed again, to be set aside.
     """
     files, documents = raw.lists(), raw.documents()
-    outcome = run_together(
-        staging.spark,
-        lambda: _stage(files, documents, staging, list_format),
-        lambda: quarantine_broken_files(files, quarantine, list_format),
-        lambda: report_unreadable(documents),
+    (rows_written, suspects), unreadable = run_together(
+        staging.spark, lambda: _stage(files, documents, staging, list_format), lambda: report_unreadable(documents)
     )
-    report = ExtractReport(*outcome)
+    report = ExtractReport(rows_written, quarantine_broken_files(suspects, quarantine, list_format), unreadable)
     log.info("Extracted into %s: %s", staging.path, report)
     return report
 
@@ -76,7 +74,7 @@ def extract_strictly(
     files, documents = raw.lists(), raw.documents()
     first_broken = dict(broken_files(files, list_format).groupBy("run_date").agg(F.min("file_name")).collect())
     clean = files.where(~F.col("run_date").isin(list(first_broken)))
-    rows_written = _stage(clean, documents, staging, list_format)
+    rows_written, _ = _stage(clean, documents, staging, list_format)
     if first_broken:
         raise BrokenFileError(first_broken)
     return ExtractReport(rows_written, 0, report_unreadable(documents))
@@ -100,6 +98,10 @@ def quarantine_broken_files(files: DataFrame, quarantine: str, list_format: List
     return found["files"]
 
 
-def _stage(files: DataFrame, documents: DataFrame, staging: StagingArea, list_format: ListFormat) -> int:
-    records = read_records(files, list_format, regroup=True)
-    return staging.replace_partitions(with_category_names(records, documents), clustered=True)
+def _stage(
+    files: DataFrame, documents: DataFrame, staging: StagingArea, list_format: ListFormat
+) -> tuple[int, DataFrame]:
+    def replace(records: DataFrame) -> int:
+        return staging.replace_partitions(with_category_names(records, documents), clustered=True)
+
+    return write_records(files, replace, list_format)

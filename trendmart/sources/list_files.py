@@ -6,9 +6,10 @@ records apart costs more, and can be spread over many tasks. With the usual form
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from trendmart.functions import csv_text
@@ -24,9 +25,13 @@ LIST_SUFFIX = ".csv"
 # A first record without this name is not a header, but an error page or the like.
 REQUIRED_COLUMN = "category_id"
 
-# When records are regrouped, a longer file is dealt to several tasks.
+# When records are written, a longer file is dealt to several tasks.
 RECORDS_PER_BLOCK = 50_000
 
+# Files are hashed to this many slots, which bounds what a read notes about the broken ones.
+FILE_SLOTS = 2**16
+
+_ORIGIN = (*STAGED_FILE, "file_name")
 _PLACED_RECORD = schema_of(LIST_RECORD, **{name: STAGED_ROWS.schema[name].dataType for name in ARRIVAL})
 
 
@@ -104,38 +109,58 @@ def broken_files(files: DataFrame, list_format: ListFormat = USUAL_FORMAT) -> Da
     return broken.select("file_name", "run_date", "defect", "content", part_number().alias("part"))
 
 
-def read_cells(files: DataFrame, list_format: ListFormat = USUAL_FORMAT, *, regroup: bool = False) -> DataFrame:
+def read_cells(files: DataFrame, list_format: ListFormat = USUAL_FORMAT) -> DataFrame:
     """One row per record of the sound list files: where it came from, and the declared columns as text.
 
     Cells are found by header name. Absent cells and missing tokens are null, undeclared columns are dropped,
-    and ``row_id`` counts a file's records from 1.
+    and ``row_id`` counts a file's records from 1. Nothing is shuffled.
+    """
+    return _cells_of(_records_of(inspect_files(files, list_format)), list_format)
+
+
+def write_records(
+    files: DataFrame, write: Callable[[DataFrame], int], list_format: ListFormat = USUAL_FORMAT
+) -> tuple[int, DataFrame]:
+    """Let ``write`` store the typed records in one action. Returns its count and the files that may be broken.
 
-    ``regroup`` adds the only shuffle. It brings the small files of a run and country together, as a write to a
-    staging area needs them, and splits the large ones.
+    Records are as by :func:`read_cells`, with null for a cell that does not fit its type. One shuffle brings the
+    small files of a run and country together, as a staging area needs them, and splits the large ones.
+
+    The same pass notes the runs and slots of the broken files, so that only files in those need a second look.
+    A repeated task notes the same ones again, which changes nothing.
     """
-    origin = [*STAGED_FILE, "file_name"]
+    slot, is_broken, noted = f"pmod(hash(run_date, file_name), {FILE_SLOTS})", F.isnotnull("defect"), Observation()
+    inspected = inspect_files(files, list_format).observe(
+        noted,
+        F.collect_set(F.when(is_broken, F.col("run_date"))).alias("runs"),
+        F.array_join(F.collect_set(F.when(is_broken, F.expr(slot))).cast("array<string>"), ", ").alias("slots"),
+    )
+    records = _records_of(inspected).withColumn("block", F.floor(F.col("row_id") / RECORDS_PER_BLOCK))
+    written = write(conform(_cells_of(records.hint("rebalance", *STAGED_FILE, "block"), list_format), _PLACED_RECORD))
+    if not written:
+        # Spark drops a stage that gave no rows from its plan, and with it whatever that stage noted.
+        return 0, files
+    runs, slots = noted.get["runs"], noted.get["slots"]
+    return written, files.where(F.col("run_date").isin(runs)).where(f"{slot} IN ({slots or 'NULL'})")
+
+
+def _records_of(inspected: DataFrame) -> DataFrame:
     places = F.transform(F.lit(LIST_RECORD.names), lambda name: F.array_position("header", name).cast("int") - 1)
-    records = (
-        inspect_files(files, list_format)
-        .withColumn("places", places)
-        .select(*origin, "places", "part.records_before", F.posexplode_outer("records").alias("row_id", "record"))
+    return (
+        inspected.withColumn("places", places)
+        .select(*_ORIGIN, "places", "part.records_before", F.posexplode_outer("records").alias("row_id", "record"))
         .where("row_id > 0")
         .withColumn("row_id", F.col("row_id") + F.zeroifnull("records_before"))
         .drop("records_before")
     )
-    if regroup:
-        records = records.withColumn("block", F.floor(F.col("row_id") / RECORDS_PER_BLOCK))
-        records = records.hint("rebalance", *STAGED_FILE, "block")
+
+
+def _cells_of(records: DataFrame, list_format: ListFormat) -> DataFrame:
     declared = F.transform("places", lambda place: csv_text.unquote(F.get("cells", place)))
     values = F.transform(declared, lambda cell: null_if_missing(cell, list_format.missing_tokens))
     named = (f"values[{index}] AS {name}" for index, name in enumerate(LIST_RECORD.names))
     return (
         records.withColumn("cells", csv_text.split_cells(F.col("record")))
         .withColumn("values", values)
-        .selectExpr(*origin, "row_id", *named)
+        .selectExpr(*_ORIGIN, "row_id", *named)
     )
-
-
-def read_records(files: DataFrame, list_format: ListFormat = USUAL_FORMAT, *, regroup: bool = False) -> DataFrame:
-    """Like :func:`read_cells`, with integers and flags typed. A cell that does not fit its type is null."""
-    return conform(read_cells(files, list_format, regroup=regroup), _PLACED_RECORD)

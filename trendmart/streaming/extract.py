@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 
 from trendmart.operators.keyed import insert_absent
 from trendmart.plans.extract import quarantine_broken_files, with_category_names
-from trendmart.runtime import run_together
-from trendmart.sources.list_files import USUAL_FORMAT, ListFormat, read_records
+from trendmart.runtime import pin
+from trendmart.sources.list_files import USUAL_FORMAT, ListFormat, write_records
 from trendmart.sources.raw import RawSource
 from trendmart.sources.staging import StagingArea, run_dates_of
 from trendmart.streaming.drain import drain
@@ -28,18 +30,17 @@ def stream_extract(
     """
     staging.create_if_missing()
 
-    def stage(files: DataFrame) -> None:
-        runs = {"run_date": run_dates_of(files)}
-        records = with_category_names(read_records(files, list_format, regroup=True), raw.documents())
+    def stage(names: DataFrame, records: DataFrame) -> int:
+        runs, rows = {"run_date": run_dates_of(names)}, with_category_names(records, raw.documents())
         staged_files = staging.read(runs).select("run_date", "file_name").distinct()
-        if files.join(staged_files, staged_files.columns, "left_semi").isEmpty():
-            staging.append(records, clustered=True)
-        else:
-            insert_absent(staging, records, runs)
+        if names.join(staged_files, staged_files.columns, "left_semi").isEmpty():
+            return staging.append(rows, clustered=True)
+        return insert_absent(staging, rows, runs)
 
     def handle_batch(files: DataFrame, _batch_id: int) -> None:
-        run_together(
-            staging.spark, lambda: stage(files), lambda: quarantine_broken_files(files, quarantine, list_format)
-        )
+        # A stream's batch cannot be narrowed to some columns, so its names are read once and kept.
+        names = pin(files.select("run_date", "file_name"))
+        _, suspects = write_records(files, partial(stage, names), list_format)
+        quarantine_broken_files(suspects, quarantine, list_format)
 
     drain(raw.stream_lists(files_per_batch), progress, handle_batch)
