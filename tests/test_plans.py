@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tests.builders import DAY, RUN_1, row
 from trendmart.operators.keyed import absent_rows
 from trendmart.operators.lookups import pin_lookup
-from trendmart.plans.dimensions import channel_candidates, video_candidates
+from trendmart.plans.dimensions import channel_candidates, video_candidates, with_attributes
 from trendmart.plans.facts import months_of
 from trendmart.plans.load import load_warehouse
 from trendmart.reports.videos import daily_top, most_viewed
@@ -55,6 +55,15 @@ def test_rows_are_reduced_before_their_first_shuffle(spark, odd_dir, plan_of):
         assert steps.index(reducer) < steps.index("Exchange")
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_the_texts_of_videos_cross_one_shuffle(spark, odd_dir, plan_of):
+    data = DataFolder(spark, odd_dir)
+    assert "description" not in plan_of(video_candidates(data.staged, data.warehouse.channels.read()))
+    plan = plan_of(with_attributes(data.warehouse.videos.read(), data.staged))
+    texts, keys = re.findall(r"^\(\d+\) Exchange\nInput.*", plan, re.MULTILINE)
+    assert "video_sk" not in texts and set(re.findall(r"(\w+)#", keys)) == {"video_id", "video_sk", "channel_id"}
+
+
 def test_the_daily_top_narrows_dimensions_where_they_lie(spark, odd_dir, plan_of):
     plan = plan_of(daily_top(DataFolder(spark, odd_dir).warehouse))
     assert "BroadcastHashJoin LeftSemi" in plan and not re.search("stored_videos|hashpartitioning", plan)

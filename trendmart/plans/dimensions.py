@@ -1,7 +1,7 @@
 """From staged rows to new members of the four dimensions. The first row to bring a key wins.
 
-Each ``*_candidates`` function gives one row per natural key in the shape of its table, whether or not the key
-is stored. ``carry`` names further staged columns to take from the winning row.
+Each ``*_candidates`` function gives one row per natural key, whether or not the key is stored. ``carry`` names
+further staged columns to take from the winning row.
 """
 
 from __future__ import annotations
@@ -13,11 +13,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trendmart.functions.dates import calendar_attributes, parse_instant
-from trendmart.operators.keyed import insert_absent
+from trendmart.operators.keyed import insert_absent, new_rows
 from trendmart.operators.lookups import pin_lookup
 from trendmart.operators.picking import first_per_key
 from trendmart.runtime import run_together
-from trendmart.schemas import ARRIVAL, DIM_CATEGORY, DIM_CHANNEL, DIM_TIME, DIM_VIDEO, DIMENSIONS, FLAGS, TableSpec
+from trendmart.schemas import (
+    ARRIVAL,
+    DIM_CATEGORY,
+    DIM_CHANNEL,
+    DIM_TIME,
+    DIM_VIDEO,
+    DIMENSIONS,
+    FLAGS,
+    KEY_BLOCK_BITS,
+    TableSpec,
+)
 from trendmart.sources.staging import naming_rows, with_day
 from trendmart.sources.warehouse import Warehouse
 
@@ -58,8 +68,7 @@ def insert_dimensions(
         return insert_absent(warehouse.dates, date_candidates(staged))
 
     def videos() -> int:
-        admitted = of_known_category(staged, warehouse.categories.read())
-        return insert_absent(warehouse.videos, video_candidates(admitted, warehouse.channels.read(), order=order))
+        return insert_videos(of_known_category(staged, warehouse.categories.read()), warehouse, order=order)[1]
 
     inserted = {}
     for phase in ({DIM_CHANNEL: channels, DIM_CATEGORY: categories, DIM_TIME: dates}, {DIM_VIDEO: videos}):
@@ -68,6 +77,20 @@ def insert_dimensions(
     return inserted
 
 
+def insert_videos(
+    admitted: DataFrame, warehouse: Warehouse, carry: Sequence[str] = (), order: Sequence[str] = ARRIVAL
+) -> tuple[DataFrame, int]:
+    """Insert the absent videos of the ``admitted`` rows, and return their keys with ``carry``, and their number.
+
+    Channels and surrogate keys are settled on narrow rows. The texts are read only if there is a new video, and
+    go from their one shuffle straight into the table. Only a load that fills several key blocks rebalances them.
+    """
+    keys, count = new_rows(warehouse.videos, video_candidates(admitted, warehouse.channels.read(), carry, order))
+    if count:
+        warehouse.videos.append(with_attributes(keys, admitted, order), clustered=count <= 2**KEY_BLOCK_BITS)
+    return keys, count
+
+
 def channel_candidates(staged: DataFrame, loaded_at: dt.datetime | None, carry: Sequence[str] = ()) -> DataFrame:
     """Channels, stamped as first seen at ``loaded_at``, or now."""
     first = first_per_key(staged.where("channel_title IS NOT NULL"), DIM_CHANNEL.key, ARRIVAL, carry)
@@ -88,19 +111,23 @@ def date_candidates(staged: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
 def video_candidates(
     admitted: DataFrame, channels: DataFrame, carry: Sequence[str] = (), order: Sequence[str] = ARRIVAL
 ) -> DataFrame:
-    """Videos as the first of their ``admitted`` rows shows them."""
+    """Videos with the channel that the first of their ``admitted`` rows names, and without their texts."""
     rows = admitted.where("video_id IS NOT NULL")
-    return as_videos(first_per_key(rows, DIM_VIDEO.key, order, [*VIDEO_ATTRIBUTES, *carry]), channels)
+    return _with_channel(first_per_key(rows, DIM_VIDEO.key, order, ["channel_title", *carry]), channels)
 
 
-def as_videos(rows: DataFrame, channels: DataFrame) -> DataFrame:
-    """Staged attributes with a typed ``publish_time`` and the ``channel_id`` of their title, if it has one.
+def with_attributes(keys: DataFrame, admitted: DataFrame, order: Sequence[str] = ARRIVAL) -> DataFrame:
+    """Whole videos for rows of ``video_id``, ``video_sk`` and ``channel_id``, as their first row shows them.
 
-    Both sides of the join come straight from a shuffle or a scan, so adaptive execution splits the
-    partition of a channel with very many videos.
+    The reduction leaves the texts sorted by video, so the merge join moves only the keys.
     """
-    typed = rows.withColumn("publish_time", parse_instant(F.col("publish_time")))
-    return typed.join(channels.select("channel_title", "channel_id"), "channel_title", "left")
+    attributes = _typed(first_per_key(admitted, DIM_VIDEO.key, order, VIDEO_ATTRIBUTES))
+    return attributes.join(keys.select("video_id", "video_sk", "channel_id").hint("merge"), "video_id")
+
+
+def as_videos(rows: DataFrame, channels: DataFrame) -> DataFrame:
+    """Staged attributes with a typed ``publish_time`` and the ``channel_id`` of their title, if it has one."""
+    return _with_channel(_typed(rows), channels)
 
 
 def of_known_category(staged: DataFrame, categories: DataFrame) -> DataFrame:
@@ -123,3 +150,12 @@ def videos_after_load(staged: DataFrame, warehouse: Warehouse, categories: DataF
     admitted = of_known_category(staged, categories).select("video_id")
     videos = stored.unionByName(admitted, allowMissingColumns=True).where("video_id IS NOT NULL")
     return videos.groupBy("video_id").agg(F.max("video_sk").alias("video_sk"))
+
+
+def _typed(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("publish_time", parse_instant(F.col("publish_time")))
+
+
+def _with_channel(rows: DataFrame, channels: DataFrame) -> DataFrame:
+    """Both sides come straight from a shuffle or a scan, so adaptive execution splits a channel of many videos."""
+    return rows.join(channels.select("channel_title", "channel_id"), "channel_title", "left")

@@ -90,7 +90,7 @@ def _insert_in_file_order(
     known_since = pin_lookup(warehouse.categories.read().select("category_id").join(new_since, "category_id", "left"))
     known_by_now = F.col("since").isNull() | (F.col("since") <= F.struct(*STAGED_FILE))
     admitted = staged.join(known_since, "category_id").where(known_by_now)
-    videos = _insert(warehouse.videos, dimensions.video_candidates(admitted, warehouse.channels.read(), STAGED_FILE))
+    videos, _ = dimensions.insert_videos(admitted, warehouse, STAGED_FILE)
     return {"new_channels": channels, "new_categories": categories, "new_videos": videos, "new_dates": dates}
 
 

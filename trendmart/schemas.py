@@ -105,8 +105,9 @@ BY_RUN = Partition("run_date", DATE)
 BY_MONTH = Partition("trending_month", DATE, "trunc(trending_date, 'month')")
 
 # Keys are handed out in ascending order, so recent videos, the ones that change, share a few blocks of
-# 2^24 keys. The modulus bounds the number of folders however sparse the keys are.
-BY_KEY_BLOCK = Partition("key_block", BIGINT, "pmod(shiftright(video_sk, 24), 1000)")
+# keys. The modulus bounds the number of folders however sparse the keys are.
+KEY_BLOCK_BITS = 24
+BY_KEY_BLOCK = Partition("key_block", BIGINT, f"pmod(shiftright(video_sk, {KEY_BLOCK_BITS}), 1000)")
 
 STAGED_ROWS = TableSpec(
     "staged_rows",
