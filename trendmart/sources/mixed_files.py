@@ -127,11 +127,14 @@ def _unified(found: DataFrame, variants: dict[str, StructField]) -> DataFrame:
     defaults = {"row_id": F.col("position") + 1, **_origin_in_path()}
     columns, lost = [], []
     for target in STAGED_ROWS.schema:
-        sources = [(F.col(column), field.dataType) for column, field in variants.items() if field.name == target.name]
+        sources = {column: field.dataType for column, field in variants.items() if field.name == target.name}
+        if sources == {target.name: target.dataType} and target.name not in defaults:
+            columns.append(target.name)
+            continue
         absent = F.lit(None).cast(target.dataType)
-        typed = F.coalesce(*(convert(*source, target.dataType) for source in sources), absent)
+        typed = F.coalesce(*(convert(F.col(column), kind, target.dataType) for column, kind in sources.items()), absent)
         columns.append(F.coalesce(typed, defaults.get(target.name, absent)).alias(target.name))
-        if texts := [value.cast("string") for value, kind in sources if kind != target.dataType]:
+        if texts := [F.col(column).cast("string") for column, kind in sources.items() if kind != target.dataType]:
             lost += [F.lit(target.name), F.when(typed.isNull(), F.coalesce(*texts))]
     misfits = F.map_filter(F.create_map(*lost).cast("map<string, string>"), lambda _, text: text.isNotNull())
     return found.select(*columns, misfits.alias("misfits"), "uri")
