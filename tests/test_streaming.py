@@ -90,6 +90,16 @@ def test_without_a_run_date_a_streamed_file_is_dated_by_its_arrival(site):
     assert site.staging.run_dates() == [RUN_2]
 
 
+def test_a_raw_file_of_zero_bytes_is_set_aside_once_under_the_day_of_its_arrival(site):
+    raw = replace(site.deliver({"SE.csv": list_file({}), "NO #1.csv": "", "_hidden.csv": ""}), run_date=None)
+    noon = dt.datetime.combine(RUN_2, dt.time(12), dt.timezone.utc).timestamp()
+    os.utime(site.root / "raw" / "NO #1.csv", (noon, noon))
+    run_with_replay(site, lambda progress: stream_extract(raw, site.staging, site.path("quarantine"), progress))
+    broken = Table.under(site.spark, site.path("quarantine"), BROKEN_FILES).read()
+    assert tuples(broken) == [("NO #1.csv", RUN_2, "no_header", b"", 1)]
+    assert site.staging.read().count() == 1
+
+
 def test_daily_totals_take_revised_and_very_late_rows(site):
     def deliver(*rows):
         staging = site.stage(*rows)

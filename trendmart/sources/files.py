@@ -27,6 +27,14 @@ def modification_times(spark: SparkSession, folder: str) -> dict[str, float]:
     return {entry.getPath().getName(): entry.getModificationTime() / 1000 for entry in file_system.listStatus(path)}
 
 
+def empty_files(spark: SparkSession, pattern: str) -> dict[str, int]:
+    """The visible files of zero bytes that match a glob, by name, with their last change in milliseconds."""
+    file_system, path = _resolve(spark, pattern)
+    empty = (entry for entry in file_system.globStatus(path) or () if not entry.getLen() and entry.isFile())
+    changed = {entry.getPath().getName(): entry.getModificationTime() for entry in empty}
+    return {name: time for name, time in changed.items() if not name.startswith((".", "_"))}
+
+
 def read_note(spark: SparkSession, uri: str) -> str:
     """The text of a small file; empty if there is none."""
     file_system, path = _resolve(spark, uri)

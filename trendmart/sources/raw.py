@@ -6,7 +6,6 @@ import datetime as dt
 from dataclasses import dataclass, field
 from functools import cached_property
 from typing import Protocol
-from urllib.parse import unquote
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
@@ -15,7 +14,7 @@ from pyspark.sql.streaming import DataStreamReader
 
 from trendmart.functions.dates import utc_date
 from trendmart.schemas import BIGINT, BINARY, DATE, STRING, TIMESTAMP, schema_of
-from trendmart.sources.files import unescaped
+from trendmart.sources.files import empty_files, unescaped
 
 LIST_FILES = schema_of(file_name=STRING, run_date=DATE, content=BINARY)
 
@@ -47,6 +46,9 @@ class RawSource(Protocol):
     def stream_lists(self, files_per_batch: int | None = None) -> DataFrame:
         """The list files as they arrive."""
 
+    def unstreamed_lists(self) -> DataFrame:
+        """The list files that :meth:`stream_lists` passes over, dated as it would date them."""
+
     def documents(self) -> DataFrame:
         """The category documents, with the columns of :data:`CATEGORY_FILES`."""
 
@@ -69,11 +71,8 @@ class RawFolder:
 
     def lists(self, up_to_bytes: int | None = None) -> DataFrame:
         files = self._files(self.spark.read, _LISTS)
-        # Spark's scan passes over files of zero bytes, but they are broken deliveries and must be reported.
-        names = pa.array([unquote(uri.rpartition("/")[2]) for uri in files.inputFiles()], pa.string())
-        listed = self.spark.createDataFrame(pa.table({"file_name": names}))
-        hollow = listed.join(files, "file_name", "left_anti").withColumn("content", F.lit(b""))
         chosen = files if up_to_bytes is None else files.where(F.col("length") <= up_to_bytes)
+        hollow = self._hollow_lists()
         return _dated(chosen.select(*hollow.columns).union(hollow), F.lit(self.batch_date))
 
     def lines(self, above_bytes: int) -> DataFrame:
@@ -88,12 +87,24 @@ class RawFolder:
         )
 
     def stream_lists(self, files_per_batch: int | None = None) -> DataFrame:
-        files = self._files(_stream_reader(self.spark, files_per_batch), _LISTS)
-        return _dated(files, F.lit(self.run_date) if self.run_date else utc_date(F.col("modificationTime")))
+        return self._dated_on_arrival(self._files(_stream_reader(self.spark, files_per_batch), _LISTS))
+
+    def unstreamed_lists(self) -> DataFrame:
+        return self._dated_on_arrival(self._hollow_lists())
 
     def documents(self) -> DataFrame:
         return self._files(self.spark.read, "*.json").select("file_name", F.col("content").cast("string"))
 
+    def _hollow_lists(self) -> DataFrame:
+        """Spark's scans pass over files of zero bytes, but they are broken deliveries and must be reported."""
+        changed = empty_files(self.spark, f"{self.path}/{_LISTS}")
+        names, times = pa.array(changed.keys(), pa.string()), pa.array(changed.values(), pa.timestamp("ms", "UTC"))
+        found = self.spark.createDataFrame(pa.table({"file_name": names, "modificationTime": times}))
+        return found.withColumn("content", F.lit(b""))
+
+    def _dated_on_arrival(self, files: DataFrame) -> DataFrame:
+        return _dated(files, F.lit(self.run_date) if self.run_date else utc_date(F.col("modificationTime")))
+
     def _files(self, reader: DataFrameReader | DataStreamReader, pattern: str) -> DataFrame:
         files = reader.format("binaryFile").schema(BINARY_FILE).load(self.path, pathGlobFilter=pattern)
         return files.withColumn("file_name", F.substring_index("path", "/", -1))
@@ -124,6 +135,9 @@ class RawArchive:
         reader = _stream_reader(self.spark, files_per_batch)
         return self._redated(reader.schema(PACKED_FILES).parquet(self.lists_path))
 
+    def unstreamed_lists(self) -> DataFrame:
+        return self.spark.range(0).select().to(PACKED_FILES)
+
     def documents(self) -> DataFrame:
         return self.spark.read.schema(CATEGORY_FILES).parquet(self.documents_path)
 

@@ -26,7 +26,8 @@ def stream_extract(
     """Add the records of newly arrived files to the staging area, and set broken files aside in ``quarantine``.
 
     Another file of the same run and country adds to its rows. If a batch brings a file that its run already
-    has, as a replayed one does, only the records at absent positions are added.
+    has, as a replayed one does, only the records at absent positions are added. Files of zero bytes reach no
+    batch, and are set aside once the stream has caught up.
     """
     staging.create_if_missing()
 
@@ -44,3 +45,4 @@ def stream_extract(
         quarantine_broken_files(suspects, quarantine, list_format)
 
     drain(raw.stream_lists(files_per_batch), progress, handle_batch)
+    quarantine_broken_files(raw.unstreamed_lists(), quarantine, list_format)
