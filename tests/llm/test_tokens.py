@@ -21,7 +21,7 @@ from tokenizers import Tokenizer, models, pre_tokenizers
 from tests.compare import assert_rows, tuples
 from tests.llm.corpora import ODD_ROWS, documents, prose
 from trendmart.llm import queries
-from trendmart.llm.tokens.bins import best_fit
+from trendmart.llm.tokens.bins import best_fit, largest_first
 from trendmart.llm.tokens.counts import count_tokens
 from trendmart.llm.tokens.encoder import Encoder
 from trendmart.llm.tokens.packing import pack_sequences, pieces_of
@@ -157,6 +157,19 @@ def test_bins_close_as_in_a_plain_search(max_open):
     assert [sum(items) for items in bins] == plain_best_fit(sizes, 100, max_open)
 
 
+def test_looking_ahead_is_bounded_and_keeps_ties_in_order():
+    stream = zip([1, 3, 3, 2, 9], "abcde")
+    ordered = largest_first(stream, 3)
+    assert next(ordered) == (3, "b") and next(stream) == (2, "d")
+    assert list(ordered) == [(3, "c"), (1, "a"), (9, "e")]
+
+
+@pytest.mark.parametrize(("lookahead", "bins"), [(1, 6), (8, 4)])
+def test_short_pieces_wait_for_the_gaps_that_long_ones_leave(lookahead, bins):
+    items = largest_first(((size, size) for size in [4] * 4 + [6] * 4), lookahead)
+    assert len(list(best_fit(items, 10, 4))) == bins
+
+
 def expected_pieces(doc_id, ids, max_tokens):
     total = len(ids) // 4
     lengths = [(total - 1) % max_tokens + 1] + [max_tokens] * ((total - 1) // max_tokens)
@@ -205,4 +218,4 @@ def test_the_sample_is_packed_close_to_the_fewest_sequences(spark, sample_dir, s
     expected = [piece for doc_id, ids in sample_ids.items() for piece in expected_pieces(doc_id, ids, 2048)]
     assert_rows(pieces.select(pieces.columns[:5]), expected)
     lengths = sequence_lengths(pieces)
-    assert max(lengths) <= 2048 and len(lengths) <= 1.02 * math.ceil(sum(lengths) / 2048)
+    assert max(lengths) <= 2048 and len(lengths) <= 1.003 * math.ceil(sum(lengths) / 2048)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
+from itertools import islice
 from typing import Generic, TypeVar
 
 Item = TypeVar("Item")
@@ -38,6 +39,16 @@ class OpenBins(Generic[Item]):
         return bins.pop()
 
 
+def largest_first(sized_items: Iterable[tuple[int, Item]], lookahead: int) -> Iterator[tuple[int, Item]]:
+    """The items with each run of ``lookahead`` in descending size. Equal sizes keep their order.
+
+    Small items then arrive when there are gaps for them, and do not use up the room that large ones need.
+    """
+    remaining = iter(sized_items)
+    while run := list(islice(remaining, lookahead)):
+        yield from sorted(run, key=lambda sized: -sized[0])
+
+
 def best_fit(sized_items: Iterable[tuple[int, Item]], capacity: int, max_open: int) -> Iterator[list[Item]]:
     """Pack items of sizes from 1 to ``capacity`` as they come, and yield each bin when it closes.
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from trendmart.llm.documents import id_of, text_of
-from trendmart.llm.tokens.bins import best_fit
+from trendmart.llm.tokens.bins import best_fit, largest_first
 from trendmart.llm.tokens.encoder import ID_TYPE, Encoder
 from trendmart.llm.tokens.vocabulary import load_vocabulary
 
@@ -43,6 +43,7 @@ def pack_sequences(
     max_tokens: int = 2048,
     end_id: int = 0,
     open_sequences: int = 2048,
+    lookahead: int = 2048,
 ) -> DataFrame:
     """``sequence_id``, ``n_tokens``, ``ids`` as little-endian unsigned 32-bit integers, and ``pieces``.
 
@@ -52,17 +53,18 @@ def pack_sequences(
     null or repeated id.
 
     Each partition is packed as a stream with ``open_sequences`` bins, so there is no shuffle and memory does not
-    grow with the data. Its rows are sorted first, which makes a repeated task produce the same sequences.
+    grow with the data. Of every ``lookahead`` pieces the longest are placed first; 1 places them as they come. A
+    partition's rows are sorted beforehand, which makes a repeated task produce the same sequences.
     """
-    if max_tokens < 1 or open_sequences < 1:
-        raise ValueError("max_tokens and open_sequences must be positive.")
+    if min(max_tokens, open_sequences, lookahead) < 1:
+        raise ValueError("max_tokens, open_sequences and lookahead must be positive.")
     vocabulary = documents.sparkSession.sparkContext.broadcast(load_vocabulary(tokenizer_file))
 
     def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoded = Encoder(vocabulary.value).documents(batches, end_id)
         pieces = ((piece.length, piece) for doc_id, ids in encoded for piece in _cut(doc_id, ids, max_tokens))
         first_id = TaskContext.get().partitionId() * _SEQUENCES_PER_PARTITION
-        sequences = enumerate(best_fit(pieces, max_tokens, open_sequences), first_id)
+        sequences = enumerate(best_fit(largest_first(pieces, lookahead), max_tokens, open_sequences), first_id)
         while rows := [_row(*sequence) for sequence in islice(sequences, _IDS_PER_BATCH // max_tokens + 1)]:
             yield pa.RecordBatch.from_pylist(rows, _SEQUENCE)
 
