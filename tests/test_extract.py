@@ -89,11 +89,13 @@ def test_broken_files_are_set_aside_once_and_the_others_staged(site):
     assert quarantined(site) == defects
 
 
-@pytest.mark.parametrize("broken", [[], ["NO.csv", "SE.csv"]])
-def test_staging_leaves_only_the_broken_files_for_a_second_look(site, broken):
+@pytest.mark.parametrize("broken", [[], ["DK 100%25+é.csv", "NO.csv"]])
+def test_only_broken_files_are_opened_a_second_time(site, broken):
     raw = site.deliver({f"SE{number}.csv": list_file({}) for number in range(20)} | dict.fromkeys(broken, "<html>"))
     written, suspects = write_records(raw.lists(), lambda records: len(records.collect()))
-    assert (written, tuples(suspects.select("file_name"))) == (20, [(name,) for name in broken])
+    for sound in (site.root / "raw").glob("SE*.csv"):
+        sound.unlink()
+    assert (written, tuples(suspects)) == (20, [(name, RUN_1, b"<html>") for name in broken])
 
 
 @pytest.mark.parametrize("sound", [0, 5])

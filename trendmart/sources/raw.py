@@ -107,7 +107,8 @@ class RawFolder:
 
     def _files(self, reader: DataFrameReader | DataStreamReader, pattern: str) -> DataFrame:
         files = reader.format("binaryFile").schema(BINARY_FILE).load(self.path, pathGlobFilter=pattern)
-        return files.withColumn("file_name", F.substring_index("path", "/", -1))
+        # Spark applies a filter on metadata to its listing, and never opens the files that fail it.
+        return files.withColumn("file_name", unescaped(F.col("_metadata.file_name")))
 
 
 @dataclass(frozen=True)
