@@ -68,6 +68,20 @@ def test_a_damaged_file_is_quarantined_once_and_its_sound_copy_loads(site):
     assert tuples(warehouse.side_table(STREAMED_FILES).read()) == supplied
 
 
+def test_staged_files_of_zero_bytes_are_quarantined_once(site):
+    warehouse, staging = site.warehouse(), site.stage(row(video_id="lost", country_code="AR"))
+    # Both files are emptied on purpose, as an upload that broke off would leave them.
+    for file in (*site.data_files("staging"), site.root / "staging" / "2024_02_08_NO_videos.parquet"):
+        file.write_bytes(b"")
+    site.stage(row(video_id="fine"))
+    by_glob = replace(staging, path=site.path("stag*"))
+    run_with_replay(site, lambda progress: stream_load(by_glob, warehouse, progress))
+
+    quarantined = warehouse.side_table(QUARANTINED_FILES).read().where("error LIKE '%0 bytes%'")
+    assert tuples(quarantined.select("run_date", "country_code")) == [(RUN_1, "AR"), (RUN_2, "NO")]
+    assert tuples(warehouse.video_keys()) == [("fine", 1)]
+
+
 def test_each_raw_file_is_staged_once(site):
     def deliver(files):
         raw, quarantine = site.deliver(files), site.path("quarantine")

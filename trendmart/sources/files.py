@@ -21,6 +21,12 @@ def qualified(spark: SparkSession, uri: str) -> str:
     return file_system.makeQualified(path).toString()
 
 
+def folders(spark: SparkSession, pattern: str) -> list[str]:
+    """The folders that match a path or a glob, each :func:`qualified`."""
+    file_system, path = _resolve(spark, pattern)
+    return [entry.getPath().toString() for entry in file_system.globStatus(path) or () if entry.isDirectory()]
+
+
 def modification_times(spark: SparkSession, folder: str) -> dict[str, float]:
     """The entries of a small folder by name, with their last change in seconds by the store's own clock."""
     file_system, path = _resolve(spark, folder)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 import sys
-from collections.abc import Collection, Iterable, Iterator, Mapping
+from collections.abc import Collection, Iterable, Iterator, Mapping, Sequence
 from contextlib import suppress
 from urllib.parse import quote
 
@@ -21,16 +21,18 @@ from pyspark.sql.types import StructField, StructType
 # This module travels with its tasks, so executors need not have the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+_ENTRY = pa.schema({"uri": "string", "size": "int64"})
 _FOOTER = pa.schema({"uri": "string", "declared_rows": "int64", "layout": "string", "error": "string"})
 _ROWS_PER_BATCH = 4096
 
 
-def list_parquet_files(spark: SparkSession, root: str) -> DataFrame:
-    """The ``uri`` of every visible ``*.parquet`` below a folder, even one of zero bytes, which Spark would skip."""
-    start = spark.range(1, numPartitions=1).select(F.lit(f"{root}/").alias("uri"))
-    top = start.mapInArrow(lambda batches: _expand(batches, recursive=False), "uri string")
+def list_parquet_files(spark: SparkSession, roots: Sequence[str]) -> DataFrame:
+    """``uri`` and ``size`` of every visible ``*.parquet`` below some folders. Spark would skip those of zero bytes."""
+    folders = F.lit([f"{root}/" for root in roots]).cast("array<string>")
+    start = spark.range(1, numPartitions=1).select(F.explode(folders).alias("uri"))
+    top = start.mapInArrow(lambda batches: _expand(batches, recursive=False), from_arrow_schema(_ENTRY))
     spread = top.repartition(spark.sparkContext.defaultParallelism, "uri")
-    return spread.mapInArrow(lambda batches: _expand(batches, recursive=True), "uri string")
+    return spread.mapInArrow(lambda batches: _expand(batches, recursive=True), from_arrow_schema(_ENTRY))
 
 
 def read_footers(uris: DataFrame, columns: Collection[str]) -> DataFrame:
@@ -73,13 +75,13 @@ def read_any_layout(uris: DataFrame, variants: Mapping[str, StructField]) -> Dat
 def _expand(batches: Iterable[pa.RecordBatch], recursive: bool) -> Iterator[pa.RecordBatch]:
     """Replace each folder, which ends in a slash, by its entries."""
     for batch in batches:
-        found = [entry for uri in batch["uri"].to_pylist() for entry in _entries(uri, recursive)]
-        yield pa.record_batch({"uri": pa.array(found, pa.string())})
+        found = [entry for listed in batch.to_pylist() for entry in _entries(recursive, **listed)]
+        yield pa.RecordBatch.from_pylist(found, _ENTRY)
 
 
-def _entries(uri: str, recursive: bool) -> Iterator[str]:
+def _entries(recursive: bool, uri: str, size: int | None = None) -> Iterator[dict[str, object]]:
     if not uri.endswith("/"):
-        yield uri
+        yield {"uri": uri, "size": size}
         return
     file_system, folder = _open(uri.rstrip("/"))
     for entry in file_system.get_file_info(FileSelector(folder, recursive=recursive)):
@@ -87,9 +89,9 @@ def _entries(uri: str, recursive: bool) -> Iterator[str]:
         if re.search(r"(\A|/)[._]", name):
             continue
         if entry.is_file and name.endswith(".parquet"):
-            yield uri + name
+            yield {"uri": uri + name, "size": entry.size}
         elif not (entry.is_file or recursive):
-            yield f"{uri}{name}/"
+            yield {"uri": f"{uri}{name}/"}
 
 
 def _footer(uri: str, columns: Collection[str]) -> dict[str, object]:

@@ -23,7 +23,7 @@ from trendmart.functions.cells import convert
 from trendmart.operators.lookups import pin_lookup
 from trendmart.runtime import pin, pin_and_measure
 from trendmart.schemas import STAGED_ROWS, STRING, schema_of
-from trendmart.sources.files import qualified, unescaped
+from trendmart.sources.files import folders, qualified, unescaped
 from trendmart.sources.footers import list_parquet_files, read_any_layout, read_footers
 from trendmart.sources.staging import StagingArea
 
@@ -82,9 +82,16 @@ def read_sound_files(staging: StagingArea, uris: DataFrame | None = None) -> tup
     return staging.within_runs(sound).drop("uri"), outcomes, seen["failed"]
 
 
+def find_empty_files(staging: StagingArea) -> tuple[DataFrame, int]:
+    """The ``uri`` of each file of zero bytes, which no stream is ever shown, and their number."""
+    listed = list_parquet_files(staging.spark, folders(staging.spark, staging.path))
+    uris, seen = pin_and_measure(listed.where("size = 0").select("uri"), files=F.count("*"))
+    return uris, seen["files"]
+
+
 def _footers(staging: StagingArea, uris: DataFrame | None = None) -> DataFrame:
     if uris is None:
-        uris = list_parquet_files(staging.spark, qualified(staging.spark, staging.path))
+        uris = list_parquet_files(staging.spark, [qualified(staging.spark, staging.path)])
     if staging.runs is not None:
         run_date = _origin_in_path()["run_date"]
         uris = uris.where(run_date.isNull() | run_date.isin(list(staging.runs)))

@@ -14,6 +14,7 @@ from trendmart.plans.facts import Winners, absent_facts, pick_winners
 from trendmart.plans.intake import take_in_sound_files
 from trendmart.runtime import pin, run_together
 from trendmart.schemas import ARRIVAL, BIGINT, DATE, STAGED_FILE, STAGED_ROWS, STRING, Partition, TableSpec, schema_of
+from trendmart.sources.mixed_files import find_empty_files
 from trendmart.sources.staging import StagingArea, naming_rows
 from trendmart.sources.table import Scope
 from trendmart.sources.warehouse import Warehouse
@@ -49,13 +50,18 @@ def stream_load(staging: StagingArea, warehouse: Warehouse, progress: str) -> No
 
     If whole runs arrive in ascending order, the facts are those of one batch load of them all. Files may be flat
     and differ in their types. An unreadable one is recorded in ``quarantined_files`` and stops nothing; deliver a
-    sound copy under a new name. ``streamed_files`` tells what each staged file supplied.
+    sound copy under a new name. Files of zero bytes reach no batch, and are recorded once the stream has caught up.
+    ``streamed_files`` tells what each staged file supplied.
     """
 
     def handle_batch(uris: DataFrame, batch_id: int) -> None:
         load_batch(warehouse, take_in_sound_files(staging, warehouse, uris).staged, batch_id)
 
-    drain(staging.stream_uris(), progress, handle_batch)
+    _, (empty_files, found) = run_together(
+        warehouse.spark, lambda: drain(staging.stream_uris(), progress, handle_batch), lambda: find_empty_files(staging)
+    )
+    if found:
+        take_in_sound_files(staging, warehouse, empty_files)
 
 
 def load_batch(warehouse: Warehouse, batch: DataFrame, batch_id: int) -> None:
