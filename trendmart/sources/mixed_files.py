@@ -42,7 +42,7 @@ def read_unified(staging: StagingArea) -> DataFrame:
     Columns go by name. An absent column is null, and so is a value that does not fit the declared type. The further
     column ``misfits`` keeps the text of such values.
     """
-    footers = _footers(staging)
+    footers, _ = _footers(staging)
     damaged = footers.where("error IS NOT NULL").first()
     if damaged:
         raise OSError(f"Cannot read {damaged.uri}: {damaged.error}")
@@ -56,8 +56,8 @@ def read_sound_files(staging: StagingArea, uris: DataFrame | None = None) -> tup
     ``country_code``, its ``rows`` and, if it failed, its ``error``. A trial scan decodes every page, so a file that
     breaks off halfway gives no rows at all.
     """
-    footers, whole_folders = _footers(staging, uris), uris is None and staging.runs is None
-    layouts = [_parsed(layout) for (layout,) in footers.where(_HAS_ROWS).select("layout").distinct().collect()]
+    footers, layouts = _footers(staging, uris)
+    whole_folders = uris is None and staging.runs is None
     if keep_trial := len(layouts) > MAX_RESCANNED_LAYOUTS:
         fields = dict.fromkeys(field for layout in layouts for field in layout)
         variants = {f"variant_{number}": field for number, field in enumerate(fields)}
@@ -89,13 +89,16 @@ def find_empty_files(staging: StagingArea) -> tuple[DataFrame, int]:
     return uris, seen["files"]
 
 
-def _footers(staging: StagingArea, uris: DataFrame | None = None) -> DataFrame:
+def _footers(staging: StagingArea, uris: DataFrame | None = None) -> tuple[DataFrame, list[StructType]]:
+    """The pinned footers, and the distinct layouts of the files that have rows."""
     if uris is None:
         uris = list_parquet_files(staging.spark, [qualified(staging.spark, staging.path)])
     if staging.runs is not None:
         run_date = _origin_in_path()["run_date"]
         uris = uris.where(run_date.isNull() | run_date.isin(list(staging.runs)))
-    return pin(read_footers(uris, STAGED_ROWS.schema.names))
+    layouts = F.collect_set(F.when(F.expr(_HAS_ROWS), F.col("layout")))
+    footers, seen = pin_and_measure(read_footers(uris, STAGED_ROWS.schema.names), layouts=layouts)
+    return footers, [_parsed(layout) for layout in sorted(seen["layouts"])]
 
 
 def _paths_by_layout(files: DataFrame, whole_folders: bool) -> dict[str, list[str]]:

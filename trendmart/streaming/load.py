@@ -7,7 +7,7 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trendmart.operators.keyed import delete_rows, insert_absent
+from trendmart.operators.keyed import absent_rows, delete_rows
 from trendmart.operators.lookups import Lookup
 from trendmart.plans.dimensions import insert_dimensions
 from trendmart.plans.facts import Winners, absent_facts, pick_winners
@@ -104,7 +104,7 @@ def _record_supplies(warehouse: Warehouse, batch: DataFrame, facts: DataFrame, b
     sums = (F.sum(name).alias(name) for name in ("rows_read", "facts", "views_sum"))
     files = read.union(facts.selectExpr(*STAGED_FILE, "0", "1", "views")).groupBy(*STAGED_FILE).agg(*sums)
     table = warehouse.side_table(STREAMED_FILES).create_if_missing()
-    insert_absent(table, files.withColumn("batch_id", F.lit(batch_id)))
+    table.append(absent_rows(table, files.withColumn("batch_id", F.lit(batch_id)), {"batch_id": [batch_id]}))
 
 
 def _known_categories(batch: DataFrame, warehouse: Warehouse) -> Scope:
