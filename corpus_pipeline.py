@@ -2,6 +2,9 @@
 
 Each stage takes ``(spark, docs, sf_dir)`` and works on all that its predecessor kept. ``sf_dir`` holds
 ``documents.parquet`` and ``benchmark.parquet``. All stages but the last return the columns of the documents.
+
+Every stage reads texts of any length whole and gives no rows for no rows. A row is judged by its own text, also where
+its id is null or repeated. Further columns may have any names and hold nulls; they decide nothing.
 """
 
 from __future__ import annotations
@@ -18,27 +21,43 @@ from trendmart.runtime import scratch_folder
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what a quality classifier, fitted to these documents, rejects. Texts without words go too."""
+    """Drop what a quality classifier, fitted to these documents, rejects.
+
+    Null and blank texts go. Repeated rows stay or go together, and a score right at the threshold stays.
+    """
     return fit_classifier(docs).keep_good(docs)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of near duplicates by five-word shingles and 80 percent similarity, keep one row with the smallest id."""
+    """Of near duplicates by five-word shingles and 80 percent similarity, keep one row with the smallest id.
+
+    A null id ranks last, and a hash of the text settles a tie. Null and blank texts are nobody's near duplicates.
+    Of rows with the same id and text, one stays.
+    """
     return drop_near_duplicates(docs)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that have a twentieth or more of their words in 13-word windows of the benchmark."""
+    """Drop the documents that have a twentieth or more of their words in 13-word windows of the benchmark.
+
+    Null and blank texts stay, as do all documents if the benchmark is empty. Repeated rows stay or go together.
+    """
     return decontaminate(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def hide_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Mask personal data and the terms that reveal it. All rows stay, and ``n_chars`` follows a changed text."""
+    """Mask personal data and the terms that reveal it. All rows stay, and ``n_chars`` follows a changed text.
+
+    A text without personal data is left as it is, null and blank ones included. Repeated rows are changed alike.
+    """
     return sanitise(docs, length_column="n_chars")
 
 
 def pack_into_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pack all rows into sequences of 2048 tokens, and return each piece with its place and its ``ids``."""
+    """Pack all rows into sequences of 2048 tokens, and return each piece with its place and its ``ids``.
+
+    A null or empty text is the end id alone, a long one is cut into pieces, and a repeated row is packed each time.
+    """
     return pieces_of(pack_sequences(docs))
 
 
