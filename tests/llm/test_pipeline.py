@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from tests.llm.corpora import documents, prose, words
+from tests.compare import assert_rows, tuples
+from tests.llm.corpora import CLASHING, ODD_ROWS, documents, prose, words
 from trendmart.llm.tokens.vocabulary import DEFAULT_FILE
 
 QUESTION = prose("question", 30)
@@ -56,3 +57,29 @@ def test_the_sequences_hold_just_the_clean_texts(spark, tmp_path, stage_inputs):
 def test_no_documents_give_no_sequences(spark, tmp_path):
     write_tables(spark, tmp_path, [])
     assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
+
+
+@pytest.fixture
+def on_odd_rows(spark, tmp_path):
+    """Applies one stage to rows that no earlier stage has cleaned, and whose ``n_chars`` and ``source`` are null."""
+    write_tables(spark, tmp_path, ODD_ROWS)
+    nulls = {"n_chars": F.lit(None).cast("long"), "source": F.lit(None).cast("string")}
+    docs = spark.read.parquet(f"{tmp_path}/documents.parquet").withColumns(nulls)
+    return lambda name: dict(corpus_pipeline.STAGES)[name](spark, docs, str(tmp_path))
+
+
+def test_the_quality_stage_drops_blank_texts_and_keeps_prose_under_any_id(on_odd_rows):
+    kept = [doc_id for doc_id, *_ in tuples(on_odd_rows("quality"))]
+    assert [kept.count(doc_id) for doc_id in (9001, 9002, 9003, None, 9006, 9008, 9009)] == [0, 0, 0, 1, 1, 2, 2]
+
+
+@pytest.mark.parametrize(
+    ("name", "kept"), [("near_duplicates", set(ODD_ROWS)), ("decontamination", ODD_ROWS), ("personal_data", ODD_ROWS)]
+)
+def test_the_middle_stages_pass_odd_rows_on_unchanged(on_odd_rows, name, kept):
+    assert_rows(on_odd_rows(name), [(*row, *CLASHING, None, None) for row in kept])
+
+
+def test_the_packing_stage_packs_every_odd_row(on_odd_rows):
+    firsts = tuples(on_odd_rows("packing").where("piece = 0").select("doc_id", "length"))
+    assert len(firsts) == len(ODD_ROWS) and {(9001, 1), (9002, 1)} <= set(firsts)
