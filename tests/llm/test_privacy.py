@@ -102,6 +102,12 @@ def test_listed_names_can_be_protected_everywhere(spark):
     assert_rows(found.select("doc_id", "text"), enumerate(expected, 1))
 
 
+def test_the_query_hides_revealing_terms_in_documents_without_a_mention(spark, tmp_path):
+    documents(spark, LETTERS + FILLER).write.parquet(f"{tmp_path}/documents.parquet")
+    unstated = queries.personal_data(spark, str(tmp_path)).where("n_email = 0").select("doc_id", "spans", "text")
+    assert_rows(unstated, [(4, "generalised:0:9", "kow* is in."), *((doc_id, "", text) for doc_id, text in FILLER)])
+
+
 def test_what_every_document_mentions_is_revealed_by_nothing(spark):
     assert revealing_terms(documents(spark, LETTERS[:3])).count() == 0
     assert sanitise(documents(spark, [])).count() == 0
@@ -109,8 +115,10 @@ def test_what_every_document_mentions_is_revealed_by_nothing(spark):
 
 def test_the_sample_has_the_spans_of_the_plain_patterns(spark, sample_dir):
     rows = pq.read_table(f"{sample_dir}/documents.parquet").sort_by("doc_id").to_pylist()
+    revealing = {term for term, *_ in tuples(revealing_terms(queries.read_table(spark, sample_dir, "documents")))}
     for row, (doc_id, *counts, digest, spans, text) in zip(rows, tuples(queries.personal_data(spark, sample_dir))):
         base = [f"{kind}:{start}:{end}" for start, end, kind in plain_spans(row["text"])]
         assert (doc_id, digest) == (row["doc_id"], hashlib.sha256(",".join(base).encode()).hexdigest())
         assert counts == [sum(span.startswith(kind) for span in base) for kind in PLAIN_RULES]
-        assert set(base) <= set(spans.split(",")) and (text == row["text"]) == (not base)
+        is_clean = not base and revealing.isdisjoint(re.findall(r"[^\W_]+", (row["text"] or "").lower()))
+        assert set(base) <= set(spans.split(",")) and (text == row["text"]) == (not spans) == is_clean
