@@ -52,7 +52,8 @@ def upsert(table: Table, rows: DataFrame) -> int:
 def delete_rows(table: Table, values: DataFrame, scope: Scope | None = None) -> int:
     """Remove the rows that equal a row of ``values`` in its columns, and return their number.
 
-    Only partitions that lose rows are rewritten. The surrogate keys of removed rows are never handed out again.
+    Only partitions that lose rows are rewritten. Their other rows are neither shuffled nor sorted, unless the values
+    are too many to broadcast. The surrogate keys of removed rows are never handed out again.
     """
     spec, columns = table.spec, values.columns
     doomed = Lookup.pin(values.distinct().withColumn("doomed", F.lit(True)))
@@ -66,8 +67,9 @@ def delete_rows(table: Table, values: DataFrame, scope: Scope | None = None) ->
         if spec.surrogate:
             table.retire_keys(_last_key(table))
         thinned = {name: {part[name] for part in affected if part.gone < part.stored} for name in spec.folders}
-        kept = doomed.attach_to(table.read(thinned), columns, spread_by=spec.key, how="left_anti")
-        table.rewrite(kept, emptied=[part.folder for part in affected if part.gone == part.stored])
+        kept = doomed.attach_to(table.for_copying().read(thinned), columns, spread_by=spec.key, how="left_anti")
+        emptied = [part.folder for part in affected if part.gone == part.stored]
+        table.rewrite(kept, emptied, clustered=doomed.is_small)
     return sum(part.gone for part in affected)
 
 

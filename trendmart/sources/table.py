@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import Any, Self
 from urllib.parse import unquote
 
@@ -13,12 +13,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from trendmart.operators.conform import conform
+from trendmart.runtime import session_with
 from trendmart.schemas import TableSpec
 from trendmart.sources import files
 
 # The values to read for some of a table's partition columns.
 Scope = Mapping[str, Sequence[Any]]
 
+# A task of 128 MB then reads at most 16 files, and can keep a file open for each one's partition. Spark sorts only
+# the rows of a task that meets more partitions than it may have files open.
+_COPY_SETTINGS = {"spark.sql.files.openCostInBytes": "8m", "spark.sql.maxConcurrentOutputFileWriters": "20"}
+
 
 @dataclass(frozen=True)
 class Table:
@@ -58,6 +63,10 @@ class Table:
         rows = self.read(scope)
         return rows.hint("merge") if self.spec.is_bulk else rows
 
+    def for_copying(self) -> Self:
+        """This table, such that rows read from it pass into a ``clustered`` write without being sorted first."""
+        return replace(self, spark=session_with(self.spark, _COPY_SETTINGS)) if self.spec.partitions else self
+
     def scope_of(self) -> dict[str, Column]:
         """Aggregates that give the :data:`Scope` of any rows with this table's columns."""
         return {part.name: F.collect_set(F.expr(part.expression or part.name)) for part in self.spec.partitions}
@@ -114,13 +123,13 @@ class Table:
             writer = self._no_rows(self.spec.stored_schema).write.option("partitionOverwriteMode", "static")
             writer.parquet(f"{self.path}/{unquote(folder)}", mode="overwrite", partitionBy=self.spec.folders)
 
-    def rewrite(self, rows: DataFrame, emptied: Sequence[str] | None = None) -> None:
+    def rewrite(self, rows: DataFrame, emptied: Sequence[str] | None = None, *, clustered: bool = False) -> None:
         """Replace the table by ``rows`` that may be read from it, in a way that survives a crash.
 
         With a list of ``emptied`` folders, only those and the partitions that the rows fall into are replaced.
         The rows go to a folder beside the table first, and a plan is noted once they are all there.
         """
-        self._pending.replace(rows)
+        self._pending._write(rows, clustered, "overwrite", partitionOverwriteMode="static", compression="zstd")
         files.write_note(self.spark, self._plan, json.dumps({"emptied": emptied if self.spec.partitions else None}))
         self.finish_rewrite()
 
@@ -131,7 +140,7 @@ class Table:
             return
         emptied = json.loads(plan)["emptied"]
         mode = "static" if emptied is None else "dynamic"
-        self._write(self._pending.read(), True, "overwrite", partitionOverwriteMode=mode)
+        self._write(self._pending.for_copying().read(), True, "overwrite", partitionOverwriteMode=mode)
         self.empty_partitions(emptied or ())
         self._close_plan()
         self._pending.create()
