@@ -6,7 +6,9 @@ from contextlib import contextmanager
 
 from tests.builders import row
 from tests.compare import tuples
+from trendmart.plans.load import load_dimensions
 from trendmart.plans.removals import purge_removed
+from trendmart.sources.warehouse import Warehouse
 
 TEXT_BYTES = 20_000
 
@@ -48,3 +50,27 @@ def test_a_copy_keeps_the_settings_of_its_session_and_changes_none(site):
     before = site.spark.conf.getAll
     copying = site.staging.for_copying().spark.conf.getAll
     assert site.spark.conf.getAll == before and before.items() < copying.items()
+
+
+def test_flat_tables_move_into_their_folders_without_a_shuffle(site):
+    stored = site.warehouse(*(row(video_id=f"v{n}", description=text(n)) for n in range(20))).videos.read()
+    flat = Warehouse.at(site.spark, site.path("flat")).videos
+    stored.write.parquet(flat.path)
+
+    with traffic(site) as seen:
+        flat.adopt_loose_rows()
+
+    assert seen["shuffled"] == 0 and not flat.has_loose_files()
+    assert tuples(flat.read()) == tuples(stored)
+
+
+def test_a_load_does_not_shuffle_the_texts_of_stored_videos(site):
+    rows = [row(video_id=f"{n:011}", description=text(n)) for n in range(60)]
+    warehouse, staging = site.warehouse(*rows[2:]), site.stage(*rows, {**rows[0], "description": "a later text"})
+
+    with traffic(site) as seen:
+        load_dimensions(staging, warehouse)
+
+    assert 0 < seen["shuffled"] < 10 * TEXT_BYTES
+    videos = warehouse.videos.read().select("video_id", "description")
+    assert tuples(videos) == [(f"{n:011}", text(n)) for n in range(60)]

@@ -23,6 +23,9 @@ MAX_HASHED_BYTES = 64 * 2**20
 
 _ROW_OVERHEAD_BYTES = 32
 
+# With so many hashes in each 64-bit word of a Bloom filter, about one other row in thirty passes.
+_HASHES_PER_WORD = 8
+
 
 @dataclass(frozen=True)
 class Lookup:
@@ -57,6 +60,20 @@ def pin_lookup(rows: DataFrame) -> DataFrame:
     return Lookup.pin(rows).hinted()
 
 
+def sift(rows: DataFrame, wanted: DataFrame, name: str, count: int) -> DataFrame:
+    """All ``rows`` whose 64-bit hash in the column ``name`` is among the ``count`` of ``wanted``, and some others.
+
+    This thins out wide rows before the shuffle of an exact step. They stay where they are, and meet a Bloom filter
+    that is always small enough to broadcast. Where that makes it crowded, more of the others pass.
+    """
+    words = min(count // _HASHES_PER_WORD, MAX_BROADCAST_BYTES // (_ROW_OVERHEAD_BYTES + 16)) + 1
+    word = F.pmod(F.shiftright(name, 24), F.lit(words))
+    bits = F.expr(" | ".join(f"shiftleft(1L, int(shiftright(`{name}`, {shift}) & 63))" for shift in (0, 6, 12, 18)))
+    bloom = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    passes = (word == F.col("_word")) & (bits.bitwiseAND(F.col("_bits")) == bits)
+    return rows.join(F.broadcast(bloom), passes, "left_semi")
+
+
 def for_shuffled_join(rows: DataFrame, size: int) -> DataFrame:
     """``rows`` of ``size`` bytes, marked for a hash join if a task's share fits in memory, else for a merge."""
     tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from trendmart.functions.dates import calendar_attributes, parse_instant
 from trendmart.operators.keyed import insert_absent, new_rows
-from trendmart.operators.lookups import pin_lookup
+from trendmart.operators.lookups import pin_lookup, sift
 from trendmart.operators.picking import first_per_key
 from trendmart.runtime import run_together
 from trendmart.schemas import (
@@ -83,12 +83,16 @@ def insert_videos(
     """Insert the absent videos of the ``admitted`` rows, and return their keys with ``carry``, and their number.
 
     Channels and surrogate keys are settled on narrow rows. The texts are read only if there is a new video, and
-    go from their one shuffle straight into the table. Only a load that fills several key blocks rebalances them.
+    are sifted for the first rows of new videos. They go from their one shuffle straight into the table. Only a load
+    that fills several key blocks rebalances them.
     """
-    keys, count = new_rows(warehouse.videos, video_candidates(admitted, warehouse.channels.read(), carry, order))
+    rows = admitted.withColumn("row_hash", F.xxhash64("video_id", *order))
+    candidates = video_candidates(rows, warehouse.channels.read(), [*carry, "row_hash"], order)
+    keys, count = new_rows(warehouse.videos, candidates)
     if count:
-        warehouse.videos.append(with_attributes(keys, admitted, order), clustered=count <= 2**KEY_BLOCK_BITS)
-    return keys, count
+        videos = with_attributes(keys, sift(rows, keys, "row_hash", count), order)
+        warehouse.videos.append(videos, clustered=count <= 2**KEY_BLOCK_BITS)
+    return keys.drop("row_hash"), count
 
 
 def channel_candidates(staged: DataFrame, loaded_at: dt.datetime | None, carry: Sequence[str] = ()) -> DataFrame:

@@ -87,7 +87,8 @@ class Table:
     def adopt_loose_rows(self) -> None:
         """Move rows from flat files, which must hold all columns, into the table's folders."""
         if self._has_loose_rows():
-            self.rewrite(self.spark.read.schema(self.spec.schema).parquet(self.path, recursiveFileLookup=True))
+            reader = self.for_copying().spark.read.schema(self.spec.schema)
+            self.rewrite(reader.parquet(self.path, recursiveFileLookup=True), clustered=True)
 
     def create(self) -> None:
         """Make the table empty, dropping earlier rows. One file without rows tells readers the schema."""
