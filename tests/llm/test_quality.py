@@ -1,5 +1,7 @@
 """The label model on votes of known accuracy, and the classifier on labels that it never saw."""
 
+import tracemalloc
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -60,6 +62,17 @@ def test_unseen_junk_goes_after_training_on_a_bounded_sample(spark, monkeypatch)
     assert 300 < trained_on[0] <= 400 and fitted.label_model.good_share == pytest.approx(0.8, abs=0.01)
 
 
+def test_training_holds_its_sample_in_memory_only_once(spark):
+    rows = documents(spark, corpus(range(2000)))
+    tracemalloc.start()
+    try:
+        fitted = fit_classifier(rows)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < 1.25 * 2000 * fitted.weights.nbytes
+
+
 def test_a_corpus_without_junk_is_kept_whole(spark):
     clean = documents(spark, [(doc_id, prose(doc_id, 5 + doc_id)) for doc_id in range(300)])
     assert fit_classifier(clean).keep_good(clean).count() == 300

@@ -22,6 +22,9 @@ MAX_LABELLERS = 13
 
 _HASH_RANGE = 2**62
 
+# Examples are fetched in portions of about this size. Spark and Python each make several copies of what they fetch.
+_PORTION_BYTES = 2**19
+
 
 @dataclass(frozen=True)
 class QualityClassifier:
@@ -75,10 +78,8 @@ def fit_classifier(
     share = min(max_training_rows / max(counts.sum(), 1), 1)
     sample = texts.withColumn("lot", F.pmod(F.xxhash64("doc_id", "text"), F.lit(_HASH_RANGE)))
     examples = _examples(sample.where(F.col("lot") <= int(share * _HASH_RANGE)), labellers, feature_buckets)
-    drawn = examples.orderBy("lot").limit(max_training_rows).toArrow()
-    targets = label_model.posterior(_matrix(drawn["votes"], np.int8, len(labellers)))
-    features = _matrix(drawn["features"], np.float16, feature_buckets).astype(np.float32)
-    return QualityClassifier(label_model, fit_logistic(features, targets, penalty))
+    votes, features = _drawn(examples, min(max_training_rows, int(counts.sum())), len(labellers), feature_buckets)
+    return QualityClassifier(label_model, fit_logistic(features, label_model.posterior(votes), penalty))
 
 
 def _scores(signals: Signals, weights: np.ndarray) -> np.ndarray:
@@ -109,6 +110,18 @@ def _examples(sample: DataFrame, labellers: Sequence[Labeller], buckets: int) ->
     return sample.mapInArrow(describe, "lot long, votes binary, features binary")
 
 
+def _drawn(examples: DataFrame, most: int, labellers: int, buckets: int) -> tuple[np.ndarray, np.ndarray]:
+    """The votes and features of the ``most`` examples of smallest lot, fetched straight into their matrices."""
+    votes, features = np.empty((most, labellers), np.int8), np.empty((most, buckets), np.float32)
+    portions, count = features.size * np.float16().nbytes // _PORTION_BYTES + 1, 0
+    drawn = examples.orderBy("lot").limit(most).repartitionByRange(portions, "lot").sortWithinPartitions("lot")
+    for example in drawn.toLocalIterator(prefetchPartitions=True):
+        votes[count] = np.frombuffer(example.votes, np.int8)
+        features[count] = np.frombuffer(example.features, np.float16)
+        count += 1
+    return votes[:count], features[:count]
+
+
 def _packed(matrix: np.ndarray) -> pa.Array:
     return pa.array([row.tobytes() for row in matrix], pa.binary())
 
