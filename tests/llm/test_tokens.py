@@ -1,12 +1,13 @@
 """Counting, storing and packing tokens, against the tokenizers library."""
 
+import cProfile
 import json
 import math
 import os
 import random
 import zlib
 from collections import defaultdict
-from itertools import accumulate
+from itertools import accumulate, product
 from pathlib import Path
 
 import numpy as np
@@ -22,6 +23,7 @@ from tests.compare import assert_rows, tuples
 from tests.llm.corpora import ODD_ROWS, documents, prose
 from trendmart.llm import queries
 from trendmart.llm.tokens.bins import best_fit, largest_first
+from trendmart.llm.tokens.cache import MergeCache
 from trendmart.llm.tokens.counts import count_tokens
 from trendmart.llm.tokens.encoder import Encoder
 from trendmart.llm.tokens.packing import pack_sequences, pieces_of
@@ -57,6 +59,31 @@ def test_any_texts_get_the_ids_of_the_library(texts):
     assert [ids.tolist() for ids in encoded.ids_per_text()] == [library_ids(text) for text in texts]
 
 
+def test_rare_words_cost_no_call_each():
+    words = ["zq" + "".join(letters) for letters in product("aeöknrßtxz", repeat=4)]
+    text, encoder = " ".join(words), Encoder(load_vocabulary())
+    for _ in range(2):
+        with cProfile.Profile() as profile:
+            (ids,) = encoder.encode([text.encode()]).ids_per_text()
+        assert ids.tolist() == library_ids(text)
+        assert sum(entry.callcount for entry in profile.getstats()) < len(words)
+
+
+@pytest.mark.parametrize("capacity", [1, 7, 1000])
+def test_a_cache_of_any_size_gives_each_pretoken_its_own_ids(capacity):
+    alike = [b"a" * length + end for length in range(1, 40) for end in (b"", b"\0", b"\0\0", b"b")]
+    cache, chance, hits = MergeCache(capacity), random.Random(capacity), 0
+    for _ in range(200):
+        some = chance.sample(alike, chance.randrange(20))
+        pretokens = pa.array(some, pa.large_binary())
+        known, ids, sizes = cache.find(pretokens)
+        found = pretokens.filter(known).to_pylist()
+        assert (ids.tolist(), sizes.tolist()) == (list(b"".join(found)), list(map(len, found)))
+        cache.add(pretokens, np.frombuffer(b"".join(some), np.uint8), np.fromiter(map(len, some), np.int64))
+        hits += len(found)
+    assert hits
+
+
 def test_a_listed_string_that_merges_differently_is_not_taken_whole(tmp_path):
     ids = {"a": 0, "b": 1, "c": 2, "bc": 3, "ab": 4, "abc": 5}
     tokenizer = Tokenizer(models.BPE(ids, [("b", "c"), ("a", "b"), ("ab", "c")]))

@@ -2,64 +2,73 @@
 
 from __future__ import annotations
 
-import struct
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from itertools import chain, count, pairwise
 
 import numpy as np
 import pyarrow as pa
-from tokenizers import models
+import pyarrow.compute as pc
+from tokenizers import Tokenizer, models
 
 from trendmart.llm.text.chunks import offsets_of, ranges, run_sums, text_chunks
+from trendmart.llm.tokens.cache import MergeCache, bytes_of
 from trendmart.llm.tokens.pretokens import PreTokenizer
 from trendmart.llm.tokens.vocabulary import CHAR_OF_BYTE, Vocabulary
 
 ID_TYPE = np.dtype("<u4")
 
-# Merged pre-tokens that a task remembers, at about 150 bytes each. Long ones hardly ever come again.
-MAX_REMEMBERED = 500_000
-_MAX_REMEMBERED_BYTES = 32
+_CODE_OF_BYTE = np.array([ord(char) for char in CHAR_OF_BYTE], "<u2")
+
+# Enough to spread the cost of a call, and few enough to keep the library's queue of merges short.
+_PRETOKENS_PER_CALL = 64
 
 
 @dataclass(frozen=True)
 class Encoded:
-    """Texts as runs of pre-tokens, each pre-token a number into the packed ids of the ``distinct`` ones."""
+    """Texts as runs of pre-tokens, each a number into the distinct ones, whose ``ids`` come in runs of ``sizes``."""
 
-    distinct: list[bytes]
+    ids: np.ndarray
+    sizes: np.ndarray
     pretokens: np.ndarray
     offsets: np.ndarray
 
     def tokens_per_pretoken(self) -> np.ndarray:
-        return self._sizes()[self.pretokens]
+        return self.sizes.take(self.pretokens)
 
     def ids_per_text(self) -> list[np.ndarray]:
-        sizes = self._sizes()
-        counts = sizes[self.pretokens]
-        ids = np.frombuffer(b"".join(self.distinct), ID_TYPE)[ranges(offsets_of(sizes)[self.pretokens], counts)]
+        counts = self.tokens_per_pretoken()
+        ids = self.ids.take(ranges(offsets_of(self.sizes).take(self.pretokens), counts))
         return np.split(ids, np.cumsum(run_sums(counts, self.offsets))[:-1])
 
-    def _sizes(self) -> np.ndarray:
-        return np.fromiter(map(len, self.distinct), np.int64, len(self.distinct)) // ID_TYPE.itemsize
-
 
 class Encoder:
     """Takes proven whole tokens straight from the vocabulary, and has the library merge only the rest."""
 
     def __init__(self, vocabulary: Vocabulary) -> None:
+        ids, whole = vocabulary["ids"], vocabulary["whole"] | vocabulary["special"]
         self._splitter = PreTokenizer(vocabulary["special"])
-        self._whole = vocabulary["whole"] | vocabulary["special"]
-        self._model = models.BPE(vocabulary["ids"], vocabulary["merges"], cache_capacity=0)
-        self._merged: dict[bytes, bytes] = {}
+        self._whole = pa.array(list(whole), pa.large_binary())
+        self._whole_ids = np.frombuffer(b"".join(whole.values()), ID_TYPE)
+        # The gap is a token that spells no byte and is part of no merge, so nothing merges across it.
+        self._gap = next(char for char in map(chr, count()) if char not in CHAR_OF_BYTE and char not in ids)
+        self._gap_id = max(ids.values(), default=0) + 1
+        self._library = Tokenizer(models.BPE(ids | {self._gap: self._gap_id}, vocabulary["merges"], cache_capacity=0))
+        self._merged = MergeCache()
 
     def encode(self, texts: Sequence[bytes]) -> Encoded:
-        if len(self._merged) > MAX_REMEMBERED:
-            self._merged.clear()
         pretokens, offsets = self._splitter.split(texts)
         numbered = pretokens.dictionary_encode()
-        distinct = numbered.dictionary.to_numpy(zero_copy_only=False).tolist()
-        whole, merged = self._whole.get, self._merged.get
-        ids = [whole(pretoken) or merged(pretoken) or self._merge(pretoken) for pretoken in distinct]
-        return Encoded(ids, numbered.indices.to_numpy().astype(np.intp), offsets)
+        distinct = numbered.dictionary
+        listed = pc.index_in(distinct, self._whole).fill_null(-1).to_numpy()
+        whole, others = np.flatnonzero(listed >= 0), np.flatnonzero(listed < 0)
+        known, known_ids, known_sizes = self._merged.find(distinct.take(others))
+        new_ids, new_sizes = self._merge(distinct.take(others[~known]))
+        numbers = np.empty(len(distinct), np.intp)
+        numbers[np.concatenate([whole, others[known], others[~known]])] = np.arange(len(distinct))
+        ids = np.concatenate([self._whole_ids[listed[whole]], known_ids, new_ids], dtype=ID_TYPE)
+        sizes = np.concatenate([np.ones_like(whole), known_sizes, new_sizes])
+        return Encoded(ids, sizes, numbers.take(numbered.indices.to_numpy()), offsets)
 
     def documents(self, batches: Iterable[pa.RecordBatch], end_id: int) -> Iterator[tuple[int | None, np.ndarray]]:
         """Each row's ``doc_id`` with the ids of its ``text``, followed by ``end_id``."""
@@ -68,9 +77,18 @@ class Encoder:
             for doc_id, ids in zip(rows["doc_id"].to_pylist(), self.encode(texts).ids_per_text()):
                 yield doc_id, np.concatenate([ids, end])
 
-    def _merge(self, pretoken: bytes) -> bytes:
-        tokens = self._model.tokenize(pretoken.decode("latin-1").translate(CHAR_OF_BYTE))
-        ids = struct.pack(f"<{len(tokens)}I", *[token.id for token in tokens])
-        if len(pretoken) <= _MAX_REMEMBERED_BYTES:
-            self._merged[pretoken] = ids
-        return ids
+    def _merge(self, pretokens: pa.LargeBinaryArray) -> tuple[np.ndarray, np.ndarray]:
+        """All ids in a row and how many each pre-token has. The library gets many at once, each followed by a gap."""
+        data, bounds = bytes_of(pretokens)
+        spelled = np.insert(_CODE_OF_BYTE.take(data), bounds[1:], ord(self._gap)).tobytes().decode("utf-16-le")
+        starts = (bounds[:-1] + np.arange(len(pretokens)))[::_PRETOKENS_PER_CALL].tolist()
+        # With one string per call, the library keeps to the task's own core.
+        calls = (
+            self._library.encode_batch_fast([spelled[start:end]], add_special_tokens=False)[0].ids
+            for start, end in pairwise([*starts, len(spelled)])
+        )
+        tokens = np.fromiter(chain.from_iterable(calls), ID_TYPE)
+        gaps = tokens == self._gap_id
+        ids, sizes = tokens[~gaps], np.diff(np.flatnonzero(gaps), prepend=-1) - 1
+        self._merged.add(pretokens, ids, sizes)
+        return ids, sizes
