@@ -6,7 +6,7 @@ from dataclasses import replace
 
 import pytest
 
-from tests.builders import DAY, RUN_2, row, unnamed
+from tests.builders import DAY, RUN_1, RUN_2, row, unnamed
 from tests.compare import tuples
 from trendmart.plans.facts import UNDATED_FACTS
 from trendmart.plans.file_loads import load_in_file_order
@@ -172,3 +172,28 @@ def test_a_rebuild_restarts_the_keys_and_spares_what_lies_beside_the_tables(site
     rebuild(site.stage(row(video_id="new")), warehouse)
     assert facts(warehouse, "video_sk", "video_id") == [(1, "new")]
     assert notes.exists()
+
+
+def test_the_dimension_job_takes_nulls_repeats_and_unnumbered_rows(site):
+    twice = row(row_id=7, category_name="Second", trending_date="24.31.02", publish_time="soon")
+    blank = {"run_date": RUN_1, "country_code": "SE"}
+    staging = site.stage(
+        twice,
+        twice,
+        blank,
+        row(row_id=9, category_name="First", channel_title=None),
+        row(row_id=None, category_name="First", channel_title="", video_id=None),
+        row(category_id=11, category_name="Later file", file_name="b.csv"),
+        row(category_id=11, category_name="Earlier file", file_name="a.csv", publish_time=""),
+        row(category_id=None, category_name="No id", trending_date=None),
+    )
+    warehouse = site.warehouse()
+
+    report = load_dimensions(staging, warehouse)
+
+    assert (report.rows_read, report.failed_values) == (8, {"publish_time": 3, "trending_date": 2})
+    assert report.inserted == {"dim_channel": 2, "dim_category": 2, "dim_time": 1, "dim_video": 1}
+    assert tuples(warehouse.categories.read()) == [(10, "First"), (11, "Earlier file")]
+
+    nothing = load_dimensions(replace(staging, runs=[]), warehouse)
+    assert (nothing.rows_read, nothing.failed_values, set(nothing.inserted.values())) == (0, {}, {0})

@@ -1,17 +1,22 @@
-"""What jobs shuffle and sort, by the executors' own counts. The texts are made up, and hardly compress."""
+"""What jobs read, shuffle and sort, by the executors' own counts. The texts are made up, and hardly compress."""
 
 import random
 from collections import Counter
 from contextlib import contextmanager
 
+import pytest
+
 from tests.builders import row
 from tests.compare import tuples
-from trendmart.plans.load import load_dimensions
+from trendmart.plans.load import load_dimensions, load_warehouse
 from trendmart.plans.removals import purge_removed
 from trendmart.sources.warehouse import Warehouse
 
 TEXT_BYTES = 20_000
 
+# So many that all reads of a small warehouse together count for less than one scan of the batch.
+BATCH_ROWS = 1000
+
 
 def text(seed):
     return random.Random(seed).randbytes(TEXT_BYTES // 2).hex()
@@ -19,7 +24,7 @@ def text(seed):
 
 @contextmanager
 def traffic(site):
-    """After the block, the bytes that its jobs have ``shuffled``."""
+    """After the block, the bytes that its jobs have ``shuffled`` and the rows that they have ``read``."""
     context, seen = site.spark.sparkContext, Counter()
     context.setLocalProperty("spark.jobGroup.id", str(site.root))
     try:
@@ -31,6 +36,7 @@ def traffic(site):
     jobs = tracker.getJobIdsForGroup(str(site.root))
     stages = {stage for job in jobs for stage in tracker.getJobInfo(job).stageIds if tracker.getStageInfo(stage)}
     seen["shuffled"] = sum(store.lastStageAttempt(stage).shuffleWriteBytes() for stage in stages)
+    seen["read"] = sum(store.lastStageAttempt(stage).inputRecords() for stage in stages)
 
 
 def test_a_purge_shuffles_none_of_the_texts_that_stay(site):
@@ -74,3 +80,15 @@ def test_a_load_does_not_shuffle_the_texts_of_stored_videos(site):
     assert 0 < seen["shuffled"] < 10 * TEXT_BYTES
     videos = warehouse.videos.read().select("video_id", "description")
     assert tuples(videos) == [(f"{n:011}", text(n)) for n in range(60)]
+
+
+@pytest.mark.parametrize(("job", "scans"), [(load_dimensions, 3), (load_warehouse, 4)])
+def test_channels_categories_days_and_counts_share_one_scan(site, job, scans):
+    warehouse, staging = site.warehouse(), site.stage(*[row(publish_time="soon")] * BATCH_ROWS)
+
+    with traffic(site) as seen:
+        report = job(staging, warehouse)
+
+    assert (report.rows_read, report.failed_values) == (BATCH_ROWS, {"publish_time": BATCH_ROWS})
+    assert set(report.inserted.values()) == {1}
+    assert seen["read"] // BATCH_ROWS == scans

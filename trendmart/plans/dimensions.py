@@ -7,7 +7,7 @@ further staged columns to take from the winning row.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -50,25 +50,31 @@ def insert_dimensions(
     dimensions: Collection[TableSpec] = DIMENSIONS,
     loaded_at: dt.datetime | None = None,
     order: Sequence[str] = ARRIVAL,
+    reduced: Mapping[TableSpec, DataFrame] | None = None,
 ) -> dict[str, int]:
     """Insert the absent members of ``dimensions`` and return how many each table got.
 
     Videos refer to channels and categories, so they are loaded after those, from the tables as written. A
     category that any row of the batch names therefore admits all the batch's videos of that category. A video
     takes the first of those rows by ``order``.
+
+    A dimension in ``reduced`` finds its keys there and spares a scan of ``staged``. Those rows must include the
+    winning row of every absent member, in the columns that its candidates need.
     """
+    reduced = reduced or {}
 
     def channels() -> int:
-        return insert_absent(warehouse.channels, channel_candidates(staged, loaded_at))
+        return insert_absent(warehouse.channels, channel_candidates(reduced.get(DIM_CHANNEL, staged), loaded_at))
 
     def categories() -> int:
-        return insert_absent(warehouse.categories, category_candidates(staged))
+        return insert_absent(warehouse.categories, category_candidates(reduced.get(DIM_CATEGORY, staged)))
 
     def dates() -> int:
-        return insert_absent(warehouse.dates, date_candidates(staged))
+        return insert_absent(warehouse.dates, date_candidates(reduced.get(DIM_TIME, staged)))
 
     def videos() -> int:
-        return insert_videos(of_known_category(staged, warehouse.categories.read()), warehouse, order=order)[1]
+        admitted = of_known_category(staged, warehouse.categories.read())
+        return insert_videos(admitted, warehouse, order=order, reduced=reduced.get(DIM_VIDEO))[1]
 
     inserted = {}
     for phase in ({DIM_CHANNEL: channels, DIM_CATEGORY: categories, DIM_TIME: dates}, {DIM_VIDEO: videos}):
@@ -78,16 +84,22 @@ def insert_dimensions(
 
 
 def insert_videos(
-    admitted: DataFrame, warehouse: Warehouse, carry: Sequence[str] = (), order: Sequence[str] = ARRIVAL
+    admitted: DataFrame,
+    warehouse: Warehouse,
+    carry: Sequence[str] = (),
+    order: Sequence[str] = ARRIVAL,
+    reduced: DataFrame | None = None,
 ) -> tuple[DataFrame, int]:
     """Insert the absent videos of the ``admitted`` rows, and return their keys with ``carry``, and their number.
 
-    Channels and surrogate keys are settled on narrow rows. The texts are read only if there is a new video, and
-    are sifted for the first rows of new videos. They go from their one shuffle straight into the table. Only a load
-    that fills several key blocks rebalances them.
+    Channels and surrogate keys are settled on narrow rows, the ``reduced`` ones if given. The texts are read only if
+    there is a new video, and are sifted for the first rows of new videos. They go from their one shuffle straight into
+    the table. Only a load that fills several key blocks rebalances them.
     """
-    rows = admitted.withColumn("row_hash", F.xxhash64("video_id", *order))
-    candidates = video_candidates(rows, warehouse.channels.read(), [*carry, "row_hash"], order)
+    row_hash = F.xxhash64("video_id", *order)
+    rows = admitted.withColumn("row_hash", row_hash)
+    narrow = rows if reduced is None else reduced.withColumn("row_hash", row_hash)
+    candidates = video_candidates(narrow, warehouse.channels.read(), [*carry, "row_hash"], order)
     keys, count = new_rows(warehouse.videos, candidates)
     if count:
         videos = with_attributes(keys, sift(rows, keys, "row_hash", count), order)

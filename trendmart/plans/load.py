@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from trendmart.plans.dimensions import insert_dimensions
 from trendmart.plans.facts import FactReport, insert_facts, pick_winners
 from trendmart.plans.intake import Intake, take_in
-from trendmart.quality.failed_values import count_failed_values, record_failed_values
+from trendmart.quality.failed_values import count_failed_values, outline_with_failures, record_failed_values
 from trendmart.quality.integrity import check_keys
 from trendmart.runtime import run_together
 from trendmart.schemas import BY_MONTH, DIMENSIONS, FACT_VIEWS, TableSpec
@@ -113,38 +113,52 @@ def load_facts(staging: StagingArea, warehouse: Warehouse, *, inspect_files: boo
     """The fact job on its own. The dimensions stay as they are."""
 
     def load(staged: DataFrame) -> LoadReport:
-        facts = insert_facts(pick_winners(staged, warehouse), warehouse)
-        return LoadReport(facts.raw, {FACT_VIEWS.name: facts.inserted}, facts)
+        facts, failed_values = run_together(
+            warehouse.spark,
+            lambda: insert_facts(pick_winners(staged, warehouse), warehouse),
+            lambda: count_failed_values(staged),
+        )
+        return LoadReport(facts.raw, {FACT_VIEWS.name: facts.inserted}, facts, failed_values=failed_values)
 
     return _reported(take_in(staging, warehouse, inspect_files), warehouse, load)
 
 
 def _load_all(staged: DataFrame, warehouse: Warehouse, loaded_at: dt.datetime | None) -> LoadReport:
-    inserted, winners = run_together(
+    report, winners = run_together(
         warehouse.spark,
-        lambda: insert_dimensions(staged, warehouse, loaded_at=loaded_at),
+        lambda: _load_members(staged, warehouse, DIMENSIONS, loaded_at),
         lambda: pick_winners(staged, warehouse),
     )
-    facts = insert_facts(winners, warehouse)
-    return LoadReport(facts.raw, {**inserted, FACT_VIEWS.name: facts.inserted}, facts)
+    return _with_facts(report, insert_facts(winners, warehouse))
 
 
 def _load_part(
     staged: DataFrame, warehouse: Warehouse, stop_after: StopAfter, loaded_at: dt.datetime | None
 ) -> LoadReport:
-    rows_read, inserted = run_together(
-        warehouse.spark, staged.count, lambda: insert_dimensions(staged, warehouse, stop_after.dimensions, loaded_at)
-    )
+    report = _load_members(staged, warehouse, stop_after.dimensions, loaded_at)
     if stop_after.facts_through is None:
-        return LoadReport(rows_read, inserted)
+        return report
     early_rows = staged.where(F.col("run_date") <= stop_after.facts_through)
-    facts = insert_facts(pick_winners(early_rows, warehouse), warehouse)
-    return LoadReport(rows_read, {**inserted, FACT_VIEWS.name: facts.inserted}, facts)
+    return _with_facts(report, insert_facts(pick_winners(early_rows, warehouse), warehouse))
+
+
+def _load_members(
+    staged: DataFrame, warehouse: Warehouse, dimensions: Collection[TableSpec], loaded_at: dt.datetime | None
+) -> LoadReport:
+    outline = outline_with_failures(staged, dimensions)
+    inserted, failed_values = run_together(
+        warehouse.spark,
+        lambda: insert_dimensions(staged, warehouse, dimensions, loaded_at, reduced=outline.by_dimension),
+        lambda: count_failed_values(staged, outline),
+    )
+    return LoadReport(outline.raw, inserted, failed_values=failed_values)
+
+
+def _with_facts(report: LoadReport, facts: FactReport) -> LoadReport:
+    return replace(report, inserted={**report.inserted, FACT_VIEWS.name: facts.inserted}, facts=facts)
 
 
 def _reported(intake: Intake, warehouse: Warehouse, load: Callable[[DataFrame], LoadReport]) -> LoadReport:
-    staged = intake.staged
-    report, failed_values = run_together(warehouse.spark, lambda: load(staged), lambda: count_failed_values(staged))
-    report = replace(report, skipped_files=intake.skipped_files, failed_values=failed_values)
+    report = replace(load(intake.staged), skipped_files=intake.skipped_files)
     log.info("Loaded into %s: %s", warehouse.root, report)
     return report

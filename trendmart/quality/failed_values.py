@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -11,6 +13,7 @@ from trendmart.operators.lookups import Lookup
 from trendmart.operators.picking import first_per_key
 from trendmart.plans.dimensions import categories_after_load, of_known_category, videos_after_load
 from trendmart.plans.facts import absent_facts, pick_winners
+from trendmart.plans.outline import Outline
 from trendmart.runtime import pin
 from trendmart.schemas import ARRIVAL, BIGINT, DATE, STRING, TableSpec, schema_of
 from trendmart.sources.warehouse import Warehouse
@@ -34,11 +37,19 @@ PARSED_ON_LOAD = {"trending_date": parse_day, "publish_time": parse_instant}
 
 _NEEDED_FOR_A_FACT = ("trending_date", "views")
 _STORED_WITH_A_FACT = ("likes", "dislikes", "comment_count")
+_HAS_FAILURES = "failed_columns != ''"
+
 
+def outline_with_failures(staged: DataFrame, dimensions: Collection[TableSpec]) -> Outline:
+    """The outline for ``dimensions``, which also counts the rows by the columns that fail in them."""
+    return Outline.of(_with_failed_columns(staged), "failed_columns", dimensions)
 
-def count_failed_values(staged: DataFrame) -> dict[str, int]:
-    """The number of failed values for each column that has any."""
-    return dict(sorted(staged.select(_failures(staged)).groupBy("column_name").count().collect()))
+
+def count_failed_values(staged: DataFrame, outline: Outline | None = None) -> dict[str, int]:
+    """The number of failed values for each column that has any. An :func:`outline_with_failures` spares the scan."""
+    groups = _with_failed_columns(staged).withColumn("rows", F.lit(1)) if outline is None else outline.groups
+    failures = groups.where(_HAS_FAILURES).withColumn("column_name", F.explode(F.split("failed_columns", ",")))
+    return dict(sorted(failures.groupBy("column_name").sum("rows").collect()))
 
 
 def record_failed_values(staged: DataFrame, warehouse: Warehouse) -> None:
@@ -60,9 +71,20 @@ def record_failed_values(staged: DataFrame, warehouse: Warehouse) -> None:
     insert_absent(warehouse.side_table(FAILED_VALUES).create_if_missing(), judged.fillna({"file_name": ""}))
 
 
+def _with_failed_columns(staged: DataFrame) -> DataFrame:
+    """Name the columns of :func:`_failures` without building its map, which Spark can only interpret row by row."""
+    names = [F.when(text.isNotNull(), name) for name, text in zip(PARSED_ON_LOAD, _unparsed_texts())]
+    if "misfits" in staged.columns:
+        names.append(F.map_keys("misfits"))
+    return staged.withColumn("failed_columns", F.concat_ws(",", *names))
+
+
+def _unparsed_texts() -> list[Column]:
+    return [F.when(parse(F.col(name)).isNull(), F.col(name)) for name, parse in PARSED_ON_LOAD.items()]
+
+
 def _failures(staged: DataFrame) -> Column:
-    texts = [F.when(parse(F.col(name)).isNull(), F.col(name)) for name, parse in PARSED_ON_LOAD.items()]
-    unparsed = F.map_from_arrays(F.lit(list(PARSED_ON_LOAD)), F.array(*texts))
+    unparsed = F.map_from_arrays(F.lit(list(PARSED_ON_LOAD)), F.array(*_unparsed_texts()))
     failed = F.map_filter(unparsed, lambda _, text: text.isNotNull())
     if "misfits" in staged.columns:
         failed = F.map_concat(failed, "misfits")
