@@ -24,6 +24,14 @@ def write_flat(site, run, country, *rows, **options):
     return path
 
 
+def write_broken_off(site, run, country, values):
+    """A file with the same row twice, of which only the first can be decoded."""
+    path = write_flat(site, run, country, values, values, row_group_size=1)
+    with path.open("r+b") as file:
+        file.seek(pq.read_metadata(path).row_group(1).column(2).data_page_offset)
+        file.write(b"\xff" * 20)
+
+
 def test_files_of_different_layouts_read_as_one_table(site, monkeypatch):
     write_flat(site, RUN_1, "SE", row(views=5.0, likes=None), row(views=1e30, likes=None))
     write_flat(site, RUN_2, "NO", dict(reversed(row(views=7, likes="12", rank=1).items())))

@@ -6,12 +6,14 @@ from dataclasses import replace
 
 from tests.builders import DAY, RUN_1, RUN_2, RUN_3, list_file, row, unnamed
 from tests.compare import tuples
+from tests.test_mixed_files import write_broken_off, write_flat
+from tests.test_traffic import BATCH_ROWS, traffic
 from trendmart.plans.extract import BROKEN_FILES
 from trendmart.plans.intake import QUARANTINED_FILES
 from trendmart.sources.table import Table
 from trendmart.streaming import monitors
 from trendmart.streaming.extract import stream_extract
-from trendmart.streaming.load import STREAMED_FILES, still_waiting, stream_load
+from trendmart.streaming.load import STREAMED_FILES, load_batch, still_waiting, stream_load
 
 
 def run_with_replay(site, job):
@@ -68,6 +70,30 @@ def test_a_damaged_file_is_quarantined_once_and_its_sound_copy_loads(site):
     assert tuples(warehouse.side_table(STREAMED_FILES).read()) == supplied
 
 
+def test_the_keys_and_counts_of_a_batch_share_one_scan(site):
+    warehouse, staging = site.warehouse(), site.stage(*[row()] * BATCH_ROWS)
+
+    with traffic(site) as seen:
+        load_batch(warehouse, staging.read(), 0)
+
+    assert tuples(warehouse.side_table(STREAMED_FILES).read()) == [(0, RUN_1, "SE", BATCH_ROWS, 1, 100)]
+    assert seen["read"] // BATCH_ROWS == 5
+
+
+def test_a_batch_counts_repeated_and_blank_rows_and_takes_nothing_from_a_file_that_breaks_off(site):
+    warehouse = site.warehouse()
+    write_broken_off(site, RUN_1, "AR", row(channel_title="Lost", category_id=7, trending_date="24.02.01"))
+    write_flat(site, RUN_1, "NO")
+    write_flat(site, RUN_1, "SE", row(), row(), row(video_id=None), dict.fromkeys(row()))
+
+    stream_load(site.staging, warehouse, site.path("progress"))
+
+    assert tuples(warehouse.side_table(STREAMED_FILES).read()) == [(0, RUN_1, "SE", 4, 1, 100)]
+    assert {table.read().count() for table in warehouse.tables.values()} == {1}
+    errors = warehouse.side_table(QUARANTINED_FILES).read().select("error")
+    assert tuples(errors) == [("only 1 of 2 rows can be decoded",)]
+
+
 def test_staged_files_of_zero_bytes_are_quarantined_once(site):
     warehouse, staging = site.warehouse(), site.stage(row(video_id="lost", country_code="AR"))
     # Both files are emptied on purpose, as an upload that broke off would leave them.

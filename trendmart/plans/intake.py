@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from trendmart.operators.keyed import insert_absent
+from trendmart.plans.outline import Outline
 from trendmart.schemas import DATE, STRING, TableSpec, schema_of
 from trendmart.sources.mixed_files import read_sound_files
 from trendmart.sources.staging import StagingArea
@@ -19,27 +22,51 @@ QUARANTINED_FILES = TableSpec(
     "quarantined_files", schema_of(uri=STRING, run_date=DATE, country_code=STRING, error=STRING), key=("uri",)
 )
 
+Outliner = Callable[[DataFrame], Outline]
+
 
 @dataclass(frozen=True)
 class Intake:
-    """The ``staged`` rows to load, and the number of unreadable files that they leave out."""
+    """The ``staged`` rows to load, and the number of unreadable files that they leave out.
+
+    ``outline`` is that of the ``staged`` rows, if the inspection of their files has yielded one.
+    """
 
     staged: DataFrame
     skipped_files: int = 0
+    outline: Outline | None = None
 
 
-def take_in(staging: StagingArea, warehouse: Warehouse, inspect_files: bool) -> Intake:
+def take_in(
+    staging: StagingArea, warehouse: Warehouse, inspect_files: bool, outliner: Outliner | None = None
+) -> Intake:
     """The area's rows. Its files are inspected on request, and always if some lie outside the usual folders."""
     if inspect_files or staging.has_loose_files():
-        return take_in_sound_files(staging, warehouse)
+        return take_in_sound_files(staging, warehouse, outliner=outliner)
     return Intake(staging.read())
 
 
-def take_in_sound_files(staging: StagingArea, warehouse: Warehouse, uris: DataFrame | None = None) -> Intake:
-    """The rows of the readable files, whatever their types. Each other file is recorded once, with its error."""
-    staged, outcomes, failed = read_sound_files(staging, uris)
+def take_in_sound_files(
+    staging: StagingArea, warehouse: Warehouse, uris: DataFrame | None = None, outliner: Outliner | None = None
+) -> Intake:
+    """The rows of the readable files, whatever their types. Each other file is recorded once, with its error.
+
+    ``outliner`` shares the scan that tries the files. There is no outline if that scan may see rows that are not to
+    be loaded: those of other runs, or the first ones of a file that breaks off.
+    """
+    outline = None
+
+    def count_rows(trial: DataFrame) -> DataFrame:
+        nonlocal outline
+        outline = outliner(trial)
+        return outline.by_uri
+
+    shares_scan = outliner is not None and staging.runs is None
+    staged, outcomes, failed = read_sound_files(staging, uris, count_rows if shares_scan else None)
     if failed:
         table = warehouse.side_table(QUARANTINED_FILES).create_if_missing()
         insert_absent(table, outcomes.where("error IS NOT NULL"))
         log.warning("Skipping %d unreadable staged files; see %s", failed, table.path)
-    return Intake(staged, failed)
+        if outline and outline.raw != outcomes.select(F.sum("rows")).first()[0]:
+            outline = None
+    return Intake(staged, failed, outline)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from itertools import chain
 
@@ -33,15 +33,34 @@ class Outline:
     raw: int
 
     @classmethod
-    def of(cls, staged: DataFrame, also_by: str, dimensions: Collection[TableSpec] = DIMENSIONS) -> Outline:
-        """Group the rows as ``dimensions`` need them, and by the column ``also_by``, in a single scan."""
-        groupings = [*(columns for spec, columns in _GROUPINGS.items() if spec in dimensions), [also_by]]
+    def of(cls, staged: DataFrame, also_by: Sequence[str], dimensions: Collection[TableSpec] = DIMENSIONS) -> Outline:
+        """Group the rows as ``dimensions`` need them, and by the columns ``also_by``, in a single scan.
+
+        The rows of a trial scan are also grouped by their ``uri``, and their ``digest`` is kept.
+        """
+        groupings = [*(columns for spec, columns in _GROUPINGS.items() if spec in dimensions), list(also_by)]
+        totals = [F.count("*").alias("rows"), F.min("row_id").alias("row_id")]
+        if "digest" in staged.columns:
+            groupings.append(["uri"])
+            totals.append(F.max("digest").alias("digest"))
         grouped = staged.withColumn("is_unnumbered", F.isnull("row_id")).groupingSets(groupings, *chain(*groupings))
-        groups, seen = pin_and_measure(
-            grouped.agg(F.count("*").alias("rows"), F.min("row_id").alias("row_id")), rows=F.zeroifnull(F.sum("rows"))
-        )
+        groups, seen = pin_and_measure(grouped.agg(*totals), rows=F.zeroifnull(F.sum("rows")))
         return cls(groups, seen["rows"] // len(groupings))
 
+    def union(self, other: Outline) -> Outline:
+        """The outline of both batches. A key that both have gets two groups."""
+        return Outline(self.groups.unionByName(other.groups, allowMissingColumns=True), self.raw + other.raw)
+
+    @property
+    def by_staged_file(self) -> DataFrame:
+        """Groups whose ``rows`` add up to those of each staged file. The outline must cover the categories."""
+        return self.groups.where("is_unnumbered IS NOT NULL").select(*STAGED_FILE, "rows")
+
+    @property
+    def by_uri(self) -> DataFrame:
+        """The ``rows`` that a trial scan got from each ``uri``."""
+        return self.groups.where("uri IS NOT NULL").select("uri", "rows")
+
     @property
     def by_dimension(self) -> dict[TableSpec, DataFrame]:
         """The rows that stand in for the staged ones when channels, categories and days are inserted."""

@@ -42,7 +42,7 @@ _HAS_FAILURES = "failed_columns != ''"
 
 def outline_with_failures(staged: DataFrame, dimensions: Collection[TableSpec]) -> Outline:
     """The outline for ``dimensions``, which also counts the rows by the columns that fail in them."""
-    return Outline.of(_with_failed_columns(staged), "failed_columns", dimensions)
+    return Outline.of(_with_failed_columns(staged), ["failed_columns"], dimensions)
 
 
 def count_failed_values(staged: DataFrame, outline: Outline | None = None) -> dict[str, int]:

@@ -13,6 +13,7 @@ from __future__ import annotations
 import json
 import re
 from collections import defaultdict
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -49,12 +50,17 @@ def read_unified(staging: StagingArea) -> DataFrame:
     return _read(staging.spark, _paths_by_layout(footers, whole_folders=staging.runs is None)).drop("uri")
 
 
-def read_sound_files(staging: StagingArea, uris: DataFrame | None = None) -> tuple[DataFrame, DataFrame, int]:
+def read_sound_files(
+    staging: StagingArea, uris: DataFrame | None = None, count_rows: Callable[[DataFrame], DataFrame] | None = None
+) -> tuple[DataFrame, DataFrame, int]:
     """The unified rows of the files that can be read from start to end, every file's outcome, and how many failed.
 
     ``uris`` chooses some of the area's files instead of all. An outcome has the file's ``uri``, ``run_date`` and
     ``country_code``, its ``rows`` and, if it failed, its ``error``. A trial scan decodes every page, so a file that
     breaks off halfway gives no rows at all.
+
+    With ``count_rows`` the caller runs that scan, and can learn more from it. It gets all rows that can be decoded,
+    must compute their ``digest``, and returns the number of ``rows`` per ``uri``.
     """
     footers, layouts = _footers(staging, uris)
     whole_folders = uris is None and staging.runs is None
@@ -65,9 +71,9 @@ def read_sound_files(staging: StagingArea, uris: DataFrame | None = None) -> tup
     else:
         paths = _paths_by_layout(footers, whole_folders)
         trial = _read(staging.spark, paths, **_TRY_EVERY_PAGE)
-    # The digest is of no interest; asking for it forces the scan to decode every column.
-    digest = F.max(F.xxhash64(*STAGED_ROWS.schema.names))
-    decoded = trial.groupBy("uri").agg(F.count("*").alias("decoded"), digest.alias("digest"))
+    # The digest is of no interest; asking for one bit of it forces the scan to decode every column.
+    digested = trial.withColumn("digest", F.xxhash64(*STAGED_ROWS.schema.names) < 0)
+    decoded = (count_rows or _count_rows)(digested).withColumnRenamed("rows", "decoded")
     shortfall = F.format_string("only %d of %d rows can be decoded", "decoded", "declared_rows")
     error = F.coalesce("error", F.when(F.col("decoded") != F.col("declared_rows"), shortfall))
     files, seen = pin_and_measure(
@@ -89,6 +95,10 @@ def find_empty_files(staging: StagingArea) -> tuple[DataFrame, int]:
     return uris, seen["files"]
 
 
+def _count_rows(trial: DataFrame) -> DataFrame:
+    return trial.groupBy("uri").agg(F.count("*").alias("rows"), F.max("digest").alias("digest"))
+
+
 def _footers(staging: StagingArea, uris: DataFrame | None = None) -> tuple[DataFrame, list[StructType]]:
     """The pinned footers, and the distinct layouts of the files that have rows."""
     if uris is None:

@@ -12,6 +12,7 @@ from trendmart.operators.lookups import Lookup
 from trendmart.plans.dimensions import insert_dimensions
 from trendmart.plans.facts import Winners, absent_facts, pick_winners
 from trendmart.plans.intake import take_in_sound_files
+from trendmart.plans.outline import Outline
 from trendmart.runtime import pin, run_together
 from trendmart.schemas import ARRIVAL, BIGINT, DATE, STAGED_FILE, STAGED_ROWS, STRING, Partition, TableSpec, schema_of
 from trendmart.sources.mixed_files import find_empty_files
@@ -55,7 +56,8 @@ def stream_load(staging: StagingArea, warehouse: Warehouse, progress: str) -> No
     """
 
     def handle_batch(uris: DataFrame, batch_id: int) -> None:
-        load_batch(warehouse, take_in_sound_files(staging, warehouse, uris).staged, batch_id)
+        intake = take_in_sound_files(staging, warehouse, uris, _outline_with_videos)
+        load_batch(warehouse, intake.staged, batch_id, intake.outline)
 
     _, (empty_files, found) = run_together(
         warehouse.spark, lambda: drain(staging.stream_uris(), progress, handle_batch), lambda: find_empty_files(staging)
@@ -64,26 +66,32 @@ def stream_load(staging: StagingArea, warehouse: Warehouse, progress: str) -> No
         take_in_sound_files(staging, warehouse, empty_files)
 
 
-def load_batch(warehouse: Warehouse, batch: DataFrame, batch_id: int) -> None:
-    """Load a batch with the waiting rows that it releases, and add its own rows that must wait to the backlog."""
+def load_batch(warehouse: Warehouse, batch: DataFrame, batch_id: int, outline: Outline | None = None) -> None:
+    """Load a batch with the waiting rows that it releases, and add its own rows that must wait to the backlog.
+
+    Steps that need only keys or counts read the batch's ``outline``, which takes one scan if it is not given.
+    """
     backlog = warehouse.side_table(BACKLOG).create_if_missing()
     batch = batch.select(*STAGED_ROWS.schema.names, F.lit(batch_id).cast("bigint").alias("batch_id"))
-    named = _known_categories(batch, warehouse)
+    outline = outline or _outline_with_videos(batch)
+    named = _known_categories(outline.groups, warehouse)
     due = backlog.read(named)
-    rows = batch.union(due)
+    none_due = due.isEmpty()
+    rows = batch if none_due else batch.union(due)
+    keys = outline if none_due else outline.union(_outline_with_videos(due))
 
     def pick() -> Winners:
-        videos = Lookup.pin(rows.select("video_id").distinct())
+        videos = Lookup.pin(keys.groups.select("video_id").dropna())
         earlier = videos.attach_to(backlog.read(), ["video_id"], spread_by=ARRIVAL, how="left_semi")
         return pick_winners(batch.unionByName(earlier), warehouse, STAGED_FILE, _PRECEDENCE)
 
-    inserted, winners, none_due = run_together(
-        warehouse.spark, lambda: insert_dimensions(rows, warehouse, order=_PRECEDENCE), pick, due.isEmpty
+    inserted, winners = run_together(
+        warehouse.spark, lambda: insert_dimensions(rows, warehouse, order=_PRECEDENCE, reduced=keys.by_dimension), pick
     )
 
     def add_facts() -> int:
         new = pin(absent_facts(warehouse, winners.as_facts(warehouse), winners.scope))
-        _record_supplies(warehouse, batch, new, batch_id)
+        _record_supplies(warehouse, outline, new, batch_id)
         return warehouse.facts.append(new)
 
     facts, waiting = run_together(warehouse.spark, add_facts, lambda: backlog.append(_without_video(batch, warehouse)))
@@ -98,9 +106,13 @@ def still_waiting(warehouse: Warehouse) -> DataFrame:
     return _without_video(backlog, warehouse).dropDuplicates(list(ARRIVAL))
 
 
-def _record_supplies(warehouse: Warehouse, batch: DataFrame, facts: DataFrame, batch_id: int) -> None:
+def _outline_with_videos(rows: DataFrame) -> Outline:
+    return Outline.of(rows, ["video_id"])
+
+
+def _record_supplies(warehouse: Warehouse, batch: Outline, facts: DataFrame, batch_id: int) -> None:
     """This comes before the facts are written, so that a replay, which finds them stored, keeps the first figures."""
-    read = batch.selectExpr(*STAGED_FILE, "1 AS rows_read", "0 AS facts", "0 AS views_sum")
+    read = batch.by_staged_file.selectExpr(*STAGED_FILE, "rows AS rows_read", "0 AS facts", "0 AS views_sum")
     sums = (F.sum(name).alias(name) for name in ("rows_read", "facts", "views_sum"))
     files = read.union(facts.selectExpr(*STAGED_FILE, "0", "1", "views")).groupBy(*STAGED_FILE).agg(*sums)
     table = warehouse.side_table(STREAMED_FILES).create_if_missing()
