@@ -6,8 +6,9 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from tests.builders import RUN_1, RUN_2, row
+from tests.builders import RUN_1, RUN_2, Site, row
 from tests.compare import tuples
+from tests.test_traffic import BATCH_ROWS, traffic
 from trendmart.plans.file_loads import FILE_OUTCOMES, load_readable_files
 from trendmart.plans.intake import QUARANTINED_FILES
 from trendmart.plans.load import load_dimensions, load_facts, load_warehouse
@@ -87,6 +88,29 @@ def test_the_separate_jobs_take_flat_files_and_skip_a_damaged_one(site):
     assert tuples(warehouse.side_table(QUARANTINED_FILES).read().select("country_code")) == [("AR",)]
 
 
+def test_the_separate_jobs_take_their_counts_from_the_trial_scan(site):
+    write_flat(site, RUN_1, "SE", *[row(likes="many")] * (BATCH_ROWS - 1), dict.fromkeys(row()))
+    warehouse = site.warehouse()
+
+    for job, scans in ((load_dimensions, 3), (load_facts, 2)):
+        with traffic(Site(site.spark, site.root / job.__name__)) as seen:
+            report = job(site.staging, warehouse)
+
+        assert (report.rows_read, report.failed_values) == (BATCH_ROWS, {"likes": BATCH_ROWS - 1})
+        assert set(report.inserted.values()) == {1}
+        assert seen["read"] // BATCH_ROWS == scans
+
+
+def test_the_separate_jobs_count_nothing_of_a_file_that_breaks_off(site):
+    write_broken_off(site, RUN_1, "AR", row(publish_time="soon"))
+    warehouse = site.warehouse()
+
+    for job in (load_dimensions, load_facts):
+        report = job(site.staging, warehouse)
+        assert (report.rows_read, report.skipped_files, report.failed_values) == (0, 1, {})
+        assert set(report.inserted.values()) == {0}
+
+
 def test_writing_into_a_flat_staging_area_is_refused(site):
     flat = write_flat(site, RUN_1, "SE", row())
     for write in (site.staging.append, site.staging.replace_partitions):

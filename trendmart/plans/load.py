@@ -11,6 +11,7 @@ import datetime as dt
 import logging
 from collections.abc import Callable, Collection
 from dataclasses import dataclass, field, replace
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,6 +19,7 @@ from pyspark.sql import functions as F
 from trendmart.plans.dimensions import insert_dimensions
 from trendmart.plans.facts import FactReport, insert_facts, pick_winners
 from trendmart.plans.intake import Intake, take_in
+from trendmart.plans.outline import Outline
 from trendmart.quality.failed_values import count_failed_values, outline_with_failures, record_failed_values
 from trendmart.quality.integrity import check_keys
 from trendmart.runtime import run_together
@@ -104,23 +106,25 @@ def load_dimensions(
     inspect_files: bool = False,
 ) -> LoadReport:
     """The dimension job on its own. New channels are stamped with ``loaded_at``, or the present time."""
-    intake = take_in(staging, warehouse, inspect_files)
-    return _reported(intake, warehouse, lambda staged: _load_part(staged, warehouse, StopAfter(dimensions), loaded_at))
+    intake = take_in(staging, warehouse, inspect_files, partial(outline_with_failures, dimensions=dimensions))
+    part = StopAfter(dimensions)
+    return _reported(intake, warehouse, lambda staged: _load_part(staged, warehouse, part, loaded_at, intake.outline))
 
 
 @exclusive
 def load_facts(staging: StagingArea, warehouse: Warehouse, *, inspect_files: bool = False) -> LoadReport:
     """The fact job on its own. The dimensions stay as they are."""
+    intake = take_in(staging, warehouse, inspect_files, partial(outline_with_failures, dimensions=()))
 
     def load(staged: DataFrame) -> LoadReport:
         facts, failed_values = run_together(
             warehouse.spark,
             lambda: insert_facts(pick_winners(staged, warehouse), warehouse),
-            lambda: count_failed_values(staged),
+            lambda: count_failed_values(staged, intake.outline),
         )
         return LoadReport(facts.raw, {FACT_VIEWS.name: facts.inserted}, facts, failed_values=failed_values)
 
-    return _reported(take_in(staging, warehouse, inspect_files), warehouse, load)
+    return _reported(intake, warehouse, load)
 
 
 def _load_all(staged: DataFrame, warehouse: Warehouse, loaded_at: dt.datetime | None) -> LoadReport:
@@ -133,9 +137,13 @@ def _load_all(staged: DataFrame, warehouse: Warehouse, loaded_at: dt.datetime |
 
 
 def _load_part(
-    staged: DataFrame, warehouse: Warehouse, stop_after: StopAfter, loaded_at: dt.datetime | None
+    staged: DataFrame,
+    warehouse: Warehouse,
+    stop_after: StopAfter,
+    loaded_at: dt.datetime | None,
+    outline: Outline | None = None,
 ) -> LoadReport:
-    report = _load_members(staged, warehouse, stop_after.dimensions, loaded_at)
+    report = _load_members(staged, warehouse, stop_after.dimensions, loaded_at, outline)
     if stop_after.facts_through is None:
         return report
     early_rows = staged.where(F.col("run_date") <= stop_after.facts_through)
@@ -143,9 +151,13 @@ def _load_part(
 
 
 def _load_members(
-    staged: DataFrame, warehouse: Warehouse, dimensions: Collection[TableSpec], loaded_at: dt.datetime | None
+    staged: DataFrame,
+    warehouse: Warehouse,
+    dimensions: Collection[TableSpec],
+    loaded_at: dt.datetime | None,
+    outline: Outline | None = None,
 ) -> LoadReport:
-    outline = outline_with_failures(staged, dimensions)
+    outline = outline or outline_with_failures(staged, dimensions)
     inserted, failed_values = run_together(
         warehouse.spark,
         lambda: insert_dimensions(staged, warehouse, dimensions, loaded_at, reduced=outline.by_dimension),
