@@ -42,6 +42,28 @@ def test_files_of_different_layouts_read_as_one_table(site, monkeypatch):
     assert tuples(read_sound_files(site.staging)[0]) == tuples(read_unified(site.staging))
 
 
+def test_each_pattern_for_the_origin_in_a_path_is_tried_once(site):
+    origins = {
+        "2024_02_01_SE_videos.parquet": (RUN_1, "SE"),
+        "old files/2024_02_08_N+_videos.parquet": (RUN_2, "N+"),
+        "2024_02_30_SE_videos.parquet": (None, "SE"),
+        "x2024_02_01_SE_videos.parquet": (None, None),
+        "run_date=2024-02-08/2024_02_01_NO_videos.parquet": (RUN_2, "NO"),
+        "run_date=/country_code=/2024_02_01_DK_videos.parquet": (RUN_1, "DK"),
+        "run_date=2024-02-01/country_code=A%2FB/part.parquet": (RUN_1, "A/B"),
+    }
+    for name in origins:
+        path = site.root / "staging" / name
+        path.parent.mkdir(parents=True, exist_ok=True)
+        pq.write_table(pa.table({"title": [name]}), path)
+
+    rows = read_unified(site.staging).select("title", "run_date", "country_code")
+
+    assert {name: (run, country) for name, run, country in rows.collect()} == origins
+    # Two for each column, and the fallback for a country that cannot be unescaped.
+    assert rows._jdf.queryExecution().optimizedPlan().toString().count("regexp_extract") == 5
+
+
 def test_a_plain_read_names_the_file_that_it_cannot_open(site):
     write_flat(site, RUN_1, "SE", row()).write_bytes(b"not parquet")
     with pytest.raises(OSError, match="SE_videos"):

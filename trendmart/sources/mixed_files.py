@@ -34,6 +34,7 @@ MAX_RESCANNED_LAYOUTS = 3
 _UNIFIED = schema_of(STAGED_ROWS.schema, misfits=MapType(STRING, STRING), uri=STRING)
 _HAS_ROWS = "error IS NULL AND declared_rows > 0"
 _FLAT_NAME = r"/(\d{4}_\d\d_\d\d)_(..)_videos\.parquet\z"
+_FLAT_NAME_LENGTH = len("/yyyy_MM_dd_CC_videos.parquet")
 _TRY_EVERY_PAGE = {"ignoreCorruptFiles": "true", "parquet.page.verify-checksum.enabled": "true"}
 
 
@@ -137,7 +138,9 @@ def _parsed(layout: str) -> StructType:
 
 def _scan(spark: SparkSession, layout: StructType, paths: list[str], options: dict[str, str]) -> DataFrame:
     found = spark.read.schema(layout).options(recursiveFileLookup=True, **options).parquet(*paths)
-    uri = F.regexp_replace(unescaped(F.col("_metadata.file_path")), r"\A(\w+):///", "$1:/")
+    path = F.col("_metadata.file_path")
+    respelled = F.regexp_replace(unescaped(path), r"\A(\w+):///", "$1:/")
+    uri = F.when(path.contains("%") | path.contains(":///"), respelled).otherwise(path)
     placed = found.withColumns({"uri": uri, "position": F.col("_metadata.row_index")})
     return _unified(placed, {field.name: field for field in layout})
 
@@ -161,10 +164,19 @@ def _unified(found: DataFrame, variants: dict[str, StructField]) -> DataFrame:
 
 
 def _origin_in_path() -> dict[str, Column]:
-    def part(pattern: str, group: int = 1) -> Column:
-        return F.nullif(F.regexp_extract("uri", pattern, group), F.lit(""))
+    """Scans compute these for every row, so a pattern is tried only once, and only where it can match."""
+    uri = F.col("uri")
+
+    def first_match(text: Column, pattern: str, group: int) -> Column:
+        return F.get(F.regexp_extract_all(text, F.lit(pattern), group), 0)
+
+    def in_folder(name: str) -> Column:
+        return F.when(uri.contains(f"/{name}="), first_match(uri, f"/{name}=([^/]+)/", 1))
+
+    def in_name(group: int) -> Column:
+        return first_match(F.substring(uri, -_FLAT_NAME_LENGTH, _FLAT_NAME_LENGTH), _FLAT_NAME, group)
 
     return {
-        "run_date": F.coalesce(part("/run_date=([^/]+)/"), F.translate(part(_FLAT_NAME), "_", "-")).try_cast("date"),
-        "country_code": F.coalesce(unescaped(part("/country_code=([^/]+)/")), part(_FLAT_NAME, 2)),
+        "run_date": F.coalesce(in_folder("run_date"), F.replace(in_name(1), F.lit("_"), F.lit("-"))).try_cast("date"),
+        "country_code": F.coalesce(unescaped(in_folder("country_code")), in_name(2)),
     }
