Halve the staged scans of load_reports_failed_casts

Symptom: A load that inspects its files and keeps failed values read the staged files ten times.
Evidence: Finding and judging the failures took five scans, and the trial read and the outline one each. The staged files made up 10.1 of 15.6 million rows read.
Fix: The outline comes from the trial read and also notes which videos have failures. One further scan checkpoints those videos' rows without their long texts, and failures and effects come from there.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 3024 -> 2628 s, shuffle 4.38 -> 4.44 GB, spill 0.00 -> 0.00 GB, read 6.31 -> 5.14 GB, longest task 32 -> 29 s, peak JVM execution memory of a task 336 -> 336 MB; at 6 GB of input CPU 16890 -> 11534 s, shuffle 31.40 -> 30.48 GB, spill 0.93 -> 0.93 GB, read 38.02 -> 31.18 GB, longest task 41 -> 34 s, peak JVM execution memory of a task 906 -> 906 MB; with hot keys, at 1 GB of input CPU 2884 -> 2609 s, shuffle 4.32 -> 4.38 GB, spill 0.00 -> 0.00 GB, read 6.26 -> 5.09 GB, longest task 31 -> 32 s, peak JVM execution memory of a task 336 -> 336 MB.

@@ -79,12 +79,15 @@ def load_warehouse(
     Broken keys raise :class:`IntegrityError`. For a warehouse that is known to have had some before the
     load, ``tolerate_violations`` logs and reports them instead.
     """
-    intake = take_in(staging, warehouse, inspect_files)
+    outliner = partial(outline_with_failures, dimensions=DIMENSIONS, by_video=keep_failed_values)
+    intake = take_in(staging, warehouse, inspect_files, outliner)
+    outline = intake.outline
     if keep_failed_values:
-        record_failed_values(intake.staged, warehouse)
+        outline = outline or outliner(intake.staged)
+        record_failed_values(intake.staged, warehouse, outline)
     if stop_after is not None:
-        return _reported(intake, warehouse, lambda staged: _load_part(staged, warehouse, stop_after, loaded_at))
-    report = _reported(intake, warehouse, lambda staged: _load_all(staged, warehouse, loaded_at))
+        return _reported(intake, warehouse, lambda rows: _load_part(rows, warehouse, stop_after, loaded_at, outline))
+    report = _reported(intake, warehouse, lambda rows: _load_all(rows, warehouse, loaded_at, outline))
     scope = report.facts.scope
     months = tuple(f"{month:%Y-%m}" for month in scope[BY_MONTH.name])
     return replace(report, violations=check_keys(warehouse, tolerate_violations, scope), months_checked=months)
@@ -127,10 +130,12 @@ def load_facts(staging: StagingArea, warehouse: Warehouse, *, inspect_files: boo
     return _reported(intake, warehouse, load)
 
 
-def _load_all(staged: DataFrame, warehouse: Warehouse, loaded_at: dt.datetime | None) -> LoadReport:
+def _load_all(
+    staged: DataFrame, warehouse: Warehouse, loaded_at: dt.datetime | None, outline: Outline | None = None
+) -> LoadReport:
     report, winners = run_together(
         warehouse.spark,
-        lambda: _load_members(staged, warehouse, DIMENSIONS, loaded_at),
+        lambda: _load_members(staged, warehouse, DIMENSIONS, loaded_at, outline),
         lambda: pick_winners(staged, warehouse),
     )
     return _with_facts(report, insert_facts(winners, warehouse))

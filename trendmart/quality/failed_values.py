@@ -15,7 +15,7 @@ from trendmart.plans.dimensions import categories_after_load, of_known_category,
 from trendmart.plans.facts import absent_facts, pick_winners
 from trendmart.plans.outline import Outline
 from trendmart.runtime import pin
-from trendmart.schemas import ARRIVAL, BIGINT, DATE, STRING, TableSpec, schema_of
+from trendmart.schemas import ARRIVAL, BIGINT, COUNTS, DATE, DIM_CATEGORY, STRING, TableSpec, schema_of
 from trendmart.sources.warehouse import Warehouse
 
 FAILED_VALUES = TableSpec(
@@ -37,12 +37,20 @@ PARSED_ON_LOAD = {"trending_date": parse_day, "publish_time": parse_instant}
 
 _NEEDED_FOR_A_FACT = ("trending_date", "views")
 _STORED_WITH_A_FACT = ("likes", "dislikes", "comment_count")
+_NEEDED_FOR_AN_EFFECT = (*ARRIVAL, "video_id", "category_id", *COUNTS, *PARSED_ON_LOAD, "misfits")
 _HAS_FAILURES = "failed_columns != ''"
 
 
-def outline_with_failures(staged: DataFrame, dimensions: Collection[TableSpec]) -> Outline:
-    """The outline for ``dimensions``, which also counts the rows by the columns that fail in them."""
-    return Outline.of(_with_failed_columns(staged), ["failed_columns"], dimensions)
+def outline_with_failures(staged: DataFrame, dimensions: Collection[TableSpec], by_video: bool = False) -> Outline:
+    """The outline for ``dimensions``, which also counts the rows by the columns that fail in them.
+
+    With ``by_video``, the rows that have a failure are counted per ``video_hash``.
+    """
+    rows = _with_failed_columns(staged)
+    if not by_video:
+        return Outline.of(rows, ["failed_columns"], dimensions)
+    rows = rows.withColumn("video_hash", F.when(F.expr(_HAS_FAILURES), _video_hash()))
+    return Outline.of(rows, ["failed_columns", "video_hash"], dimensions)
 
 
 def count_failed_values(staged: DataFrame, outline: Outline | None = None) -> dict[str, int]:
@@ -52,25 +60,41 @@ def count_failed_values(staged: DataFrame, outline: Outline | None = None) -> di
     return dict(sorted(failures.groupBy("column_name").sum("rows").collect()))
 
 
-def record_failed_values(staged: DataFrame, warehouse: Warehouse) -> None:
+def record_failed_values(staged: DataFrame, warehouse: Warehouse, outline: Outline | None = None) -> None:
     """Before ``staged`` is loaded, add each failed value with its row to the side table ``failed_values``.
 
     Its ``effect`` is ``no_fact`` for a day or views, ``stored_null`` if its row supplies the new fact or video that
     it belongs in, and otherwise ``unused``. A repeated load keeps the effects that the first one found.
+
+    Given an :func:`outline_with_failures` that covers the categories and is ``by_video``, this takes a single scan.
     """
-    staged = staged.withColumn("row", F.struct(*ARRIVAL))
-    failed = pin(staged.select("row", "video_id", _failures(staged)))
-    concerned = Lookup.pin(failed.select("video_id").distinct()).attach_to(staged, ["video_id"], ARRIVAL, "left_semi")
+    outline = outline or outline_with_failures(staged, [DIM_CATEGORY], by_video=True)
+    concerned = pin(_of_failing_videos(staged, outline)).withColumn("row", F.struct(*ARRIVAL))
+    failed = concerned.select("row", _failures(concerned))
+    categories = categories_after_load(outline.groups, warehouse)
     column = F.col("column_name")
     effect = F.when(column.isin(*_NEEDED_FOR_A_FACT), "no_fact").when(F.col("supplies"), "stored_null")
     judged = (
         failed.withColumn("is_fact", column.isin(*_STORED_WITH_A_FACT))
-        .join(_suppliers(concerned, categories_after_load(staged, warehouse), warehouse), ["row", "is_fact"], "left")
+        .join(_suppliers(concerned.where("video_id IS NOT NULL"), categories, warehouse), ["row", "is_fact"], "left")
         .select("row.*", "column_name", "raw_value", effect.otherwise("unused").alias("effect"))
     )
     insert_absent(warehouse.side_table(FAILED_VALUES).create_if_missing(), judged.fillna({"file_name": ""}))
 
 
+def _video_hash() -> Column:
+    """Unlike the id itself, this is never null, so a join on it also finds the rows that name no video."""
+    return F.xxhash64("video_id")
+
+
+def _of_failing_videos(staged: DataFrame, outline: Outline) -> DataFrame:
+    """The rows with a failed value and their rivals, the other rows of the same videos, without the long texts."""
+    videos = Lookup.pin(outline.groups.where(_HAS_FAILURES).select("video_hash").distinct())
+    columns = [name for name in staged.columns if name in _NEEDED_FOR_AN_EFFECT]
+    rows = staged.select(*columns, _video_hash().alias("video_hash"))
+    return videos.attach_to(rows, ["video_hash"], ARRIVAL, "left_semi").drop("video_hash")
+
+
 def _with_failed_columns(staged: DataFrame) -> DataFrame:
     """Name the columns of :func:`_failures` without building its map, which Spark can only interpret row by row."""
     names = [F.when(text.isNotNull(), name) for name, text in zip(PARSED_ON_LOAD, _unparsed_texts())]
